@@ -6,24 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helixnet.operators.network import known_edges
+from helixnet.operators.ordering import global_positions
 
 
 def ring_positions(ids: DataFrame, seed: int) -> DataFrame:
-    """Place every id on a seeded random ring: (id, pos) with pos = 0..N-1, computed distributedly.
-
-    Ids are range-partitioned and sorted by a seeded hash; each partition's size is counted
-    (one tiny row per partition), and a position is its partition's offset plus its index
-    within the partition. The result is checkpointed so every reader sees one placement.
-    """
+    """Place every id on a seeded random ring: (id, pos) with pos = 0..N-1."""
     keyed = ids.select("id", F.xxhash64(F.lit(seed), F.col("id")).alias("_h"))
-    ordered = keyed.repartitionByRange("_h", "id").sortWithinPartitions("_h", "id")
-    tagged = ordered.select("id", F.spark_partition_id().alias("_part"),
-                            (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias("_idx"))
-    tagged = tagged.checkpoint()
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    # One row per partition: a bounded broadcast.
-    return tagged.join(F.broadcast(offsets), "_part").select("id", (F.col("_offset") + F.col("_idx")).alias("pos"))
+    return global_positions(keyed, ["_h", "id"]).select("id", "pos")
 
 
 def follow_suggestions(researchers: DataFrame, follows: DataFrame, seed: int = 0, n: int = 5) -> DataFrame:
