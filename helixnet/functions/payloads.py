@@ -30,3 +30,13 @@ def count_payload(n: Column) -> Column:
 
 def task_payload(task_id: Column, progress: Column) -> Column:
     return F.to_json(F.struct(task_id.alias("task_id"), progress.alias("progress")))
+
+
+def json_member(fields_json: Column, name: str) -> tuple[Column, Column]:
+    """(present, text value) of member ``name`` of a JSON object; present is true even for an explicit null."""
+    v = F.try_variant_get(F.try_parse_json(fields_json), f"$.{name}", "variant")
+    return v.isNotNull(), F.when(~F.is_variant_null(v), F.variant_get(v, "$", "string"))
+
+
+def json_long(fields_json: Column, name: str) -> Column:
+    return F.try_variant_get(F.try_parse_json(fields_json), f"$.{name}", "bigint")
