@@ -86,9 +86,9 @@ def search_many(spark: SparkSession, posts: DataFrame, queries: list[str], size:
 
 
 def post_changes(change_log: DataFrame) -> DataFrame:
-    """Post changes, each seq once: (seq, post_id, op, has_body, body)."""
+    """Post changes that name a post, each seq once: (seq, post_id, op, has_body, body)."""
     has_body, body = json_member(F.col("fields_json"), "body")
-    return (change_log.filter(F.col("entity") == "post").dropDuplicates(["seq"])
+    return (change_log.filter((F.col("entity") == "post") & F.col("post_id").isNotNull()).dropDuplicates(["seq"])
             .select("seq", "post_id", "op", has_body.alias("has_body"), body.alias("body")))
 
 

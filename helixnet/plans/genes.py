@@ -236,5 +236,5 @@ def quarantine_gene_records(spark: SparkSession, raw_genes: DataFrame, output_di
     """Write valid gene rows and rejected ones (with reasons) to separate folders."""
     checked = genes.validate_gene_records(raw_genes)
     checked.write.partitionBy("valid").parquet(f"{output_dir}/checked")
-    stored = spark.read.parquet(f"{output_dir}/checked")
+    stored = spark.read.parquet(f"{output_dir}/checked").withColumn("valid", F.col("valid").cast("boolean"))
     return {"valid": stored.filter("valid"), "rejected": stored.filter("NOT valid")}

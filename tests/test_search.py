@@ -39,6 +39,8 @@ def test_search_totals_and_paging(spark):
 def _replay(posts, changes):
     state = {r.id: r.body for r in posts}
     for c in sorted(changes, key=lambda c: c.seq):
+        if c.post_id is None:
+            continue
         if c.op == "add":
             state[c.post_id] = c.body
         elif c.op == "update":
