@@ -37,8 +37,13 @@ def read_runs(spark: SparkSession, store: str) -> DataFrame:
 
 
 def write_results(rows: DataFrame, store: str) -> None:
-    """Append result rows (with a ``run_id`` column) under their run's partition."""
-    rows.write.mode("append").partitionBy("run_id").parquet(results_path(store))
+    """Write result rows (with a ``run_id`` column) under their runs' partitions.
+
+    Only the partitions of the run ids written are replaced, so writing a run's rows again
+    (a retried batch) leaves one copy and other runs untouched.
+    """
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(results_path(store)))
 
 
 def register_runs(run_rows: DataFrame, store: str) -> None:
