@@ -49,8 +49,9 @@ def folder_of(path: Column) -> Column:
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
 
-# A run stamp must be exactly six digits, 'T', six digits.
-_STAMP = r"^([0-9]{2})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})$"
+# The run stamp in a folder path: the last component (or the one before a trailing
+# 'results'), whose second '_' piece is exactly six digits, 'T', six digits.
+_FOLDER_STAMP = r"(?:^|/)[^/_]*_([0-9]{6}T[0-9]{6})(?:_[^/]*)?(?:/results)?$"
 
 
 def parse_run_time(folder: Column) -> Column:
@@ -58,24 +59,20 @@ def parse_run_time(folder: Column) -> Column:
 
     Takes the last path component, or the one before it when the last is 'results',
     and reads its second '_' piece as MMddyy'T'HHmmss. Two-digit years 69-99 are 19xx,
-    00-68 are 20xx. Invalid dates or times give NULL.
+    00-68 are 20xx. Invalid dates or times give NULL. One regular expression finds and
+    checks the stamp; the fields are fixed-width substrings of it.
     """
-    parts = F.split(folder, "/")
-    n = F.size(parts)
-    last = F.get(parts, n - 1)
-    name = F.when(last == "results", F.get(parts, n - 2)).otherwise(last)
-    stamp = F.get(F.split(name, "_"), 1)
-    stamp = F.when(stamp.rlike(_STAMP), stamp)
+    stamp = F.regexp_extract(folder, _FOLDER_STAMP, 1)
 
-    def piece(i: int) -> Column:
-        return F.regexp_extract(stamp, _STAMP, i).cast("int")
+    def piece(start: int) -> Column:
+        return F.substring(stamp, start, 2).try_cast("int")
 
-    yy = piece(3)
+    yy = piece(5)
     year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
-    second = piece(6)
+    second = piece(12)
     return F.when(
-        stamp.isNotNull() & (second < 60),
-        F.try_make_timestamp(year, piece(1), piece(2), piece(4), piece(5), second.cast("decimal(8,6)"), F.lit("UTC")),
+        (stamp != "") & (second < 60),
+        F.try_make_timestamp(year, piece(1), piece(3), piece(8), piece(10), second.cast("decimal(8,6)"), F.lit("UTC")),
     )
 
 

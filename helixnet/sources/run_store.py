@@ -42,7 +42,8 @@ def write_results(rows: DataFrame, store: str) -> None:
     Only the partitions of the run ids written are replaced, so writing a run's rows again
     (a retried batch) leaves one copy and other runs untouched.
     """
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # REBALANCE on run_id: AQE packs each run's rows into few files and splits a huge run across tasks.
+    (rows.hint("rebalance", "run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(results_path(store)))
 
 
