@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from helixnet.operators import dedup, genes
 from helixnet.operators.ordering import global_positions
 from helixnet.plans.genes import _CTES, gene_inputs
-from helixnet.session import new_output_dir
+from helixnet.session import glob_paths, new_output_dir
 from helixnet.sources.tables import ANNOTATION_COLUMNS, GENE_COLUMNS, read_table
 
 TABLE_COUNTS_SQL = _CTES + """
@@ -39,18 +40,28 @@ def catalog_tables(raw_genes: DataFrame, raw_annotations: DataFrame, loaded_at)
 
 def load_catalog_into(spark: SparkSession, raw_genes: DataFrame, raw_annotations: DataFrame, catalog_dir: str,
                       loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Replace the catalog under ``catalog_dir`` (gene/ and gene_annotation/); return rows loaded per table.
+    """Load a new catalog version under ``catalog_dir``; return the rows loaded per table.
 
-    Each table is written in overwrite mode from the input files, never appended to, so
-    loading twice leaves the same contents.
+    Each load writes both tables into a new ``version=<load time>-<id>`` folder and so
+    replaces, never appends to, what readers see: ``current_catalog`` reads the newest
+    complete version. Loading twice gives the same contents; nothing is deleted.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     gene_table, annotation_table = catalog_tables(raw_genes, raw_annotations, loaded_at)
-    gene_table.write.mode("overwrite").parquet(f"{catalog_dir}/gene")
-    annotation_table.write.mode("overwrite").parquet(f"{catalog_dir}/gene_annotation")
-    return (spark.read.parquet(f"{catalog_dir}/gene").agg(F.lit("gene").alias("table"), F.count(F.lit(1)).alias("rows"))
-            .unionByName(spark.read.parquet(f"{catalog_dir}/gene_annotation")
-                         .agg(F.lit("gene_annotation").alias("table"), F.count(F.lit(1)).alias("rows"))))
+    version = f"{catalog_dir}/version={loaded_at:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+    gene_table.write.parquet(f"{version}/gene")
+    annotation_table.write.parquet(f"{version}/gene_annotation")
+    gene, annotation = current_catalog(spark, catalog_dir)
+    return (gene.agg(F.lit("gene").alias("table"), F.count(F.lit(1)).alias("rows"))
+            .unionByName(annotation.agg(F.lit("gene_annotation").alias("table"), F.count(F.lit(1)).alias("rows"))))
+
+
+def current_catalog(spark: SparkSession, catalog_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(gene, gene_annotation) of the newest version whose two tables both committed."""
+    complete = {m.rsplit("/", 2)[0] for m in glob_paths(spark, f"{catalog_dir}/version=*/gene_annotation/_SUCCESS")}
+    complete &= {m.rsplit("/", 2)[0] for m in glob_paths(spark, f"{catalog_dir}/version=*/gene/_SUCCESS")}
+    newest = max(complete, key=lambda v: v.rsplit("version=", 1)[1])
+    return spark.read.parquet(f"{newest}/gene"), spark.read.parquet(f"{newest}/gene_annotation")
 
 
 def load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

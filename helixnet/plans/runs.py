@@ -141,13 +141,14 @@ def import_run_folders(spark: SparkSession, store: str, files: DataFrame, resear
     folders = folders.select("folder", "run_time", (F.col("pos") + F.lit((stats.max_id or 0) + 1)).alias("run_id"))
     rows = ops.result_rows_as_stored(timed.join(folders.drop("run_time"), "folder")
                                       .select("run_id", "folder", "run_time", "row_index", *RESULT_COLUMNS))
-    run_store.write_results(rows, store)
+    attempt = run_store.new_attempt()
+    run_store.write_results(rows, store, attempt)
     loaded = F.lit(loaded_at).cast("timestamp") if loaded_at else F.current_timestamp()
     run_store.register_runs(folders.select(
         F.col("run_id").alias("id"), F.element_at(F.split("folder", "/"), -1).alias("pipeline_name"),
         F.lit("CLI").alias("pipeline_type"), F.lit(researcher_id).cast("bigint").alias("researcher_id"),
         F.col("run_time").alias("timestamp"), F.col("folder").alias("output_dir"), loaded.alias("loaded_at"),
-        F.lit("complete").alias("status")), store)
+        F.lit("complete").alias("status"), F.lit(attempt).alias("results_attempt")), store)
     new_ids = folders.select("run_id")
     return run_store.visible_results(spark, store).join(new_ids, "run_id", "left_semi").select(
         "run_id", "folder", "run_time", "row_index", *RESULT_COLUMNS)
@@ -168,13 +169,14 @@ def record_run(spark: SparkSession, store: str, final_rows: DataFrame, run_time:
     run_id = (max_id or 0) + 1
     rows = ops.result_rows_as_stored(final_rows.drop("hgnc_id_exists")).select(
         F.lit(run_id).cast("bigint").alias("run_id"), *RESULT_COLUMNS)
-    run_store.write_results(rows, store)
+    attempt = run_store.new_attempt()
+    run_store.write_results(rows, store, attempt)
     t = F.lit(run_time).cast("timestamp")
     record = spark.range(1).select(
         F.lit(run_id).cast("bigint").alias("id"), F.lit(pipeline_name).alias("pipeline_name"),
         F.lit("UI").alias("pipeline_type"), F.lit(researcher_id).cast("bigint").alias("researcher_id"),
         F.date_trunc("second", t).alias("timestamp"), stamp_folder("runs/output_", t).alias("output_dir"),
-        t.alias("loaded_at"), F.lit("complete").alias("status"))
+        t.alias("loaded_at"), F.lit("complete").alias("status"), F.lit(attempt).alias("results_attempt"))
     run_store.register_runs(record, store)
     return run_store.visible_results(spark, store).filter(F.col("run_id") == run_id).select("run_id", *RESULT_COLUMNS)
 

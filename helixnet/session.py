@@ -61,8 +61,20 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark).rstrip('/')}/helixnet/{job}/{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system the session's Hadoop settings resolve it to."""
+def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the session's Hadoop settings resolve it to."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p)
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob pattern (a driver-side listing of names, not of data)."""
+    p, fs = _hadoop_path(spark, pattern)
+    found = fs.globStatus(p)
+    return [] if found is None else [str(f.getPath().toString()) for f in found]

@@ -1,12 +1,16 @@
 """The run store: a runs table and result rows partitioned by run id.
 
 Layout under one folder: ``runs/`` (one Parquet part per registration, append only) and
-``results/run_id=<n>/``. Result rows are written before their run record, and readers only
-see results of registered runs, so a run that fails part way leaves nothing visible.
+``results/run_id=<n>/attempt=<a>/``. Result rows are written first, under a fresh attempt
+id; the run record written afterwards names that attempt, and readers only see rows of
+registered (run, attempt) pairs. A run that fails part way leaves nothing visible, and a
+retried write adds a new attempt instead of duplicating or deleting rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -16,9 +20,14 @@ RUN_SCHEMA = StructType([
     StructField("pipeline_type", StringType()), StructField("researcher_id", LongType()),
     StructField("timestamp", TimestampType()), StructField("output_dir", StringType()),
     StructField("loaded_at", TimestampType()), StructField("status", StringType()),
+    StructField("results_attempt", StringType()),
 ])
 
 
+def new_attempt() -> str:
+    return "a" + uuid.uuid4().hex
+
+
 def runs_path(store: str) -> str:
     return f"{store.rstrip('/')}/runs"
 
@@ -27,33 +36,34 @@ def results_path(store: str) -> str:
     return f"{store.rstrip('/')}/results"
 
 
+def _as_runs(runs: DataFrame) -> DataFrame:
+    return runs.select(*[(F.col(f.name) if f.name in runs.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in RUN_SCHEMA.fields])
+
+
 def seed_runs(store: str, runs: DataFrame) -> None:
     """Start a store from an existing runs table."""
-    runs.select(*[F.col(f.name).cast(f.dataType) for f in RUN_SCHEMA.fields]).write.parquet(runs_path(store))
+    _as_runs(runs).write.parquet(runs_path(store))
 
 
 def read_runs(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(RUN_SCHEMA).parquet(runs_path(store))
 
 
-def write_results(rows: DataFrame, store: str) -> None:
-    """Write result rows (with a ``run_id`` column) under their runs' partitions.
-
-    Only the partitions of the run ids written are replaced, so writing a run's rows again
-    (a retried batch) leaves one copy and other runs untouched.
-    """
+def write_results(rows: DataFrame, store: str, attempt: str) -> None:
+    """Add result rows (with a ``run_id`` column) under their runs' partitions for ``attempt``."""
     # REBALANCE on run_id: AQE packs each run's rows into few files and splits a huge run across tasks.
-    (rows.hint("rebalance", "run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(results_path(store)))
+    (rows.withColumn("attempt", F.lit(attempt)).hint("rebalance", "run_id")
+     .write.mode("append").partitionBy("run_id", "attempt").parquet(results_path(store)))
 
 
 def register_runs(run_rows: DataFrame, store: str) -> None:
-    """Append run records; call only after their result rows are written."""
-    run_rows.select(*[F.col(f.name).cast(f.dataType) for f in RUN_SCHEMA.fields]) \
-        .write.mode("append").parquet(runs_path(store))
+    """Append run records (naming their results_attempt); call only after their rows are written."""
+    _as_runs(run_rows).write.mode("append").parquet(runs_path(store))
 
 
 def visible_results(spark: SparkSession, store: str) -> DataFrame:
     """Result rows of registered runs only."""
     results = spark.read.parquet(results_path(store))
-    return results.join(read_runs(spark, store).select(F.col("id").alias("run_id")), "run_id", "left_semi")
+    registered = read_runs(spark, store).select(F.col("id").alias("run_id"), F.col("results_attempt").alias("attempt"))
+    return results.join(registered, ["run_id", "attempt"], "left_semi").drop("attempt")

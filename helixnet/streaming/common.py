@@ -1,19 +1,23 @@
 """Stream sources and the per-batch sink shared by the stream jobs.
 
-Every job writes each micro-batch's emitted rows to ``<sink>/batch_id=<n>/`` in overwrite
-mode, so a batch replayed after a failure replaces its own output instead of adding to it.
-Readers fold the batches into the current state. Progress and state live in the query's
+Every job writes each micro-batch's emitted rows to ``<sink>/batch_id=<n>/attempt=<id>/``;
+an attempt counts once its commit marker exists, and a replayed batch that already
+committed writes nothing, so output is exactly once and nothing is ever deleted. Readers
+fold the committed batches into the current state. Progress and state live in the query's
 checkpoint folder, so a restarted query resumes without losing or recounting rows.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from helixnet.session import glob_paths
 from helixnet.sources.tables import table_path
 
 
@@ -33,9 +37,30 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: StructType,
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
+def committed_batches(spark: SparkSession, sink: str) -> dict[int, str]:
+    """Batch id -> folder of its committed attempt (the first by name when a batch committed twice)."""
+    chosen: dict[int, str] = {}
+    for marker in sorted(glob_paths(spark, f"{sink}/batch_id=*/attempt=*/_SUCCESS")):
+        folder = marker.rsplit("/", 1)[0]
+        batch = int(folder.rsplit("/", 2)[-2].split("=", 1)[1])
+        chosen.setdefault(batch, folder)
+    return chosen
+
+
+def write_batch_once(spark: SparkSession, df: DataFrame, sink: str, batch_id: int) -> None:
+    """Write a micro-batch's rows unless that batch already committed.
+
+    Each attempt writes its own folder, which becomes visible only with its commit marker,
+    so a replayed batch neither duplicates rows nor removes anything.
+    """
+    if batch_id in committed_batches(spark, sink):
+        return
+    df.write.parquet(f"{sink}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
 def batch_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        write_batch_once(batch.sparkSession, batch, sink, batch_id)
     return write
 
 
@@ -54,12 +79,12 @@ def run_until_caught_up(stream: DataFrame, sink: str, checkpoint: str, output_mo
     query.awaitTermination()
 
 
-def read_batches(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
-    """All emitted rows with their ``batch_id``; empty when nothing was emitted yet."""
+def read_batches(spark: SparkSession, sink: str, schema: StructType, up_to: int | None = None) -> DataFrame:
+    """Rows of every committed batch (up to ``up_to``), with their ``batch_id``; empty when none."""
+    chosen = {b: f for b, f in committed_batches(spark, sink).items() if up_to is None or b <= up_to}
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    try:
-        return spark.read.schema(full).parquet(sink)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+    if not chosen:
+        return spark.createDataFrame([], full)
+    rows = (spark.read.schema(schema).parquet(*chosen.values())
+            .withColumn("_folder", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)/", 1).cast("long")))
+    return rows.withColumnRenamed("_folder", "batch_id").select(*[f.name for f in full.fields])

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from helixnet.operators import search as ops
-from helixnet.session import path_exists
-from helixnet.streaming.common import run_until_caught_up, stream_table
+from helixnet.session import glob_paths
+from helixnet.streaming.common import read_batches, run_until_caught_up, stream_table, write_batch_once
 
 CHANGE_SCHEMA = StructType([
     StructField("seq", LongType()), StructField("entity", StringType()), StructField("op", StringType()),
@@ -17,41 +19,52 @@ CHANGE_SCHEMA = StructType([
 ])
 
 
+POSTING_SCHEMA = StructType([
+    StructField("post_id", LongType()), StructField("term", StringType()), StructField("tf", LongType()),
+    StructField("doc_len", LongType()),
+])
+SEEN_SCHEMA = StructType([
+    StructField("seq", LongType()), StructField("post_id", LongType()), StructField("op", StringType()),
+    StructField("has_body", BooleanType()), StructField("body", StringType()),
+])
+TOUCHED_SCHEMA = StructType([StructField("post_id", LongType())])
+
+
 def run_search_index_stream(spark: SparkSession, source_root: str, posts: DataFrame, out_dir: str) -> None:
     """Apply each micro-batch of post changes to the index, touching only the changed posts.
 
     The index is log-structured: ``base`` holds the postings of the starting posts, and
-    each micro-batch n writes ``changes/batch_id=n`` (the changes it saw), ``touched/`` (the
-    posts it re-indexed) and ``deltas/`` (their new postings). A changed post is rebuilt
-    from every change seen so far for it, in seq order, so late changes land in order and a
-    late update cannot revive a deleted post. Batch folders are overwritten on replay.
+    micro-batch n commits ``changes`` (the changes it saw), ``touched`` (the posts it
+    re-indexed) and ``deltas`` (their new postings). A changed post is rebuilt from every
+    change seen so far for it, in seq order, so late changes land in order and a late
+    update cannot revive a deleted post. A batch that already committed writes nothing
+    when replayed.
     """
-    if not path_exists(spark, f"{out_dir}/base"):
-        ops.postings(posts).write.mode("overwrite").parquet(f"{out_dir}/base")
+    if not glob_paths(spark, f"{out_dir}/base/*/_SUCCESS"):
+        ops.postings(posts).write.parquet(f"{out_dir}/base/{uuid.uuid4().hex}")
     changes = ops.post_changes(stream_table(spark, source_root, "change_log", CHANGE_SCHEMA))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
-        seen = spark.read.parquet(f"{out_dir}/changes").filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = spark.read.parquet(f"{out_dir}/changes/batch_id={batch_id}").select("post_id").distinct()
-        history = seen.join(touched, "post_id", "left_semi").dropDuplicates(["seq"])
+        write_batch_once(spark, batch, f"{out_dir}/changes", batch_id)
+        seen = read_batches(spark, f"{out_dir}/changes", SEEN_SCHEMA, up_to=batch_id)
+        touched = seen.filter(F.col("batch_id") == batch_id).select("post_id").distinct()
+        history = seen.drop("batch_id").join(touched, "post_id", "left_semi").dropDuplicates(["seq"])
         start = posts.join(touched.withColumnRenamed("post_id", "id"), "id", "left_semi")
-        touched.write.mode("overwrite").parquet(f"{out_dir}/touched/batch_id={batch_id}")
-        ops.postings(ops.apply_post_changes(start, history)) \
-            .write.mode("overwrite").parquet(f"{out_dir}/deltas/batch_id={batch_id}")
+        write_batch_once(spark, touched, f"{out_dir}/touched", batch_id)
+        write_batch_once(spark, ops.postings(ops.apply_post_changes(start, history)), f"{out_dir}/deltas", batch_id)
 
     run_until_caught_up(changes, f"{out_dir}/changes", f"{out_dir}/_checkpoint", "append", apply_batch)
 
 
+def _base(spark: SparkSession, out_dir: str) -> DataFrame:
+    folders = [m.rsplit("/", 1)[0] for m in glob_paths(spark, f"{out_dir}/base/*/_SUCCESS")]
+    return spark.read.schema(POSTING_SCHEMA).parquet(sorted(folders)[0])
+
+
 def current_index(spark: SparkSession, out_dir: str) -> DataFrame:
     """Base postings of never-changed posts plus each changed post's postings from its latest batch."""
-    base = spark.read.parquet(f"{out_dir}/base")
-    try:
-        touched = spark.read.parquet(f"{out_dir}/touched")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return base
-        raise
-    latest = touched.groupBy("post_id").agg(F.max("batch_id").alias("batch_id"))
-    deltas = spark.read.parquet(f"{out_dir}/deltas").join(latest, ["post_id", "batch_id"], "left_semi").drop("batch_id")
-    return base.join(latest, "post_id", "left_anti").unionByName(deltas)
+    base = _base(spark, out_dir)
+    latest = read_batches(spark, f"{out_dir}/touched", TOUCHED_SCHEMA).groupBy("post_id").agg(
+        F.max("batch_id").alias("batch_id"))
+    deltas = read_batches(spark, f"{out_dir}/deltas", POSTING_SCHEMA).join(latest, ["post_id", "batch_id"], "left_semi")
+    return base.join(latest, "post_id", "left_anti").unionByName(deltas.drop("batch_id"))

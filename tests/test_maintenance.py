@@ -221,9 +221,9 @@ def test_catalog_ids_unique_and_reload_replaces(spark, odd, scratch):
     when = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     folder = os.path.join(scratch, "catalog")
     first = sorted(map(tuple, catalog.load_catalog_into(spark, g, a, folder, when).collect()))
-    gene_rows = sorted(map(tuple, spark.read.parquet(f"{folder}/gene").collect()))
+    gene_rows = sorted(map(tuple, catalog.current_catalog(spark, folder)[0].collect()))
     second = sorted(map(tuple, catalog.load_catalog_into(spark, g, a, folder, when).collect()))
     assert first == second
-    assert sorted(map(tuple, spark.read.parquet(f"{folder}/gene").collect())) == gene_rows
+    assert sorted(map(tuple, catalog.current_catalog(spark, folder)[0].collect())) == gene_rows
     assert len({r[0] for r in gene_rows}) == len(gene_rows)
     assert all(v not in NA_TOKENS for r in gene_rows for v in r[1:6] if isinstance(v, str))
