@@ -54,19 +54,41 @@ def bm25_scores(matched: DataFrame, stats: DataFrame, group: list[str]) -> DataF
     return scored.groupBy(*group, "post_id").agg(F.round(F.sum(part), 6).alias("score"))
 
 
+def _rank_page(scores: DataFrame, page: int, size: int) -> DataFrame:
+    total = scores.agg(F.count(F.lit(1)).alias("total"))
+    rows = page_of_table(scores, [F.col("score").desc(), F.col("post_id").asc()], page, size)
+    # ``total`` is one aggregate row; attaching it is a one-row broadcast.
+    return rows.crossJoin(F.broadcast(total)).select(F.col("rank").cast("int"), "post_id", "score", "total")
+
+
+def _empty_page(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "rank int, post_id bigint, score double, total bigint")
+
+
 def search(spark: SparkSession, posts: DataFrame, query: str, page: int = 1, size: int = 10) -> DataFrame:
-    """One page of (rank, post_id, score, total) for ``query``; no hits, no rows."""
+    """One page of (rank, post_id, score, total) for ``query`` over the posts themselves; no hits, no rows.
+
+    Only postings of the query's terms are built and shuffled.
+    """
     wanted = [r.term for r in query_terms(spark, [query]).select("term").collect()]
     if not wanted:
-        return spark.createDataFrame([], "rank int, post_id bigint, score double, total bigint")
+        return _empty_page(spark)
     tokens = posts.select(F.col("id").alias("post_id"), terms(F.col("body")).alias("_t"))
     exploded = tokens.select("post_id", F.size("_t").alias("doc_len"), F.explode("_t").alias("term")) \
         .filter(F.col("term").isin(*wanted))
     matched = exploded.groupBy("post_id", "term", "doc_len").agg(F.count(F.lit(1)).alias("tf"))
-    scores = bm25_scores(matched, collection_stats(posts), [])
-    total = scores.agg(F.count(F.lit(1)).alias("total"))
-    rows = page_of_table(scores, [F.col("score").desc(), F.col("post_id").asc()], page, size)
-    return rows.crossJoin(F.broadcast(total)).select(F.col("rank").cast("int"), "post_id", "score", "total")
+    return _rank_page(bm25_scores(matched, collection_stats(posts), []), page, size)
+
+
+def search_index(spark: SparkSession, postings: DataFrame, stats: DataFrame, query: str, page: int = 1,
+                 size: int = 10) -> DataFrame:
+    """The same page over a stored index: the term filter reaches the Parquet scan, and with
+    postings sorted by term only the row groups holding the query's terms are read."""
+    wanted = [r.term for r in query_terms(spark, [query]).select("term").collect()]
+    if not wanted:
+        return _empty_page(spark)
+    matched = postings.filter(F.col("term").isin(*wanted))
+    return _rank_page(bm25_scores(matched, stats, []), page, size)
 
 
 def search_many(spark: SparkSession, posts: DataFrame, queries: list[str], size: int = 10) -> DataFrame:

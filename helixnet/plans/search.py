@@ -57,20 +57,29 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs and queries
 
 
-def write_index(index: DataFrame, output_dir: str) -> None:
-    """Store postings range-partitioned and sorted by term, so a term lookup reads few row groups,
-    and document lengths by post id."""
+def write_index(index: DataFrame, stats: DataFrame, output_dir: str) -> None:
+    """Store postings range-partitioned and sorted by term (a term lookup reads few row groups),
+    document lengths by post id, and the one-row collection statistics."""
     index.repartitionByRange("term").sortWithinPartitions("term", "post_id").write.parquet(f"{output_dir}/postings")
     index.select("post_id", "doc_len").distinct().write.parquet(f"{output_dir}/doc_lengths")
+    stats.coalesce(1).write.parquet(f"{output_dir}/stats")
 
 
 def build_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index every post body into a fresh folder; return the stored postings."""
     out = new_output_dir(spark, "post_index")
-    write_index(ops.postings(_posts(spark, tables_dir)), out)
+    posts = _posts(spark, tables_dir)
+    write_index(ops.postings(posts), ops.collection_stats(posts), out)
     return spark.read.parquet(f"{out}/postings")
 
 
+def search_stored_index(spark: SparkSession, index_dir: str, query: str = DEFAULT_QUERY, page: int = 1,
+                        size: int = 10) -> DataFrame:
+    """Ranked search over an index written by ``write_index``."""
+    return ops.search_index(spark, spark.read.parquet(f"{index_dir}/postings"), spark.read.parquet(f"{index_dir}/stats"),
+                            query, page, size)
+
+
 def post_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index of the stored posts, without writing it."""
     return ops.postings(_posts(spark, tables_dir))
@@ -95,13 +104,18 @@ def search_posts_batch(spark: SparkSession, tables_dir: str, queries: list[str]
 
 
 def update_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Index the stored posts, then apply the committed post changes to that index."""
+    """Index the stored posts, then apply the committed post changes to that index.
+
+    Only postings of changed posts are rebuilt; the result is written as a new index
+    version next to the first.
+    """
     posts = _posts(spark, tables_dir)
     changes = ops.post_changes(read_table(spark, tables_dir, "change_log"))
     out = new_output_dir(spark, "post_index")
-    write_index(ops.postings(posts), f"{out}/v0")
+    write_index(ops.postings(posts), ops.collection_stats(posts), f"{out}/v0")
     index = spark.read.parquet(f"{out}/v0/postings")
-    write_index(ops.update_index(index, posts, changes), f"{out}/v1")
+    after = ops.apply_post_changes(posts, changes)
+    write_index(ops.update_index(index, posts, changes), ops.collection_stats(after), f"{out}/v1")
     return spark.read.parquet(f"{out}/v1/postings")
 
 

@@ -78,3 +78,11 @@ def test_late_update_does_not_revive_deleted_post(spark):
         "seq long, entity string, op string, post_id long, fields_json string")
     got = {r.id: r.body for r in ops.apply_post_changes(posts, ops.post_changes(log)).collect()}
     assert got == {2: None}
+
+
+@pytest.mark.parametrize("query", ["variant assay", "proben daten", "zzz"])
+def test_stored_index_search_equals_direct_search(spark, small, scratch, query):
+    posts = search._posts(spark, small)
+    search.write_index(ops.postings(posts), ops.collection_stats(posts), scratch + "/idx")
+    stored = search.search_stored_index(spark, scratch + "/idx", query)
+    assert_same(rows_of(stored), rows_of(ops.search(spark, posts, query)))
