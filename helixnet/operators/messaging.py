@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixnet.functions.payloads import count_payload
+from helixnet.functions.rules import is_blank, too_long
 from helixnet.functions.times import epoch_seconds
 from helixnet.operators.paging import page_per_key
+from helixnet.operators.quality import BODY_LIMIT
 
 # A researcher who never opened the inbox has read everything before this instant.
 NEVER_READ = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
@@ -61,3 +63,40 @@ def messages_with_parties(messages: DataFrame, researchers: DataFrame) -> DataFr
     return (messages.select("id", "sender_id", "recipient_id")
             .join(senders, "sender_id", "left").join(recipients, "recipient_id", "left")
             .select("id", "sender_id", "sender_name", "recipient_id", "recipient_name"))
+
+
+def judge_new_messages(messages: DataFrame, researchers: DataFrame, new: DataFrame) -> DataFrame:
+    """New messages (id, sender_id, recipient_id, body, timestamp) with ``refusal`` (NULL when accepted).
+
+    Refused: blank or overlong body, unknown sender or recipient, or an id already stored or
+    used by an earlier accepted message in the batch (earliest timestamp, then position by id).
+    """
+    known = researchers.select("id")
+    stored = messages.select("id", F.lit(True).alias("_stored"))
+    m = (new.join(known.select(F.col("id").alias("sender_id"), F.lit(True).alias("_s")), "sender_id", "left")
+         .join(known.select(F.col("id").alias("recipient_id"), F.lit(True).alias("_r")), "recipient_id", "left")
+         .join(stored, "id", "left"))
+    base = (F.when(is_blank(F.col("body")), F.lit("blank_body"))
+            .when(too_long(F.col("body"), BODY_LIMIT), F.lit("body_too_long"))
+            .when(F.col("_s").isNull(), F.lit("unknown_sender"))
+            .when(F.col("_r").isNull(), F.lit("unknown_recipient"))
+            .when(F.col("_stored").isNotNull(), F.lit("duplicate_id")))
+    w = Window.partitionBy("id").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    m = m.withColumn("_base", base)
+    earlier = F.count_if(F.col("_base").isNull()).over(w)
+    return m.select("id", "sender_id", "recipient_id", "body", "timestamp",
+                    F.coalesce("_base", F.when(earlier > 0, F.lit("duplicate_id"))).alias("refusal"))
+
+
+def append_messages(messages: DataFrame, judged: DataFrame) -> DataFrame:
+    """The messages table plus the accepted new messages."""
+    cols = ["id", "sender_id", "recipient_id", "body", "timestamp"]
+    return messages.select(*cols).unionByName(judged.filter(F.col("refusal").isNull()).select(*cols))
+
+
+def refreshed_unread_notifications(researchers: DataFrame, messages: DataFrame, judged: DataFrame) -> DataFrame:
+    """After appending messages: the unread-count notification of every recipient of an accepted one."""
+    recipients = judged.filter(F.col("refusal").isNull()).select(F.col("recipient_id").alias("id")).distinct()
+    after = append_messages(messages, judged).join(recipients.withColumnRenamed("id", "recipient_id"), "recipient_id",
+                                                   "left_semi")
+    return unread_count_notifications(researchers.join(recipients, "id", "left_semi"), after)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helixnet.functions.identity import avatar_url
 from helixnet.functions.times import iso_utc
-from helixnet.operators.paging import page_per_key
+from helixnet.operators.paging import page_of_table, page_per_key, page_summary
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, parts)
@@ -156,8 +156,6 @@ def author_first_page(posts: DataFrame, size: int = 10) -> DataFrame:
 
 def directory_page(researchers: DataFrame, page: int = 2, size: int = 10) -> DataFrame:
     """One page of researchers by name (byte order), ties by id, with paging totals."""
-    from helixnet.operators.paging import page_of_table, page_summary
-
     page = max(page, 1)
     order = [F.col("researcher_name").asc(), F.col("id").asc()]  # UTF-8 byte order
     rows = page_of_table(researchers.select("id", "researcher_name"), order, page, size)
@@ -201,3 +199,43 @@ def posts_with_authors(posts: DataFrame, researchers: DataFrame) -> DataFrame:
 def foreign_language_posts(posts: DataFrame, locale: str = "en") -> DataFrame:
     return posts.filter(F.col("language").isNotNull() & (F.col("language") != "") & (F.col("language") != locale)) \
         .select("id", "language")
+
+
+def following_lists(researchers: DataFrame, follows: DataFrame) -> DataFrame:
+    """For every researcher, the researchers they follow, with names (follower_lists read the other way)."""
+    names = researchers.select(F.col("id").alias("followed_id"), F.col("researcher_name").alias("followed_name"))
+    return (known_edges(follows, researchers).join(names, "followed_id")
+            .select(F.col("follower_id").alias("researcher_id"), "followed_id", "followed_name"))
+
+
+def lookup_by_key(keys: DataFrame, table: DataFrame, key: str, table_key: str | None = None) -> DataFrame:
+    """Resolve a table of keys against ``table``: every key once, with ``found`` and the matching row's columns.
+
+    Keys are deduplicated first, so a repeated key costs one probe; the table side keeps
+    one row per key when ``table_key`` is unique (ids, names and emails are).
+    """
+    table_key = table_key or key
+    wanted = keys.select(key).filter(F.col(key).isNotNull()).distinct()
+    rows = table.withColumnRenamed(table_key, key).withColumn("_found", F.lit(True))
+    out = wanted.join(rows, key, "left")
+    return out.select(key, F.coalesce("_found", F.lit(False)).alias("found"),
+                      *[c for c in rows.columns if c not in (key, "_found")])
+
+
+def is_following(pairs: DataFrame, follows: DataFrame) -> DataFrame:
+    """``pairs`` (follower_id, followed_id) with ``following``: whether that directed edge exists."""
+    edges = edge_set(follows).withColumn("_edge", F.lit(True))
+    return pairs.join(edges, ["follower_id", "followed_id"], "left").select(
+        *pairs.columns, F.coalesce("_edge", F.lit(False)).alias("following"))
+
+
+def add_follows(follows: DataFrame, additions: DataFrame, researchers: DataFrame) -> DataFrame:
+    """Edges plus a batch of follows; self-follows and unknown researchers are refused, present edges stay once."""
+    valid = known_edges(additions, researchers).filter(F.col("follower_id") != F.col("followed_id"))
+    return edge_set(follows).unionByName(valid).dropDuplicates()
+
+
+def remove_follows(follows: DataFrame, removals: DataFrame) -> DataFrame:
+    """Edges minus a batch of unfollows (absent edges are ignored)."""
+    return edge_set(follows).join(removals.select("follower_id", "followed_id"), ["follower_id", "followed_id"],
+                                  "left_anti")
