@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from helixnet.operators.network import known_edges
 from helixnet.operators.ordering import global_positions
+from helixnet.session import cut_lineage
 
 
 def ring_positions(ids: DataFrame, seed: int) -> DataFrame:
@@ -49,15 +50,15 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     label changes; each round's labels are checkpointed, so lineage stays one round long.
     """
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).dropDuplicates().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
+    e = cut_lineage(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).dropDuplicates())
+    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
     for _ in range(max_rounds):
         nbr = (e.join(labels.withColumnRenamed("id", "dst"), "dst")
                .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("_nbr")))
         step = labels.join(nbr, "id", "left").select("id", F.least("label", F.coalesce("_nbr", "label")).alias("label"))
         parent = step.select(F.col("id").alias("label"), F.col("label").alias("_grand"))
         jumped = step.join(parent, "label", "left").select("id", F.least("label", F.coalesce("_grand", "label")).alias("label"))
-        jumped = jumped.checkpoint()
+        jumped = cut_lineage(jumped)
         changed = jumped.alias("n").join(labels.alias("o"), "id").filter(F.col("n.label") != F.col("o.label")).count()
         labels = jumped
         if changed == 0:

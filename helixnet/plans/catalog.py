@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixnet.operators import dedup, genes
-from helixnet.operators.ordering import global_positions
+from helixnet.operators.ordering import row_numbers
 from helixnet.plans.genes import _CTES, gene_inputs
 from helixnet.session import glob_paths, new_output_dir
 from helixnet.sources.tables import ANNOTATION_COLUMNS, GENE_COLUMNS, read_table
@@ -25,9 +25,9 @@ UNION ALL SELECT 'gene_annotation', count(*) FROM ad"""
 
 
 def with_ids(rows: DataFrame, order: list[str], loaded_at) -> DataFrame:
-    """Distinct rows numbered 1..N in a fixed content order, stamped with the load time."""
+    """Distinct rows numbered 1..N (unique; no extra shuffle), stamped with the load time."""
     t = F.lit(loaded_at).cast("timestamp")
-    placed = global_positions(rows, order)
+    placed = row_numbers(rows, order)
     return placed.select((F.col("pos") + 1).alias("id"), *rows.columns, t.alias("created_at"), t.alias("updated_at"))
 
 

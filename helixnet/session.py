@@ -78,3 +78,9 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     p, fs = _hadoop_path(spark, pattern)
     found = fs.globStatus(p)
     return [] if found is None else [str(f.getPath().toString()) for f in found]
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the session's shared checkpoint folder (set up on first use)."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
