@@ -142,12 +142,16 @@ def upsert_annotations(catalog: DataFrame, requests: DataFrame,
     cat = catalog.alias("c")
     first = req.filter(F.col("_i") == 1).alias("r")
     match = (F.col("c.gene_stable_id") == F.col("r.gene_stable_id")) & F.col("c.hgnc_id").eqNullSafe(F.col("r.hgnc_id"))
-    per_key = (first.join(cat, match, "left")
-               .groupBy(F.col("r.seq").alias("_first_seq"))
-               .agg(F.count(F.col("c.id")).alias("_m0"),
-                    F.count_if(F.coalesce(_differs("c.", "r."), F.lit(False)) & F.col("c.id").isNotNull()).alias("_diff")))
+    # Catalog rows meet their key's first request in an inner join (AQE can split a hot key on
+    # either side); the counts per key then attach to every request of the key.
+    hits = (cat.join(first, match, "inner")
+            .groupBy(F.col("r.seq").alias("_first_seq"))
+            .agg(F.count(F.lit(1)).alias("_m0"), F.count_if(F.coalesce(_differs("c.", "r."), F.lit(False))).alias("_diff")))
     firsts = req.filter(F.col("_i") == 1).select("gene_stable_id", "_hk", "_hnull", F.col("seq").alias("_first_seq"))
-    req = req.join(firsts, ["gene_stable_id", "_hk", "_hnull"]).join(per_key, "_first_seq")
+    per_key = firsts.join(hits, "_first_seq", "left").select(
+        "gene_stable_id", "_hk", "_hnull", "_first_seq",
+        F.coalesce("_m0", F.lit(0)).alias("_m0"), F.coalesce("_diff", F.lit(0)).alias("_diff"))
+    req = req.join(per_key, ["gene_stable_id", "_hk", "_hnull"])
     later_changes = _differs("", "_prev_")
     action = (F.when((F.col("_i") == 1) & (F.col("_m0") == 0), F.lit("added"))
               .when(F.col("_i") == 1, F.when(F.col("_diff") > 0, F.lit("updated")).otherwise(F.lit("unchanged")))

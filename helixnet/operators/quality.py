@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixnet.functions.payloads import json_member
@@ -57,8 +57,9 @@ def profile_edit_conflicts(researchers: DataFrame, patches: DataFrame) -> DataFr
     """Patch fields that would take a name or email held by another researcher or set earlier in the batch.
 
     One row per (patch, field, value): 'taken' when another researcher holds the value,
-    else 'batch_duplicate' when an earlier patch of another researcher sets it. Earlier
-    setters are found with a running min/max of researcher ids per (field, value) window.
+    else 'batch_duplicate' when an earlier patch of another researcher sets it. Both checks
+    are aggregates and joins, so a value set by a huge number of patches is never gathered
+    into one task.
     """
     patches = patches.join(researchers.select(F.col("id").alias("researcher_id")), "researcher_id", "left_semi")
     sets = None
@@ -73,10 +74,18 @@ def profile_edit_conflicts(researchers: DataFrame, patches: DataFrame) -> DataFr
     taken = (sets.join(holders, ["field", "value"])
              .filter(F.col("_holder") != F.col("researcher_id"))
              .select("seq", "field").distinct().withColumn("_taken", F.lit(True)))
-    w = Window.partitionBy("field", "value").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = sets.select("*", F.min("researcher_id").over(w).alias("_lo"), F.max("researcher_id").over(w).alias("_hi"))
-    earlier_other = F.coalesce((F.col("_lo") != F.col("researcher_id")) | (F.col("_hi") != F.col("researcher_id")),
-                               F.lit(False))
+    # Each value's two earliest distinct setters, from partially aggregated summaries: a patch
+    # by r has an earlier setter other than r iff the earliest setter other than r came first.
+    firsts = sets.groupBy("field", "value", "researcher_id").agg(F.min("seq").alias("_first"))
+    top = firsts.groupBy("field", "value").agg(F.min(F.struct("_first", "researcher_id")).alias("_a"))
+    runner_up = (firsts.join(top, ["field", "value"])
+                 .filter(F.col("researcher_id") != F.col("_a.researcher_id"))
+                 .groupBy("field", "value").agg(F.min("_first").alias("_b_seq")))
+    summary = top.join(runner_up, ["field", "value"], "left")
+    flagged = sets.join(summary, ["field", "value"])
+    earlier_other_seq = F.when(F.col("researcher_id") != F.col("_a.researcher_id"), F.col("_a._first")) \
+        .otherwise(F.col("_b_seq"))
+    earlier_other = F.coalesce(earlier_other_seq < F.col("seq"), F.lit(False))
     out = flagged.join(taken, ["seq", "field"], "left").select(
         "seq", "researcher_id", "field", "value",
         F.when(F.col("_taken"), F.lit("taken")).when(earlier_other, F.lit("batch_duplicate")).alias("reason"))
