@@ -31,11 +31,16 @@ def with_ids(rows: DataFrame, order: list[str], loaded_at) -> DataFrame:
     return placed.select((F.col("pos") + 1).alias("id"), *rows.columns, t.alias("created_at"), t.alias("updated_at"))
 
 
+def gene_catalog(raw_genes: DataFrame, loaded_at) -> DataFrame:
+    return with_ids(genes.flag_genes(dedup.distinct_rows(raw_genes)), list(GENE_COLUMNS), loaded_at)
+
+
+def annotation_catalog(raw_annotations: DataFrame, loaded_at) -> DataFrame:
+    return with_ids(genes.suffix_annotations(dedup.distinct_rows(raw_annotations)), list(ANNOTATION_COLUMNS), loaded_at)
+
+
 def catalog_tables(raw_genes: DataFrame, raw_annotations: DataFrame, loaded_at) -> tuple[DataFrame, DataFrame]:
-    gene_rows = genes.flag_genes(dedup.distinct_rows(raw_genes))
-    annotation_rows = genes.suffix_annotations(dedup.distinct_rows(raw_annotations))
-    return (with_ids(gene_rows, list(GENE_COLUMNS), loaded_at),
-            with_ids(annotation_rows, list(ANNOTATION_COLUMNS), loaded_at))
+    return gene_catalog(raw_genes, loaded_at), annotation_catalog(raw_annotations, loaded_at)
 
 
 def load_catalog_into(spark: SparkSession, raw_genes: DataFrame, raw_annotations: DataFrame, catalog_dir: str,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helixnet.operators import maintenance as ops
 from helixnet.operators import quality
 from helixnet.operators.profiles import patch_profiles as replay_patches
-from helixnet.plans.catalog import catalog_tables
+from helixnet.plans.catalog import annotation_catalog
 from helixnet.plans.genes import gene_inputs
 from helixnet.session import new_output_dir
 from helixnet.sources.tables import read_table
@@ -114,8 +114,8 @@ def append_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_annotations(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Load the annotation catalog, apply the annotation change requests; write the snapshot, return the report."""
-    g, a = gene_inputs(spark, tables_dir)
-    _, catalog = catalog_tables(g, a, loaded_at)
+    _, a = gene_inputs(spark, tables_dir)
+    catalog = annotation_catalog(a, loaded_at)
     requests = ops.annotation_requests(read_table(spark, tables_dir, "change_log"))
     report, snapshot = ops.upsert_annotations(catalog.drop("pid_suffix"), requests)
     out = new_output_dir(spark, "annotation_catalog")

@@ -104,19 +104,16 @@ def search_posts_batch(spark: SparkSession, tables_dir: str, queries: list[str]
 
 
 def update_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Index the stored posts, then apply the committed post changes to that index.
+    """Apply the committed post changes to the index of the stored posts and write the result.
 
-    Only postings of changed posts are rebuilt; the result is written as a new index
-    version next to the first.
+    Postings of unchanged posts pass through untouched; only changed posts are re-indexed.
     """
     posts = _posts(spark, tables_dir)
     changes = ops.post_changes(read_table(spark, tables_dir, "change_log"))
     out = new_output_dir(spark, "post_index")
-    write_index(ops.postings(posts), ops.collection_stats(posts), f"{out}/v0")
-    index = spark.read.parquet(f"{out}/v0/postings")
     after = ops.apply_post_changes(posts, changes)
-    write_index(ops.update_index(index, posts, changes), ops.collection_stats(after), f"{out}/v1")
-    return spark.read.parquet(f"{out}/v1/postings")
+    write_index(ops.update_index(ops.postings(posts), posts, changes), ops.collection_stats(after), out)
+    return spark.read.parquet(f"{out}/postings")
 
 
 def approx_frequent_terms(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:

@@ -199,7 +199,7 @@ def _replay_upserts(catalog_rows, requests):
 def test_upsert_annotations_equals_replay(spark, request, folder):
     tables = request.getfixturevalue(folder)
     g, a = maintenance.gene_inputs(spark, tables)
-    _, cat = catalog.catalog_tables(g, a, dt.datetime(2023, 1, 1))
+    cat = catalog.annotation_catalog(a, dt.datetime(2023, 1, 1))
     requests = ops.annotation_requests(read_table(spark, tables, "change_log"))
     report, snapshot = ops.upsert_annotations(cat.drop("pid_suffix"), requests)
     cols = ("gene_stable_id", "hgnc_id", "panther_id", "tigrfam_id", "wikigene_name", "gene_description")
