@@ -79,12 +79,60 @@ def run_until_caught_up(stream: DataFrame, sink: str, checkpoint: str, output_mo
     query.awaitTermination()
 
 
-def read_batches(spark: SparkSession, sink: str, schema: StructType, up_to: int | None = None) -> DataFrame:
-    """Rows of every committed batch (up to ``up_to``), with their ``batch_id``; empty when none."""
-    chosen = {b: f for b, f in committed_batches(spark, sink).items() if up_to is None or b <= up_to}
+def latest_snapshot(spark: SparkSession, sink: str) -> tuple[int, str] | None:
+    """(up-to batch id, folder) of the newest committed compaction snapshot, or None."""
+    best = None
+    for marker in glob_paths(spark, f"{sink}/_snapshot/upto=*/attempt=*/_SUCCESS"):
+        folder = marker.rsplit("/", 1)[0]
+        upto = int(folder.rsplit("/", 2)[-2].split("=", 1)[1])
+        if best is None or upto > best[0] or (upto == best[0] and folder < best[1]):
+            best = (upto, folder)
+    return best
+
+
+def read_batches(spark: SparkSession, sink: str, schema: StructType, up_to: int | None = None,
+                 after: int | None = None) -> DataFrame:
+    """Rows of the newest snapshot plus every later committed batch, with ``batch_id``.
+
+    ``up_to`` ignores batches (and snapshots) past it; ``after`` reads only batches after
+    it, without any snapshot.
+    """
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    if not chosen:
+    snap = latest_snapshot(spark, sink) if after is None else None
+    if snap is not None and up_to is not None and snap[0] > up_to:
+        snap = None
+    if after is None:
+        after = snap[0] if snap else -1
+    chosen = {b: f for b, f in committed_batches(spark, sink).items() if b > after and (up_to is None or b <= up_to)}
+    parts = []
+    if snap is not None:
+        parts.append(spark.read.schema(full).parquet(snap[1]))
+    if chosen:
+        rows = (spark.read.schema(schema).parquet(*chosen.values())
+                .withColumn("batch_id", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)/", 1)
+                            .cast("long")))
+        parts.append(rows.select(*[f.name for f in full.fields]))
+    if not parts:
         return spark.createDataFrame([], full)
-    rows = (spark.read.schema(schema).parquet(*chosen.values())
-            .withColumn("_folder", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)/", 1).cast("long")))
-    return rows.withColumnRenamed("_folder", "batch_id").select(*[f.name for f in full.fields])
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def compact(spark: SparkSession, sink: str, schema: StructType, fold=None) -> int | None:
+    """Fold every committed batch into a new snapshot; returns the batch id it covers.
+
+    ``fold`` reduces rows (with ``batch_id``) to the state they describe, keeping the
+    schema and a ``batch_id``; it must give the same state when applied again to its own
+    output plus later batches. Without ``fold`` the snapshot keeps every row. Readers switch
+    to the snapshot once it commits; older batch folders are left in place, unread.
+    """
+    batches = committed_batches(spark, sink)
+    if not batches:
+        return None
+    upto = max(batches)
+    snap = latest_snapshot(spark, sink)
+    if snap is not None and snap[0] >= upto:
+        return snap[0]
+    rows = read_batches(spark, sink, schema, up_to=upto)
+    folded = fold(rows) if fold else rows
+    folded.write.parquet(f"{sink}/_snapshot/upto={upto}/attempt={uuid.uuid4().hex}")
+    return upto

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from helixnet.operators import maintenance as ops
-from helixnet.streaming.common import read_batches, run_until_caught_up, stream_table
+from helixnet.streaming.common import compact, read_batches, run_until_caught_up, stream_table
 
 ACTIVITY_SCHEMA = StructType([
     StructField("id", LongType()), StructField("researcher_id", LongType()), StructField("kind", StringType()),
@@ -42,3 +42,10 @@ def current_edges(spark: SparkSession, out_dir: str, start_edges: DataFrame) ->
     start = start_edges.select("follower_id", "followed_id").dropDuplicates()
     kept = start.join(decided, ["follower_id", "followed_id"], "left_anti")
     return kept.unionByName(decided.filter(F.col("_last.on")).select("follower_id", "followed_id"))
+
+
+def compact_edges(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the emitted decisions into one row per pair."""
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("follower_id", "followed_id").agg(F.max("_last").alias("_last"), F.max("batch_id").alias("batch_id"))
+    return compact(spark, f"{out_dir}/changes", DECISION_SCHEMA, fold)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from helixnet.operators import notifications as ops
-from helixnet.streaming.common import read_batches, run_until_caught_up, stream_table
+from helixnet.streaming.common import compact, read_batches, run_until_caught_up, stream_table
 
 EVENT_SCHEMA = StructType([
     StructField("id", LongType()), StructField("researcher_id", LongType()), StructField("name", StringType()),
@@ -58,3 +58,24 @@ def current_task_progress(spark: SparkSession, out_dir: str, tasks: DataFrame) -
     changes = read_batches(spark, f"{out_dir}/changes", SUMMARY_SCHEMA)
     summary = changes.groupBy("task_id").agg(F.max("_last").alias("_last"), F.bool_or("_reached").alias("_reached"))
     return ops.task_progress_from_summary(tasks, summary)
+
+
+def _fold_notifications(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy("researcher_id", "name").agg(
+        F.max(F.struct("timestamp", "id", "payload_json")).alias("_n"), F.max("batch_id").alias("batch_id"))
+    return latest.select("researcher_id", "name", F.col("_n.id").alias("id"), F.col("_n.timestamp").alias("timestamp"),
+                         F.col("_n.payload_json").alias("payload_json"), "batch_id")
+
+
+def compact_notifications(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the emitted changes into one snapshot row per (researcher, name)."""
+    return compact(spark, f"{out_dir}/changes", CURRENT_SCHEMA, _fold_notifications)
+
+
+def _fold_summary(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("task_id").agg(F.max("_last").alias("_last"), F.bool_or("_reached").alias("_reached"),
+                                       F.max("batch_id").alias("batch_id"))
+
+
+def compact_task_progress(spark: SparkSession, out_dir: str) -> int | None:
+    return compact(spark, f"{out_dir}/changes", SUMMARY_SCHEMA, _fold_summary)

@@ -10,7 +10,8 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from helixnet.operators import search as ops
 from helixnet.session import glob_paths
-from helixnet.streaming.common import read_batches, run_until_caught_up, stream_table, write_batch_once
+from helixnet.streaming.common import (committed_batches, compact, read_batches, run_until_caught_up, stream_table,
+                                       write_batch_once)
 
 CHANGE_SCHEMA = StructType([
     StructField("seq", LongType()), StructField("entity", StringType()), StructField("op", StringType()),
@@ -40,8 +41,8 @@ def run_search_index_stream(spark: SparkSession, source_root: str, posts: DataFr
     update cannot revive a deleted post. A batch that already committed writes nothing
     when replayed.
     """
-    if not glob_paths(spark, f"{out_dir}/base/*/_SUCCESS"):
-        ops.postings(posts).write.parquet(f"{out_dir}/base/{uuid.uuid4().hex}")
+    if not glob_paths(spark, f"{out_dir}/base/initial/*/_SUCCESS"):
+        ops.postings(posts).write.parquet(f"{out_dir}/base/initial/{uuid.uuid4().hex}")
     changes = ops.post_changes(stream_table(spark, source_root, "change_log", CHANGE_SCHEMA))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -56,15 +57,41 @@ def run_search_index_stream(spark: SparkSession, source_root: str, posts: DataFr
     run_until_caught_up(changes, f"{out_dir}/changes", f"{out_dir}/_checkpoint", "append", apply_batch)
 
 
-def _base(spark: SparkSession, out_dir: str) -> DataFrame:
-    folders = [m.rsplit("/", 1)[0] for m in glob_paths(spark, f"{out_dir}/base/*/_SUCCESS")]
-    return spark.read.schema(POSTING_SCHEMA).parquet(sorted(folders)[0])
+def _base(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame]:
+    """(batch id it covers, postings) of the newest base: a compacted one, else the starting one."""
+    compacted = []
+    for marker in glob_paths(spark, f"{out_dir}/base/upto=*/attempt=*/_SUCCESS"):
+        folder = marker.rsplit("/", 1)[0]
+        compacted.append((int(folder.rsplit("/", 2)[-2].split("=", 1)[1]), folder))
+    if compacted:
+        upto, folder = min(compacted, key=lambda t: (-t[0], t[1]))
+        return upto, spark.read.schema(POSTING_SCHEMA).parquet(folder)
+    folders = [m.rsplit("/", 1)[0] for m in glob_paths(spark, f"{out_dir}/base/initial/*/_SUCCESS")]
+    return -1, spark.read.schema(POSTING_SCHEMA).parquet(sorted(folders)[0])
+
+
+def current_index(spark: SparkSession, out_dir: str, up_to: int | None = None) -> DataFrame:
+    """The newest base, minus posts changed after it, plus each such post's postings from its latest batch."""
+    covered, base = _base(spark, out_dir)
+    latest = read_batches(spark, f"{out_dir}/touched", TOUCHED_SCHEMA, up_to=up_to, after=covered) \
+        .groupBy("post_id").agg(F.max("batch_id").alias("batch_id"))
+    deltas = read_batches(spark, f"{out_dir}/deltas", POSTING_SCHEMA, up_to=up_to, after=covered) \
+        .join(latest, ["post_id", "batch_id"], "left_semi")
+    return base.join(latest, "post_id", "left_anti").unionByName(deltas.drop("batch_id"))
 
 
-def current_index(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Base postings of never-changed posts plus each changed post's postings from its latest batch."""
-    base = _base(spark, out_dir)
-    latest = read_batches(spark, f"{out_dir}/touched", TOUCHED_SCHEMA).groupBy("post_id").agg(
-        F.max("batch_id").alias("batch_id"))
-    deltas = read_batches(spark, f"{out_dir}/deltas", POSTING_SCHEMA).join(latest, ["post_id", "batch_id"], "left_semi")
-    return base.join(latest, "post_id", "left_anti").unionByName(deltas.drop("batch_id"))
+def compact_index(spark: SparkSession, out_dir: str) -> int | None:
+    """Write the current index as a new base covering every committed batch; fold the change history.
+
+    Later readers start from that base and apply only batches after it. Nothing is deleted.
+    """
+    done = committed_batches(spark, f"{out_dir}/deltas")
+    if not done:
+        return None
+    upto = max(done)
+    covered, _ = _base(spark, out_dir)
+    if covered >= upto:
+        return covered
+    current_index(spark, out_dir, up_to=upto).write.parquet(f"{out_dir}/base/upto={upto}/attempt={uuid.uuid4().hex}")
+    compact(spark, f"{out_dir}/changes", SEEN_SCHEMA, lambda rows: rows.dropDuplicates(["seq"]))
+    return upto

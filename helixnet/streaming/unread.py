@@ -11,7 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from helixnet.operators.messaging import NEVER_READ
-from helixnet.streaming.common import read_batches, run_until_caught_up, stream_table
+from helixnet.streaming.common import compact, read_batches, run_until_caught_up, stream_table
 from helixnet.streaming.follows import ACTIVITY_SCHEMA
 
 MESSAGE_SCHEMA = StructType([
@@ -70,3 +70,10 @@ def current_unread(spark: SparkSession, out_dir: str, researchers: DataFrame) ->
         F.max_by("unread", "batch_id").alias("unread"))
     return researchers.select("id").join(latest, "id", "left").select(
         "id", F.coalesce("unread", F.lit(0)).cast("bigint").alias("unread"))
+
+
+def compact_unread(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the emitted counts into the latest count per researcher."""
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(F.max_by("unread", "batch_id").alias("unread"), F.max("batch_id").alias("batch_id"))
+    return compact(spark, f"{out_dir}/changes", COUNT_SCHEMA, fold)

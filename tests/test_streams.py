@@ -154,3 +154,48 @@ def test_registered_streams_run_over_tables(spark, small):
     assert_same(rows_of(streams.stream_notifications(spark, small)),
                 rows_of(note_ops.latest_notifications(read_table(spark, small, "notification_events"))))
     assert streams.stream_run_imports(spark, small).count() >= 0
+
+
+def _compacting_run(spark, tables, scratch, names, run, compact, finish):
+    """Feed in three parts with replays, compacting after the first two runs; read the result."""
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    for part in range(3):
+        for n in names:
+            feed(spark, tables, n, src, part)
+            replay(spark, tables, n, src, 0.05)
+        run(src, out)
+        if part < 2:
+            compact(out)
+    return finish(out)
+
+
+def test_compacted_streams_read_the_same(spark, odd, scratch):
+    researchers, start = read_table(spark, odd, "researchers"), read_table(spark, odd, "follows")
+    got = _compacting_run(spark, odd, os.path.join(scratch, "n"), ["notification_events"],
+                          lambda s, o: notifications.run_notification_stream(spark, s, o),
+                          lambda o: notifications.compact_notifications(spark, o),
+                          lambda o: notifications.current_notifications(spark, o))
+    assert_same(rows_of(got), rows_of(note_ops.latest_notifications(read_table(spark, odd, "notification_events"))))
+    got = _compacting_run(spark, odd, os.path.join(scratch, "u"), ["messages", "activity_events"],
+                          lambda s, o: unread.run_unread_stream(spark, s, researchers, o),
+                          lambda o: unread.compact_unread(spark, o),
+                          lambda o: unread.current_unread(spark, o, researchers))
+    advanced = maintenance.advance_markers(researchers, read_table(spark, odd, "activity_events"))
+    assert_same(rows_of(got), rows_of(messaging.unread_counts(advanced, read_table(spark, odd, "messages"))))
+    got = _compacting_run(spark, odd, os.path.join(scratch, "f"), ["activity_events"],
+                          lambda s, o: follows.run_follow_stream(spark, s, researchers, o),
+                          lambda o: follows.compact_edges(spark, o),
+                          lambda o: follows.current_edges(spark, o, start))
+    judged = maintenance.judge_follow_requests(maintenance.follow_requests(read_table(spark, odd, "activity_events")),
+                                               researchers)
+    assert_same(rows_of(got), rows_of(maintenance.apply_follow_requests(start, judged)))
+
+
+def test_compacted_search_index_reads_the_same(spark, odd, scratch):
+    posts = read_table(spark, odd, "posts")
+    got = _compacting_run(spark, odd, scratch, ["change_log"],
+                          lambda s, o: search_index.run_search_index_stream(spark, s, posts, o),
+                          lambda o: search_index.compact_index(spark, o),
+                          lambda o: search_index.current_index(spark, o))
+    changes = search.post_changes(read_table(spark, odd, "change_log"))
+    assert_same(rows_of(got), rows_of(search.postings(search.apply_post_changes(posts, changes))))
