@@ -125,8 +125,9 @@ def run_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def import_run_folders(spark: SparkSession, store: str, files: DataFrame, researcher_id: int | None = None,
-                       loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Import every result folder stamped strictly after the store's latest run.
+                       loaded_at: dt.datetime | None = None, only_newer: bool = True) -> DataFrame:
+    """Import every result folder stamped strictly after the store's latest run (every timed
+    folder when ``only_newer`` is false).
 
     New run ids continue after the largest stored id, one per folder in (time, folder)
     order. Each folder's rows are written before its run record (type CLI, status
@@ -135,7 +136,7 @@ def import_run_folders(spark: SparkSession, store: str, files: DataFrame, resear
     runs = run_store.read_runs(spark, store)
     stats = runs.agg(F.max("timestamp").alias("latest"), F.max("id").alias("max_id")).first()
     timed = ops.file_folders(files).filter(F.col("run_time").isNotNull())
-    if stats.latest is not None:
+    if only_newer and stats.latest is not None:
         timed = timed.filter(F.col("run_time") > F.lit(stats.latest).cast("timestamp"))
     folders = global_positions(timed.select("folder", "run_time").distinct(), ["run_time", "folder"])
     folders = folders.select("folder", "run_time", (F.col("pos") + F.lit((stats.max_id or 0) + 1)).alias("run_id"))
@@ -154,6 +155,29 @@ def import_run_folders(spark: SparkSession, store: str, files: DataFrame, resear
         "run_id", "folder", "run_time", "row_index", *RESULT_COLUMNS)
 
 
+def read_result_files(spark: SparkSession, paths) -> DataFrame:
+    """Rows of final-results CSV files as result-file rows: file_path, row_index and the report columns.
+
+    The files' unnamed first column is their row index when present; otherwise rows are
+    numbered per file in file order. Every value is read as text.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(paths)
+           .withColumn("file_path", F.col("_metadata.file_path")))
+    index_col = next((c for c in raw.columns if c in ("", "_c0")), None)
+    if index_col is not None:
+        row_index = F.col(f"`{index_col}`").try_cast("bigint")
+    else:
+        row_index = F.monotonically_increasing_id()
+    present = [c for c in RESULT_COLUMNS if c in raw.columns]
+    return raw.select("file_path", row_index.alias("row_index"), *present,
+                      *[F.lit(None).cast("string").alias(c) for c in RESULT_COLUMNS if c not in present])
+
+
+def load_run_results(spark: SparkSession, store: str, paths, researcher_id: int | None = None) -> DataFrame:
+    """Register one run per folder of the given final-results files, timed from the folder name."""
+    return import_run_folders(spark, store, read_result_files(spark, paths), researcher_id, only_newer=False)
+
+
 def import_new_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seed a fresh run store with the stored runs, then import every newer result folder."""
     runs, files = _t(spark, tables_dir, "runs", "run_result_files")

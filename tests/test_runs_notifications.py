@@ -136,3 +136,24 @@ def test_recorded_run_registers_after_rows(spark, small, scratch):
     record = run_store.read_runs(spark, store).filter(F.col("id") == run_id[0][0]).collect()
     assert [(r.pipeline_type, r.output_dir, r.status) for r in record] == [("UI", "runs/output_010126T000000", "complete")]
     assert out.filter(F.col("panther_id").isNull()).count() == 0
+
+
+def test_load_run_results_from_csv_folder(spark, small, scratch):
+    stored = runs._t(spark, small, "runs")[0]
+    store = os.path.join(scratch, "store")
+    run_store.seed_runs(store, stored)
+    folder = os.path.join(scratch, "etl", "output_042225T155738", "results")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "final_results.csv"), "w") as f:
+        # Made-up report rows with the unnamed index column and an NA token.
+        f.write(",gene_stable_id,gene_type,gene_name,hgnc_name,hgnc_id,hgnc_id_exists,panther_id,tigrfam_id,"
+                "wikigene_name,gene_description,pid_suffix\n")
+        f.write('0,G1,coding,n,h,H1,True,P1:SF1,TIGR00001,w,"a ""quoted"" text",SF1\n')
+        f.write("3,G2,coding,n,h,,False,NA,TIGR00002,w,d,\n")
+    out = runs.load_run_results(spark, store, os.path.join(folder, "final_results.csv"))
+    rows = sorted(out.collect(), key=lambda r: r.row_index)
+    assert [(r.row_index, r.gene_stable_id, r.hgnc_id, r.panther_id, r.gene_description) for r in rows] == [
+        (0, "G1", "H1", "P1:SF1", 'a "quoted" text'), (3, "G2", "", "", "d")]
+    assert {r.run_time for r in rows} == {dt.datetime(2025, 4, 22, 15, 57, 38)}
+    record = run_store.read_runs(spark, store).filter(F.col("id") == rows[0].run_id).collect()
+    assert [(r.pipeline_type, r.status) for r in record] == [("CLI", "complete")]
