@@ -121,11 +121,9 @@ def follow_candidate_counts(researchers: DataFrame, follows: DataFrame) -> DataF
     """Researchers minus oneself minus those one follows (among researchers)."""
     followed = (known_edges(follows, researchers).filter(F.col("follower_id") != F.col("followed_id"))
                 .groupBy(F.col("follower_id").alias("id")).agg(F.count(F.lit(1)).alias("n_followed")))
-    total = researchers.agg(F.count(F.lit(1)).alias("n_all"))
+    n_all = researchers.count()
     ids = researchers.select("id").join(followed, "id", "left")
-    # ``total`` is one aggregate row; attaching it is a one-row broadcast.
-    return ids.crossJoin(F.broadcast(total)).select(
-        "id", (F.col("n_all") - 1 - F.coalesce("n_followed", F.lit(0))).cast("bigint").alias("candidates"))
+    return ids.select("id", (F.lit(n_all) - 1 - F.coalesce("n_followed", F.lit(0))).cast("bigint").alias("candidates"))
 
 
 def home_feed(researchers: DataFrame, follows: DataFrame, posts: DataFrame, page: int = 1,
@@ -159,8 +157,7 @@ def directory_page(researchers: DataFrame, page: int = 2, size: int = 10) -> Dat
     page = max(page, 1)
     order = [F.col("researcher_name").asc(), F.col("id").asc()]  # UTF-8 byte order
     rows = page_of_table(researchers.select("id", "researcher_name"), order, page, size)
-    total = researchers.agg(F.count(F.lit(1)).alias("n"))
-    return page_summary(rows, total, page, size).select(
+    return page_summary(rows, researchers.count(), page, size).select(
         F.col("rank").cast("int"), "id", "researcher_name", "total_items", "total_pages", "has_next", "has_prev")
 
 

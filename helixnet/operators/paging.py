@@ -34,12 +34,10 @@ def page_of_table(df: DataFrame, order: list[Column], page: int = 1, size: int =
     return top.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) > (page - 1) * size)
 
 
-def page_summary(page_rows: DataFrame, total: DataFrame, page: int, size: int) -> DataFrame:
-    """Attach total_items, total_pages, has_next and has_prev from a one-row ``total`` (column n)."""
+def page_summary(page_rows: DataFrame, total_items: int, page: int, size: int) -> DataFrame:
+    """Attach total_items, total_pages, has_next and has_prev (from the table's row count)."""
     page = max(page, 1)
-    stats = total.select(
-        F.col("n").cast("bigint").alias("total_items"),
-        F.ceil(F.col("n") / F.lit(size)).cast("bigint").alias("total_pages"),
-    ).select("*", (F.lit(page) < F.col("total_pages")).alias("has_next"), F.lit(page > 1).alias("has_prev"))
-    # ``stats`` is a single aggregate row: attaching it is a one-row broadcast, not a pairing of tables.
-    return page_rows.crossJoin(F.broadcast(stats))
+    total_pages = -(-total_items // size)
+    return page_rows.select("*", F.lit(total_items).cast("bigint").alias("total_items"),
+                            F.lit(total_pages).cast("bigint").alias("total_pages"),
+                            F.lit(page < total_pages).alias("has_next"), F.lit(page > 1).alias("has_prev"))

@@ -30,7 +30,8 @@ def postings(docs: DataFrame, id_col: str = "id", text_col: str = "body", only_t
 
 def collection_stats(docs: DataFrame, text_col: str = "body") -> DataFrame:
     """One row: N (documents) and avg_len (mean number of terms, 0 for documents without any)."""
-    return docs.agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.size(terms(F.col(text_col)))).alias("avg_len"))
+    return docs.agg(F.count(F.lit(1)).alias("n_docs"),
+                    F.coalesce(F.avg(F.size(terms(F.col(text_col)))), F.lit(0.0)).alias("avg_len"))
 
 
 def query_terms(spark: SparkSession, queries: list[str]) -> DataFrame:
@@ -43,22 +44,23 @@ def bm25_scores(matched: DataFrame, stats: DataFrame, group: list[str]) -> DataF
     """Per ``group`` + post_id, the BM25 score (rounded to 6 places) from matched postings.
 
     ``matched`` holds (group..., post_id, term, tf, doc_len) for query terms only; document
-    frequencies are counted over it per (group, term).
+    frequencies are counted over it per (group, term). ``stats`` is the one-row collection
+    statistics; its two numbers are read once and enter the plan as constants.
     """
+    row = stats.first()
+    n_docs, avg_len = (row.n_docs, row.avg_len) if row is not None else (0, 0.0)
     df_t = matched.groupBy(*group, "term").agg(F.count(F.lit(1)).alias("df"))
-    # ``stats`` is one aggregate row; attaching it is a one-row broadcast.
-    scored = matched.join(df_t, [*group, "term"]).crossJoin(F.broadcast(stats))
-    idf = F.log(1 + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    norm = F.col("tf") + K1 * ((1 - B) + B * F.col("doc_len") / F.col("avg_len"))
+    scored = matched.join(df_t, [*group, "term"])
+    idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    norm = F.col("tf") + K1 * ((1 - B) + B * F.col("doc_len") / F.lit(avg_len or 1.0))
     part = idf * F.col("tf") * (K1 + 1) / norm
     return scored.groupBy(*group, "post_id").agg(F.round(F.sum(part), 6).alias("score"))
 
 
 def _rank_page(scores: DataFrame, page: int, size: int) -> DataFrame:
-    total = scores.agg(F.count(F.lit(1)).alias("total"))
+    total = scores.count()
     rows = page_of_table(scores, [F.col("score").desc(), F.col("post_id").asc()], page, size)
-    # ``total`` is one aggregate row; attaching it is a one-row broadcast.
-    return rows.crossJoin(F.broadcast(total)).select(F.col("rank").cast("int"), "post_id", "score", "total")
+    return rows.select(F.col("rank").cast("int"), "post_id", "score", F.lit(total).cast("bigint").alias("total"))
 
 
 def _empty_page(spark: SparkSession) -> DataFrame:
@@ -160,7 +162,6 @@ def document_frequencies(posts: DataFrame) -> DataFrame:
 
 def frequent_terms(posts: DataFrame, share: float = 0.01) -> DataFrame:
     """Terms found in at least ``share`` of all posts, with their post counts (exact counts)."""
-    n = posts.agg(F.count(F.lit(1)).alias("n_docs"))
-    return (document_frequencies(posts).crossJoin(F.broadcast(n))
-            .filter(F.col("df") >= F.lit(share) * F.col("n_docs"))
+    n_docs = posts.count()
+    return (document_frequencies(posts).filter(F.col("df") >= F.lit(share * n_docs))
             .select("term", F.col("df").cast("double").alias("df_estimate")))
