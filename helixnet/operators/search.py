@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helixnet.functions.payloads import json_member
 from helixnet.functions.text import terms
 from helixnet.operators.paging import page_of_table
+from helixnet.session import cut_lineage
 
 # BM25 parameters.
 K1 = 1.2
@@ -58,6 +59,8 @@ def bm25_scores(matched: DataFrame, stats: DataFrame, group: list[str]) -> DataF
 
 
 def _rank_page(scores: DataFrame, page: int, size: int) -> DataFrame:
+    """Number the top of the hits; the hits are scored once and stored, then counted and ranked."""
+    scores = cut_lineage(scores)
     total = scores.count()
     rows = page_of_table(scores, [F.col("score").desc(), F.col("post_id").asc()], page, size)
     return rows.select(F.col("rank").cast("int"), "post_id", "score", F.lit(total).cast("bigint").alias("total"))
