@@ -39,7 +39,7 @@ def follow_requests(activity: DataFrame) -> DataFrame:
             .select("id", "ts", "kind", F.col("researcher_id").alias("follower_id"), F.col("target_id").alias("followed_id")))
 
 
-def judge_follow_requests(requests: DataFrame, researchers: DataFrame) -> DataFrame:
+def screen_follow_requests(requests: DataFrame, researchers: DataFrame) -> DataFrame:
     """Requests with ``refusal``: NULL when valid, else why the follow does nothing."""
     ids = researchers.select("id")
     r = (requests.join(ids.select(F.col("id").alias("follower_id"), F.lit(True).alias("_a")), "follower_id", "left")
@@ -51,9 +51,9 @@ def judge_follow_requests(requests: DataFrame, researchers: DataFrame) -> DataFr
     return r.select("id", "ts", "kind", "follower_id", "followed_id", refusal.alias("refusal"))
 
 
-def apply_follow_requests(follows: DataFrame, judged: DataFrame) -> DataFrame:
+def apply_follow_requests(follows: DataFrame, screened: DataFrame) -> DataFrame:
     """Final edges: per pair the last valid request by (ts, id) decides; other pairs keep their state."""
-    decided = (judged.filter(F.col("refusal").isNull())
+    decided = (screened.filter(F.col("refusal").isNull())
                .groupBy("follower_id", "followed_id")
                .agg(F.max(F.struct("ts", "id", (F.col("kind") == "follow").alias("on"))).alias("_last")))
     start = follows.select("follower_id", "followed_id").dropDuplicates()
@@ -73,7 +73,7 @@ def post_adds(change_log: DataFrame) -> DataFrame:
                     json_long(F.col("fields_json"), "researcher_id").alias("researcher_id"), F.col("ts").alias("timestamp")))
 
 
-def judge_post_adds(posts: DataFrame, researchers: DataFrame, adds: DataFrame) -> DataFrame:
+def screen_post_adds(posts: DataFrame, researchers: DataFrame, adds: DataFrame) -> DataFrame:
     """Adds with ``refusal`` (NULL when accepted): blank, too long, unknown author, or id taken."""
     known = researchers.select(F.col("id").alias("researcher_id"), F.lit(True).alias("_author"))
     stored = posts.select("id", F.lit(True).alias("_stored"))
@@ -90,8 +90,8 @@ def judge_post_adds(posts: DataFrame, researchers: DataFrame, adds: DataFrame) -
                     F.coalesce("_base", F.when(earlier_ok > 0, F.lit("duplicate_id"))).alias("refusal"))
 
 
-def append_posts(posts: DataFrame, judged: DataFrame) -> DataFrame:
-    accepted = judged.filter(F.col("refusal").isNull()).select("id", "body", "language", "timestamp", "researcher_id")
+def append_posts(posts: DataFrame, screened: DataFrame) -> DataFrame:
+    accepted = screened.filter(F.col("refusal").isNull()).select("id", "body", "language", "timestamp", "researcher_id")
     return posts.select("id", "body", "language", "timestamp", "researcher_id").unionByName(accepted)
 
 

@@ -65,7 +65,7 @@ def messages_with_parties(messages: DataFrame, researchers: DataFrame) -> DataFr
             .select("id", "sender_id", "sender_name", "recipient_id", "recipient_name"))
 
 
-def judge_new_messages(messages: DataFrame, researchers: DataFrame, new: DataFrame) -> DataFrame:
+def screen_new_messages(messages: DataFrame, researchers: DataFrame, new: DataFrame) -> DataFrame:
     """New messages (id, sender_id, recipient_id, body, timestamp) with ``refusal`` (NULL when accepted).
 
     Refused: blank or overlong body, unknown sender or recipient, or an id already stored or
@@ -88,15 +88,15 @@ def judge_new_messages(messages: DataFrame, researchers: DataFrame, new: DataFra
                     F.coalesce("_base", F.when(earlier > 0, F.lit("duplicate_id"))).alias("refusal"))
 
 
-def append_messages(messages: DataFrame, judged: DataFrame) -> DataFrame:
+def append_messages(messages: DataFrame, screened: DataFrame) -> DataFrame:
     """The messages table plus the accepted new messages."""
     cols = ["id", "sender_id", "recipient_id", "body", "timestamp"]
-    return messages.select(*cols).unionByName(judged.filter(F.col("refusal").isNull()).select(*cols))
+    return messages.select(*cols).unionByName(screened.filter(F.col("refusal").isNull()).select(*cols))
 
 
-def refreshed_unread_notifications(researchers: DataFrame, messages: DataFrame, judged: DataFrame) -> DataFrame:
+def refreshed_unread_notifications(researchers: DataFrame, messages: DataFrame, screened: DataFrame) -> DataFrame:
     """After appending messages: the unread-count notification of every recipient of an accepted one."""
-    recipients = judged.filter(F.col("refusal").isNull()).select(F.col("recipient_id").alias("id")).distinct()
-    after = append_messages(messages, judged).join(recipients.withColumnRenamed("id", "recipient_id"), "recipient_id",
+    recipients = screened.filter(F.col("refusal").isNull()).select(F.col("recipient_id").alias("id")).distinct()
+    after = append_messages(messages, screened).join(recipients.withColumnRenamed("id", "recipient_id"), "recipient_id",
                                                    "left_semi")
     return unread_count_notifications(researchers.join(recipients, "id", "left_semi"), after)

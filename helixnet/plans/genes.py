@@ -16,7 +16,7 @@ from helixnet.session import new_output_dir
 from helixnet.sources.delimited import read_delimited, write_csv_report
 from helixnet.sources.tables import ANNOTATION_COLUMNS, GENE_COLUMNS, read_table
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 _NA_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
 

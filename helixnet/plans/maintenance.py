@@ -88,13 +88,13 @@ def advance_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_follow_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay follow requests; write the new edges and the refused-request counts; return the edges."""
     researchers = read_table(spark, tables_dir, "researchers")
-    judged = ops.judge_follow_requests(ops.follow_requests(read_table(spark, tables_dir, "activity_events")),
+    screened = ops.screen_follow_requests(ops.follow_requests(read_table(spark, tables_dir, "activity_events")),
                                        researchers)
     out = new_output_dir(spark, "follows")
-    judged.write.parquet(f"{out}/_judged")
-    judged = spark.read.parquet(f"{out}/_judged")
-    ops.apply_follow_requests(read_table(spark, tables_dir, "follows"), judged).write.parquet(f"{out}/follows")
-    judged.filter(F.col("refusal").isNotNull()).groupBy(F.col("refusal").alias("reason")) \
+    screened.write.parquet(f"{out}/_screened")
+    screened = spark.read.parquet(f"{out}/_screened")
+    ops.apply_follow_requests(read_table(spark, tables_dir, "follows"), screened).write.parquet(f"{out}/follows")
+    screened.filter(F.col("refusal").isNotNull()).groupBy(F.col("refusal").alias("reason")) \
         .agg(F.count(F.lit(1)).alias("requests")).write.parquet(f"{out}/refused_counts")
     return spark.read.parquet(f"{out}/follows")
 
@@ -102,13 +102,13 @@ def apply_follow_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append accepted new posts; write the new posts table and the refused adds; return the table."""
     posts = read_table(spark, tables_dir, "posts")
-    judged = ops.judge_post_adds(posts, read_table(spark, tables_dir, "researchers"),
+    screened = ops.screen_post_adds(posts, read_table(spark, tables_dir, "researchers"),
                                  ops.post_adds(read_table(spark, tables_dir, "change_log")))
     out = new_output_dir(spark, "posts")
-    judged.write.parquet(f"{out}/_judged")
-    judged = spark.read.parquet(f"{out}/_judged")
-    ops.append_posts(posts, judged).write.parquet(f"{out}/posts")
-    judged.filter(F.col("refusal").isNotNull()).write.parquet(f"{out}/refused_adds")
+    screened.write.parquet(f"{out}/_screened")
+    screened = spark.read.parquet(f"{out}/_screened")
+    ops.append_posts(posts, screened).write.parquet(f"{out}/posts")
+    screened.filter(F.col("refusal").isNotNull()).write.parquet(f"{out}/refused_adds")
     return spark.read.parquet(f"{out}/posts")
 
 

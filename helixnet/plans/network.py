@@ -9,7 +9,7 @@ from helixnet.functions.times import utc_day
 from helixnet.operators import graph, messaging, network
 from helixnet.sources.tables import read_table
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 _AVATAR = "'https://www.gravatar.com/avatar/' || md5(lower(email)) || '?d=identicon&s=128'"
 _ISO_LAST_SEEN = ("CASE WHEN last_seen IS NULL THEN NULL ELSE strftime(last_seen, '%Y-%m-%dT%H:%M:%S') || "

@@ -19,7 +19,7 @@ UTC = dt.timezone.utc
 DEFAULT_AS_OF = dt.datetime(2025, 6, 1, tzinfo=UTC)
 DEFAULT_RUN_TIME = dt.datetime(2026, 1, 1, tzinfo=UTC)
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 _FOLDER_TIME = """
 CASE WHEN stamp SIMILAR TO '[0-9]{6}T[0-9]{6}' THEN try_strptime(

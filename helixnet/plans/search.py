@@ -12,7 +12,7 @@ from helixnet.sources.tables import read_table
 DEFAULT_QUERY = "variant assay"
 DEFAULT_QUERIES = ["variant assay", "sequencing reads", "anotación genes", "proben daten", "bug fixed"]
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 _TOKENS = r"regexp_extract_all(lower({0}), '[\p{{L}}\p{{N}}]+')"
 _INDEX_CTE = f"""

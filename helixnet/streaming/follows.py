@@ -27,11 +27,11 @@ def run_follow_stream(spark: SparkSession, source_root: str, researchers: DataFr
     max makes late and replayed requests harmless.
     """
     activity = stream_table(spark, source_root, "activity_events", ACTIVITY_SCHEMA)
-    judged = ops.judge_follow_requests(
+    screened = ops.screen_follow_requests(
         activity.filter(F.col("kind").isin("follow", "unfollow"))
         .select("id", "ts", "kind", F.col("researcher_id").alias("follower_id"), F.col("target_id").alias("followed_id")),
         researchers)
-    decisions = (judged.filter(F.col("refusal").isNull()).groupBy("follower_id", "followed_id")
+    decisions = (screened.filter(F.col("refusal").isNull()).groupBy("follower_id", "followed_id")
                  .agg(F.max(F.struct("ts", "id", (F.col("kind") == "follow").alias("on"))).alias("_last")))
     run_until_caught_up(decisions, f"{out_dir}/changes", f"{out_dir}/_checkpoint")
 

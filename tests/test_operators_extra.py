@@ -47,8 +47,8 @@ def test_append_messages_and_refresh_unread(spark):
     new = spark.createDataFrame([(2, 3, 2, "hello", t + dt.timedelta(hours=1)), (3, 1, 2, "  ", t),
                                  (4, 1, 9, "who", t), (1, 3, 2, "again", t)],
                                 "id long, sender_id long, recipient_id long, body string, timestamp timestamp")
-    judged = messaging.judge_new_messages(stored, people(spark), new)
-    assert {r.id: r.refusal for r in judged.collect()} == {2: None, 3: "blank_body", 4: "unknown_recipient", 1: "duplicate_id"}
-    assert messaging.append_messages(stored, judged).count() == 2
-    note = messaging.refreshed_unread_notifications(people(spark), stored, judged).collect()
+    screened = messaging.screen_new_messages(stored, people(spark), new)
+    assert {r.id: r.refusal for r in screened.collect()} == {2: None, 3: "blank_body", 4: "unknown_recipient", 1: "duplicate_id"}
+    assert messaging.append_messages(stored, screened).count() == 2
+    note = messaging.refreshed_unread_notifications(people(spark), stored, screened).collect()
     assert [(r.researcher_id, r.payload_json) for r in note] == [(2, "2")]

@@ -112,9 +112,9 @@ def test_follow_stream_equals_batch(spark, request, folder, scratch):
     got = staged_run(spark, tables, scratch, ["activity_events"],
                      lambda s, o: follows.run_follow_stream(spark, s, researchers, o),
                      lambda o: follows.current_edges(spark, o, start))
-    judged = maintenance.judge_follow_requests(maintenance.follow_requests(read_table(spark, tables, "activity_events")),
+    screened = maintenance.screen_follow_requests(maintenance.follow_requests(read_table(spark, tables, "activity_events")),
                                                researchers)
-    assert_same(rows_of(got), rows_of(maintenance.apply_follow_requests(start, judged)))
+    assert_same(rows_of(got), rows_of(maintenance.apply_follow_requests(start, screened)))
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
@@ -186,9 +186,9 @@ def test_compacted_streams_read_the_same(spark, odd, scratch):
                           lambda s, o: follows.run_follow_stream(spark, s, researchers, o),
                           lambda o: follows.compact_edges(spark, o),
                           lambda o: follows.current_edges(spark, o, start))
-    judged = maintenance.judge_follow_requests(maintenance.follow_requests(read_table(spark, odd, "activity_events")),
+    screened = maintenance.screen_follow_requests(maintenance.follow_requests(read_table(spark, odd, "activity_events")),
                                                researchers)
-    assert_same(rows_of(got), rows_of(maintenance.apply_follow_requests(start, judged)))
+    assert_same(rows_of(got), rows_of(maintenance.apply_follow_requests(start, screened)))
 
 
 def test_compacted_search_index_reads_the_same(spark, odd, scratch):
