@@ -42,7 +42,7 @@ def t(s):
     return dt.datetime(2024, 1, 1, 0, 0, s, tzinfo=dt.timezone.utc)
 
 
-def test_feed_order_from_reference_case(spark):
+def test_feed_order_for_four_researchers(spark):
     people = spark.createDataFrame([(1, "john"), (2, "susan"), (3, "mary"), (4, "david")], "id long, researcher_name string")
     posts = spark.createDataFrame([(10, 1, t(1)), (20, 2, t(4)), (30, 3, t(3)), (40, 4, t(2))],
                                   "id long, researcher_id long, timestamp timestamp")
