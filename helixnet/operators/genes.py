@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helixnet.functions.genes import exclusion_reason, hgnc_id_exists, is_excluded, panther_suffix
 from helixnet.functions.missing import normalize_missing
 from helixnet.functions.rules import is_blank, reasons, too_long, with_verdict
+from helixnet.operators import dedup
 from helixnet.sources.tables import ANNOTATION_COLUMNS, GENE_COLUMNS, REPORT_COLUMNS
 
 # Declared sizes of the catalog's gene columns, in characters.
@@ -108,5 +109,13 @@ def validate_gene_records(genes: DataFrame) -> DataFrame:
     return genes.select(*GENE_COLUMNS, valid.alias("valid"), joined.alias("reasons"))
 
 
+def etl_audit(gene_copies: DataFrame, annotation_copies: DataFrame, final: DataFrame) -> DataFrame:
+    """Three rows: duplicate and unique counts per input (from ``row_copies``) and the final row count."""
+    final_count = final.agg(F.lit("final").alias("input"), F.lit(None).cast("bigint").alias("duplicate_rows"),
+                            F.count(F.lit(1)).alias("unique_rows"))
+    return (dedup.copy_audit(gene_copies, "genes").unionByName(dedup.copy_audit(annotation_copies, "annotations"))
+            .unionByName(final_count))
+
+
 def report_columns(df: DataFrame) -> DataFrame:
     return df.select(*REPORT_COLUMNS)

@@ -138,11 +138,7 @@ def run_gene_etl(spark: SparkSession, raw_genes: DataFrame, raw_annotations: Dat
     final = genes.final_rows(joined)
     write_csv_report(final, f"{results}/final_results")
 
-    audit = (dedup.copy_audit(gene_copies, "genes")
-             .unionByName(dedup.copy_audit(annotation_copies, "annotations"))
-             .unionByName(final.agg(F.lit("final").alias("input"), F.lit(None).cast("bigint").alias("duplicate_rows"),
-                                    F.count(F.lit(1)).alias("unique_rows"))))
-    audit.coalesce(1).write.parquet(f"{output_dir}/audit")
+    genes.etl_audit(gene_copies, annotation_copies, final).coalesce(1).write.parquet(f"{output_dir}/audit")
     return {
         "final": final,
         "excluded": genes.excluded_rows(joined),
@@ -173,9 +169,7 @@ def gene_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     g, a = gene_inputs(spark, tables_dir)
     gc, ac = dedup.row_copies(g), dedup.row_copies(a)
     final = genes.final_rows(genes.join_genes_annotations(gc.drop(dedup.COPIES), ac.drop(dedup.COPIES)))
-    return (dedup.copy_audit(gc, "genes").unionByName(dedup.copy_audit(ac, "annotations"))
-            .unionByName(final.agg(F.lit("final").alias("input"), F.lit(None).cast("bigint").alias("duplicate_rows"),
-                                   F.count(F.lit(1)).alias("unique_rows"))))
+    return genes.etl_audit(gc, ac, final)
 
 
 def duplicate_gene_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
