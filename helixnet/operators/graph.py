@@ -55,12 +55,14 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     for _ in range(max_rounds):
         nbr = (e.join(labels.withColumnRenamed("id", "dst"), "dst")
                .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("_nbr")))
-        step = labels.join(nbr, "id", "left").select("id", F.least("label", F.coalesce("_nbr", "label")).alias("label"))
+        step = labels.join(nbr, "id", "left").select(
+            "id", F.col("label").alias("_old"), F.least("label", F.coalesce("_nbr", "label")).alias("label"))
         parent = step.select(F.col("id").alias("label"), F.col("label").alias("_grand"))
-        jumped = step.join(parent, "label", "left").select("id", F.least("label", F.coalesce("_grand", "label")).alias("label"))
+        jumped = step.join(parent, "label", "left").select(
+            "id", "_old", F.least("label", F.coalesce("_grand", "label")).alias("label"))
         jumped = cut_lineage(jumped)
-        changed = jumped.alias("n").join(labels.alias("o"), "id").filter(F.col("n.label") != F.col("o.label")).count()
-        labels = jumped
+        changed = jumped.filter(F.col("label") != F.col("_old")).count()
+        labels = jumped.drop("_old")
         if changed == 0:
             break
     return labels.select("id", F.col("label").alias("component_id"))
