@@ -122,7 +122,8 @@ def upsert_annotations(catalog: DataFrame, requests: DataFrame,
     row of that key holds the same four values. So: matched = the key's catalog rows for the
     first request, at least 1 afterwards; the first request updates if any catalog row
     differs from it, a later one if it differs from the request before it. The catalog is
-    joined once with each key's first and last request; no key group is gathered in a task.
+    joined once with each key's first and last request and is never grouped by key; only a
+    key's requests (the small side) are ordered in one window.
 
     ``catalog`` has the six annotation columns plus id, created_at and updated_at.
     Returns (report, new catalog): report rows are (seq, gene_stable_id, hgnc_id, action, matched).
@@ -147,9 +148,10 @@ def upsert_annotations(catalog: DataFrame, requests: DataFrame,
     hits = (cat.join(first, match, "inner")
             .groupBy(F.col("r.seq").alias("_first_seq"))
             .agg(F.count(F.lit(1)).alias("_m0"), F.count_if(F.coalesce(_differs("c.", "r."), F.lit(False))).alias("_diff")))
-    firsts = req.filter(F.col("_i") == 1).select("gene_stable_id", "_hk", "_hnull", F.col("seq").alias("_first_seq"))
+    firsts = req.filter(F.col("_i") == 1).select("gene_stable_id", "_hk", "_hnull", F.col("seq").alias("_first_seq"),
+                                                  F.col("ts").alias("_first_ts"))
     per_key = firsts.join(hits, "_first_seq", "left").select(
-        "gene_stable_id", "_hk", "_hnull", "_first_seq",
+        "gene_stable_id", "_hk", "_hnull", "_first_seq", "_first_ts",
         F.coalesce("_m0", F.lit(0)).alias("_m0"), F.coalesce("_diff", F.lit(0)).alias("_diff"))
     req = req.join(per_key, ["gene_stable_id", "_hk", "_hnull"])
     later_changes = _differs("", "_prev_")
@@ -174,7 +176,8 @@ def upsert_annotations(catalog: DataFrame, requests: DataFrame,
                        .otherwise(F.col("c.updated_at")).alias("updated_at")))
     inserted = last.filter(F.col("r._m0") == 0).select(
         F.col("r._first_seq").cast("bigint").alias("_seq"), "r.gene_stable_id", "r.hgnc_id",
-        *[F.col(f"r.{v}") for v in ANNOTATION_VALUES], F.col("r.ts").alias("created_at"), F.col("r.ts").alias("updated_at"))
+        *[F.col(f"r.{v}") for v in ANNOTATION_VALUES], F.col("r._first_ts").alias("created_at"),
+        F.col("r.ts").alias("updated_at"))
     inserted = inserted.unionByName(unkeyed.select(
         F.col("seq").alias("_seq"), "gene_stable_id", "hgnc_id", *ANNOTATION_VALUES,
         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at")))
