@@ -22,7 +22,7 @@ def postings(docs: DataFrame, id_col: str = "id", text_col: str = "body", only_t
     with ``only_terms`` (a small ``term`` table) only matching postings are shuffled.
     """
     tokens = docs.select(F.col(id_col).alias("post_id"), terms(F.col(text_col)).alias("_t"))
-    exploded = tokens.select("post_id", F.size("_t").alias("doc_len"), F.explode("_t").alias("term"))
+    exploded = tokens.select("post_id", F.size("_t").cast("bigint").alias("doc_len"), F.explode("_t").alias("term"))
     if only_terms is not None:
         exploded = exploded.join(F.broadcast(only_terms.select("term").distinct()), "term", "left_semi")
     return exploded.groupBy("post_id", "term", "doc_len").agg(F.count(F.lit(1)).alias("tf")) \
@@ -79,7 +79,7 @@ def search(spark: SparkSession, posts: DataFrame, query: str, page: int = 1, siz
     if not wanted:
         return _empty_page(spark)
     tokens = posts.select(F.col("id").alias("post_id"), terms(F.col("body")).alias("_t"))
-    exploded = tokens.select("post_id", F.size("_t").alias("doc_len"), F.explode("_t").alias("term")) \
+    exploded = tokens.select("post_id", F.size("_t").cast("bigint").alias("doc_len"), F.explode("_t").alias("term")) \
         .filter(F.col("term").isin(*wanted))
     matched = exploded.groupBy("post_id", "term", "doc_len").agg(F.count(F.lit(1)).alias("tf"))
     return _rank_page(bm25_scores(matched, collection_stats(posts), []), page, size)
@@ -100,7 +100,7 @@ def search_many(spark: SparkSession, posts: DataFrame, queries: list[str], size:
     """First page and hit total for every query, in one job; each query scored on its own."""
     qt = query_terms(spark, queries)
     tokens = posts.select(F.col("id").alias("post_id"), terms(F.col("body")).alias("_t"))
-    exploded = tokens.select("post_id", F.size("_t").alias("doc_len"), F.explode("_t").alias("term"))
+    exploded = tokens.select("post_id", F.size("_t").cast("bigint").alias("doc_len"), F.explode("_t").alias("term"))
     # The query list is an argument of bounded size: broadcasting its terms is safe.
     hits = exploded.join(F.broadcast(qt.select("term").distinct()), "term", "left_semi")
     counted = hits.groupBy("post_id", "term", "doc_len").agg(F.count(F.lit(1)).alias("tf"))

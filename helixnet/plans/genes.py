@@ -80,6 +80,17 @@ ANNOTATION_COUNTS_PER_GENE_SQL = _CTES + """
 SELECT gene_stable_id, count(*) AS rows, count(DISTINCT panther_id) AS families,
        count(DISTINCT tigrfam_id) AS tigrfams
 FROM ad GROUP BY gene_stable_id"""
+VALIDATE_GENE_RECORDS_SQL = _CTES + r"""
+SELECT gene_stable_id, gene_type, gene_name, hgnc_name, hgnc_id, reasons = '' AS valid, reasons FROM (
+  SELECT gene_stable_id, gene_type, gene_name, hgnc_name, hgnc_id,
+         concat_ws(',', CASE WHEN gene_stable_id IS NULL OR regexp_matches(gene_stable_id, '^\s*$')
+                             THEN 'missing_gene_stable_id' END,
+                   CASE WHEN length(gene_stable_id) > 50 THEN 'too_long:gene_stable_id' END,
+                   CASE WHEN length(gene_type) > 50 THEN 'too_long:gene_type' END,
+                   CASE WHEN length(gene_name) > 100 THEN 'too_long:gene_name' END,
+                   CASE WHEN length(hgnc_name) > 100 THEN 'too_long:hgnc_name' END,
+                   CASE WHEN length(hgnc_id) > 50 THEN 'too_long:hgnc_id' END) AS reasons
+  FROM g)"""
 CATALOG_TABLE_COUNTS_SQL = _CTES + """
 SELECT 'gene' AS "table", count(*) AS rows FROM gd
 UNION ALL SELECT 'gene_annotation', count(*) FROM ad"""

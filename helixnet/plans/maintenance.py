@@ -37,6 +37,47 @@ SELECT r.id,
        CASE WHEN r.last_message_read_time IS NULL THEN a.rd WHEN a.rd IS NULL THEN r.last_message_read_time
             ELSE greatest(r.last_message_read_time, a.rd) END AS last_message_read_time
 FROM researchers r LEFT JOIN a ON a.researcher_id = r.id"""
+APPLY_FOLLOW_EVENTS_SQL = """
+WITH req AS (SELECT DISTINCT id, researcher_id AS f, target_id AS t, kind, ts FROM activity_events
+             WHERE kind IN ('follow', 'unfollow')),
+ok AS (SELECT * FROM req WHERE t IS NOT NULL AND (kind = 'unfollow' OR (f <> t AND f IN (SELECT id FROM researchers)
+                                                                      AND t IN (SELECT id FROM researchers)))),
+last AS (SELECT f, t, arg_max(kind, (ts, id)) AS k FROM ok GROUP BY f, t),
+start AS (SELECT DISTINCT follower_id AS f, followed_id AS t FROM follows)
+SELECT s.f AS follower_id, s.t AS followed_id FROM start s LEFT JOIN last l ON l.f = s.f AND l.t = s.t WHERE l.f IS NULL
+UNION ALL SELECT f, t FROM last WHERE k = 'follow'"""
+UNREAD_AFTER_READS_SQL = """
+WITH a AS (SELECT researcher_id, max(ts) FILTER (WHERE kind = 'inbox_read') AS rd FROM activity_events GROUP BY 1),
+r AS (SELECT r.id, CASE WHEN r.last_message_read_time IS NULL THEN a.rd WHEN a.rd IS NULL THEN r.last_message_read_time
+                        ELSE greatest(r.last_message_read_time, a.rd) END AS read_time
+      FROM researchers r LEFT JOIN a ON a.researcher_id = r.id)
+SELECT r.id, count(m.id) AS unread FROM r LEFT JOIN messages m
+  ON m.recipient_id = r.id AND m.timestamp > coalesce(r.read_time, TIMESTAMPTZ '1900-01-01 00:00:00+00')
+GROUP BY r.id"""
+APPEND_POSTS_SQL = r"""
+WITH adds AS (SELECT DISTINCT seq, post_id AS id, json_extract_string(fields_json, '$.body') AS body,
+                     json_extract_string(fields_json, '$.language') AS language,
+                     TRY_CAST(json_extract(fields_json, '$.researcher_id') AS BIGINT) AS researcher_id, ts AS timestamp
+              FROM change_log WHERE entity = 'post' AND op = 'add'),
+ok AS (SELECT * FROM adds WHERE body IS NOT NULL AND NOT regexp_matches(body, '^\s*$') AND length(body) <= 140
+         AND researcher_id IN (SELECT id FROM researchers) AND id IS NOT NULL AND id NOT IN (SELECT id FROM posts)),
+first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS n FROM ok) WHERE n = 1)
+SELECT id, body, language, timestamp, researcher_id FROM posts
+UNION ALL SELECT id, body, language, timestamp, researcher_id FROM first"""
+PROFILE_EDIT_CONFLICTS_SQL = """
+WITH p AS (SELECT DISTINCT seq, researcher_id, fields_json FROM change_log
+           WHERE entity = 'researcher' AND researcher_id IN (SELECT id FROM researchers)),
+s AS (SELECT seq, researcher_id, 'researcher_name' AS field, json_extract_string(fields_json, '$.researcher_name') AS value FROM p
+      UNION ALL SELECT seq, researcher_id, 'email', json_extract_string(fields_json, '$.email') FROM p),
+v AS (SELECT * FROM s WHERE value IS NOT NULL),
+h AS (SELECT id, 'researcher_name' AS field, researcher_name AS value FROM researchers
+      UNION ALL SELECT id, 'email', email FROM researchers),
+c AS (SELECT v.*, CASE WHEN EXISTS (SELECT 1 FROM h WHERE h.field = v.field AND h.value = v.value AND h.id <> v.researcher_id)
+                       THEN 'taken'
+                       WHEN EXISTS (SELECT 1 FROM v o WHERE o.field = v.field AND o.value = v.value AND o.seq < v.seq
+                                                        AND o.researcher_id <> v.researcher_id)
+                       THEN 'batch_duplicate' END AS reason FROM v)
+SELECT seq, researcher_id, field, value, reason FROM c WHERE reason IS NOT NULL"""
 
 
 def _quarantine(spark: SparkSession, checked: DataFrame, job: str) -> DataFrame:

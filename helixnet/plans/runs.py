@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from helixnet.functions.times import stamp_folder
 from helixnet.operators import runs as ops
 from helixnet.operators.ordering import global_positions
-from helixnet.plans.genes import final_gene_annotations
+from helixnet.functions.missing import NA_TOKENS
+from helixnet.plans.genes import FINAL_GENE_ANNOTATIONS_SQL, final_gene_annotations
 from helixnet.session import new_output_dir
 from helixnet.sources import run_store
 from helixnet.sources.tables import RESULT_COLUMNS, read_table
@@ -63,6 +64,40 @@ SELECT file_path, CAST(rank AS INTEGER) AS rank, row_index, gene_stable_id FROM
   SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY gene_stable_id, row_index) AS rank
   FROM run_result_files) WHERE rank <= 50"""
 
+_NA_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+_TIMED_FILES = f"""
+f AS (SELECT *, CASE WHEN file_path LIKE '%/%' THEN regexp_extract(file_path, '^(.*)/[^/]*$', 1) ELSE '' END AS folder
+      FROM run_result_files),
+s AS (SELECT *, {_STAMP_OF} AS stamp FROM f),
+t AS (SELECT *, CAST({_FOLDER_TIME} AS TIMESTAMPTZ) AS run_time FROM s WHERE stamp IS NOT NULL)"""
+RUN_RESULT_TYPE_COUNTS_SQL = f"""
+SELECT file_path, gene_type, count(*) AS rows FROM run_result_files
+WHERE gene_type IS NOT NULL AND gene_type NOT IN ({_NA_LIST}) GROUP BY file_path, gene_type"""
+RUN_TO_RUN_CHANGES_SQL = f"""
+WITH {_TIMED_FILES},
+g AS (SELECT DISTINCT folder, gene_stable_id FROM t WHERE run_time IS NOT NULL),
+o AS (SELECT folder, lag(folder) OVER (ORDER BY run_time, folder) AS previous_folder
+      FROM (SELECT DISTINCT folder, run_time FROM t WHERE run_time IS NOT NULL))
+SELECT o.folder, o.previous_folder, g.gene_stable_id, 'added' AS change
+FROM o JOIN g ON g.folder = o.folder
+WHERE o.previous_folder IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM g p WHERE p.folder = o.previous_folder AND p.gene_stable_id = g.gene_stable_id)
+UNION ALL
+SELECT o.folder, o.previous_folder, p.gene_stable_id, 'removed'
+FROM o JOIN g p ON p.folder = o.previous_folder
+WHERE NOT EXISTS (SELECT 1 FROM g c WHERE c.folder = o.folder AND c.gene_stable_id = p.gene_stable_id)"""
+_STORED = ", ".join(f"CASE WHEN {c} IS NULL OR {c} IN ({_NA_LIST}) THEN '' ELSE {c} END AS {c}" for c in RESULT_COLUMNS)
+IMPORT_NEW_RUNS_SQL = f"""
+WITH {_TIMED_FILES},
+latest AS (SELECT max(timestamp) AS l, coalesce(max(id), 0) AS m FROM runs),
+new AS (SELECT t.* FROM t, latest WHERE t.run_time IS NOT NULL AND (latest.l IS NULL OR t.run_time > latest.l)),
+ids AS (SELECT folder, (SELECT m FROM latest) + row_number() OVER (ORDER BY run_time, folder) AS run_id
+        FROM (SELECT DISTINCT folder, run_time FROM new))
+SELECT ids.run_id, new.folder, new.run_time, new.row_index, {_STORED} FROM new JOIN ids USING (folder)"""
+RECORDED_RUN_SQL = FINAL_GENE_ANNOTATIONS_SQL.replace(
+    "SELECT * FROM joined WHERE", "SELECT (SELECT coalesce(max(id), 0) + 1 FROM runs) AS run_id, "
+    + ", ".join(f"coalesce({c}, '') AS {c}" for c in RESULT_COLUMNS) + " FROM joined WHERE")
+
 
 def _t(spark: SparkSession, tables_dir: str, *names: str):
     return [read_table(spark, tables_dir, n) for n in names]

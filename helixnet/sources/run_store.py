@@ -64,6 +64,6 @@ def register_runs(run_rows: DataFrame, store: str) -> None:
 
 def visible_results(spark: SparkSession, store: str) -> DataFrame:
     """Result rows of registered runs only."""
-    results = spark.read.parquet(results_path(store))
+    results = spark.read.parquet(results_path(store)).withColumn("run_id", F.col("run_id").cast("bigint"))
     registered = read_runs(spark, store).select(F.col("id").alias("run_id"), F.col("results_attempt").alias("attempt"))
     return results.join(registered, ["run_id", "attempt"], "left_semi").drop("attempt")

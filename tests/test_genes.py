@@ -138,3 +138,10 @@ def test_missing_input_fails(spark, scratch):
     with pytest.raises(Exception):
         plans.annotate_gene_files(spark, os.path.join(scratch, "none.csv"), os.path.join(scratch, "none.tsv"),
                                   os.path.join(scratch, "out"))
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_validate_gene_records_matches_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    got = plans.validate_gene_records(spark, tables)
+    assert_same(rows_of(got), duckdb_rows(plans.VALIDATE_GENE_RECORDS_SQL, tables))

@@ -227,3 +227,28 @@ def test_catalog_ids_unique_and_reload_replaces(spark, odd, scratch):
     assert sorted(map(tuple, catalog.current_catalog(spark, folder)[0].collect())) == gene_rows
     assert len({r[0] for r in gene_rows}) == len(gene_rows)
     assert all(v not in NA_TOKENS for r in gene_rows for v in r[1:6] if isinstance(v, str))
+
+
+SQL_CASES = [
+    (maintenance.apply_follow_events, maintenance.APPLY_FOLLOW_EVENTS_SQL),
+    (maintenance.append_posts, maintenance.APPEND_POSTS_SQL),
+    (maintenance.profile_edit_conflicts, maintenance.PROFILE_EDIT_CONFLICTS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", SQL_CASES, ids=[q.__name__ for q, _ in SQL_CASES])
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_replays_match_sql(spark, request, folder, query, sql):
+    tables = request.getfixturevalue(folder)
+    assert_same(rows_of(query(spark, tables)), duckdb_rows(sql, tables))
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_unread_after_reads_sql(spark, request, folder):
+    from helixnet.operators import messaging
+
+    tables = request.getfixturevalue(folder)
+    researchers = read_table(spark, tables, "researchers")
+    advanced = ops.advance_markers(researchers, read_table(spark, tables, "activity_events"))
+    got = messaging.unread_counts(advanced, read_table(spark, tables, "messages"))
+    assert_same(rows_of(got), duckdb_rows(maintenance.UNREAD_AFTER_READS_SQL, tables))

@@ -157,3 +157,23 @@ def test_load_run_results_from_csv_folder(spark, small, scratch):
     assert {r.run_time for r in rows} == {dt.datetime(2025, 4, 22, 15, 57, 38)}
     record = run_store.read_runs(spark, store).filter(F.col("id") == rows[0].run_id).collect()
     assert [(r.pipeline_type, r.status) for r in record] == [("CLI", "complete")]
+
+
+MORE_SQL = [
+    (runs.run_result_type_counts, runs.RUN_RESULT_TYPE_COUNTS_SQL),
+    (runs.run_to_run_changes, runs.RUN_TO_RUN_CHANGES_SQL),
+    (runs.import_new_runs, runs.IMPORT_NEW_RUNS_SQL),
+    (runs.recorded_run, runs.RECORDED_RUN_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MORE_SQL, ids=[q.__name__ for q, _ in MORE_SQL])
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_more_queries_match_sql(spark, request, folder, query, sql):
+    tables = request.getfixturevalue(folder)
+    assert_same(rows_of(query(spark, tables)), duckdb_rows(sql, tables))
+
+
+def test_stored_run_ids_are_bigint(spark, small):
+    assert runs.recorded_run(spark, small).schema["run_id"].dataType.simpleString() == "bigint"
+    assert runs.import_new_runs(spark, small).schema["run_id"].dataType.simpleString() == "bigint"

@@ -86,3 +86,8 @@ def test_stored_index_search_equals_direct_search(spark, small, scratch, query):
     search.write_index(ops.postings(posts), ops.collection_stats(posts), scratch + "/idx")
     stored = search.search_stored_index(spark, scratch + "/idx", query)
     assert_same(rows_of(stored), rows_of(ops.search(spark, posts, query)))
+
+
+def test_index_types(spark, small):
+    assert [(f.name, f.dataType.simpleString()) for f in search.post_index(spark, small).schema.fields] == [
+        ("post_id", "bigint"), ("term", "string"), ("tf", "bigint"), ("doc_len", "bigint")]
