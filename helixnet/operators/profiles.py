@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import functools
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ from helixnet.operators.graph import connected_components
 from helixnet.operators.quality import PROFILE_FIELDS
 
 FIELDS = ("researcher_name", "email", "about_me")
+
+# The group function below runs in Python workers; ship this module's code with the task so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _OUT = ("kind string, id long, researcher_name string, email string, about_me string, seq long, reason string")
 
 

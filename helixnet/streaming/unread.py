@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -22,6 +24,10 @@ COUNT_SCHEMA = StructType([StructField("id", LongType()), StructField("unread",
 STATE_SCHEMA = "read long, ids array<long>, times array<long>"
 FLOOR_MICROS = int((NEVER_READ.timestamp()) * 1_000_000)
 
+# The group function below runs in Python workers; ship this module's code with the task so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _present(v) -> bool:
     return v is not None and not pd.isna(v)
