@@ -9,7 +9,7 @@ from helixnet.functions.genes import exclusion_reason, hgnc_id_exists, is_exclud
 from helixnet.functions.missing import normalize_missing
 from helixnet.functions.rules import is_blank, reasons, too_long, with_verdict
 from helixnet.operators import dedup
-from helixnet.sources.tables import ANNOTATION_COLUMNS, GENE_COLUMNS, REPORT_COLUMNS
+from helixnet.sources.tables import ANNOTATION_COLUMNS, GENE_COLUMNS
 
 # Declared sizes of the catalog's gene columns, in characters.
 GENE_COLUMN_SIZES = {"gene_stable_id": 50, "gene_type": 50, "gene_name": 100, "hgnc_name": 100, "hgnc_id": 50}
@@ -115,7 +115,3 @@ def etl_audit(gene_copies: DataFrame, annotation_copies: DataFrame, final: DataF
                             F.count(F.lit(1)).alias("unique_rows"))
     return (dedup.copy_audit(gene_copies, "genes").unionByName(dedup.copy_audit(annotation_copies, "annotations"))
             .unionByName(final_count))
-
-
-def report_columns(df: DataFrame) -> DataFrame:
-    return df.select(*REPORT_COLUMNS)

@@ -232,14 +232,16 @@ def annotation_counts_per_gene(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def validate_gene_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every gene row with its verdict; the job form also writes valid and rejected rows apart."""
+    """Every gene row with its verdict, written with valid and rejected rows in separate folders."""
     g, _ = gene_inputs(spark, tables_dir)
-    return genes.validate_gene_records(g)
+    out = quarantine_gene_records(spark, g, new_output_dir(spark, "checked_genes"))
+    return out["valid"].unionByName(out["rejected"])
 
 
 def quarantine_gene_records(spark: SparkSession, raw_genes: DataFrame, output_dir: str) -> dict:
-    """Write valid gene rows and rejected ones (with reasons) to separate folders."""
+    """Write checked gene rows split by verdict (valid=true / valid=false folders)."""
     checked = genes.validate_gene_records(raw_genes)
     checked.write.partitionBy("valid").parquet(f"{output_dir}/checked")
-    stored = spark.read.parquet(f"{output_dir}/checked").withColumn("valid", F.col("valid").cast("boolean"))
+    stored = spark.read.parquet(f"{output_dir}/checked").select(
+        *[F.col(f.name).cast(f.dataType) for f in checked.schema.fields])
     return {"valid": stored.filter("valid"), "rejected": stored.filter("NOT valid")}

@@ -67,12 +67,6 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system the session's Hadoop settings resolve it to."""
-    p, fs = _hadoop_path(spark, path)
-    return fs.exists(p)
-
-
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a glob pattern (a driver-side listing of names, not of data)."""
     p, fs = _hadoop_path(spark, pattern)

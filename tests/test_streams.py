@@ -176,6 +176,12 @@ def test_compacted_streams_read_the_same(spark, odd, scratch):
                           lambda o: notifications.compact_notifications(spark, o),
                           lambda o: notifications.current_notifications(spark, o))
     assert_same(rows_of(got), rows_of(note_ops.latest_notifications(read_table(spark, odd, "notification_events"))))
+    tasks = read_table(spark, odd, "tasks")
+    got = _compacting_run(spark, odd, os.path.join(scratch, "t"), ["notification_events"],
+                          lambda s, o: notifications.run_task_progress_stream(spark, s, o),
+                          lambda o: notifications.compact_task_progress(spark, o),
+                          lambda o: notifications.current_task_progress(spark, o, tasks))
+    assert_same(rows_of(got), rows_of(note_ops.task_progress(tasks, read_table(spark, odd, "notification_events"))))
     got = _compacting_run(spark, odd, os.path.join(scratch, "u"), ["messages", "activity_events"],
                           lambda s, o: unread.run_unread_stream(spark, s, researchers, o),
                           lambda o: unread.compact_unread(spark, o),
