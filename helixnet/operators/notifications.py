@@ -22,6 +22,14 @@ def latest_notifications(events: DataFrame) -> DataFrame:
                          F.col("_n.timestamp").alias("timestamp"), F.col("_n.payload_json").alias("payload_json"))
 
 
+def replace_notifications(current: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The notification table with each ``fresh`` (researcher_id, name, timestamp, payload_json)
+    row replacing any current row of the same researcher and name."""
+    kept = current.join(fresh.select("researcher_id", "name"), ["researcher_id", "name"], "left_anti")
+    return kept.unionByName(fresh.select("researcher_id", "name", F.lit(None).cast("bigint").alias("id"), "timestamp",
+                                         "payload_json"))
+
+
 def notifications_since(current: DataFrame, since: float = 1735689600.0) -> DataFrame:
     newer = current.filter(F.col("timestamp") > F.lit(since))
     w = Window.partitionBy("researcher_id").orderBy("timestamp", "id")

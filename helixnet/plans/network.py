@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from helixnet.functions.times import utc_day
 from helixnet.operators import graph, messaging, network
+from helixnet.operators import notifications as notification_ops
+from helixnet.session import new_output_dir
 from helixnet.sources.tables import read_table
 
 # ---------------------------------------------------------------- equivalent SQL
@@ -145,8 +147,16 @@ def unread_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unread_count_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    researchers, messages = _t(spark, tables_dir, "researchers", "messages")
-    return messaging.unread_count_notifications(researchers, messages)
+    """The unread-count notification of every recipient, written into a new notification table
+    in which it replaces any earlier notification of that researcher and name."""
+    researchers, messages, events = _t(spark, tables_dir, "researchers", "messages", "notification_events")
+    fresh = messaging.unread_count_notifications(researchers, messages)
+    out = new_output_dir(spark, "notifications")
+    fresh.write.parquet(f"{out}/unread_counts")
+    fresh = spark.read.parquet(f"{out}/unread_counts")
+    notification_ops.replace_notifications(notification_ops.latest_notifications(events), fresh) \
+        .write.parquet(f"{out}/notifications")
+    return fresh
 
 
 def messages_with_parties(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -177,3 +177,13 @@ def test_more_queries_match_sql(spark, request, folder, query, sql):
 def test_stored_run_ids_are_bigint(spark, small):
     assert runs.recorded_run(spark, small).schema["run_id"].dataType.simpleString() == "bigint"
     assert runs.import_new_runs(spark, small).schema["run_id"].dataType.simpleString() == "bigint"
+
+
+def test_fresh_notification_replaces_same_name(spark):
+    from helixnet.operators import notifications as ops
+
+    current = spark.createDataFrame([(1, "test1", 5, 1.0, '"a"'), (1, "test2", 6, 2.0, '"b"')],
+                                    "researcher_id long, name string, id long, timestamp double, payload_json string")
+    fresh = spark.createDataFrame([(1, "test1", 3.0, '"c"')], "researcher_id long, name string, timestamp double, payload_json string")
+    got = sorted((r.name, r.payload_json) for r in ops.replace_notifications(current, fresh).collect())
+    assert got == [("test1", '"c"'), ("test2", '"b"')]
