@@ -67,6 +67,9 @@ AVATAR_URLS_SQL = f"SELECT id, {_AVATAR} AS avatar FROM researchers"
 FOLLOWER_LISTS_SQL = """
 SELECT f.followed_id AS researcher_id, f.follower_id, a.researcher_name AS follower_name
 FROM (SELECT DISTINCT follower_id, followed_id FROM follows) f JOIN researchers a ON a.id = f.follower_id JOIN researchers b ON b.id = f.followed_id"""
+FOLLOWING_LISTS_SQL = """
+SELECT f.follower_id AS researcher_id, f.followed_id, b.researcher_name AS followed_name
+FROM (SELECT DISTINCT follower_id, followed_id FROM follows) f JOIN researchers a ON a.id = f.follower_id JOIN researchers b ON b.id = f.followed_id"""
 MESSAGE_PAIR_FOLLOW_FLAGS_SQL = """
 SELECT m.sender_id, m.recipient_id,
        EXISTS (SELECT 1 FROM (SELECT DISTINCT follower_id, followed_id FROM follows) f WHERE f.follower_id = m.sender_id AND f.followed_id = m.recipient_id) AS follows,
@@ -199,6 +202,12 @@ def follower_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.follower_lists(researchers, follows)
 
 
+def following_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every researcher, the researchers they follow, with names."""
+    researchers, follows = _t(spark, tables_dir, "researchers", "follows")
+    return network.following_lists(researchers, follows)
+
+
 def message_pair_follow_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages, follows = _t(spark, tables_dir, "messages", "follows")
     return network.message_pair_follow_flags(messages, follows)

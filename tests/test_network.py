@@ -20,6 +20,7 @@ ORACLE_CASES = [
     (plans.researcher_profiles, plans.RESEARCHER_PROFILES_SQL),
     (plans.avatar_urls, plans.AVATAR_URLS_SQL),
     (plans.follower_lists, plans.FOLLOWER_LISTS_SQL),
+    (plans.following_lists, plans.FOLLOWING_LISTS_SQL),
     (plans.message_pair_follow_flags, plans.MESSAGE_PAIR_FOLLOW_FLAGS_SQL),
     (plans.follow_candidate_counts, plans.FOLLOW_CANDIDATE_COUNTS_SQL),
     (plans.mutual_follows, plans.MUTUAL_FOLLOWS_SQL),
