@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from helixnet.operators import dedup, genes
 from helixnet.operators.ordering import row_numbers
+from helixnet.operators.paging import page_of_table, page_summary
 from helixnet.plans.genes import _CTES, gene_inputs
 from helixnet.session import glob_paths, new_output_dir
 from helixnet.sources.tables import ANNOTATION_COLUMNS, GENE_COLUMNS, read_table
@@ -74,6 +75,18 @@ def load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_catalog_into(spark, g, a, new_output_dir(spark, "catalog"))
 
 
+def gene_catalog_page(spark: SparkSession, tables_dir: str, page: int = 1, size: int = 50,
+                      loaded_at: dt.datetime | None = None) -> DataFrame:
+    """One page of the gene catalog as the catalog browser lists it: newest first (load time,
+    then id, descending), with paging totals."""
+    g, _ = gene_inputs(spark, tables_dir)
+    table = gene_catalog(g, loaded_at or dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc))
+    rows = page_of_table(table, [F.col("created_at").desc(), F.col("id").desc()], page, size)
+    return page_summary(rows, table.count(), page, size).select(
+        F.col("rank").cast("int"), "id", *GENE_COLUMNS, "hgnc_id_exists", "total_items", "total_pages", "has_next",
+        "has_prev")
+
+
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     g, a = gene_inputs(spark, tables_dir)
 

@@ -252,3 +252,18 @@ def test_unread_after_reads_sql(spark, request, folder):
     advanced = ops.advance_markers(researchers, read_table(spark, tables, "activity_events"))
     got = messaging.unread_counts(advanced, read_table(spark, tables, "messages"))
     assert_same(rows_of(got), duckdb_rows(maintenance.UNREAD_AFTER_READS_SQL, tables))
+
+
+def test_gene_catalog_pages_cover_the_catalog(spark, odd):
+    first = catalog.gene_catalog_page(spark, odd, page=1, size=50).collect()
+    total = first[0].total_items
+    g, _ = maintenance.gene_inputs(spark, odd)
+    assert total == g.dropDuplicates().count()
+    assert [r.rank for r in first] == list(range(1, 51))
+    assert first[0].has_next and not first[0].has_prev
+    ids = [r.id for r in first]
+    assert ids == sorted(ids, reverse=True) and ids[0] == total
+    last_page = first[0].total_pages
+    tail = catalog.gene_catalog_page(spark, odd, page=last_page, size=50).collect()
+    assert len(tail) == total - 50 * (last_page - 1) and not tail[0].has_next
+    assert catalog.gene_catalog_page(spark, odd, page=last_page + 1, size=50).count() == 0
