@@ -89,6 +89,14 @@ FROM (SELECT DISTINCT follower_id, followed_id FROM follows) e1 JOIN (SELECT DIS
 WHERE e1.followed_id <> e1.follower_id AND e1.followed_id <> e2.followed_id AND e2.followed_id <> e1.follower_id
   AND NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT follower_id, followed_id FROM follows) d WHERE d.follower_id = e1.follower_id AND d.followed_id = e2.followed_id)
 GROUP BY 1, 2"""
+FOLLOW_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT f.follower_id AS a, f.followed_id AS b FROM follows f
+  WHERE f.follower_id <> f.followed_id AND f.follower_id IN (SELECT id FROM researchers)
+    AND f.followed_id IN (SELECT id FROM researchers)),
+u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+reach(id, c) AS (SELECT id, id FROM researchers UNION SELECT r.id, u.b FROM reach r JOIN u ON u.a = r.c)
+SELECT id, min(c) AS component_id FROM reach GROUP BY id"""
 RESEARCHER_DIRECTORY_PAGE_SQL = """
 WITH ranked AS (SELECT row_number() OVER (ORDER BY researcher_name, id) AS rank, id, researcher_name
                 FROM researchers),

@@ -25,6 +25,7 @@ ORACLE_CASES = [
     (plans.follow_candidate_counts, plans.FOLLOW_CANDIDATE_COUNTS_SQL),
     (plans.mutual_follows, plans.MUTUAL_FOLLOWS_SQL),
     (plans.friends_of_friends, plans.FRIENDS_OF_FRIENDS_SQL),
+    (plans.follow_components, plans.FOLLOW_COMPONENTS_SQL),
     (plans.researcher_directory_page, plans.RESEARCHER_DIRECTORY_PAGE_SQL),
     (plans.researcher_activity_summary, plans.RESEARCHER_ACTIVITY_SUMMARY_SQL),
     (plans.lookup_target_researchers, plans.LOOKUP_TARGET_RESEARCHERS_SQL),
