@@ -21,6 +21,29 @@ e AS (SELECT post_id, len(ts) AS doc_len, unnest(ts) AS term FROM t),
 idx AS (SELECT post_id, term, count(*) AS tf, doc_len FROM e GROUP BY post_id, term, doc_len),
 stats AS (SELECT count(*) AS n, avg(len(ts)) AS avg_len FROM t)"""
 POST_INDEX_SQL = f"WITH {_INDEX_CTE} SELECT post_id, term, tf, doc_len FROM idx"
+UPDATED_POST_INDEX_SQL = r"""
+WITH ch AS (SELECT DISTINCT seq, post_id, op, coalesce(json_exists(fields_json, '$.body'), false) AS has_body,
+                   json_extract_string(fields_json, '$.body') AS body
+            FROM change_log WHERE entity = 'post' AND post_id IS NOT NULL),
+st AS (SELECT ch.*, p.id IS NOT NULL AS stored, p.body AS stored_body FROM ch LEFT JOIN posts p ON p.id = ch.post_id),
+w AS (SELECT *, coalesce(last_value(CASE WHEN op = 'add' THEN true WHEN op = 'delete' THEN false END IGNORE NULLS)
+                         OVER (PARTITION BY post_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                         stored) AS exists_before
+      FROM st),
+f AS (SELECT post_id,
+             max(seq) FILTER (WHERE op IN ('add', 'delete')) AS life_seq,
+             max(seq) FILTER (WHERE op = 'add' OR (op = 'update' AND exists_before AND has_body)) AS body_seq,
+             bool_or(stored) AS stored, any_value(stored_body) AS stored_body
+      FROM w GROUP BY post_id),
+g AS (SELECT f.post_id, coalesce(l.op = 'add', f.stored) AS alive,
+             CASE WHEN f.body_seq IS NULL THEN f.stored_body ELSE b.body END AS body
+      FROM f LEFT JOIN w l ON l.post_id = f.post_id AND l.seq = f.life_seq
+             LEFT JOIN w b ON b.post_id = f.post_id AND b.seq = f.body_seq),
+final AS (SELECT id AS post_id, body FROM posts WHERE id NOT IN (SELECT post_id FROM f)
+          UNION ALL SELECT post_id, body FROM g WHERE alive),
+t AS (SELECT post_id, regexp_extract_all(lower(body), '[\p{L}\p{N}]+') AS ts FROM final),
+e AS (SELECT post_id, len(ts) AS doc_len, unnest(ts) AS term FROM t)
+SELECT post_id, term, count(*) AS tf, doc_len FROM e GROUP BY post_id, term, doc_len"""
 
 
 def _ranked_sql(query: str) -> str:

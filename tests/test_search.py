@@ -9,6 +9,7 @@ from tests.compare import assert_same, duckdb_rows, rows_of
 ORACLE_CASES = [
     (search.post_index, search.POST_INDEX_SQL),
     (search.build_search_index, search.POST_INDEX_SQL),
+    (search.update_search_index, search.UPDATED_POST_INDEX_SQL),
     (search.search_posts, search.SEARCH_POSTS_SQL),
     (search.search_post_rows, search.SEARCH_POST_ROWS_SQL),
     (search.search_posts_batch, search.SEARCH_POSTS_BATCH_SQL),
