@@ -42,30 +42,39 @@ def follow_suggestions(researchers: DataFrame, follows: DataFrame, seed: int = 0
     return open_.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).select("viewer_id", "candidate_id")
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component_id = smallest id of its component) for undirected ``edges`` (src, dst) over ``nodes``.
 
-    Min-label propagation with pointer jumping: each round a node takes the smallest label
-    among itself and its neighbours, then the label of that label. Rounds repeat until no
-    label changes; each round's labels are checkpointed, so lineage stays one round long.
+    Alternating large-star and small-star steps (Kiveris et al., Connected Components in
+    MapReduce and Beyond, 2014): each step re-links a node's neighbours to the smallest node it
+    sees, so whole branches move at once and a chain of n nodes takes O(log^2 n) rounds. Rounds
+    repeat until every component is a star around its smallest node. Edges are checkpointed
+    each round, so lineage stays one round long.
     """
-    e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    e = cut_lineage(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).dropDuplicates())
-    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        nbr = (e.join(labels.withColumnRenamed("id", "dst"), "dst")
-               .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("_nbr")))
-        step = labels.join(nbr, "id", "left").select(
-            "id", F.col("label").alias("_old"), F.least("label", F.coalesce("_nbr", "label")).alias("label"))
-        parent = step.select(F.col("id").alias("label"), F.col("label").alias("_grand"))
-        jumped = step.join(parent, "label", "left").select(
-            "id", "_old", F.least("label", F.coalesce("_grand", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.filter(F.col("label") != F.col("_old")).count()
-        labels = jumped.drop("_old")
-        if changed == 0:
-            break
-    return labels.select("id", F.col("label").alias("component_id"))
+    links = cut_lineage(edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+                        .filter("hi != lo").distinct())
+    while not _all_stars(links):
+        # Large star: every node links its larger neighbours to its smallest neighbour.
+        both = links.select(F.col("hi").alias("node"), F.col("lo").alias("other")) \
+            .unionByName(links.select(F.col("lo").alias("node"), F.col("hi").alias("other")))
+        least = both.groupBy("node").agg(F.min("other").alias("least"))
+        links = both.filter("other > node").join(least, "node") \
+            .select(F.col("other").alias("hi"), F.least("node", "least").alias("lo")).distinct()
+        links = cut_lineage(links)
+        # Small star: every node links itself and its smaller neighbours to the smallest of them.
+        least = links.groupBy("hi").agg(F.min("lo").alias("least"))
+        moved = links.join(least, "hi").filter("lo != least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+        links = cut_lineage(moved.unionByName(least.select("hi", F.col("least").alias("lo"))).distinct())
+    return nodes.select("id").join(links.select(F.col("hi").alias("id"), "lo"), "id", "left") \
+        .select("id", F.coalesce("lo", "id").alias("component_id"))
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node links to one smaller node at most, and no node both links and is linked to."""
+    ends = links.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")) \
+        .unionByName(links.select(F.col("lo").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")) \
+        .filter((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty()
 
 
 def follow_components(spark: SparkSession, researchers: DataFrame, follows: DataFrame) -> DataFrame:

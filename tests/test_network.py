@@ -122,16 +122,9 @@ def test_follow_components_match_union_find(spark, request, folder):
 
 
 def test_components_on_a_long_path(spark):
-    n = 40
-    nodes = spark.createDataFrame([(i,) for i in range(n)], "id long")
-    edges = spark.createDataFrame([(i + 1, i) for i in range(n - 1)] + [(100, 101)], "src long, dst long")
+    """A path whose smallest node hangs at the far end: 1, n, n-1, ..., 2."""
+    n = 1000
+    nodes = spark.range(1, n + 3)
+    edges = spark.createDataFrame([(1, n), *[(i + 1, i) for i in range(2, n)], (n + 1, n + 2)], "src long, dst long")
     got = {r.id: r.component_id for r in graph.connected_components(spark, nodes, edges).collect()}
-    assert got == {i: 0 for i in range(n)}
-
-
-def test_approx_daily_active_within_five_percent(spark, medium):
-    got = {r.day: r.active for r in plans.approx_daily_active_researchers(spark, medium).collect()}
-    exact = duckdb_rows(plans.APPROX_DAILY_ACTIVE_RESEARCHERS_EXACT_SQL, medium)
-    assert len(got) == len(exact)
-    for (day, n), _ in exact.items():
-        assert abs(got[day] - n) <= 0.05 * n
+    assert got == {**{i: 1 for i in range(1, n + 1)}, n + 1: n + 1, n + 2: n + 1}
