@@ -84,7 +84,8 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -
     texts = docs.select(F.col(key).alias("_key"), normalised(F.col(text)).alias("text")).select(
         F.struct("_key").alias("key"), F.sha2(F.encode("text", "UTF-8"), 256).alias("sha"), "text")
     named = name_texts(texts, ["key", "sha"])
-    groups = named.groupBy("blocks", "name").agg(F.max("key").alias("keep"), F.count(F.lit(1)).alias("group_size"))
+    # Stored first, so that the join deals out both sides anew and can split a very large group.
+    groups = cut_lineage(named.groupBy("blocks", "name").agg(F.max("key").alias("keep"), F.count(F.lit(1)).alias("group_size")))
     return named.join(groups, ["blocks", "name"]).select(
         F.col("key._key").alias(key), F.col("keep._key").alias("keep_id"), "group_size", (F.col("key") == F.col("keep")).alias("kept"),
         F.col("sha").alias("text_sha256"))
