@@ -27,11 +27,14 @@ RECORD = ("record_id string, type string, concurrent_to array<string>, refers_to
 
 def sha1_base32(text: Column) -> Column:
     """The SHA-1 of a text's UTF-8 bytes in upper-case base32: 32 characters of 5 bits."""
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), lambda i: F.substring(
-        F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-        # Five hexadecimal digits hold four characters.
-        F.floor(F.conv(F.substring(F.sha1(F.encode(text, "UTF-8")), F.floor(i / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10).cast("long")
-                / F.pow(F.lit(32), 3 - i % 4)).cast("int") % 32 + 1, F.lit(1))), "")
+    def letter(digest: Column, i: Column) -> Column:
+        # Five hexadecimal digits hold four letters.
+        bits = F.conv(F.substring(digest, F.floor(i / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10).cast("long")
+        return F.substring(F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"), F.floor(bits / F.pow(F.lit(32), 3 - i % 4)).cast("int") % 32 + 1, F.lit(1))
+
+    # An array of one digest, so that it is computed once and not for every letter.
+    digests = F.array(F.sha1(F.encode(text, "UTF-8")))
+    return F.element_at(F.transform(digests, lambda d: F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), lambda i: letter(d, i)), "")), 1)
 
 
 def _record(kind: str, headers: dict[str, Column], body: Column) -> Column:
