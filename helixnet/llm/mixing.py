@@ -91,6 +91,8 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id", te
     chance = F.xxhash64(F.lit(seed), "_key")
     dealt = rows.join(plan.select("source", "blocks"), "source").select("_key", "source", "tokens", chance.alias("chance"),
                                                                       F.pmod(chance, "blocks").alias("block"))
+    # By block from here on: else the join's partitions, one for each source, would be used again.
+    dealt = dealt.repartition("source", "block")
     blocks = dealt.groupBy("source", "block").agg(F.sum("tokens").alias("size")).join(plan.drop("blocks"), "source") \
         .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), "full")))
     order = Window.partitionBy("source", "pass").orderBy(F.xxhash64(F.lit(seed), "pass", "block"), "block")
