@@ -23,9 +23,10 @@ from helixnet.session import cut_lineage
 
 TREES = 40
 SIGNS = 32
-# Matches to find before the trees stop ascending, over all trees, as a share of the block. Vectors
-# without clusters need about this much for nine in ten of the true neighbours.
-MATCHES = 0.65
+# Matches to find before the trees stop ascending, over all trees together, as a share of the block.
+# Vectors without clusters need this much for more than nine in ten of the true neighbours; for
+# clustered ones a tenth of it can do.
+MATCHES = 1.0
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 2_048
 
