@@ -96,22 +96,24 @@ def word_vectors(documents: list[np.ndarray], seed: int = 7) -> np.ndarray:
     return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
+def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
                 per_label: int = 4000, seed: int = 7) -> QualityModel | None:
     """Learn from about ``per_label`` whole texts of label 0 and as many of label 1.
 
-    Rows without text or label are left out. Without rows of both labels there is nothing to
-    learn, and the result is None.
+    The rows of ``labels`` are sampled before they meet the documents, so only that many are
+    broadcast and no text is shuffled. Rows without key, text or label are left out. Without texts
+    of both labels there is nothing to learn, and the result is None.
     """
-    rows = labelled.filter(F.col(text).isNotNull() & F.col(label).isin(0, 1)) \
-        .select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+    marks = labels.filter(F.col(key).isNotNull() & F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+    rows = docs.filter(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text")) \
+        .join(F.broadcast(bounded_sample(marks, "label", "key", per_label)), "key")
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [tokens(t.encode("utf-8", "replace"))[0].astype(np.uint16).tobytes() for t in frame["text"]]
             yield pd.DataFrame({"key": frame["key"].astype(str), "label": frame["label"], "tokens": found})
 
-    sample = bounded_sample(rows, "label", "key", per_label).mapInPandas(hashed, "key string, label int, tokens binary")
+    sample = rows.mapInPandas(hashed, "key string, label int, tokens binary")
     # Sorted, so that the model doesn't depend on the order in which tasks end.
     found = sorted((r.key, r.label, bytes(r.tokens)) for r in sample.collect())
     labels = np.array([label for _, label, _ in found], float)

@@ -42,10 +42,10 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """The quality score of every document, learned from labelled ones; every fourth is held out to measure accuracy."""
-    docs = read_table(spark, tables, "documents").withColumn("held_out", crc_bucket(F.col("doc_id"), 4) == 2)
-    labels = read_table(spark, tables, "labels").select("doc_id", "quality")
-    model = quality.fit_quality(docs.filter(~F.col("held_out")).select("doc_id", "text").join(labels, "doc_id"))
-    return quality.score_quality(docs, model, keep=("doc_id", "held_out"))
+    held_out = crc_bucket(F.col("doc_id"), 4) == 2
+    docs = read_table(spark, tables, "documents")
+    model = quality.fit_quality(docs, read_table(spark, tables, "labels").filter(~held_out))
+    return quality.score_quality(docs.withColumn("held_out", held_out), model, keep=("doc_id", "held_out"))
 
 
 def exact_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
