@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--genes", required=True, help="comma-separated genes file (with header)")
     a.add_argument("--annotations", required=True, help="tab-separated annotations file (with header)")
     a.add_argument("--output", required=True, help="new folder for the reports")
-    a.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
+    a.add_argument("--single-line", action="store_true", help="no quoted field holds a line break: read large files in parts")
     q = sub.add_parser("query", help="run a named query over a folder of tables")
     q.add_argument("name")
     q.add_argument("tables_dir")
@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master)
     if args.command == "annotate":
-        out = genes.annotate_gene_files(spark, args.genes, args.annotations, args.output, args.multiline)
+        out = genes.annotate_gene_files(spark, args.genes, args.annotations, args.output, not args.single_line)
         for row in out["audit"].collect():
             print(f"{row.input}: unique {row.unique_rows}, duplicate {row.duplicate_rows}")
     else:

@@ -10,9 +10,20 @@ def _integer(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "BIGINT", F.variant_get(v, "$", "bigint"))
 
 
+def _whole_value(text: Column) -> Column:
+    """``text`` if all of it is one JSON value, else NULL.
+
+    The parser ignores what follows a value. No text can follow one and still close both an
+    array and an object around it.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(listed & member, text)
+
+
 def decode_payload(payload_json: Column) -> Column:
     """A struct (count, task_id, progress) decoded from JSON text; members of the wrong type are NULL."""
-    v = F.try_parse_json(payload_json)
+    v = F.try_parse_json(_whole_value(payload_json))
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     task = F.try_variant_get(v, "$.task_id", "variant")
     progress = F.try_variant_get(v, "$.progress", "variant")

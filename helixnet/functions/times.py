@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as TIMESTAMP_NTZ (safe to format or truncate)."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    # From the epoch, because a zone's own wall clock repeats an hour when summer time ends.
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(secs=seconds)
 
 
 def utc_day(ts: Column) -> Column:

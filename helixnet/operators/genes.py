@@ -72,9 +72,9 @@ def excluded_reason_counts(joined: DataFrame) -> DataFrame:
 
 
 def gene_type_counts(distinct_genes: DataFrame) -> DataFrame:
-    """Distinct gene rows per non-NULL type, compared byte for byte."""
+    """Distinct gene rows per non-NULL type, compared byte for byte, largest count first."""
     return (distinct_genes.filter(F.col("gene_type").isNotNull())
-            .groupBy("gene_type").agg(F.count(F.lit(1)).alias("count")))
+            .groupBy("gene_type").agg(F.count(F.lit(1)).alias("count")).orderBy(F.desc("count"), "gene_type"))
 
 
 def unmatched_annotations(distinct_genes: DataFrame, distinct_annotations: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def _label() -> F.Column:
 def fit_language_model(posts: DataFrame, features: int = 1 << 18, smoothing: float = 1.0) -> PipelineModel:
     """Train on posts labelled en, es or de. Terms are lower-cased letter/digit runs, so case
     and padding of a body do not matter; the model holds 3 x ``features`` weights."""
-    labelled = posts.filter(F.col("language").isin(*LANGUAGES)).select("body", _label().alias("label"))
+    labelled = posts.filter(F.col("language").isin(*LANGUAGES)).select(F.coalesce("body", F.lit("")).alias("body"), _label().alias("label"))
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="body", outputCol="_terms", pattern=TERM_PATTERN, gaps=False, toLowercase=True),
         HashingTF(inputCol="_terms", outputCol="_features", numFeatures=features),

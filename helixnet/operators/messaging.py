@@ -16,6 +16,7 @@ from helixnet.operators.quality import BODY_LIMIT
 # A researcher who never opened the inbox has read everything before this instant.
 NEVER_READ = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
 UNREAD_NAME = "unread_message_count"
+SHARES = 16
 
 
 def read_floor():
@@ -30,14 +31,15 @@ def inbox_first_page(messages: DataFrame, size: int = 10) -> DataFrame:
 def unread_per_recipient(messages: DataFrame, read_times: DataFrame) -> DataFrame:
     """(id, unread, newest) for recipients in ``read_times`` (id, read_time) with any message.
 
-    The inner join lets AQE split a hot recipient's partition; the count then reuses the
-    join's partitioning, so messages shuffle once.
+    Each recipient's messages are dealt into ``SHARES`` parts that are joined and counted apart,
+    so a recipient with very many messages occupies several tasks; the parts are then added up.
     """
-    m = messages.select(F.col("recipient_id").alias("id"), "timestamp")
-    joined = m.join(read_times.select("id", F.coalesce("read_time", read_floor()).alias("_read")), "id")
-    return joined.groupBy("id").agg(
-        F.count_if(F.col("timestamp") > F.col("_read")).alias("unread"),
-        F.max("timestamp").alias("newest"))
+    m = messages.select(F.col("recipient_id").alias("id"), "timestamp", F.pmod(F.xxhash64("id"), F.lit(SHARES)).alias("_share"))
+    reads = read_times.select("id", F.coalesce("read_time", read_floor()).alias("_read"),
+                              F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SHARES - 1).cast("bigint"))).alias("_share"))
+    parts = m.join(reads, ["id", "_share"]).groupBy("id", "_share").agg(
+        F.count_if(F.col("timestamp") > F.col("_read")).alias("unread"), F.max("timestamp").alias("newest"))
+    return parts.groupBy("id").agg(F.sum("unread").alias("unread"), F.max("newest").alias("newest"))
 
 
 def unread_counts(researchers: DataFrame, messages: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from helixnet.functions.identity import avatar_url
 from helixnet.functions.times import iso_utc
-from helixnet.operators.paging import page_of_table, page_per_key, page_summary
+from helixnet.operators.paging import all_pages, page_of_table, page_per_key, page_summary
+
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, parts)
@@ -236,3 +237,23 @@ def remove_follows(follows: DataFrame, removals: DataFrame) -> DataFrame:
     """Edges minus a batch of unfollows (absent edges are ignored)."""
     return edge_set(follows).join(removals.select("follower_id", "followed_id"), ["follower_id", "followed_id"],
                                   "left_anti")
+
+
+def listing_pages(researchers: DataFrame, posts: DataFrame, messages: DataFrame, runs: DataFrame, follows: DataFrame,
+                  page: int | None = None, size: int = 10) -> DataFrame:
+    """The five listings kept per researcher, in pages: dated items newest first, researchers by id."""
+    def dated(name: str, items: DataFrame, owner: str) -> DataFrame:
+        return items.select(F.lit(name).alias("listing"), F.col(owner).alias("researcher_id"), F.col("id").alias("item_id"),
+                            F.col("timestamp").alias("_time"), (-F.col("id")).alias("_tie"))
+
+    def people(name: str, owner: str, other: str) -> DataFrame:
+        return edges.select(F.lit(name).alias("listing"), F.col(owner).alias("researcher_id"), F.col(other).alias("item_id"),
+                            F.lit(None).cast("timestamp").alias("_time"), F.col(other).alias("_tie"))
+
+    edges = known_edges(follows, researchers).dropDuplicates()
+    items = dated("posts", posts, "researcher_id").unionByName(dated("inbox", messages, "recipient_id")) \
+        .unionByName(dated("runs", runs, "researcher_id")).unionByName(people("followers", "followed_id", "follower_id")) \
+        .unionByName(people("following", "follower_id", "followed_id"))
+    items = items.join(researchers.select(F.col("id").alias("researcher_id")), "researcher_id", "left_semi")
+    return all_pages(items, ["listing", "researcher_id"], [F.col("_time").desc(), F.col("_tie")], size, page) \
+        .select("listing", "researcher_id", "page", "rank", "item_id", "total_items", "total_pages")

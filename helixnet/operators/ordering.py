@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixnet.session import cut_lineage
 
 
-def global_positions(df: DataFrame, order: list[str], pos_col: str = "pos") -> DataFrame:
+def global_positions(df: DataFrame, order: list[str | Column], pos_col: str = "pos") -> DataFrame:
     """``df`` plus ``pos_col`` = 0..N-1 in ``order`` (which must be unique), computed distributedly.
 
     Rows are range-partitioned and sorted on ``order``; each partition's row count (one row
@@ -26,24 +26,6 @@ def global_positions(df: DataFrame, order: list[str], pos_col: str = "pos") -> D
             .select(*df.columns, (F.col("_offset") + F.col("_idx")).alias(pos_col)))
 
 
-def row_numbers(df: DataFrame, tie_order: list[str], pos_col: str = "pos") -> DataFrame:
-    """``df`` plus ``pos_col`` = 0..N-1, unique, without a shuffle: rows keep their partitioning.
-
-    For ids that need to be unique and repeatable but not in a global order. Each
-    partition is sorted on ``tie_order`` (so positions do not depend on arrival order),
-    counted, and offset; the tagged rows are checkpointed so every reader sees one numbering.
-    """
-    ordered = df.sortWithinPartitions(*tie_order)
-    tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
-                            F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_idx"))
-    tagged = cut_lineage(tagged)
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    # One row per partition: a bounded broadcast.
-    return (tagged.join(F.broadcast(offsets), "_part")
-            .select(*df.columns, (F.col("_offset") + F.col("_idx")).alias(pos_col)))
-
-
 def previous_in_order(df: DataFrame, key: str, order: list[str], prev_col: str) -> DataFrame:
     """(key, prev_col) pairs linking each row's ``key`` to the ``key`` just before it in ``order``."""
     placed = global_positions(df.select(*dict.fromkeys(order + [key])), order)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from helixnet.operators.ordering import global_positions
+from helixnet.session import cut_lineage
+
 
 def page_per_key(df: DataFrame, key, order: list[Column], page: int = 1, size: int = 10,
                  rank_col: str = "rank") -> DataFrame:
@@ -22,6 +25,23 @@ def page_per_key(df: DataFrame, key, order: list[Column], page: int = 1, size: i
     return ranked
 
 
+def all_pages(df: DataFrame, key: str | list[str], order: list[Column], size: int = 10, page: int | None = None) -> DataFrame:
+    """Every page of every ``key`` group under ``order`` (unique in a group), or only page ``page`` of each.
+
+    Adds ``page``, ``rank`` (in the whole group), ``total_items`` and ``total_pages``. Ranks come
+    from positions in one distributed sort, so a very large group is shared out over many tasks.
+    """
+    keys = [key] if isinstance(key, str) else key
+    placed = global_positions(df, [*map(F.col, keys), *order], "_pos")
+    # Stored, so that the join can split a large group.
+    groups = cut_lineage(placed.groupBy(*keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("total_items")))
+    rank = F.col("_pos") - F.col("_first") + 1
+    paged = placed.join(groups, keys).select(
+        *df.columns, F.ceil(rank / size).cast("int").alias("page"), rank.cast("int").alias("rank"), "total_items",
+        F.ceil(F.col("total_items") / size).alias("total_pages"))
+    return paged if page is None else paged.filter(F.col("page") == max(page, 1))
+
+
 def page_of_table(df: DataFrame, order: list[Column], page: int = 1, size: int = 10,
                   rank_col: str = "rank") -> DataFrame:
     """Positions ((page-1)*size, page*size] of the whole table under ``order`` (a unique order).

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,3 +93,14 @@ def profile_edit_conflicts(researchers: DataFrame, patches: DataFrame) -> DataFr
         "seq", "researcher_id", "field", "value",
         F.when(F.col("_taken"), F.lit("taken")).when(earlier_other, F.lit("batch_duplicate")).alias("reason"))
     return out.filter(F.col("reason").isNotNull())
+
+
+def orphan_references(tables: dict[str, DataFrame], references: Iterable[tuple[str, str, str]]) -> DataFrame:
+    """(table, column, missing_id, rows) for every non-null value of a referring column that is no id of its target.
+
+    Values are counted before they are looked up, so a frequent one is a single row by then.
+    """
+    found = [tables[table].filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("missing_id")).agg(F.count(F.lit(1)).alias("rows"))
+             .join(tables[target].select(F.col("id").alias("missing_id")), "missing_id", "left_anti")
+             .select(F.lit(table).alias("table"), F.lit(column).alias("column"), "missing_id", "rows") for table, column, target in references]
+    return reduce(DataFrame.unionByName, found)

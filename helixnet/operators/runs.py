@@ -63,7 +63,8 @@ def followed_run_activity(follows: DataFrame, runs: DataFrame, as_of: dt.datetim
     """Per follow edge, the followed researcher's runs since ``as_of`` minus ``months`` calendar months.
 
     Runs are aggregated per researcher first (names deduplicated per researcher before the
-    set is built), so the edge join attaches one small row per followed researcher.
+    set is built), so the edge join attaches one small row per followed researcher. Each
+    viewer's rows come with the largest run count first.
     """
     cutoff = months_before(as_of, months)
     recent = runs.filter(F.col("timestamp") >= F.lit(cutoff).cast("timestamp"))
@@ -72,7 +73,8 @@ def followed_run_activity(follows: DataFrame, runs: DataFrame, as_of: dt.datetim
              .groupBy("followed_id").agg(F.sort_array(F.collect_list("pipeline_name")).alias("pipeline_names")))
     per_researcher = counts.join(names, "followed_id")
     edges = follows.select(F.col("follower_id").alias("viewer_id"), "followed_id").dropDuplicates()
-    return edges.join(per_researcher, "followed_id").select("viewer_id", "followed_id", "run_count", "pipeline_names")
+    return edges.join(per_researcher, "followed_id").select("viewer_id", "followed_id", "run_count", "pipeline_names") \
+        .orderBy("viewer_id", F.desc("run_count"), "followed_id")
 
 
 def run_history_summary(runs: DataFrame) -> DataFrame:
@@ -118,3 +120,19 @@ def result_rows_as_stored(df: DataFrame) -> DataFrame:
     """The ten stored result columns, with NULL or any missing-value token made ''."""
     return df.select(*[c for c in df.columns if c not in RESULT_COLUMNS and c != "hgnc_id_exists"],
                      *[missing_to_empty(F.col(c).cast("string")).alias(c) for c in RESULT_COLUMNS])
+
+
+def annotation_history(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per gene and annotation found in finished runs: how many, the first and last, and whether it is current.
+
+    Runs are ordered by time (unknown times first), then id. An annotation is current when the last
+    run that holds any row of its gene holds it.
+    """
+    parts = ("panther_id", "tigrfam_id", "wikigene_name", "gene_description")
+    finished = runs.filter(F.col("status").isin("complete", "completed")).select(F.col("id").alias("run_id"), F.struct("timestamp", "id").alias("run"))
+    held = results.select("run_id", "gene_stable_id", *[F.coalesce(c, F.lit("")).alias(c) for c in parts]).distinct().join(finished, "run_id")
+    history = held.groupBy("gene_stable_id", *parts).agg(F.count(F.lit(1)).alias("runs"), F.min("run").alias("first"), F.max("run").alias("last"))
+    latest = history.groupBy("gene_stable_id").agg(F.max("last").alias("latest"))
+    return history.join(latest, "gene_stable_id").select(
+        "gene_stable_id", *parts, "runs", F.col("first.id").alias("first_run_id"), F.col("last.id").alias("last_run_id"),
+        (F.col("last.id") == F.col("latest.id")).alias("current"))

@@ -32,7 +32,7 @@ def postings(docs: DataFrame, id_col: str = "id", text_col: str = "body", only_t
 def collection_stats(docs: DataFrame, text_col: str = "body") -> DataFrame:
     """One row: N (documents) and avg_len (mean number of terms, 0 for documents without any)."""
     return docs.agg(F.count(F.lit(1)).alias("n_docs"),
-                    F.coalesce(F.avg(F.size(terms(F.col(text_col)))), F.lit(0.0)).alias("avg_len"))
+                    F.coalesce(F.avg(F.coalesce(F.size(terms(F.col(text_col))), F.lit(0))), F.lit(0.0)).alias("avg_len"))
 
 
 def query_terms(spark: SparkSession, queries: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixnet.operators import dedup, genes
-from helixnet.operators.ordering import row_numbers
+from helixnet.operators.ordering import global_positions
 from helixnet.operators.paging import page_of_table, page_summary
 from helixnet.plans.genes import _CTES, gene_inputs
 from helixnet.session import glob_paths, new_output_dir
@@ -26,9 +26,9 @@ UNION ALL SELECT 'gene_annotation', count(*) FROM ad"""
 
 
 def with_ids(rows: DataFrame, order: list[str], loaded_at) -> DataFrame:
-    """Distinct rows numbered 1..N (unique; no extra shuffle), stamped with the load time."""
+    """Distinct rows numbered 1..N in ``order``, however the cluster partitions them, stamped with the load time."""
     t = F.lit(loaded_at).cast("timestamp")
-    placed = row_numbers(rows, order)
+    placed = global_positions(rows, order)
     return placed.select((F.col("pos") + 1).alias("id"), *rows.columns, t.alias("created_at"), t.alias("updated_at"))
 
 
@@ -48,16 +48,17 @@ def load_catalog_into(spark: SparkSession, raw_genes: DataFrame, raw_annotations
                       loaded_at: dt.datetime | None = None) -> DataFrame:
     """Load a new catalog version under ``catalog_dir``; return the rows loaded per table.
 
-    Each load writes both tables into a new ``version=<load time>-<id>`` folder and so
-    replaces, never appends to, what readers see: ``current_catalog`` reads the newest
-    complete version. Loading twice gives the same contents; nothing is deleted.
+    Each load writes both tables into a new ``version=<number>-<id>`` folder, numbered after
+    all earlier ones whatever its load time, and so replaces, never appends to, what readers see:
+    ``current_catalog`` reads the newest complete version. Nothing is deleted.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     gene_table, annotation_table = catalog_tables(raw_genes, raw_annotations, loaded_at)
-    version = f"{catalog_dir}/version={loaded_at:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+    earlier = [int(v.rsplit("version=", 1)[1].split("-")[0]) for v in glob_paths(spark, f"{catalog_dir}/version=*")]
+    version = f"{catalog_dir}/version={max(earlier, default=0) + 1:010d}-{uuid.uuid4().hex}"
     gene_table.write.parquet(f"{version}/gene")
     annotation_table.write.parquet(f"{version}/gene_annotation")
-    gene, annotation = current_catalog(spark, catalog_dir)
+    gene, annotation = spark.read.parquet(f"{version}/gene"), spark.read.parquet(f"{version}/gene_annotation")
     return (gene.agg(F.lit("gene").alias("table"), F.count(F.lit(1)).alias("rows"))
             .unionByName(annotation.agg(F.lit("gene_annotation").alias("table"), F.count(F.lit(1)).alias("rows"))))
 
@@ -95,3 +96,13 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (count(dedup.distinct_rows(g), "genes").unionByName(count(dedup.distinct_rows(a), "annotations"))
             .unionByName(count(read_table(spark, tables_dir, "researchers"), "researchers"))
             .unionByName(count(read_table(spark, tables_dir, "posts"), "posts")))
+
+
+def annotation_catalog_page(spark: SparkSession, tables_dir: str, page: int | None = None, size: int = 50) -> DataFrame:
+    """The annotation catalog in pages, with paging totals. All rows of a load are equally new, so their columns order them."""
+    _, a = gene_inputs(spark, tables_dir)
+    placed = global_positions(dedup.distinct_rows(a).select(*ANNOTATION_COLUMNS), list(ANNOTATION_COLUMNS))
+    total, rank = placed.count(), F.col("pos") + 1
+    paged = placed.select(rank.alias("rank"), F.ceil(rank / size).alias("page"), *ANNOTATION_COLUMNS, F.lit(total).cast("bigint").alias("total_items"),
+                          F.lit(-(-total // size)).cast("bigint").alias("total_pages"))
+    return paged if page is None else paged.filter(F.col("page") == max(page, 1))

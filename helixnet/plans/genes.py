@@ -105,7 +105,7 @@ def gene_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
 
 
 def gene_file_inputs(spark: SparkSession, genes_csv: str, annotations_tsv: str,
-                     multiline: bool = False) -> tuple[DataFrame, DataFrame]:
+                     multiline: bool = True) -> tuple[DataFrame, DataFrame]:
     """Cleaned gene rows from a comma-separated file and annotation rows from a tab-separated one."""
     return (read_delimited(spark, genes_csv, GENE_COLUMNS, ",", multiline),
             read_delimited(spark, annotations_tsv, ANNOTATION_COLUMNS, "\t", multiline))
@@ -160,7 +160,7 @@ def run_gene_etl(spark: SparkSession, raw_genes: DataFrame, raw_annotations: Dat
 
 
 def annotate_gene_files(spark: SparkSession, genes_csv: str, annotations_tsv: str, output_dir: str,
-                        multiline: bool = False) -> dict:
+                        multiline: bool = True) -> dict:
     """The command-line ETL: files in, three reports out."""
     g, a = gene_file_inputs(spark, genes_csv, annotations_tsv, multiline)
     return run_gene_etl(spark, g, a, output_dir)
@@ -242,6 +242,5 @@ def quarantine_gene_records(spark: SparkSession, raw_genes: DataFrame, output_di
     """Write checked gene rows split by verdict (valid=true / valid=false folders)."""
     checked = genes.validate_gene_records(raw_genes)
     checked.write.partitionBy("valid").parquet(f"{output_dir}/checked")
-    stored = spark.read.parquet(f"{output_dir}/checked").select(
-        *[F.col(f.name).cast(f.dataType) for f in checked.schema.fields])
+    stored = spark.read.schema(checked.schema).parquet(f"{output_dir}/checked").select(*checked.columns)
     return {"valid": stored.filter("valid"), "rejected": stored.filter("NOT valid")}

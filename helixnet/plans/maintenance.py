@@ -84,7 +84,7 @@ def _quarantine(spark: SparkSession, checked: DataFrame, job: str) -> DataFrame:
     """Write checked rows split by verdict (valid=true / valid=false folders) and return them."""
     out = new_output_dir(spark, job)
     checked.write.partitionBy("valid").parquet(out)
-    return spark.read.parquet(out).select(*[F.col(f.name).cast(f.dataType) for f in checked.schema.fields])
+    return spark.read.schema(checked.schema).parquet(out).select(*checked.columns)
 
 
 def validate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,3 +163,19 @@ def upsert_annotations(spark: SparkSession, tables_dir: str, loaded_at: dt.datet
     snapshot.write.parquet(f"{out}/gene_annotation")
     report.write.parquet(f"{out}/requests")
     return spark.read.parquet(f"{out}/requests")
+
+
+# Columns that must name a row of another table.
+REFERENCES = (("follows", "follower_id", "researchers"), ("follows", "followed_id", "researchers"), ("posts", "researcher_id", "researchers"),
+              ("messages", "sender_id", "researchers"), ("messages", "recipient_id", "researchers"), ("tasks", "researcher_id", "researchers"),
+              ("runs", "researcher_id", "researchers"), ("run_results", "run_id", "runs"))
+ORPHAN_REFERENCES_SQL = " UNION ALL ".join(
+    f"SELECT '{table}', '{column}', {column}, count(*) FROM {'(SELECT DISTINCT * FROM follows)' if table == 'follows' else table} AS t "
+    f"WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT id FROM {target}) GROUP BY {column}" for table, column, target in REFERENCES)
+
+
+def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References to researchers or runs that don't exist, which a database with foreign keys would refuse."""
+    tables = {name: read_table(spark, tables_dir, name) for name in {n for table, _, target in REFERENCES for n in (table, target)}}
+    tables["follows"] = tables["follows"].distinct()
+    return quality.orphan_references(tables, REFERENCES)

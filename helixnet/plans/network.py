@@ -289,3 +289,21 @@ def approx_daily_active_researchers(spark: SparkSession, tables_dir: str, rsd: f
 APPROX_DAILY_ACTIVE_RESEARCHERS_EXACT_SQL = """
 SELECT CAST(ts AS DATE) AS day, CAST(count(DISTINCT researcher_id) AS DOUBLE) AS active
 FROM activity_events GROUP BY 1"""
+
+
+LISTING_PAGES_SQL = """
+WITH f AS (SELECT DISTINCT follower_id, followed_id FROM follows
+           WHERE follower_id IN (SELECT id FROM researchers) AND followed_id IN (SELECT id FROM researchers)),
+i AS (SELECT 'posts' AS listing, researcher_id AS r, id AS item, timestamp AS t, -id AS tie FROM posts
+      UNION ALL SELECT 'inbox', recipient_id, id, timestamp, -id FROM messages
+      UNION ALL SELECT 'runs', researcher_id, id, timestamp, -id FROM runs
+      UNION ALL SELECT 'followers', followed_id, follower_id, NULL, follower_id FROM f
+      UNION ALL SELECT 'following', follower_id, followed_id, NULL, followed_id FROM f),
+n AS (SELECT *, row_number() OVER (PARTITION BY listing, r ORDER BY t DESC NULLS LAST, tie) AS rank,
+             count(*) OVER (PARTITION BY listing, r) AS total FROM i WHERE r IN (SELECT id FROM researchers))
+SELECT listing, r, CAST(ceil(rank / 10.0) AS INTEGER), CAST(rank AS INTEGER), item, total, CAST(ceil(total / 10.0) AS BIGINT) FROM n"""
+
+
+def listing_pages(spark: SparkSession, tables_dir: str, page: int | None = None, size: int = 10) -> DataFrame:
+    """Every page of each researcher's posts, inbox, runs, followers and followed researchers, with paging totals."""
+    return network.listing_pages(*_t(spark, tables_dir, "researchers", "posts", "messages", "runs", "follows"), page, size)

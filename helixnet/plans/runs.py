@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helixnet.functions.missing import NA_TOKENS
 from helixnet.functions.times import stamp_folder
 from helixnet.operators import runs as ops
 from helixnet.operators.ordering import global_positions
-from helixnet.functions.missing import NA_TOKENS
+from helixnet.operators.paging import all_pages
 from helixnet.plans.genes import FINAL_GENE_ANNOTATIONS_SQL, final_gene_annotations
 from helixnet.session import new_output_dir
 from helixnet.sources import run_store
@@ -226,8 +227,8 @@ def record_run(spark: SparkSession, store: str, final_rows: DataFrame, run_time:
     """Store ``final_rows`` under a new run id, then register the run; return the stored rows."""
     max_id = run_store.read_runs(spark, store).agg(F.max("id")).first()[0]
     run_id = (max_id or 0) + 1
-    rows = ops.result_rows_as_stored(final_rows.drop("hgnc_id_exists")).select(
-        F.lit(run_id).cast("bigint").alias("run_id"), *RESULT_COLUMNS)
+    # Missing values are NULL by now; text that looks like a missing-value marker is real.
+    rows = final_rows.select(F.lit(run_id).cast("bigint").alias("run_id"), *[F.coalesce(c, F.lit("")).alias(c) for c in RESULT_COLUMNS])
     attempt = run_store.new_attempt()
     run_store.write_results(rows, store, attempt)
     t = F.lit(run_time).cast("timestamp")
@@ -247,3 +248,39 @@ def recorded_run(spark: SparkSession, tables_dir: str, run_time: dt.datetime = D
     store = new_output_dir(spark, "run_store")
     run_store.seed_runs(store, runs)
     return record_run(spark, store, final_gene_annotations(spark, tables_dir), run_time, researcher_id, pipeline_name)
+
+
+# ---------------------------------------------------------------- browsing stored results
+
+
+_RESULT_LIST = ", ".join(RESULT_COLUMNS)
+RUN_RESULTS_PAGE_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY gene_stable_id, id) AS rank,
+                  count(*) OVER (PARTITION BY run_id) AS total_items
+           FROM run_results WHERE run_id IN (SELECT id FROM runs)),
+p AS (SELECT *, CAST(ceil(rank / 50.0) AS INTEGER) AS page, CAST(ceil(total_items / 50.0) AS BIGINT) AS total_pages FROM r)
+SELECT run_id, page, CAST(rank AS INTEGER), id, {_RESULT_LIST}, total_items, total_pages, page < total_pages, page > 1 FROM p"""
+GENE_ANNOTATION_HISTORY_SQL = """
+WITH o AS (SELECT id, row_number() OVER (ORDER BY timestamp NULLS FIRST, id) AS n FROM runs WHERE status IN ('complete', 'completed')),
+h AS (SELECT DISTINCT gene_stable_id AS g, coalesce(panther_id, '') AS p, coalesce(tigrfam_id, '') AS t,
+             coalesce(wikigene_name, '') AS w, coalesce(gene_description, '') AS d, n, o.id AS run
+      FROM run_results JOIN o ON o.id = run_id),
+a AS (SELECT g, p, t, w, d, count(*) AS runs, arg_min(run, n) AS first_run, arg_max(run, n) AS last_run, max(n) AS n FROM h GROUP BY ALL),
+l AS (SELECT g, max(n) AS n FROM h GROUP BY g)
+SELECT g, p, t, w, d, runs, first_run, last_run, a.n = l.n FROM a JOIN l USING (g)"""
+
+
+def run_results_page(spark: SparkSession, tables_dir: str, run_id: int | None = None, page: int | None = None, size: int = 50) -> DataFrame:
+    """The stored results of every run (or of ``run_id``) in pages by gene stable id, with paging totals."""
+    runs, results = _t(spark, tables_dir, "runs", "run_results")
+    results = results if run_id is None else results.filter(F.col("run_id") == run_id)
+    stored = results.join(runs.select(F.col("id").alias("run_id")), "run_id", "left_semi").select("run_id", "id", *RESULT_COLUMNS)
+    paged = all_pages(stored, "run_id", [F.col("gene_stable_id"), F.col("id")], size, page)
+    return paged.select("run_id", "page", "rank", "id", *RESULT_COLUMNS, "total_items", "total_pages",
+                        (F.col("page") < F.col("total_pages")).alias("has_next"), (F.col("page") > 1).alias("has_prev"))
+
+
+def gene_annotation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each annotation of each gene first and last appeared in a finished run, and whether it is still current."""
+    runs, results = _t(spark, tables_dir, "runs", "run_results")
+    return ops.annotation_history(runs, results)

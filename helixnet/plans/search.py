@@ -19,7 +19,7 @@ _INDEX_CTE = f"""
 t AS (SELECT id AS post_id, {_TOKENS.format('body')} AS ts FROM posts),
 e AS (SELECT post_id, len(ts) AS doc_len, unnest(ts) AS term FROM t),
 idx AS (SELECT post_id, term, count(*) AS tf, doc_len FROM e GROUP BY post_id, term, doc_len),
-stats AS (SELECT count(*) AS n, avg(len(ts)) AS avg_len FROM t)"""
+stats AS (SELECT count(*) AS n, avg(coalesce(len(ts), 0)) AS avg_len FROM t)"""
 POST_INDEX_SQL = f"WITH {_INDEX_CTE} SELECT post_id, term, tf, doc_len FROM idx"
 UPDATED_POST_INDEX_SQL = r"""
 WITH ch AS (SELECT DISTINCT seq, post_id, op, coalesce(json_exists(fields_json, '$.body'), false) AS has_body,
@@ -81,9 +81,10 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_index(index: DataFrame, stats: DataFrame, output_dir: str) -> None:
-    """Store postings range-partitioned and sorted by term (a term lookup reads few row groups),
+    """Store postings range-partitioned and sorted by term and post (a term lookup reads few row groups,
+    and a common word's postings are shared out),
     document lengths by post id, and the one-row collection statistics."""
-    index.repartitionByRange("term").sortWithinPartitions("term", "post_id").write.parquet(f"{output_dir}/postings")
+    index.repartitionByRange("term", "post_id").sortWithinPartitions("term", "post_id").write.parquet(f"{output_dir}/postings")
     index.select("post_id", "doc_len").distinct().write.parquet(f"{output_dir}/doc_lengths")
     stats.coalesce(1).write.parquet(f"{output_dir}/stats")
 

@@ -67,6 +67,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its own file system, which need not be the driver's disk."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.getFileStatus(p).isDirectory()
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a glob pattern (a driver-side listing of names, not of data)."""
     p, fs = _hadoop_path(spark, pattern)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from helixnet.functions.missing import normalize_missing
 
 
-def read_delimited(spark: SparkSession, path: str, columns, sep: str = ",", multiline: bool = False) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, columns, sep: str = ",", multiline: bool = True) -> DataFrame:
     """Read a delimited file with a header, every column as text, selected by header name.
 
     Missing-value tokens (see ``NA_TOKENS``) become NULL; other text is kept byte for byte.
-    A missing path raises. ``multiline`` allows line breaks inside quoted fields, at the
-    cost of reading each file in one task.
+    A missing path raises. Quoted fields may hold line breaks, so each file is read in one task;
+    set ``multiline`` to False only for files known to hold none, which are then split.
     """
     df = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
           .option("inferSchema", False).option("multiLine", multiline)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from helixnet.sources.tables import RESULT_COLUMNS
+
 RUN_SCHEMA = StructType([
     StructField("id", LongType()), StructField("pipeline_name", StringType()),
     StructField("pipeline_type", StringType()), StructField("researcher_id", LongType()),
@@ -23,6 +25,13 @@ RUN_SCHEMA = StructType([
     StructField("results_attempt", StringType()),
 ])
 
+# Named, because a store may hold no result file to take it from. Recorded runs leave the folder columns empty.
+RESULT_SCHEMA = StructType([
+    StructField("folder", StringType()), StructField("run_time", TimestampType()), StructField("row_index", LongType()),
+    *[StructField(c, StringType()) for c in RESULT_COLUMNS],
+    StructField("run_id", LongType()), StructField("attempt", StringType()),
+])
+
 
 def new_attempt() -> str:
     return "a" + uuid.uuid4().hex
@@ -64,6 +73,6 @@ def register_runs(run_rows: DataFrame, store: str) -> None:
 
 def visible_results(spark: SparkSession, store: str) -> DataFrame:
     """Result rows of registered runs only."""
-    results = spark.read.parquet(results_path(store)).withColumn("run_id", F.col("run_id").cast("bigint"))
+    results = spark.read.schema(RESULT_SCHEMA).parquet(results_path(store))
     registered = read_runs(spark, store).select(F.col("id").alias("run_id"), F.col("results_attempt").alias("attempt"))
     return results.join(registered, ["run_id", "attempt"], "left_semi").drop("attempt")

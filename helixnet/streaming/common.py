@@ -9,7 +9,6 @@ checkpoint folder, so a restarted query resumes without losing or recounting row
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from helixnet.session import glob_paths
+from helixnet.session import glob_paths, is_folder
 from helixnet.sources.tables import table_path
 
 
@@ -32,9 +31,10 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" in path or os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    folder, _, file = path.rpartition("/")
+    return reader.option("pathGlobFilter", file).parquet(folder)
 
 
 def committed_batches(spark: SparkSession, sink: str) -> dict[int, str]:

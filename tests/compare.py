@@ -9,7 +9,7 @@ import os
 from collections import Counter
 
 TABLES = ("gene_records", "annotation_records", "researchers", "follows", "posts", "messages",
-          "notification_events", "tasks", "runs", "run_result_files", "activity_events", "change_log")
+          "notification_events", "tasks", "runs", "run_result_files", "activity_events", "change_log", "run_results")
 
 
 def norm(v):
