@@ -21,12 +21,8 @@ def post_documents(posts: DataFrame) -> DataFrame:
     return per_author.select("researcher_id", F.to_json(F.struct(items.alias("posts"))).alias("document"))
 
 
-def export_progress(documents: DataFrame, at) -> DataFrame:
-    """Progress notifications of the exports: 0 when started and 100 when written, never above 100."""
+def export_progress(authors: DataFrame, progress: int, at) -> DataFrame:
+    """The notification that each author's export has come to ``progress`` percent, 100 at most."""
     task = F.concat(F.lit("export_posts-"), F.col("researcher_id").cast("string"))
-    started = documents.select("researcher_id", task.alias("task_id"), F.lit(0).alias("progress"))
-    done = documents.select("researcher_id", task.alias("task_id"), F.lit(100).alias("progress"))
-    return started.unionByName(done).select(
-        "researcher_id", F.lit("task_progress").alias("name"),
-        task_payload(F.col("task_id"), F.least(F.col("progress"), F.lit(100))).alias("payload_json"),
-        epoch_seconds(F.lit(at).cast("timestamp")).alias("timestamp"))
+    return authors.select("researcher_id", F.lit("task_progress").alias("name"), task_payload(task, F.lit(min(progress, 100))).alias("payload_json"),
+                          epoch_seconds(F.lit(at).cast("timestamp")).alias("timestamp"))

@@ -80,3 +80,34 @@ def _all_stars(links: DataFrame) -> bool:
 def follow_components(spark: SparkSession, researchers: DataFrame, follows: DataFrame) -> DataFrame:
     edges = known_edges(follows, researchers).select(F.col("follower_id").alias("src"), F.col("followed_id").alias("dst"))
     return connected_components(spark, researchers.select("id"), edges)
+
+
+def influence(researchers: DataFrame, follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """(id, score): each researcher's standing, where being followed by well-followed researchers counts more.
+
+    Everyone hands ``damping`` of their standing in equal parts to those they follow; the rest, and the
+    standing of those who follow nobody, is shared out evenly. As even shares scale all scores alike,
+    the scores are proportional to the sum of what one unit per researcher becomes when it is handed on
+    again and again. Rounds end when all further ones together can't raise any score by more than
+    ``tolerance`` of itself.
+    """
+    edges = known_edges(follows, researchers).filter("follower_id != followed_id").distinct()
+    out = edges.groupBy("follower_id").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    shares = cut_lineage(edges.join(out, "follower_id"))
+    state = researchers.select("id", F.lit(1.0).alias("score"), F.lit(1.0).alias("passed")).distinct()
+    left = 1.0
+    while left > tolerance:
+        handed = shares.join(state.select(F.col("id").alias("follower_id"), "passed").filter("passed > 0"), "follower_id") \
+            .select(F.col("followed_id").alias("id"), F.lit(0.0).alias("score"), F.lit(0.0).alias("passed"), (F.col("passed") * F.col("share")).alias("got"))
+        state = cut_lineage(state.withColumn("got", F.lit(0.0)).unionByName(handed).groupBy("id").agg(
+            F.sum(F.col("score") + F.col("got")).alias("score"), F.sum("passed").alias("before"), F.sum("got").alias("passed")))
+        total, part, growth = state.agg(
+            F.sum("passed"), F.max(F.col("passed") / F.col("score")),
+            F.max(F.when(F.col("passed") > 0, F.coalesce(F.try_divide("passed", "before"), F.lit(float("inf")))).otherwise(0.0))).first()
+        # Two bounds on what is still to come: all of it to one researcher, or this round's gain shrinking by the same factor.
+        left = (total or 0.0) * damping / (1 - damping)
+        if growth is not None and growth < 1:
+            left = min(left, part * growth / (1 - growth))
+        state = state.drop("before")
+    whole = state.agg(F.sum("score")).first()[0]
+    return state.select("id", (F.col("score") / F.lit(whole)).alias("score"))

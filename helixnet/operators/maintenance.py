@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixnet.functions.genes import panther_suffix
@@ -10,6 +14,7 @@ from helixnet.functions.payloads import json_long, json_member
 from helixnet.functions.rules import is_blank, too_long
 from helixnet.operators.ordering import global_positions
 from helixnet.operators.quality import BODY_LIMIT
+from helixnet.session import cut_lineage
 
 ANNOTATION_VALUES = ("panther_id", "tigrfam_id", "wikigene_name", "gene_description")
 
@@ -109,80 +114,52 @@ def annotation_requests(change_log: DataFrame) -> DataFrame:
     return change_log.filter(F.col("entity") == "annotation").dropDuplicates(["seq"]).select(*cols)
 
 
-def _differs(left_prefix: str, right_prefix: str):
-    return F.exists(F.array(*[~F.col(f"{left_prefix}{c}").eqNullSafe(F.col(f"{right_prefix}{c}")) for c in ANNOTATION_VALUES]),
-                    lambda x: x)
+def _differs(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
+    return reduce(or_, [~a(c).eqNullSafe(b(c)) for c in ANNOTATION_VALUES])
 
 
-def upsert_annotations(catalog: DataFrame, requests: DataFrame,
-                       applied: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def upsert_annotations(catalog: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply requests in seq order as upserts on (gene_stable_id, hgnc_id-or-both-NULL).
 
-    Requests of one key only interact with each other, and after a key's first request every
-    row of that key holds the same four values. So: matched = the key's catalog rows for the
-    first request, at least 1 afterwards; the first request updates if any catalog row
-    differs from it, a later one if it differs from the request before it. The catalog is
-    joined once with each key's first and last request and is never grouped by key; only a
-    key's requests (the small side) are ordered in one window.
-
-    ``catalog`` has the six annotation columns plus id, created_at and updated_at.
-    Returns (report, new catalog): report rows are (seq, gene_stable_id, hgnc_id, action, matched).
-    ``applied`` is the report of earlier runs: requests whose seq it lists are skipped, so
-    applying the same requests again changes nothing.
+    Requests without a gene_stable_id are refused. The others only interact within their key,
+    and after a key's first request all its rows hold the same four values. So the first
+    request changes the catalog rows that differ from it, and a later one changes all of them
+    if it differs from the request before it. The catalog meets one row per key, once.
+
+    ``catalog`` has the six annotation columns plus id, created_at and updated_at, which moves
+    to the time of the last request that changed the row. Returns (report, new catalog):
+    report rows are (seq, gene_stable_id, hgnc_id, action, matched).
     """
-    if applied is not None:
-        requests = requests.join(applied.select("seq"), "seq", "left_anti")
-    unkeyed = requests.filter(F.col("gene_stable_id").isNull())
-    requests = requests.filter(F.col("gene_stable_id").isNotNull())
-    key = Window.partitionBy("gene_stable_id", "_hk", "_hnull").orderBy("seq")
-    req = requests.select("*", F.coalesce("hgnc_id", F.lit("")).alias("_hk"), F.col("hgnc_id").isNull().alias("_hnull"))
-    req = req.select("*", F.row_number().over(key).alias("_i"),
-                     *[F.lag(c).over(key).alias(f"_prev_{c}") for c in ANNOTATION_VALUES],
-                     F.last("seq").over(key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-                     .alias("_last_seq"))
-    cat = catalog.alias("c")
-    first = req.filter(F.col("_i") == 1).alias("r")
-    match = (F.col("c.gene_stable_id") == F.col("r.gene_stable_id")) & F.col("c.hgnc_id").eqNullSafe(F.col("r.hgnc_id"))
-    # Catalog rows meet their key's first request in an inner join (AQE can split a hot key on
-    # either side); the counts per key then attach to every request of the key.
-    hits = (cat.join(first, match, "inner")
-            .groupBy(F.col("r.seq").alias("_first_seq"))
-            .agg(F.count(F.lit(1)).alias("_m0"), F.count_if(F.coalesce(_differs("c.", "r."), F.lit(False))).alias("_diff")))
-    firsts = req.filter(F.col("_i") == 1).select("gene_stable_id", "_hk", "_hnull", F.col("seq").alias("_first_seq"),
-                                                  F.col("ts").alias("_first_ts"))
-    per_key = firsts.join(hits, "_first_seq", "left").select(
-        "gene_stable_id", "_hk", "_hnull", "_first_seq", "_first_ts",
-        F.coalesce("_m0", F.lit(0)).alias("_m0"), F.coalesce("_diff", F.lit(0)).alias("_diff"))
-    req = req.join(per_key, ["gene_stable_id", "_hk", "_hnull"])
-    later_changes = _differs("", "_prev_")
-    action = (F.when((F.col("_i") == 1) & (F.col("_m0") == 0), F.lit("added"))
-              .when(F.col("_i") == 1, F.when(F.col("_diff") > 0, F.lit("updated")).otherwise(F.lit("unchanged")))
-              .when(later_changes, F.lit("updated")).otherwise(F.lit("unchanged")))
-    matched = F.when(F.col("_i") == 1, F.col("_m0")).otherwise(F.greatest(F.col("_m0"), F.lit(1)))
-    report = req.select("seq", "gene_stable_id", "hgnc_id", action.alias("action"), matched.cast("bigint").alias("matched"))
-    # A request without a stable id matches nothing: each one inserts a row.
-    report = report.unionByName(unkeyed.select("seq", "gene_stable_id", "hgnc_id", F.lit("added").alias("action"),
-                                               F.lit(0).cast("bigint").alias("matched")))
-
-    last = req.filter(F.col("seq") == F.col("_last_seq")).alias("r")
-    loaded = F.col("r.ts")
-    updated = (cat.join(last, match, "left")
-               .select(F.col("c.id").alias("id"), F.col("c.gene_stable_id").alias("gene_stable_id"),
-                       F.col("c.hgnc_id").alias("hgnc_id"),
-                       *[F.when(F.col("r.seq").isNotNull(), F.col(f"r.{v}")).otherwise(F.col(f"c.{v}")).alias(v)
-                         for v in ANNOTATION_VALUES],
-                       F.col("c.created_at").alias("created_at"),
-                       F.when(F.col("r.seq").isNotNull() & _differs("c.", "r."), loaded)
-                       .otherwise(F.col("c.updated_at")).alias("updated_at")))
-    inserted = last.filter(F.col("r._m0") == 0).select(
-        F.col("r._first_seq").cast("bigint").alias("_seq"), "r.gene_stable_id", "r.hgnc_id",
-        *[F.col(f"r.{v}") for v in ANNOTATION_VALUES], F.col("r._first_ts").alias("created_at"),
-        F.col("r.ts").alias("updated_at"))
-    inserted = inserted.unionByName(unkeyed.select(
-        F.col("seq").alias("_seq"), "gene_stable_id", "hgnc_id", *ANNOTATION_VALUES,
-        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at")))
-    max_id = catalog.agg(F.max("id")).first()[0] or 0
-    inserted = global_positions(inserted, ["_seq"]).select(
-        (F.col("pos") + F.lit(max_id + 1)).alias("id"), *[c for c in inserted.columns if c != "_seq"])
-    snapshot = updated.unionByName(inserted).withColumn("pid_suffix", panther_suffix(F.col("panther_id")))
-    return report, snapshot
+    blank = is_blank(F.col("gene_stable_id"))
+    key = Window.partitionBy("gene_stable_id", "hgnc_id").orderBy("seq")
+    requests = requests.select("*", F.lag("seq").over(key).alias("_before"), F.first("seq").over(key).alias("_first_seq"),
+                               *[F.lag(c).over(key).alias(f"_before_{c}") for c in ANNOTATION_VALUES])
+    changes = F.col("_before").isNotNull() & _differs(F.col, lambda c: F.col(f"_before_{c}"))
+    named = requests.filter(~blank).withColumn("_changes", changes)
+    values = F.struct("seq", "ts", *ANNOTATION_VALUES)
+    keys = cut_lineage(named.groupBy("gene_stable_id", "hgnc_id").agg(
+        F.min(values).alias("first"), F.max(values).alias("last"), F.max_by("ts", F.when(F.col("_changes"), F.col("seq"))).alias("moved")))
+
+    same_key = (F.col("c.gene_stable_id") == F.col("k.gene_stable_id")) & F.col("c.hgnc_id").eqNullSafe(F.col("k.hgnc_id"))
+    met = cut_lineage(catalog.alias("c").join(keys.alias("k"), same_key, "left").select("c.*", "k.first", "k.last", "k.moved"))
+    met = met.withColumn("_differs", F.col("first").isNotNull() & _differs(F.col, lambda c: F.col("first")[c]))
+    hits = met.filter(F.col("first").isNotNull()).groupBy(F.col("first.seq").alias("_first_seq")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("_differs").alias("_any"))
+
+    is_first = F.col("_before").isNull()
+    action = F.when(is_first & F.col("_rows").isNull(), "added") \
+        .when(F.when(is_first, F.col("_any")).otherwise(F.col("_changes")), "updated").otherwise("unchanged")
+    matched = F.coalesce("_rows", F.when(is_first, 0).otherwise(1)).cast("bigint")
+    report = named.join(hits, "_first_seq", "left").select("seq", "gene_stable_id", "hgnc_id", action.alias("action"), matched.alias("matched")) \
+        .unionByName(requests.filter(blank).select("seq", "gene_stable_id", "hgnc_id", F.lit("refused").alias("action"),
+                                                   F.lit(0).cast("bigint").alias("matched")))
+
+    updated = met.select(
+        "id", "gene_stable_id", "hgnc_id", *[F.when(F.col("last").isNotNull(), F.col("last")[c]).otherwise(F.col(c)).alias(c) for c in ANNOTATION_VALUES],
+        "created_at", F.coalesce("moved", F.when(F.col("_differs"), F.col("first.ts")), "updated_at").alias("updated_at"))
+    new = keys.join(hits.select(F.col("_first_seq").alias("_hit")), F.col("first.seq") == F.col("_hit"), "left_anti")
+    inserted = global_positions(new.withColumn("_seq", F.col("first.seq")), ["_seq"]).select(
+        (F.col("pos") + 1 + (catalog.agg(F.max("id")).first()[0] or 0)).alias("id"), "gene_stable_id", "hgnc_id",
+        *[F.col("last")[c].alias(c) for c in ANNOTATION_VALUES], F.col("first.ts").alias("created_at"),
+        F.coalesce("moved", "first.ts").alias("updated_at"))
+    return report, updated.unionByName(inserted).withColumn("pid_suffix", panther_suffix(F.col("panther_id")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from helixnet.functions.payloads import count_payload
 from helixnet.functions.rules import is_blank, too_long
 from helixnet.functions.times import epoch_seconds
+from helixnet.operators.ordering import global_positions
 from helixnet.operators.paging import page_per_key
 from helixnet.operators.quality import BODY_LIMIT
 
@@ -96,6 +97,30 @@ def append_messages(messages: DataFrame, screened: DataFrame) -> DataFrame:
     return messages.select(*cols).unionByName(screened.filter(F.col("refusal").isNull()).select(*cols))
 
 
+def running_unread(screened: DataFrame, researchers: DataFrame) -> DataFrame:
+    """Requests with ``sent`` and ``unread``: how many unread messages the recipient has right after this one.
+
+    Messages count in order of (timestamp, id), so a message's number among its recipient's unread ones is
+    its place in one sorted sequence of all of them, less the place of the recipient's first: a recipient
+    with very many messages is spread over many tasks.
+    """
+    order = ["recipient_id", "timestamp", "id"]
+    sent = F.col("refusal").isNull()
+    reads = researchers.select(F.col("id").alias("recipient_id"), F.coalesce("last_message_read_time", read_floor()).alias("_read"))
+    counted = global_positions(screened.filter(sent).join(reads, "recipient_id").filter(F.col("timestamp") > F.col("_read")).select(*order), order)
+    first = counted.groupBy("recipient_id").agg(F.min("pos").alias("_first"))
+    numbers = counted.join(first, "recipient_id").select("id", (F.col("pos") - F.col("_first") + 1).alias("_number"))
+    return screened.join(numbers, "id", "left").select(
+        "id", "recipient_id", "timestamp", sent.alias("sent"), F.when(sent, F.coalesce("_number", F.lit(0))).cast("bigint").alias("unread"))
+
+
+def last_unread_notifications(handled: DataFrame) -> DataFrame:
+    """The unread-count notification that each recipient's last sent message leaves behind."""
+    last = handled.filter("sent").groupBy("recipient_id").agg(F.max(F.struct("timestamp", "id", "unread")).alias("_last"))
+    return last.select(F.col("recipient_id").alias("researcher_id"), F.lit(UNREAD_NAME).alias("name"),
+                       count_payload(F.col("_last.unread")).alias("payload_json"), epoch_seconds(F.col("_last.timestamp")).alias("timestamp"))
+
+
 def refreshed_unread_notifications(researchers: DataFrame, messages: DataFrame, screened: DataFrame) -> DataFrame:
     """After appending messages: the unread-count notification of every recipient of an accepted one."""
     recipients = screened.filter(F.col("refusal").isNull()).select(F.col("recipient_id").alias("id")).distinct()

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from helixnet.operators.graph import connected_components
 from helixnet.operators.quality import PROFILE_FIELDS
+from helixnet.session import cut_lineage
 
 FIELDS = ("researcher_name", "email", "about_me")
+EARLY_ROUNDS = 3
 
 # The group function below runs in Python workers; ship this module's code with the task so
 # workers need not have the package installed.
@@ -22,14 +24,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _OUT = ("kind string, id long, researcher_name string, email string, about_me string, seq long, reason string")
 
 
-def _claims(researchers: DataFrame, patches: DataFrame) -> DataFrame:
-    """(field, value, researcher_id): unique values held now or set by a patch not refused outright."""
-    parts = []
-    for f in PROFILE_FIELDS:
-        parts.append(researchers.select(F.lit(f).alias("field"), F.col(f).alias("value"), F.col("id").alias("researcher_id")))
-        parts.append(patches.filter(~F.col("_null") & F.col(f"has_{f}")).select(
-            F.lit(f).alias("field"), F.col(f).alias("value"), "researcher_id"))
-    return functools.reduce(DataFrame.unionByName, parts).filter(F.col("value").isNotNull()).distinct()
+def _values(rows: DataFrame, owner: str, *extra: str, only_set: bool = False) -> DataFrame:
+    """(field, value, ``owner``, ``extra``) for every name and email in ``rows`` (that a patch sets)."""
+    parts = [(rows.filter(f"has_{f}") if only_set else rows).select(F.lit(f).alias("field"), F.col(f).alias("value"), owner, *extra)
+             for f in PROFILE_FIELDS]
+    return functools.reduce(DataFrame.unionByName, parts).filter(F.col("value").isNotNull())
+
+
+def _taken_for_good(researchers: DataFrame, patches: DataFrame) -> DataFrame:
+    """(seq, field) of patches that set a value whose holder has no patch of that field before them, so still holds it."""
+    sets = _values(patches, "researcher_id", "seq", only_set=True)
+    moves = sets.groupBy("field", F.col("researcher_id").alias("_holder")).agg(F.min("seq").alias("_moves"))
+    held = _values(researchers.withColumnRenamed("id", "_holder"), "_holder").join(moves, ["field", "_holder"], "left")
+    return sets.join(held, ["field", "value"]).filter(F.col("_holder") != F.col("researcher_id")) \
+        .filter(F.col("_moves").isNull() | (F.col("_moves") > F.col("seq"))).select("seq", "field")
 
 
 def _simulate(rows: pd.DataFrame) -> pd.DataFrame:
@@ -43,9 +51,6 @@ def _simulate(rows: pd.DataFrame) -> pd.DataFrame:
         new = {f: getattr(p, f) for f in FIELDS if getattr(p, f"has_{f}")}
         reason = None
         for f in PROFILE_FIELDS:
-            if f in new and (new[f] is None or (isinstance(new[f], float) and pd.isna(new[f]))):
-                reason = f"null_{f}"
-                break
             if f in new and holder[f].get(new[f], rid) != rid:
                 reason = f"{f}_taken"
                 break
@@ -66,33 +71,35 @@ def _simulate(rows: pd.DataFrame) -> pd.DataFrame:
 def patch_profiles(spark: SparkSession, researchers: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply profile patches in ascending seq; returns (new profiles, refused patches with reason).
 
-    A patch can only be refused for a value that two researchers claim (one holds or sets
-    it, another sets it). Researchers linked through such contested values form groups
-    (connected components); each group is replayed in seq order by one pandas task. Every
-    other researcher's patches are independent: the last accepted value of each field wins,
-    computed with plain aggregates. Patches for unknown researchers are ignored.
+    Most refusals need no replay: patches that clear a name or email, and those that want a value
+    whose holder keeps it. Each refusal can show that another holder keeps a value, so that check
+    is repeated ``EARLY_ROUNDS`` times. What is left can only be refused for a value that two
+    researchers still claim. Researchers linked through such values form groups (connected
+    components), each replayed in seq order by one task. Everyone else's patches are
+    independent: the last value of each field wins. Patches for unknown researchers are ignored.
     """
-    known = patches.join(researchers.select(F.col("id").alias("researcher_id")), "researcher_id", "left_semi")
-    nulls = [F.col(f"has_{f}") & F.col(f).isNull() for f in PROFILE_FIELDS]
-    known = known.withColumn("_null", nulls[0] | nulls[1])
-    claims = _claims(researchers, known)
-    contested = (claims.groupBy("field", "value")
-                 .agg(F.count(F.lit(1)).alias("_n"), F.min("researcher_id").alias("_anchor"))
-                 .filter(F.col("_n") >= 2))
-    links = claims.join(contested, ["field", "value"]).select(F.col("researcher_id").alias("src"),
-                                                             F.col("_anchor").alias("dst"))
-    groups = connected_components(spark, links.select(F.col("src").alias("id")).distinct(), links)
+    known = cut_lineage(patches.join(researchers.select(F.col("id").alias("researcher_id")), "researcher_id", "left_semi"))
+    cleared = F.coalesce(*[F.when(F.col(f"has_{f}") & F.col(f).isNull(), f"null_{f}") for f in PROFILE_FIELDS])
+    refused = known.select("seq", cleared.alias("reason")).filter(F.col("reason").isNotNull())
+    known = known.filter(cleared.isNull())
+    for _ in range(EARLY_ROUNDS):
+        taken = cut_lineage(_taken_for_good(researchers, known).groupBy("seq").agg(F.concat(F.max("field"), F.lit("_taken")).alias("reason")))
+        if taken.isEmpty():
+            break
+        refused = refused.unionByName(taken)
+        known = cut_lineage(known.join(taken, "seq", "left_anti"))
+
+    claims = _values(researchers.withColumnRenamed("id", "researcher_id"), "researcher_id") \
+        .unionByName(_values(known, "researcher_id", only_set=True)).distinct()
+    contested = claims.groupBy("field", "value").agg(F.count(F.lit(1)).alias("_n"), F.min("researcher_id").alias("_anchor")).filter("_n >= 2")
+    links = claims.join(contested, ["field", "value"]).select(F.col("researcher_id").alias("src"), F.col("_anchor").alias("dst"))
+    groups = cut_lineage(connected_components(spark, links.select(F.col("src").alias("id")).distinct(), links))
 
     free = known.join(groups.select(F.col("id").alias("researcher_id")), "researcher_id", "left_anti")
-    ok = ~F.col("_null")
     last = free.groupBy(F.col("researcher_id").alias("id")).agg(*[
-        F.max_by(F.struct(F.col(f).alias("v")), F.when(ok & F.col(f"has_{f}"), F.col("seq"))).alias(f"_{f}")
-        for f in FIELDS], *[F.max(F.when(ok & F.col(f"has_{f}"), F.col("seq"))).alias(f"_{f}_seq") for f in FIELDS])
-    base = researchers.join(groups.select("id"), "id", "left_anti").join(last, "id", "left")
-    free_rows = base.select("id", *[F.when(F.col(f"_{f}_seq").isNotNull(), F.col(f"_{f}.v")).otherwise(F.col(f)).alias(f)
-                                    for f in FIELDS])
-    free_refused = free.filter(F.col("_null")).select(
-        "seq", F.when(nulls[0], F.lit("null_researcher_name")).otherwise(F.lit("null_email")).alias("reason"))
+        F.max(F.when(F.col(f"has_{f}"), F.struct("seq", F.col(f).alias("v")))).alias(f"_{f}") for f in FIELDS])
+    free_rows = researchers.join(groups.select("id"), "id", "left_anti").join(last, "id", "left").select(
+        "id", *[F.when(F.col(f"_{f}").isNotNull(), F.col(f"_{f}.v")).otherwise(F.col(f)).alias(f) for f in FIELDS])
 
     people = researchers.join(groups, "id").select(
         "component_id", F.lit("r").alias("kind"), "id", *FIELDS, F.lit(None).cast("long").alias("seq"),
@@ -100,7 +107,6 @@ def patch_profiles(spark: SparkSession, researchers: DataFrame, patches: DataFra
     edits = known.join(groups.withColumnRenamed("id", "researcher_id"), "researcher_id").select(
         "component_id", F.lit("p").alias("kind"), F.col("researcher_id").alias("id"), *FIELDS, "seq",
         *[F.col(f"has_{f}") for f in FIELDS])
-    replayed = people.unionByName(edits).groupBy("component_id").applyInPandas(_simulate, _OUT)
+    replayed = cut_lineage(people.unionByName(edits).groupBy("component_id").applyInPandas(_simulate, _OUT))
     snapshot = free_rows.unionByName(replayed.filter(F.col("kind") == "r").select("id", *FIELDS))
-    refused = free_refused.unionByName(replayed.filter(F.col("kind") == "x").select("seq", "reason"))
-    return snapshot, refused
+    return snapshot, refused.unionByName(replayed.filter(F.col("kind") == "x").select("seq", "reason"))

@@ -43,7 +43,7 @@ def validate_profiles(researchers: DataFrame) -> DataFrame:
     name, email, about = F.col("researcher_name"), F.col("email"), F.col("about_me")
     return _verdict(researchers, reasons(
         (is_blank(name), "blank_name"), (too_long(name, NAME_LIMIT), "name_too_long"),
-        (is_blank(email), "blank_email"), (bad_email(email), "bad_email"),
+        (is_blank(email), "blank_email"), (~is_blank(email) & bad_email(email), "bad_email"),
         (too_long(email, EMAIL_LIMIT), "email_too_long"), (too_long(about, ABOUT_LIMIT), "about_too_long")))
 
 

@@ -29,10 +29,18 @@ def postings(docs: DataFrame, id_col: str = "id", text_col: str = "body", only_t
         .select("post_id", "term", "tf", "doc_len")
 
 
+def document_lengths(docs: DataFrame, id_col: str = "id", text_col: str = "body") -> DataFrame:
+    """(post_id, doc_len) of every document, 0 for those without terms."""
+    return docs.select(F.col(id_col).alias("post_id"), F.coalesce(F.size(terms(F.col(text_col))), F.lit(0)).cast("bigint").alias("doc_len"))
+
+
+def length_stats(lengths: DataFrame) -> DataFrame:
+    """One row: the number of documents and their mean length in terms."""
+    return lengths.agg(F.count(F.lit(1)).alias("n_docs"), F.coalesce(F.avg("doc_len"), F.lit(0.0)).alias("avg_len"))
+
+
 def collection_stats(docs: DataFrame, text_col: str = "body") -> DataFrame:
-    """One row: N (documents) and avg_len (mean number of terms, 0 for documents without any)."""
-    return docs.agg(F.count(F.lit(1)).alias("n_docs"),
-                    F.coalesce(F.avg(F.coalesce(F.size(terms(F.col(text_col))), F.lit(0))), F.lit(0.0)).alias("avg_len"))
+    return length_stats(document_lengths(docs, text_col=text_col))
 
 
 def query_terms(spark: SparkSession, queries: list[str]) -> DataFrame:
@@ -149,14 +157,6 @@ def apply_post_changes(posts: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(changed.filter("_exists").select("post_id", "body")).withColumnRenamed("post_id", "id")
 
 
-def update_index(index: DataFrame, posts: DataFrame, changes: DataFrame) -> DataFrame:
-    """The index after ``changes``: postings of unchanged posts kept, changed posts re-indexed."""
-    touched = changes.select("post_id").distinct()
-    kept = index.join(touched, "post_id", "left_anti")
-    new_bodies = apply_post_changes(posts, changes).join(touched.withColumnRenamed("post_id", "id"), "id", "left_semi")
-    return kept.unionByName(postings(new_bodies))
-
-
 def document_frequencies(posts: DataFrame) -> DataFrame:
     """(term, df): the number of posts containing each term, from one partially aggregated shuffle."""
     per_post = posts.select("id", F.array_distinct(terms(F.col("body"))).alias("_t"))

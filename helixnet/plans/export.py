@@ -18,13 +18,15 @@ SELECT researcher_id, to_json({'posts': list({'body': body,
 FROM posts GROUP BY researcher_id"""
 
 
-def write_post_exports(spark: SparkSession, posts: DataFrame, output_dir: str,
-                       at: dt.datetime | None = None) -> DataFrame:
-    """Write one JSON document per author (JSON lines) and the exports' progress notifications."""
-    at = at or dt.datetime.now(dt.timezone.utc)
+def write_post_exports(spark: SparkSession, posts: DataFrame, output_dir: str) -> DataFrame:
+    """Write one JSON document per author (JSON lines), and each export's progress before and after."""
+    def report(authors: DataFrame, progress: int) -> None:
+        export.export_progress(authors, progress, dt.datetime.now(dt.timezone.utc)).write.mode("append").parquet(f"{output_dir}/progress")
+
+    report(posts.select("researcher_id").distinct(), 0)
     export.post_documents(posts).write.json(f"{output_dir}/documents")
     documents = spark.read.schema("researcher_id long, document string").json(f"{output_dir}/documents")
-    export.export_progress(documents, at).write.parquet(f"{output_dir}/progress")
+    report(documents, 100)
     return documents
 
 

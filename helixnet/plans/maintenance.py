@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixnet.operators import maintenance as ops
-from helixnet.operators import quality
+from helixnet.operators import messaging, quality
 from helixnet.operators.profiles import patch_profiles as replay_patches
 from helixnet.plans.catalog import annotation_catalog
 from helixnet.plans.genes import gene_inputs
-from helixnet.session import new_output_dir
+from helixnet.session import cut_lineage, glob_paths, new_output_dir
 from helixnet.sources.tables import read_table
 
 DEFAULT_LOAD_TIME = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
@@ -153,16 +153,59 @@ def append_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/posts")
 
 
+def update_annotation_catalog(spark: SparkSession, store: str, requests: DataFrame) -> DataFrame:
+    """Apply the requests that ``store`` has not seen yet to its newest annotation catalog; return their report.
+
+    Each call writes its report and then the new catalog into a new ``step=<number>`` folder,
+    which counts once the catalog is complete. Requests applied earlier are known by their seq
+    in those reports, so applying them again writes nothing.
+    """
+    steps = sorted(p.removesuffix("/gene_annotation/_SUCCESS") for p in glob_paths(spark, f"{store}/step=*/gene_annotation/_SUCCESS"))
+    reports = [p for step in steps for p in glob_paths(spark, f"{step}/requests")]
+    if reports:
+        requests = requests.join(spark.read.parquet(*reports).select("seq"), "seq", "left_anti")
+        if requests.isEmpty():
+            return spark.read.parquet(*reports).limit(0)
+    report, snapshot = ops.upsert_annotations(spark.read.parquet(f"{steps[-1]}/gene_annotation").drop("pid_suffix"), requests)
+    taken = [int(p.rsplit("=", 1)[1]) for p in glob_paths(spark, f"{store}/step=*")]
+    step = f"{store}/step={max(taken) + 1:010d}"
+    report.write.parquet(f"{step}/requests")
+    snapshot.write.parquet(f"{step}/gene_annotation")
+    return spark.read.parquet(f"{step}/requests")
+
+
 def upsert_annotations(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Load the annotation catalog, apply the annotation change requests; write the snapshot, return the report."""
+    """Load the annotation catalog, apply the annotation change requests to it, and return what became of each."""
     _, a = gene_inputs(spark, tables_dir)
-    catalog = annotation_catalog(a, loaded_at)
-    requests = ops.annotation_requests(read_table(spark, tables_dir, "change_log"))
-    report, snapshot = ops.upsert_annotations(catalog.drop("pid_suffix"), requests)
-    out = new_output_dir(spark, "annotation_catalog")
-    snapshot.write.parquet(f"{out}/gene_annotation")
-    report.write.parquet(f"{out}/requests")
-    return spark.read.parquet(f"{out}/requests")
+    store = new_output_dir(spark, "annotation_catalog")
+    annotation_catalog(a, loaded_at).write.parquet(f"{store}/step={0:010d}/gene_annotation")
+    return update_annotation_catalog(spark, store, ops.annotation_requests(read_table(spark, tables_dir, "change_log")))
+
+
+SEND_MESSAGES_SQL = r"""
+WITH r AS (SELECT m.*, coalesce(p.last_message_read_time, TIMESTAMPTZ '1900-01-01 00:00:00+00') AS read_time,
+                  coalesce(NOT regexp_matches(body, '^\s*$') AND length(body) <= 140 AND p.id IS NOT NULL
+                           AND sender_id IN (SELECT id FROM researchers), false) AS sent
+           FROM messages m LEFT JOIN researchers p ON p.id = m.recipient_id)
+SELECT id, recipient_id, sent, CASE WHEN sent THEN count(*) FILTER (WHERE sent AND timestamp > read_time)
+                                                   OVER (PARTITION BY recipient_id ORDER BY timestamp, id) END AS unread FROM r"""
+
+
+def send_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Send every message of the table as a batch of requests into an empty message table.
+
+    Writes the sent messages, the refused requests with their reasons, and one unread-count
+    notification per recipient; returns each request with the recipient's count right after it.
+    """
+    requests, researchers = read_table(spark, tables_dir, "messages"), read_table(spark, tables_dir, "researchers")
+    screened = cut_lineage(messaging.screen_new_messages(requests.limit(0), researchers, requests))
+    out = new_output_dir(spark, "sent_messages")
+    messaging.append_messages(requests.limit(0), screened).write.parquet(f"{out}/messages")
+    screened.filter(F.col("refusal").isNotNull()).write.parquet(f"{out}/refused")
+    messaging.running_unread(screened, researchers).write.parquet(f"{out}/requests")
+    handled = spark.read.parquet(f"{out}/requests")
+    messaging.last_unread_notifications(handled).write.parquet(f"{out}/notifications")
+    return handled.select("id", "recipient_id", "sent", "unread")
 
 
 # Columns that must name a row of another table.

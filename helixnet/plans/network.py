@@ -246,6 +246,12 @@ def follow_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.follow_components(spark, researchers, follows)
 
 
+def researcher_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every researcher's standing in the follow network; all scores together make 1."""
+    researchers, follows = _t(spark, tables_dir, "researchers", "follows")
+    return graph.influence(researchers, follows)
+
+
 def researcher_directory_page(spark: SparkSession, tables_dir: str, page: int = 2, size: int = 10) -> DataFrame:
     (researchers,) = _t(spark, tables_dir, "researchers")
     return network.directory_page(researchers, page, size)

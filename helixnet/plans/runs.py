@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixnet.functions.missing import NA_TOKENS
-from helixnet.functions.times import stamp_folder
+from helixnet.functions.times import folder_of, parse_run_time, stamp_folder
 from helixnet.operators import runs as ops
 from helixnet.operators.ordering import global_positions
 from helixnet.operators.paging import all_pages
 from helixnet.plans.genes import FINAL_GENE_ANNOTATIONS_SQL, final_gene_annotations
-from helixnet.session import new_output_dir
+from helixnet.session import cut_lineage, new_output_dir
 from helixnet.sources import run_store
 from helixnet.sources.tables import RESULT_COLUMNS, read_table
 
@@ -161,9 +161,8 @@ def run_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def import_run_folders(spark: SparkSession, store: str, files: DataFrame, researcher_id: int | None = None,
-                       loaded_at: dt.datetime | None = None, only_newer: bool = True) -> DataFrame:
-    """Import every result folder stamped strictly after the store's latest run (every timed
-    folder when ``only_newer`` is false).
+                       loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Import every result folder stamped strictly after the store's latest run.
 
     New run ids continue after the largest stored id, one per folder in (time, folder)
     order. Each folder's rows are written before its run record (type CLI, status
@@ -172,7 +171,7 @@ def import_run_folders(spark: SparkSession, store: str, files: DataFrame, resear
     runs = run_store.read_runs(spark, store)
     stats = runs.agg(F.max("timestamp").alias("latest"), F.max("id").alias("max_id")).first()
     timed = ops.file_folders(files).filter(F.col("run_time").isNotNull())
-    if only_newer and stats.latest is not None:
+    if stats.latest is not None:
         timed = timed.filter(F.col("run_time") > F.lit(stats.latest).cast("timestamp"))
     folders = global_positions(timed.select("folder", "run_time").distinct(), ["run_time", "folder"])
     folders = folders.select("folder", "run_time", (F.col("pos") + F.lit((stats.max_id or 0) + 1)).alias("run_id"))
@@ -194,24 +193,75 @@ def import_run_folders(spark: SparkSession, store: str, files: DataFrame, resear
 def read_result_files(spark: SparkSession, paths) -> DataFrame:
     """Rows of final-results CSV files as result-file rows: file_path, row_index and the report columns.
 
-    The files' unnamed first column is their row index when present; otherwise rows are
-    numbered per file in file order. Every value is read as text.
+    Every file is read by its own header, so files may order or leave out columns differently. The
+    unnamed first column is the row index when present; otherwise rows are numbered in file order.
+    Every value is read as text.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(paths)
-           .withColumn("file_path", F.col("_metadata.file_path")))
-    index_col = next((c for c in raw.columns if c in ("", "_c0")), None)
-    if index_col is not None:
-        row_index = F.col(f"`{index_col}`").try_cast("bigint")
-    else:
-        row_index = F.monotonically_increasing_id()
-    present = [c for c in RESULT_COLUMNS if c in raw.columns]
-    return raw.select("file_path", row_index.alias("row_index"), *present,
-                      *[F.lit(None).cast("string").alias(c) for c in RESULT_COLUMNS if c not in present])
+    # Only header lines name this column, so they bound how many columns any file has.
+    headers = spark.read.text(paths).filter(F.col("value").contains("gene_stable_id"))
+    width = headers.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    raw = spark.read.schema(", ".join(f"c{i} string" for i in range(width))).option("escape", '"').option("multiLine", True).csv(paths)
+    # A file with line breaks in its values is read by one task, so its rows have adjacent numbers.
+    rows = cut_lineage(raw.select(F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("_at"),
+                                  F.array(*[F.coalesce(c, F.lit("")) for c in raw.columns]).alias("_values")))
+    header = rows.groupBy("file_path").agg(F.min("_at").alias("_top"), F.min_by("_values", "_at").alias("_names"))
+
+    def value(name: str) -> Column:
+        return F.get("_values", F.array_position("_names", F.lit(name)).cast("int") - 1)
+
+    number = F.when(F.get("_names", F.lit(0)) == "", F.get("_values", F.lit(0)).try_cast("bigint")).otherwise(F.col("_at") - F.col("_top") - 1)
+    return rows.join(header, "file_path").filter("_at > _top").select("file_path", number.alias("row_index"), *[value(c).alias(c) for c in RESULT_COLUMNS])
+
+
+def load_files_as_runs(spark: SparkSession, store: str, files: DataFrame, researcher_id: int | None = None, after_id: int = 0) -> DataFrame:
+    """Register one run per result file, however old, unless its output folder is stored already; report on every file.
+
+    Of several files of one folder the first by path is loaded. Run ids continue after the largest
+    stored one and ``after_id``. Rows are written before the run records, and since these name the
+    output folders, loading the same files again loads nothing.
+    """
+    runs = run_store.read_runs(spark, store)
+    start = max(runs.agg(F.max("id")).first()[0] or 0, after_id) + 1
+    folder = folder_of(F.col("file_path"))
+    found = files.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows")).select(
+        "*", F.regexp_replace(folder, "(^|/)results$", "").alias("output_dir"), parse_run_time(folder).alias("run_time"))
+    stored = runs.select(F.regexp_replace("output_dir", "/results$", "").alias("output_dir")).distinct()
+    chosen = found.join(stored, "output_dir", "left_anti").groupBy("output_dir").agg(F.min("file_path").alias("file_path"))
+    ids = global_positions(chosen.select("file_path"), ["file_path"]).select("file_path", (F.col("pos") + start).alias("run_id"))
+    report = cut_lineage(found.join(ids, "file_path", "left").select(
+        "file_path", "output_dir", "run_time", F.col("run_id").isNotNull().alias("loaded"), "rows", "run_id"))
+    loaded = report.filter("loaded")
+    rows = ops.file_folders(files).join(loaded.select("file_path", "run_id"), "file_path").select("run_id", "folder", "run_time", "row_index", *RESULT_COLUMNS)
+    attempt = run_store.new_attempt()
+    run_store.write_results(ops.result_rows_as_stored(rows), store, attempt)
+    run_store.register_runs(loaded.select(
+        F.col("run_id").alias("id"), F.element_at(F.split("output_dir", "/"), -1).alias("pipeline_name"), F.lit("UI").alias("pipeline_type"),
+        F.lit(researcher_id).alias("researcher_id"), F.col("run_time").alias("timestamp"), "output_dir", F.current_timestamp().alias("loaded_at"),
+        F.lit("complete").alias("status"), F.lit(attempt).alias("results_attempt")), store)
+    return report
 
 
 def load_run_results(spark: SparkSession, store: str, paths, researcher_id: int | None = None) -> DataFrame:
-    """Register one run per folder of the given final-results files, timed from the folder name."""
-    return import_run_folders(spark, store, read_result_files(spark, paths), researcher_id, only_newer=False)
+    """Load the given final-results CSV files into the run history; one row per file says what became of it."""
+    return load_files_as_runs(spark, store, read_result_files(spark, paths), researcher_id)
+
+
+LOAD_RESULT_FILES_SQL = f"""
+WITH f AS (SELECT file_path, count(*) AS rows, CASE WHEN file_path LIKE '%/%' THEN regexp_extract(file_path, '^(.*)/[^/]*$', 1) ELSE '' END AS folder
+           FROM run_result_files GROUP BY file_path),
+s AS (SELECT *, {_STAMP_OF} AS stamp, regexp_replace(folder, '(^|/)results$', '') AS output_dir FROM f),
+d AS (SELECT *, CAST({_FOLDER_TIME} AS TIMESTAMPTZ) AS run_time, file_path = min(file_path) OVER (PARTITION BY output_dir)
+                AND output_dir NOT IN (SELECT regexp_replace(output_dir, '/results$', '') FROM runs) AS loaded FROM s)
+SELECT file_path, output_dir, run_time, loaded, rows, CASE WHEN loaded THEN row_number() OVER (PARTITION BY loaded ORDER BY file_path)
+       + greatest((SELECT coalesce(max(id), 0) FROM runs), (SELECT coalesce(max(run_id), 0) FROM run_results)) END AS run_id FROM d"""
+
+
+def load_result_files(spark: SparkSession, tables_dir: str, researcher_id: int = 1) -> DataFrame:
+    """Load every result file into a fresh run store seeded with the stored runs."""
+    runs, results, files = _t(spark, tables_dir, "runs", "run_results", "run_result_files")
+    store = new_output_dir(spark, "run_store")
+    run_store.seed_runs(store, runs)
+    return load_files_as_runs(spark, store, files, researcher_id, results.agg(F.max("run_id")).first()[0] or 0)
 
 
 def import_new_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

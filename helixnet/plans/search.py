@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixnet.operators import search as ops
-from helixnet.session import new_output_dir
+from helixnet.session import cut_lineage, glob_paths, new_output_dir
 from helixnet.sources.tables import read_table
 
 DEFAULT_QUERY = "variant assay"
@@ -80,28 +80,72 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs and queries
 
 
-def write_index(index: DataFrame, stats: DataFrame, output_dir: str) -> None:
-    """Store postings range-partitioned and sorted by term and post (a term lookup reads few row groups,
-    and a common word's postings are shared out),
-    document lengths by post id, and the one-row collection statistics."""
-    index.repartitionByRange("term", "post_id").sortWithinPartitions("term", "post_id").write.parquet(f"{output_dir}/postings")
-    index.select("post_id", "doc_len").distinct().write.parquet(f"{output_dir}/doc_lengths")
-    stats.coalesce(1).write.parquet(f"{output_dir}/stats")
+POSTINGS = "post_id long, term string, tf long, doc_len long"
+
+
+def write_index(posts: DataFrame, output_dir: str, step: int = 0) -> None:
+    """Store the postings and document lengths of ``posts`` under ``output_dir``, as one ``step`` of the index.
+
+    Postings are range-partitioned and sorted by term and post, so a term lookup reads few row
+    groups, and a common word's postings are shared out.
+    """
+    index = ops.postings(posts).repartitionByRange("term", "post_id").sortWithinPartitions("term", "post_id")
+    index.write.parquet(f"{output_dir}/postings/step={step}")
+    ops.document_lengths(posts).write.parquet(f"{output_dir}/doc_lengths/step={step}")
+
+
+def _steps(spark: SparkSession, index_dir: str, part: str) -> list[int]:
+    return [int(p.rsplit("=", 1)[1]) for p in glob_paths(spark, f"{index_dir}/{part}/step=*")]
+
+
+def _changed(spark: SparkSession, index_dir: str) -> DataFrame:
+    """(post_id, seq, step): posts that an update wrote anew or removed, with the last change it applied to them."""
+    if not _steps(spark, index_dir, "changed"):
+        return spark.createDataFrame([], "post_id long, seq long, step int")
+    return spark.read.schema("post_id long, seq long, step int").parquet(f"{index_dir}/changed")
+
+
+def _current(spark: SparkSession, index_dir: str, part: str, schema: str) -> DataFrame:
+    """The rows of ``part`` that no later update of their post replaced."""
+    latest = _changed(spark, index_dir).groupBy("post_id").agg(F.max("step").alias("_latest"))
+    rows = spark.read.schema(f"{schema}, step int").parquet(f"{index_dir}/{part}").join(latest, "post_id", "left")
+    return rows.filter(F.col("step") == F.coalesce("_latest", F.lit(0))).drop("step", "_latest")
+
+
+def stored_postings(spark: SparkSession, index_dir: str) -> DataFrame:
+    return _current(spark, index_dir, "postings", POSTINGS).select("post_id", "term", "tf", "doc_len")
 
 
 def build_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index every post body into a fresh folder; return the stored postings."""
     out = new_output_dir(spark, "post_index")
-    posts = _posts(spark, tables_dir)
-    write_index(ops.postings(posts), ops.collection_stats(posts), out)
-    return spark.read.parquet(f"{out}/postings")
+    write_index(_posts(spark, tables_dir), out)
+    return stored_postings(spark, out)
+
+
+def update_stored_index(spark: SparkSession, index_dir: str, posts: DataFrame, changes: DataFrame) -> int:
+    """Bring a stored index of ``posts`` up to date with ``changes``; return how many posts were written anew.
+
+    Only the postings of changed posts are written. The list of those posts, written last, makes
+    them count, and tells the next call which changes are applied already.
+    """
+    applied = _changed(spark, index_dir).groupBy("post_id").agg(F.max("seq").alias("_applied"))
+    touched = cut_lineage(changes.groupBy("post_id").agg(F.max("seq").alias("seq")).join(applied, "post_id", "left")
+                          .filter(F.col("_applied").isNull() | (F.col("seq") > F.col("_applied"))).select("post_id", "seq"))
+    count = touched.count()
+    if count:
+        step = max(_steps(spark, index_dir, "postings")) + 1
+        before = posts.join(touched.select(F.col("post_id").alias("id")), "id", "left_semi")
+        write_index(ops.apply_post_changes(before, changes.join(touched.select("post_id"), "post_id", "left_semi")), index_dir, step)
+        touched.write.parquet(f"{index_dir}/changed/step={step}")
+    return count
 
 
 def search_stored_index(spark: SparkSession, index_dir: str, query: str = DEFAULT_QUERY, page: int = 1,
                         size: int = 10) -> DataFrame:
-    """Ranked search over an index written by ``write_index``."""
-    return ops.search_index(spark, spark.read.parquet(f"{index_dir}/postings"), spark.read.parquet(f"{index_dir}/stats"),
-                            query, page, size)
+    """Ranked search over an index written by ``write_index`` and kept up to date by ``update_stored_index``."""
+    stats = ops.length_stats(_current(spark, index_dir, "doc_lengths", "post_id long, doc_len long"))
+    return ops.search_index(spark, stored_postings(spark, index_dir), stats, query, page, size)
 
 
 def post_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,16 +172,12 @@ def search_posts_batch(spark: SparkSession, tables_dir: str, queries: list[str]
 
 
 def update_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the committed post changes to the index of the stored posts and write the result.
-
-    Postings of unchanged posts pass through untouched; only changed posts are re-indexed.
-    """
+    """Index the stored posts, bring that index up to date with the committed post changes, and return its postings."""
     posts = _posts(spark, tables_dir)
-    changes = ops.post_changes(read_table(spark, tables_dir, "change_log"))
     out = new_output_dir(spark, "post_index")
-    after = ops.apply_post_changes(posts, changes)
-    write_index(ops.update_index(ops.postings(posts), posts, changes), ops.collection_stats(after), out)
-    return spark.read.parquet(f"{out}/postings")
+    write_index(posts, out)
+    update_stored_index(spark, out, posts, ops.post_changes(read_table(spark, tables_dir, "change_log")))
+    return stored_postings(spark, out)
 
 
 def approx_frequent_terms(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from helixnet.operators.ordering import global_positions
+from helixnet.session import cut_lineage
 
 PROFILE_SCHEMA = StructType([
     StructField("researcher_name", StringType()), StructField("email", StringType()),
@@ -21,15 +22,20 @@ def read_profiles(spark: SparkSession, path: str, multiline: bool = True) -> Dat
 
 
 def profiles_to_tables(profiles: DataFrame, loaded_at, first_id: int = 1) -> dict[str, DataFrame]:
-    """Flatten profiles into researchers, posts and follows.
+    """Flatten profiles into researchers, posts and follows, and list those refused.
 
     Researchers are numbered in name order; an absent bio becomes ''. Posts take the load
     time and are numbered by (author, position). A followed name resolves through the new
-    researchers; unknown names and self-follows are dropped and repeats collapse.
+    researchers; unknown names and self-follows are dropped and repeats collapse. Profiles
+    without a name or email, and all but the first of those that share a name (by email, then
+    bio), come back as ``refused`` with a reason.
     """
     t = F.lit(loaded_at).cast("timestamp")
-    people = profiles.filter(F.col("researcher_name").isNotNull() & F.col("email").isNotNull()) \
-        .dropDuplicates(["researcher_name"])
+    named = Window.partitionBy("researcher_name").orderBy(F.col("email").asc_nulls_last(), "about_me", "posts", "following")
+    reason = F.when(F.col("researcher_name").isNull(), "missing_name").when(F.col("email").isNull(), "missing_email") \
+        .when(F.row_number().over(named) > 1, "repeated_name")
+    checked = cut_lineage(profiles.withColumn("reason", reason))
+    people = checked.filter(F.col("reason").isNull()).drop("reason")
     placed = global_positions(people, ["researcher_name"])
     researchers = placed.select(
         (F.col("pos") + first_id).alias("id"), "researcher_name", "email",
@@ -44,12 +50,12 @@ def profiles_to_tables(profiles: DataFrame, loaded_at, first_id: int = 1) -> dic
     follows = (with_ids.select(F.col("researcher_id").alias("follower_id"), F.explode("following").alias("_name"))
                .join(names, "_name").filter(F.col("follower_id") != F.col("followed_id"))
                .select("follower_id", "followed_id").dropDuplicates())
-    return {"researchers": researchers, "posts": posts, "follows": follows}
+    return {"researchers": researchers, "posts": posts, "follows": follows, "refused": checked.filter(F.col("reason").isNotNull())}
 
 
 def ingest_profiles(spark: SparkSession, profiles: DataFrame, existing_researchers: DataFrame, output_dir: str,
                     loaded_at) -> DataFrame | None:
-    """Write the three tables under ``output_dir`` unless a researcher already exists.
+    """Write the tables under ``output_dir`` unless a researcher already exists.
 
     Returns (table, rows) counts of what was written, or None when skipped.
     """

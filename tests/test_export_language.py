@@ -3,7 +3,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from helixnet.operators import export, language
+from helixnet.operators import language
 from helixnet.plans import export as plans
 from helixnet.sources.tables import read_table
 from tests.compare import duckdb_rows
@@ -17,11 +17,14 @@ def test_export_documents_match_sql_as_json(spark, request, folder):
     assert got == expected
 
 
-def test_export_progress_never_above_100(spark, small):
-    docs = export.post_documents(read_table(spark, small, "posts"))
-    progress = export.export_progress(docs, "2024-01-01 00:00:00")
-    values = [json.loads(r.payload_json)["progress"] for r in progress.collect()]
-    assert set(values) == {0, 100}
+def test_export_progress_from_0_to_100(spark, small, scratch):
+    posts = read_table(spark, small, "posts")
+    documents = plans.write_post_exports(spark, posts, scratch)
+    times = {}
+    for r in spark.read.parquet(f"{scratch}/progress").collect():
+        times.setdefault(json.loads(r.payload_json)["progress"], []).append(r.timestamp)
+    assert set(times) == {0, 100} and max(times[0]) < min(times[100])
+    assert len(times[0]) == len(times[100]) == documents.count()
 
 
 def test_language_held_out_accuracy(spark, medium):

@@ -52,12 +52,12 @@ def test_validate_profiles_rules(spark, odd):
             rs.append("name_too_long")
         if email is None or not email.strip():
             rs.append("blank_email")
-        if email is not None:
+        if email is not None and email.strip():
             local, _, domain = email.partition("@")
             if email.count("@") != 1 or not local or "." not in domain or ws.search(email):
                 rs.append("bad_email")
-            if len(email) > 120:
-                rs.append("email_too_long")
+        if email is not None and len(email) > 120:
+            rs.append("email_too_long")
         if about is not None and len(about) > 140:
             rs.append("about_too_long")
         assert got[r.id] == ",".join(rs), r
@@ -183,14 +183,17 @@ def _replay_upserts(catalog_rows, requests):
         if h is not None and not str(h).strip():
             h = None
         new = {v: f.get(v) for v in values}
-        hits = [r for r in rows if g is not None and r["gene_stable_id"] == g and r["hgnc_id"] == h]
+        if g is None or not g.strip():
+            report[q.seq] = (g, h, "refused", 0)
+            continue
+        hits = [r for r in rows if r["gene_stable_id"] == g and r["hgnc_id"] == h]
         if not hits:
-            rows.append({"gene_stable_id": g, "hgnc_id": h, **new})
+            rows.append({"gene_stable_id": g, "hgnc_id": h, **new, "updated_at": q.ts.replace(tzinfo=None)})
             report[q.seq] = (g, h, "added", 0)
         else:
             changed = any(any(r[v] != new[v] for v in values) for r in hits)
             for r in hits:
-                r.update(new)
+                r.update(new, updated_at=r["updated_at"] if all(r[v] == new[v] for v in values) else q.ts.replace(tzinfo=None))
             report[q.seq] = (g, h, "updated" if changed else "unchanged", len(hits))
     return rows, report
 
@@ -202,18 +205,24 @@ def test_upsert_annotations_equals_replay(spark, request, folder):
     cat = catalog.annotation_catalog(a, dt.datetime(2023, 1, 1))
     requests = ops.annotation_requests(read_table(spark, tables, "change_log"))
     report, snapshot = ops.upsert_annotations(cat.drop("pid_suffix"), requests)
-    cols = ("gene_stable_id", "hgnc_id", "panther_id", "tigrfam_id", "wikigene_name", "gene_description")
+    cols = ("gene_stable_id", "hgnc_id", "panther_id", "tigrfam_id", "wikigene_name", "gene_description", "updated_at")
     start = [{c: r[c] for c in cols} for r in cat.collect()]
     rows, expected = _replay_upserts(start, _log(spark, tables, "annotation"))
     assert {r.seq: (r.gene_stable_id, r.hgnc_id, r.action, r.matched) for r in report.collect()} == expected
     snap = snapshot.collect()
     assert len(snap) == len(rows) and len({r.id for r in snap}) == len(snap)
     assert Counter(tuple(r[c] for c in cols) for r in snap) == Counter(tuple(r[c] for c in cols) for r in rows)
-    # Applying the same requests again changes no row.
-    again_report, again = ops.upsert_annotations(snapshot.drop("pid_suffix"), requests, applied=report)
-    assert again_report.count() == 0
-    before = {r.id: tuple(r) for r in snap}
-    assert {r.id: tuple(r) for r in again.collect()} == before
+
+
+def test_requests_are_applied_once(spark, small, scratch):
+    _, a = maintenance.gene_inputs(spark, small)
+    catalog.annotation_catalog(a, dt.datetime(2023, 1, 1)).write.parquet(f"{scratch}/step={0:010d}/gene_annotation")
+    requests = ops.annotation_requests(read_table(spark, small, "change_log"))
+    first, rest = requests.filter("seq % 2 = 0"), requests.count()
+    assert maintenance.update_annotation_catalog(spark, scratch, first).count() == first.count()
+    assert maintenance.update_annotation_catalog(spark, scratch, requests).count() == rest - first.count()
+    assert maintenance.update_annotation_catalog(spark, scratch, requests).count() == 0
+    assert len(os.listdir(scratch)) == 3
 
 
 def test_catalog_ids_unique_and_reload_replaces(spark, odd, scratch):
@@ -233,6 +242,7 @@ SQL_CASES = [
     (maintenance.apply_follow_events, maintenance.APPLY_FOLLOW_EVENTS_SQL),
     (maintenance.append_posts, maintenance.APPEND_POSTS_SQL),
     (maintenance.profile_edit_conflicts, maintenance.PROFILE_EDIT_CONFLICTS_SQL),
+    (maintenance.send_messages, maintenance.SEND_MESSAGES_SQL),
 ]
 
 

@@ -1,9 +1,11 @@
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from helixnet.operators import graph, network
 from helixnet.plans import network as plans
+from helixnet.sources.tables import read_table
 from tests.compare import assert_same, duckdb_rows, rows_of
 
 ORACLE_CASES = [
@@ -128,3 +130,25 @@ def test_components_on_a_long_path(spark):
     edges = spark.createDataFrame([(1, n), *[(i + 1, i) for i in range(2, n)], (n + 1, n + 2)], "src long, dst long")
     got = {r.id: r.component_id for r in graph.connected_components(spark, nodes, edges).collect()}
     assert got == {**{i: 1 for i in range(1, n + 1)}, n + 1: n + 1, n + 2: n + 1}
+
+
+@pytest.mark.parametrize("folder", ["small", "odd", "chain"])
+def test_influence_solves_its_equation(spark, request, folder):
+    if folder == "chain":
+        ids, edges = list(range(1, 8)), {(1, 2), (2, 3), (3, 1), (4, 1), (5, 5), (6, 1), (6, 4)}
+        people = spark.createDataFrame([(i,) for i in ids], "id long")
+        follows = spark.createDataFrame(sorted(edges), "follower_id long, followed_id long")
+    else:
+        people, follows = (read_table(spark, request.getfixturevalue(folder), t) for t in ("researchers", "follows"))
+        ids, edges = sorted({r.id for r in people.collect()}), {(r.follower_id, r.followed_id) for r in follows.collect()}
+    at = {v: i for i, v in enumerate(ids)}
+    links = np.zeros((len(ids), len(ids)))
+    for a, b in edges:
+        if a in at and b in at and a != b:
+            links[at[b], at[a]] = 1
+    out = links.sum(axis=0)
+    spread = np.where(out > 0, links / np.maximum(out, 1), 1 / len(ids))
+    exact = np.linalg.solve(np.eye(len(ids)) - 0.85 * spread, np.full(len(ids), 0.15 / len(ids)))
+    got = {r.id: r.score for r in graph.influence(people, follows).collect()}
+    assert len(got) == len(ids)
+    np.testing.assert_allclose([got[i] for i in ids], exact, rtol=1e-3)

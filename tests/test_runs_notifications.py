@@ -150,13 +150,25 @@ def test_load_run_results_from_csv_folder(spark, small, scratch):
                 "wikigene_name,gene_description,pid_suffix\n")
         f.write('0,G1,coding,n,h,H1,True,P1:SF1,TIGR00001,w,"a ""quoted"" text",SF1\n')
         f.write("3,G2,coding,n,h,,False,NA,TIGR00002,w,d,\n")
-    out = runs.load_run_results(spark, store, os.path.join(folder, "final_results.csv"))
-    rows = sorted(out.collect(), key=lambda r: r.row_index)
+    other = os.path.join(scratch, "etl", "output_old")
+    os.makedirs(other)
+    with open(os.path.join(other, "final_results.csv"), "w") as f:
+        # Made-up rows without the index column, in another order, with a line break.
+        f.write('gene_type,gene_description,gene_stable_id\ncoding,"two\nlines",G3\ncoding,d,G4\n')
+    paths = [os.path.join(f, "final_results.csv") for f in (folder, other)]
+    report = {r.output_dir.rsplit("/", 1)[1]: r for r in runs.load_run_results(spark, store, paths).collect()}
+    assert {k: (r.loaded, r.rows) for k, r in report.items()} == {"output_042225T155738": (True, 2), "output_old": (True, 2)}
+    assert not any(r.loaded for r in runs.load_run_results(spark, store, paths).collect())
+    stored_rows = run_store.visible_results(spark, store)
+    old = stored_rows.filter(F.col("run_id") == report["output_old"].run_id).orderBy("row_index").collect()
+    assert [(r.row_index, r.gene_stable_id, r.gene_type, r.gene_description, r.hgnc_id) for r in old] == [
+        (0, "G3", "coding", "two\nlines", ""), (1, "G4", "coding", "d", "")]
+    rows = stored_rows.filter(F.col("run_id") == report["output_042225T155738"].run_id).orderBy("row_index").collect()
     assert [(r.row_index, r.gene_stable_id, r.hgnc_id, r.panther_id, r.gene_description) for r in rows] == [
         (0, "G1", "H1", "P1:SF1", 'a "quoted" text'), (3, "G2", "", "", "d")]
     assert {r.run_time for r in rows} == {dt.datetime(2025, 4, 22, 15, 57, 38)}
     record = run_store.read_runs(spark, store).filter(F.col("id") == rows[0].run_id).collect()
-    assert [(r.pipeline_type, r.status) for r in record] == [("CLI", "complete")]
+    assert [(r.pipeline_type, r.status) for r in record] == [("UI", "complete")]
 
 
 MORE_SQL = [
@@ -164,6 +176,7 @@ MORE_SQL = [
     (runs.run_to_run_changes, runs.RUN_TO_RUN_CHANGES_SQL),
     (runs.import_new_runs, runs.IMPORT_NEW_RUNS_SQL),
     (runs.recorded_run, runs.RECORDED_RUN_SQL),
+    (runs.load_result_files, runs.LOAD_RESULT_FILES_SQL),
 ]
 
 

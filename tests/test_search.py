@@ -84,11 +84,26 @@ def test_late_update_does_not_revive_deleted_post(spark):
 @pytest.mark.parametrize("query", ["variant assay", "proben daten", "zzz"])
 def test_stored_index_search_equals_direct_search(spark, small, scratch, query):
     posts = search._posts(spark, small)
-    search.write_index(ops.postings(posts), ops.collection_stats(posts), scratch + "/idx")
+    search.write_index(posts, scratch + "/idx")
     stored = search.search_stored_index(spark, scratch + "/idx", query)
     assert_same(rows_of(stored), rows_of(ops.search(spark, posts, query)))
 
 
+def test_an_update_writes_changed_posts_only(spark, scratch):
+    posts = spark.createDataFrame([(1, "one gene"), (2, "two genes"), (3, "three")], "id long, body string")
+    fields = "seq long, post_id long, op string, has_body boolean, body string"
+    changes = spark.createDataFrame([(1, 2, "update", True, "new words"), (2, 3, "delete", False, None), (3, 4, "add", True, "gene")], fields)
+    search.write_index(posts, scratch)
+    assert search.update_stored_index(spark, scratch, posts, changes) == 3
+    assert {r.post_id for r in spark.read.parquet(f"{scratch}/postings/step=1").collect()} == {2, 4}
+    assert search.update_stored_index(spark, scratch, posts, changes) == 0
+    more = changes.unionByName(spark.createDataFrame([(4, 2, "update", True, "gene")], fields))
+    assert search.update_stored_index(spark, scratch, posts, more) == 1
+    after = ops.apply_post_changes(posts, more)
+    assert_same(rows_of(search.stored_postings(spark, scratch)), rows_of(ops.postings(after)))
+    assert_same(rows_of(search.search_stored_index(spark, scratch, "gene")), rows_of(ops.search(spark, after, "gene")))
+
+
 def test_index_types(spark, small):
     assert [(f.name, f.dataType.simpleString()) for f in search.post_index(spark, small).schema.fields] == [
         ("post_id", "bigint"), ("term", "string"), ("tf", "bigint"), ("doc_len", "bigint")]

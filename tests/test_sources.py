@@ -12,7 +12,8 @@ def test_ingest_profiles_document(spark, scratch):
         {"researcher_name": "susan", "email": "susan@example.com", "about_me": "bio",
          "following": ["john", "nobody", "susan", "john"], "posts": ["first", "second"]},
         {"researcher_name": "john", "email": "john@example.com", "following": ["susan"], "posts": ["hello"]},
-        {"researcher_name": "mary", "email": "mary@example.com"},
+        {"researcher_name": "mary", "email": "mary@example.com"}, {"researcher_name": "mary", "email": "other@example.com"},
+        {"researcher_name": "joe"}, {"email": "nameless@example.com"},
     ]
     path = os.path.join(scratch, "profiles.json")
     with open(path, "w") as f:
@@ -20,7 +21,9 @@ def test_ingest_profiles_document(spark, scratch):
     empty = spark.createDataFrame([], "id long")
     when = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     counts = ingest_profiles(spark, read_profiles(spark, path), empty, os.path.join(scratch, "store"), when)
-    assert dict(map(tuple, counts.collect())) == {"researchers": 3, "posts": 3, "follows": 2}
+    assert dict(map(tuple, counts.collect())) == {"researchers": 3, "posts": 3, "follows": 2, "refused": 3}
+    refused = spark.read.parquet(os.path.join(scratch, "store", "refused")).collect()
+    assert {(r.email, r.reason) for r in refused} == {("other@example.com", "repeated_name"), (None, "missing_email"), ("nameless@example.com", "missing_name")}
     people = {r.researcher_name: r for r in spark.read.parquet(os.path.join(scratch, "store", "researchers")).collect()}
     assert people["mary"].about_me == ""
     edges = {(r.follower_id, r.followed_id) for r in spark.read.parquet(os.path.join(scratch, "store", "follows")).collect()}
