@@ -82,7 +82,7 @@ def follow_components(spark: SparkSession, researchers: DataFrame, follows: Data
     return connected_components(spark, researchers.select("id"), edges)
 
 
-def influence(researchers: DataFrame, follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def influence(researchers: DataFrame, follows: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """(id, score): each researcher's standing, where being followed by well-followed researchers counts more.
 
     Everyone hands ``damping`` of their standing in equal parts to those they follow; the rest, and the
