@@ -25,22 +25,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return known.select(*[F.coalesce(c, "lang_pred").alias(name) if name == "lang" else F.col(c).alias(name) for name, c in at.items()])
 
 
-def _without(docs: DataFrame, dropped: DataFrame, text_hash: Column) -> DataFrame:
-    """``docs`` but for the ``dropped`` (id, hash) pairs. The hash tells rows apart that share an id."""
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]) & (text_hash == dropped["_hash"]), "left_anti")
+def _text_hash(docs: DataFrame) -> Column:
+    """Tells documents apart that share an id or have none."""
+    return F.sha2(F.encode(exact_dedup.normalised(docs["text"]), "UTF-8"), 256)
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` but for the ``dropped`` (id, hash) pairs."""
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]) & (_text_hash(docs) == dropped["_hash"]), "left_anti")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     dropped = exact_dedup.exact_duplicates(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_hash"))
-    return _without(docs, dropped, F.sha2(F.encode(exact_dedup.normalised(docs["text"]), "UTF-8"), 256))
+    return _without(docs, dropped)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id."""
-    groups = near_dedup.near_duplicates(docs, shingle=3, max_bits=2)
-    dropped = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]), "left_anti")
+    """Keep one document of each group of near duplicates: the one with the smallest id. Documents without id come last."""
+    document = F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].alias("_id"), _text_hash(docs).alias("_hash"))
+    groups = near_dedup.near_duplicates(docs.select(document.alias("document"), "text"), key="document", shingle=3, max_bits=2)
+    return _without(docs, groups.filter(F.col("document") != F.col("component_id")).select("document._id", "document._hash"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

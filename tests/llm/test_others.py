@@ -130,3 +130,12 @@ def test_pipeline_stages(spark, odd):
     assert seen["language"] > seen["exact_dedup"] >= seen["near_dedup"] and seen["mixing"] >= seen["near_dedup"]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd)
     assert packed.filter("start = 0").count() == seen["mixing"]
+
+
+def test_near_copies_take_no_other_rows_along(spark, odd):
+    import corpus_pipeline
+
+    body = " ".join(f"word{i}" for i in range(300))
+    rows = [(1, body), (None, body + " "), (None, "a text of its own"), (None, "and one more"), (2, body + "\n"), (2, "the id again with another text")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), odd).collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], rows[2], rows[3], rows[5]])
