@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from helixnet.llm import exact_dedup, language, mixing, near_dedup, packing
 from helixnet.llm.queries import tokenizer_file
-from helixnet.session import new_output_dir
+from helixnet.session import cut_lineage, new_output_dir
 from helixnet.sources.tables import read_table
 
 
@@ -31,8 +31,19 @@ def _text_hash(docs: DataFrame) -> Column:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ``dropped`` (id, hash) pairs."""
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]) & (_text_hash(docs) == dropped["_hash"]), "left_anti")
+    """``docs`` but for the ``dropped`` (id, hash) pairs, and one row of every other pair."""
+    def matches(pairs: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(pairs["_id"]) & (_text_hash(docs) == pairs["_hash"])
+
+    repeated = cut_lineage(docs.groupBy(docs["doc_id"].alias("_id"), _text_hash(docs).alias("_hash")).count().filter("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return docs.join(dropped, matches(dropped), "left_anti")
+    dropped = cut_lineage(dropped)
+    others = dropped.unionByName(repeated)
+    # Only rows that have copies are shuffled by content; each task first drops its own copies.
+    again = repeated.join(dropped, repeated["_id"].eqNullSafe(dropped["_id"]) & (repeated["_hash"] == dropped["_hash"]), "left_anti")
+    single = docs.join(again, matches(again), "left_semi").withColumn("_hash", _text_hash(docs)).dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    return docs.join(others, matches(others), "left_anti").unionByName(single)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

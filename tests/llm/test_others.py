@@ -139,3 +139,13 @@ def test_near_copies_take_no_other_rows_along(spark, odd):
     rows = [(1, body), (None, body + " "), (None, "a text of its own"), (None, "and one more"), (2, body + "\n"), (2, "the id again with another text")]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), odd).collect()
     assert Counter(map(tuple, kept)) == Counter([rows[0], rows[2], rows[3], rows[5]])
+
+
+@pytest.mark.parametrize("stage", ["drop_exact_duplicates", "drop_near_duplicates"])
+def test_one_row_is_left_of_repeated_rows(spark, odd, stage):
+    import corpus_pipeline
+
+    rows = [(1, "stored twice", "a"), (2, "STORED twice", "a"), (2, "stored twice", "b"), (None, "without id", "a"), (3, "only once", "a")]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string, source string")
+    kept = getattr(corpus_pipeline, stage)(spark, docs, odd).collect()
+    assert sorted(r.text.lower() for r in kept) == ["only once", "stored twice", "without id"]
