@@ -16,11 +16,17 @@ from helixnet.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language (null texts and texts without letters); fill in missing ``lang`` labels."""
+    """Drop documents without any language (null texts and texts without letters); fill in missing ``lang`` labels.
+
+    If no document has a label, there is nothing to learn languages from, and the labels stay null.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs.filter(docs["text"].rlike(r"\p{L}"))
     # Short names, so that no column of the documents meets one of the prediction's.
     plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
     at = dict(zip(docs.columns, plain.columns))
-    predicted = language.predict_languages(plain, language.learn_profiles(docs), text=at["text"], keep=tuple(plain.columns))
+    predicted = language.predict_languages(plain, profiles, text=at["text"], keep=tuple(plain.columns))
     known = predicted.filter(F.col("lang_pred") != language.UNDETERMINED)
     return known.select(*[F.coalesce(c, "lang_pred").alias(name) if name == "lang" else F.col(c).alias(name) for name, c in at.items()])
 

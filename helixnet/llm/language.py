@@ -68,7 +68,8 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
                 total = totals.setdefault(name, np.zeros(BUCKETS, np.int64))
                 for part in pieces(body):
                     total += np.bincount(word_trigrams(part)[0], minlength=BUCKETS)
-        yield pd.DataFrame({"lang": list(totals), "counts": [c.tobytes() for c in totals.values()]})
+        if totals:
+            yield pd.DataFrame({"lang": list(totals), "counts": [c.tobytes() for c in totals.values()]})
 
     sums: dict[str, np.ndarray] = {}
     for name, counts in sample.mapInPandas(count, "lang string, counts binary").collect():

@@ -149,3 +149,11 @@ def test_one_row_is_left_of_repeated_rows(spark, odd, stage):
     docs = spark.createDataFrame(rows * 2, "doc_id long, text string, source string")
     kept = getattr(corpus_pipeline, stage)(spark, docs, odd).collect()
     assert sorted(r.text.lower() for r in kept) == ["only once", "stored twice", "without id"]
+
+
+def test_a_corpus_without_language_labels_stays(spark, odd):
+    import corpus_pipeline
+
+    rows = [(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "一", None), (5, "", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), odd).collect()
+    assert sorted(map(tuple, kept)) == [rows[0], rows[3]]
