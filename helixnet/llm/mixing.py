@@ -23,9 +23,16 @@ PRECISION = 1e-9
 BLOCK_TOKENS = 1_000_000
 
 
+# Scripts written without spaces: Thai to Burmese, Khmer, and Chinese and Japanese characters.
+UNSPACED = r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{2FDF}\x{3001}-\x{312F}\x{31A0}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+
+
 def word_count(text: Column) -> Column:
-    """Words of a text (runs without white space), 1 at least: the measure of tokens used here."""
-    words = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+"))
+    """Words of a text, 1 at least: the measure of tokens used here.
+
+    A word is a run without white space; in scripts that put none between words, every character counts.
+    """
+    words = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(rf"[^\s{UNSPACED}]+|[{UNSPACED}]"))
     return F.greatest(words, F.lit(1)).cast("long")
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helixnet.llm import queries, warc
-from helixnet.llm.mixing import mix_sources
+from helixnet.llm.mixing import mix_sources, word_count
 from helixnet.llm.nearest import nearest_neighbours
 from helixnet.llm.secrets import find_secrets, peak_entropy
 from helixnet.sources.tables import read_table
@@ -95,6 +95,12 @@ def test_mixture_meets_its_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_texts_without_spaces_have_many_tokens(spark):
+    texts = {"two words": 2, "天地玄黄": 4, "ภาษาไทย": 7, "カタカナ and more": 6, "한국어 문장": 2, "𠀀𠀁": 2, " ": 1}
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", word_count(F.col("t")).alias("n")).collect()
+    assert dict(map(tuple, got)) == texts
+
+
 def test_recall_of_nearest_neighbours(spark, data_root):
     rows = [r for r in read_table(spark, f"{data_root}/sf0.1", "embeddings").select("vec_id", "embedding").collect() if r.embedding]
     ids, vectors = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], float)
