@@ -59,20 +59,24 @@ def tokens(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class QualityModel:
-    """Word vectors, network weights and temperature; about 4 MB whatever the size of the corpus."""
+    """Word vectors, network weights and temperature; about 4 MB whatever the size of the corpus.
+
+    ``offset`` turns the log-odds of the sample that was learned from into those of all labelled texts.
+    """
 
     vectors: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
     layers: tuple[np.ndarray, np.ndarray, np.ndarray, float]
     temperature: float
+    offset: float = 0.0
 
     def logits(self, pooled: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.layers
         return np.tanh((pooled - self.centre) / self.scale @ w1 + b1) @ w2 + b2
 
     def probability(self, pooled: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.logits(pooled) / self.temperature, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.logits(pooled) / self.temperature + self.offset, -30, 30)))
 
 
 def word_vectors(documents: list[np.ndarray], seed: int = 7) -> np.ndarray:
@@ -101,28 +105,32 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", label: s
     """Learn from about ``per_label`` whole texts of label 0 and as many of label 1.
 
     The rows of ``labels`` are sampled before they meet the documents, so only that many are
-    broadcast and no text is shuffled. Rows without key, text or label are left out. Without texts
-    of both labels there is nothing to learn, and the result is None.
+    broadcast and no text is shuffled. A label sampled more thinly than the other would seem rarer
+    than it is, so the scores are corrected by the ratio of the sampling rates. Rows without key, text
+    or label are left out. Without texts of both labels there is nothing to learn, and the result is None.
     """
     marks = labels.filter(F.col(key).isNotNull() & F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     rows = docs.filter(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text")) \
-        .join(F.broadcast(bounded_sample(marks, "label", "key", per_label)), "key")
+        .join(F.broadcast(bounded_sample(marks, "label", "key", per_label, "rate")), "key")
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [tokens(t.encode("utf-8", "replace"))[0].astype(np.uint16).tobytes() for t in frame["text"]]
-            yield pd.DataFrame({"key": frame["key"].astype(str), "label": frame["label"], "tokens": found})
+            yield pd.DataFrame({"key": frame["key"].astype(str), "label": frame["label"], "rate": frame["rate"], "tokens": found})
 
-    sample = rows.mapInPandas(hashed, "key string, label int, tokens binary")
+    sample = rows.mapInPandas(hashed, "key string, label int, rate double, tokens binary")
     # Sorted, so that the model doesn't depend on the order in which tasks end.
-    found = sorted((r.key, r.label, bytes(r.tokens)) for r in sample.collect())
-    labels = np.array([label for _, label, _ in found], float)
+    found = sorted((r.key, r.label, bytes(r.tokens), r.rate) for r in sample.collect())
+    labels = np.array([label for _, label, _, _ in found], float)
     if len(set(labels)) < 2:
         return None
-    documents = [np.frombuffer(t, np.uint16).astype(np.int64) for _, _, t in found]
+    documents = [np.frombuffer(t, np.uint16).astype(np.int64) for _, _, t, _ in found]
     vectors = word_vectors(documents, seed)
     pooled = np.stack([vectors[d].mean(axis=0) if len(d) else np.zeros(WIDTH, np.float32) for d in documents]).astype(float)
-    return _train(pooled, labels, vectors, seed)
+    model = _train(pooled, labels, vectors, seed)
+    rates = {label: rate for _, label, _, rate in found}
+    model.offset = float(np.log(rates[0] / rates[1]))
+    return model
 
 
 def _train(pooled: np.ndarray, labels: np.ndarray, vectors: np.ndarray, seed: int) -> QualityModel:

@@ -34,18 +34,20 @@ def crc_bucket(column: Column, buckets: int) -> Column:
     return F.pmod(F.crc32(F.encode(column.cast("string"), "UTF-8")), F.lit(buckets))
 
 
-def bounded_sample(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
+def bounded_sample(rows: DataFrame, label: str, key: str, per_label: int, rate: str | None = None) -> DataFrame:
     """About ``per_label`` rows of every value of ``label``, chosen by a hash of ``key``.
 
-    Labels must be few: their counts are read to set one sampling rate for each.
+    Labels must be few: their counts are read to set one sampling rate for each. With ``rate``, a
+    column of that name holds the share of their label's rows that were taken.
     """
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     if not counts:
-        return rows
+        return rows.withColumn(rate, F.lit(1.0)) if rate else rows
     place = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000))
-    rate = F.coalesce(*[F.when(F.col(label) == F.lit(value), F.lit(min(1_000_000, per_label * 1_000_000 // n + 1)))
-                        for value, n in counts.items()])
-    return rows.filter(place < rate)
+    limit = F.coalesce(*[F.when(F.col(label) == F.lit(value), F.lit(min(1_000_000, per_label * 1_000_000 // n + 1)))
+                         for value, n in counts.items()])
+    sample = rows.filter(place < limit)
+    return sample.withColumn(rate, limit / 1_000_000) if rate else sample
 
 
 def batches_by_size(texts: Sequence[str | bytes], limit: int) -> Iterator[tuple[int, int]]:

@@ -50,3 +50,12 @@ def test_quality_without_labels_or_texts(spark):
     labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
     assert fit_quality(docs, labels) is None
     assert [r.score for r in score_quality(docs, None).collect()] == [0.5] * 3
+
+
+def test_quality_scores_do_not_depend_on_the_sample_size(spark):
+    """Nothing in these texts tells the labels apart, so the score is the share of label 1 among all rows."""
+    docs = spark.range(4000).selectExpr("id AS doc_id", "'the same words everywhere' AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 20 >= 3) AS quality")
+    for per_label in (400, 4000):
+        score = score_quality(docs.limit(1), fit_quality(docs, labels, per_label=per_label)).first().score
+        assert abs(score - 0.85) < 0.04
