@@ -3,14 +3,12 @@
 Known forms are found by patterns. Every other long run of token characters is a candidate:
 a window slides over it, keeping the count of each character up to date as one enters and one
 leaves, and the Shannon entropy of those counts tells random strings from words. Runs of
-hexadecimal digits and of wider character sets have their own thresholds, and an allow-list
-suppresses candidates that are known to be harmless.
+hexadecimal digits and of wider character sets have their own thresholds. Parts of a candidate
+that are known to be harmless are passed over; the rest of it is still judged.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +24,15 @@ WINDOW = 20
 HEX_BITS = 3.0
 MIXED_BITS = 3.8
 
-# Harmless strings: UUIDs, paths and hyphenated words, and runs without any digit, which are words in every language.
-ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[A-Za-z]*([/_=-]+[A-Za-z]+|[/_=-]+[0-9]+)*[/_=-]*$",
-    r"(?i)example|placeholder|changeme|x{8}|0123456789",
-)
+# Segments that stand in for a value. They say nothing about the other segments of a run.
+PLACEHOLDER = r"(?<![A-Za-z0-9+])[A-Za-z0-9+]*?(?i:example|placeholder|changeme|x{8}|0123456789)[A-Za-z0-9+]*"
+# The form of the 40-character sample keys in documentation, whose random part has several segments.
+SAMPLE_KEY = r"^[A-Za-z0-9+/]{30}EXAMPLEKEY$"
+UUID = r"^[/_=-]*[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}[/_=-]*$"
+# Paths and hyphenated words: segments of letters or of digits. The letters are words if in one case or
+# capitalised; of joined words (camelCase), a quarter are capitals at most, and of random letters half.
+LETTERS_OR_DIGITS = r"^[A-Za-z]*([/_=-]+[A-Za-z]+|[/_=-]+[0-9]+)*[/_=-]*$"
+WORD = r"(?<![A-Za-z])([A-Z]?[a-z]++|[A-Z]++)(?![A-Za-z])"
 
 
 KINDS = ("assign", "access", "hex", "entropy")
@@ -86,11 +87,24 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
     return F.when(F.length(value) > 0, F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda s: s["peak"])).otherwise(0.0)
 
 
+def is_harmless(value: Column) -> Column:
+    """Whether a string is a UUID, or consists of words and numbers."""
+    joined = F.regexp_replace(value, WORD, "")
+    capitals, letters = (F.length(F.regexp_replace(joined, other, "")) for other in ("[^A-Z]", "[^A-Za-z]"))
+    return value.rlike(UUID) | (value.rlike(LETTERS_OR_DIGITS) & (capitals * 4 <= letters))
+
+
 def is_random(value: Column) -> Column:
-    """Whether a candidate's entropy reaches the threshold of its character class and no allow-list entry covers it."""
-    allowed = reduce(lambda a, b: a | b, [value.rlike(p) for p in ALLOWED])
-    bits = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS)
-    return F.when(allowed, False).otherwise(peak_entropy(value) >= bits)
+    """Whether a part of a candidate reaches the entropy threshold of its character class and is not harmless.
+
+    The parts are what lies between placeholders, and every segment of that by itself.
+    """
+    def random_part(part: Column) -> Column:
+        bits = F.when(part.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS)
+        return (F.length(part) >= WINDOW) & ~is_harmless(part) & (peak_entropy(part) >= bits)
+
+    rest = F.regexp_replace(value, PLACEHOLDER, " ")
+    return ~value.rlike(SAMPLE_KEY) & F.exists(F.array_distinct(F.concat(F.split(rest, " "), F.split(rest, "[ /_=-]+"))), random_part)
 
 
 def _written(spans: Column) -> Column:

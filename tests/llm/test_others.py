@@ -61,6 +61,15 @@ def test_secret_spans(spark):
     assert [(r.n_assign, r.n_access, r.n_hex) for r in map(got.get, range(4))] == [(1, 0, 0), (0, 0, 0), (0, 1, 0), (0, 0, 1)]
 
 
+def test_harmless_parts_do_not_hide_random_ones(spark):
+    """All keys here are made up for the test."""
+    found = ["users/example/keys/q7Zt1Lm9Xc4Vb8Nk2Pw6", "qZtLmXcVbNkPwRyTgUhJoAsD", "q7Zt1Lm9Xc4Vb8Nk2Pw6/example", "keys/qZtLmX-cVbNkPwRy_TgUhJoAsD"]
+    harmless = ["users/example/keys/of-the-first-kind", "getElementsByClassNameFromDocument", "docs/README/Installation-Guide/2024", "your-example-token-goes-here",
+                "example/123e4567-e89b-12d3-a456-426614174000", "abcdefgh0123456789ijklmn", "aB3dE5gH7jK9/mN1pQ3sT5vW7yZexEXAMPLEKEY", "THE_LONG_NAME_OF_A_SETTING"]
+    got = {r.text: r.spans for r in find_secrets(spark.createDataFrame([(t,) for t in found + harmless], "text string"), key="text").collect()}
+    assert got == {t: f"entropy:0:{len(t)}" for t in found} | dict.fromkeys(harmless, "")
+
+
 def test_secret_counts_on_stored_texts(spark, medium):
     texts = {r.doc_id: r.text for r in read_table(spark, medium, "documents").collect()}
     pattern = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
