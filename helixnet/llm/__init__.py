@@ -1,7 +1,8 @@
 """Building blocks of a training-data pipeline over a table of documents.
 
 Each module holds one operator: web archives, language mixtures, quality scores, exact and
-near duplicates, secrets, source mixing, token counts, packing and nearest neighbours.
+near duplicates, secrets, source mixing, token counts, packing, nearest neighbours, resampling towards
+target texts, vector codes and personal data.
 ``queries`` applies each of them to the stored tables.
 """
 

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helixnet.llm import exact_dedup, language, mixing, near_dedup, nearest, packing, quality, secrets, token_counts, warc
+from helixnet.llm import (
+    exact_dedup, language, mixing, near_dedup, nearest, packing, personal_data, quality, resampling, secrets, token_counts, vector_codes, warc,
+)
 from helixnet.llm.text import crc_bucket
 from helixnet.session import new_output_dir
 from helixnet.sources.tables import read_table
@@ -81,3 +83,18 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return nearest.nearest_neighbours(read_table(spark, tables, "embeddings"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """A quarter of the documents, drawn so that texts resembling the benchmark are likelier."""
+    return resampling.resample(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector as 16 bytes, with the error that this leaves per vector and per label."""
+    return vector_codes.compress_vectors(read_table(spark, tables, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Where documents hold e-mail and IP addresses, payment cards and phone numbers."""
+    return personal_data.find_personal_data(read_table(spark, tables, "documents"))
