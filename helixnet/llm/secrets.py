@@ -9,6 +9,8 @@ that are known to be harmless are passed over; the rest of it is still judged.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ ASSIGNED_LENGTH = 6
 # its character class: 20 random hexadecimal digits have about 3.3, 20 random letters and digits about 4.1.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+PIECE = 1000
 HEX_BITS = 3.0
 MIXED_BITS = 3.8
 
@@ -31,7 +34,8 @@ SAMPLE_KEY = r"^[A-Za-z0-9+/]{30}EXAMPLEKEY$"
 UUID = r"^[/_=-]*[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}[/_=-]*$"
 # Paths and hyphenated words: segments of letters or of digits. The letters are words if in one case or
 # capitalised; of joined words (camelCase), a quarter are capitals at most, and of random letters half.
-LETTERS_OR_DIGITS = r"^[A-Za-z]*([/_=-]+[A-Za-z]+|[/_=-]+[0-9]+)*[/_=-]*$"
+# Possessive, so that a path of any length can be matched.
+LETTERS_OR_DIGITS = r"^[A-Za-z]*+(?:[/_=-]++(?:[A-Za-z]++|[0-9]++))*+[/_=-]*+$"
 WORD = r"(?<![A-Za-z])([A-Z]?[a-z]++|[A-Z]++)(?![A-Za-z])"
 
 
@@ -61,30 +65,35 @@ def _place(text: Column, found: Column, pattern: str, kind: str) -> Column:
 def peak_entropy(value: Column, window: int = WINDOW) -> Column:
     """The largest Shannon entropy, in bits, of any ``window`` adjacent characters (of all, if fewer).
 
-    With counts n of the characters in a window of w, entropy is log2(w) - sum(n log2 n) / w. A step
-    changes the counts of the character that enters and of the one that leaves.
+    With counts n of the characters in a window of w, entropy is log2(w) - sum(n log2 n) / w. As the
+    window slides, one character leaves and one enters, and the sum changes by what their own counts
+    among the characters that stay call for.
     """
-    chars = F.split(value, "")
-    width = F.least(F.length(value), F.lit(window))
+    terms = [n * math.log2(n) if n else 0.0 for n in range(window + 1)]
+    # What one more character adds to the sum if n of its kind are there.
+    added = F.array(*[F.lit(after - before) for before, after in zip(terms, terms[1:])])
+
+    def peak(chars: Column) -> Column:
+        width = F.least(F.size(chars), F.lit(window))
+
+        def addition(at: Column, stay: Column) -> Column:
+            return F.element_at(added, F.size(F.filter(stay, lambda c: c == F.element_at(chars, at))) + 1)
+
+        def change(i: Column) -> Column:
+            stay = F.slice(chars, F.greatest(i - width + 1, F.lit(1)), F.least(i - 1, width - 1))
+            return addition(i, stay) - F.when(i > width, addition(i - width, stay)).otherwise(0.0)
 
-    def term(n: Column) -> Column:
-        return F.when(n > 0, n * F.log2(n)).otherwise(0.0)
+        def step(state: Column, changed: Column) -> Column:
+            total, size = state["total"] + changed, state["size"] + 1
+            least = F.when(size >= width, F.least(state["least"], total)).otherwise(state["least"])
+            return F.struct(total.alias("total"), size.alias("size"), least.alias("least"))
 
-    def step(state: Column, i: Column) -> Column:
-        entering = F.element_at(chars, i)
-        leaving = F.when(i > width, F.element_at(chars, F.greatest(i - width, F.lit(1))))
-        counts = F.transform_values(state["counts"], lambda c, n: n + (c == entering).cast("int") - F.coalesce((c == leaving).cast("int"), F.lit(0)))
-        changed = F.when(entering.eqNullSafe(leaving), 0.0).otherwise(
-            term(counts[entering]) - term(counts[entering] - 1)
-            + F.when(leaving.isNotNull(), term(counts[leaving]) - term(counts[leaving] + 1)).otherwise(0.0))
-        total = state["total"] + changed
-        entropy = F.when(i >= width, F.log2(width) - total / width).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["peak"], entropy).alias("peak"))
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("size"), F.lit(float("inf")).alias("least"))
+        return F.aggregate(F.transform(F.sequence(F.lit(1), F.size(chars)), change), start, step,
+                           lambda state: F.log2(width) - state["least"] / width)
 
-    distinct = F.array_distinct(chars)
-    start = F.struct(F.map_from_arrays(distinct, F.transform(distinct, lambda c: F.lit(0))).alias("counts"),
-                     F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"))
-    return F.when(F.length(value) > 0, F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda s: s["peak"])).otherwise(0.0)
+    # Bound to a variable, so that the text is split once and not at every step.
+    return F.when(F.length(value) > 0, F.element_at(F.transform(F.array(F.split(value, "")), peak), 1)).otherwise(0.0)
 
 
 def is_harmless(value: Column) -> Column:
@@ -101,7 +110,10 @@ def is_random(value: Column) -> Column:
     """
     def random_part(part: Column) -> Column:
         bits = F.when(part.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS)
-        return (F.length(part) >= WINDOW) & ~is_harmless(part) & (peak_entropy(part) >= bits)
+        # Pieces that overlap by a window; the first random one settles it.
+        last = F.greatest(F.length(part) - WINDOW, F.lit(0)) / PIECE
+        pieces = F.transform(F.sequence(F.lit(0), last.cast("int")), lambda i: F.substring(part, i * PIECE + 1, F.lit(PIECE + WINDOW - 1)))
+        return (F.length(part) >= WINDOW) & ~is_harmless(part) & F.exists(pieces, lambda piece: peak_entropy(piece) >= bits)
 
     rest = F.regexp_replace(value, PLACEHOLDER, " ")
     return ~value.rlike(SAMPLE_KEY) & F.exists(F.array_distinct(F.concat(F.split(rest, " "), F.split(rest, "[ /_=-]+"))), random_part)

@@ -3,7 +3,10 @@
 import base64
 import hashlib
 import math
+import random
 import re
+import string
+import time
 from collections import Counter
 
 import numpy as np
@@ -70,6 +73,18 @@ def test_harmless_parts_do_not_hide_random_ones(spark):
     assert got == {t: f"entropy:0:{len(t)}" for t in found} | dict.fromkeys(harmless, "")
 
 
+def test_long_strings_are_scanned_in_time(spark):
+    """A path of very many parts, random letters as in an embedded image, and words that never look random."""
+    rng = random.Random(1)
+    letters = string.ascii_letters + string.digits
+    texts = {"ab/cd/" * 4000: "", "".join(rng.choice(letters) for _ in range(100_000)): "entropy:0:100000", "abcdg" * 20_000: "",
+             "ghij1" * 20_000 + "q7Zt1Lm9Xc4Vb8Nk2Pw6": "entropy:0:100020"}
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    began = time.time()
+    assert {r.text: r.spans for r in find_secrets(frame, key="text").collect()} == texts
+    assert time.time() - began < 30
+
+
 def test_secret_counts_on_stored_texts(spark, medium):
     texts = {r.doc_id: r.text for r in read_table(spark, medium, "documents").collect()}
     pattern = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
