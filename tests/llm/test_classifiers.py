@@ -1,10 +1,12 @@
 """Language mixtures and quality scores: held-out accuracy on the stored tables, and odd texts."""
 
+import re
 import zlib
 
+import numpy as np
 import pytest
 
-from helixnet.llm import language, queries
+from helixnet.llm import language, quality, queries
 from helixnet.llm.quality import fit_quality, score_quality
 from helixnet.sources.tables import read_table
 
@@ -59,3 +61,41 @@ def test_quality_scores_do_not_depend_on_the_sample_size(spark):
     for per_label in (400, 4000):
         score = score_quality(docs.limit(1), fit_quality(docs, labels, per_label=per_label)).first().score
         assert abs(score - 0.85) < 0.04
+
+
+def _tokens_one_by_one(text):
+    pieces = [m[0] for m in re.finditer(rb"[A-Za-z\x80-\xff]+|[0-9]+|([^\x00-\x20\x7f])\1*", text)]
+    found = [int(quality.tokens([piece])[0][0]) for piece in pieces]
+    return [quality.REPEATED if token in found[max(0, i - 2):i] else token for i, token in enumerate(found)]
+
+
+TEXTS = ["the end", "the end", "end of the, the 12 end...", "", None, " \n", "Éa é!! !! 3", "same same other same", "b" * 300_000 + " c", "word end. " * 40_000]
+
+
+def test_each_text_is_pooled_by_itself(spark):
+    vectors = np.random.default_rng(1).standard_normal((quality.BUCKETS, quality.WIDTH))
+    data = [(t or "").encode() for t in TEXTS[:-2]]
+    expected = [vectors[found].mean(axis=0) if (found := _tokens_one_by_one(t)) else np.zeros(quality.WIDTH) for t in data]
+    assert np.allclose(quality.pool(data, vectors), expected)
+    docs = spark.createDataFrame([(i, t, 0.1, 9) for i, t in enumerate(TEXTS * 2)], "doc_id int, text string, score double, predicted int")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(len(TEXTS))], "doc_id int, quality int")
+    model = fit_quality(docs, labels)
+    together = {r.doc_id: r.score for r in score_quality(docs.coalesce(1), model).collect()}
+    for i, text in enumerate(TEXTS):
+        alone = score_quality(docs.filter(docs.doc_id == i), model).first().score
+        assert together[i] == together[i + len(TEXTS)] == alone
+    assert score_quality(docs.limit(0), model).collect() == [] and fit_quality(docs.limit(0), labels) is None
+
+
+def test_word_vectors_sum_the_neighbours(spark):
+    docs = spark.createDataFrame([(t,) for t in TEXTS[:-2]], "text string").repartition(3)
+    rng = np.random.default_rng(7)
+    place, sign = rng.integers(0, quality.WIDTH, (quality.BUCKETS, quality.NONZERO)), rng.choice([-1, 1], (quality.BUCKETS, quality.NONZERO))
+    total = np.zeros((quality.BUCKETS, quality.WIDTH))
+    for text in TEXTS[:-2]:
+        found = _tokens_one_by_one((text or "").encode())
+        for i, token in enumerate(found):
+            for other in found[max(0, i - 2):i] + found[i + 1:i + 3]:
+                np.add.at(total[token], place[other], sign[other])
+    length = np.linalg.norm(total, axis=1, keepdims=True)
+    assert np.allclose(quality.word_vectors(docs), total / np.maximum(length, 1e-9), atol=1e-6)
