@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helixnet.functions.payloads import json_member
@@ -49,6 +49,11 @@ def query_terms(spark: SparkSession, queries: list[str]) -> DataFrame:
     return q.select("query", F.explode(F.array_distinct(terms(F.col("query")))).alias("term"))
 
 
+def term_share(tf: Column, doc_len: Column, mean_length: float) -> Column:
+    """What a term adds to a post's BM25 score, in units of its weight: more if frequent, less in a long post."""
+    return tf * (K1 + 1) / (tf + K1 * ((1 - B) + B * doc_len / F.lit(mean_length)))
+
+
 def bm25_scores(matched: DataFrame, stats: DataFrame, group: list[str]) -> DataFrame:
     """Per ``group`` + post_id, the BM25 score (rounded to 6 places) from matched postings.
 
@@ -61,8 +66,7 @@ def bm25_scores(matched: DataFrame, stats: DataFrame, group: list[str]) -> DataF
     df_t = matched.groupBy(*group, "term").agg(F.count(F.lit(1)).alias("df"))
     scored = matched.join(df_t, [*group, "term"])
     idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    norm = F.col("tf") + K1 * ((1 - B) + B * F.col("doc_len") / F.lit(avg_len or 1.0))
-    part = idf * F.col("tf") * (K1 + 1) / norm
+    part = idf * term_share(F.col("tf"), F.col("doc_len"), avg_len or 1.0)
     return scored.groupBy(*group, "post_id").agg(F.round(F.sum(part), 6).alias("score"))
 
 
@@ -93,17 +97,6 @@ def search(spark: SparkSession, posts: DataFrame, query: str, page: int = 1, siz
     return _rank_page(bm25_scores(matched, collection_stats(posts), []), page, size)
 
 
-def search_index(spark: SparkSession, postings: DataFrame, stats: DataFrame, query: str, page: int = 1,
-                 size: int = 10) -> DataFrame:
-    """The same page over a stored index: the term filter reaches the Parquet scan, and with
-    postings sorted by term only the row groups holding the query's terms are read."""
-    wanted = [r.term for r in query_terms(spark, [query]).select("term").collect()]
-    if not wanted:
-        return _empty_page(spark)
-    matched = postings.filter(F.col("term").isin(*wanted))
-    return _rank_page(bm25_scores(matched, stats, []), page, size)
-
-
 def search_many(spark: SparkSession, posts: DataFrame, queries: list[str], size: int = 10) -> DataFrame:
     """First page and hit total for every query, in one job; each query scored on its own."""
     qt = query_terms(spark, queries)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixnet.operators import search as ops
-from helixnet.session import cut_lineage, glob_paths, new_output_dir
+from helixnet.plans import post_index
+from helixnet.session import new_output_dir
 from helixnet.sources.tables import read_table
 
 DEFAULT_QUERY = "variant assay"
@@ -21,8 +22,8 @@ e AS (SELECT post_id, len(ts) AS doc_len, unnest(ts) AS term FROM t),
 idx AS (SELECT post_id, term, count(*) AS tf, doc_len FROM e GROUP BY post_id, term, doc_len),
 stats AS (SELECT count(*) AS n, avg(coalesce(len(ts), 0)) AS avg_len FROM t)"""
 POST_INDEX_SQL = f"WITH {_INDEX_CTE} SELECT post_id, term, tf, doc_len FROM idx"
-UPDATED_POST_INDEX_SQL = r"""
-WITH ch AS (SELECT DISTINCT seq, post_id, op, coalesce(json_exists(fields_json, '$.body'), false) AS has_body,
+_CHANGED_POSTS_CTE = r"""
+ch AS (SELECT DISTINCT seq, post_id, op, coalesce(json_exists(fields_json, '$.body'), false) AS has_body,
                    json_extract_string(fields_json, '$.body') AS body
             FROM change_log WHERE entity = 'post' AND post_id IS NOT NULL),
 st AS (SELECT ch.*, p.id IS NOT NULL AS stored, p.body AS stored_body FROM ch LEFT JOIN posts p ON p.id = ch.post_id),
@@ -40,16 +41,18 @@ g AS (SELECT f.post_id, coalesce(l.op = 'add', f.stored) AS alive,
       FROM f LEFT JOIN w l ON l.post_id = f.post_id AND l.seq = f.life_seq
              LEFT JOIN w b ON b.post_id = f.post_id AND b.seq = f.body_seq),
 final AS (SELECT id AS post_id, body FROM posts WHERE id NOT IN (SELECT post_id FROM f)
-          UNION ALL SELECT post_id, body FROM g WHERE alive),
-t AS (SELECT post_id, regexp_extract_all(lower(body), '[\p{L}\p{N}]+') AS ts FROM final),
+          UNION ALL SELECT post_id, body FROM g WHERE alive)"""
+UPDATED_POST_INDEX_SQL = rf"""
+WITH {_CHANGED_POSTS_CTE},
+t AS (SELECT post_id, regexp_extract_all(lower(body), '[\p{{L}}\p{{N}}]+') AS ts FROM final),
 e AS (SELECT post_id, len(ts) AS doc_len, unnest(ts) AS term FROM t)
 SELECT post_id, term, count(*) AS tf, doc_len FROM e GROUP BY post_id, term, doc_len"""
 
 
-def _ranked_sql(query: str) -> str:
+def _ranked_sql(query: str, index: str = _INDEX_CTE) -> str:
     q = query.replace("'", "''")
     return f"""
-WITH {_INDEX_CTE},
+WITH {index},
 q AS (SELECT DISTINCT unnest({_TOKENS.format("'" + q + "'")}) AS term),
 m AS (SELECT idx.* FROM idx JOIN q USING (term)),
 dfs AS (SELECT term, count(*) AS df FROM m GROUP BY term),
@@ -66,6 +69,10 @@ FROM ({_ranked_sql(DEFAULT_QUERY)}) h JOIN posts p ON p.id = h.post_id WHERE h.r
 SEARCH_POSTS_BATCH_SQL = "\nUNION ALL\n".join(
     f"SELECT '{q}' AS query, CAST(rank AS INTEGER) AS rank, post_id, score, total FROM ({_ranked_sql(q)}) WHERE rank <= 10"
     for q in DEFAULT_QUERIES)
+_UPDATED_INDEX_CTE = _CHANGED_POSTS_CTE + "," + _INDEX_CTE.replace("id AS post_id", "post_id").replace("FROM posts", "FROM final")
+SEARCH_STORED_INDEX_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{q}' AS query, CAST(rank AS INTEGER) AS rank, post_id, score, total FROM ({_ranked_sql(q, _UPDATED_INDEX_CTE)}) WHERE rank <= 10"
+    for q in DEFAULT_QUERIES)
 FREQUENT_TERMS_EXACT_SQL = f"""
 WITH t AS (SELECT id, list_distinct({_TOKENS.format('body')}) AS ts FROM posts),
 d AS (SELECT unnest(ts) AS term FROM t)
@@ -80,75 +87,32 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs and queries
 
 
-POSTINGS = "post_id long, term string, tf long, doc_len long"
-
-
-def write_index(posts: DataFrame, output_dir: str, step: int = 0) -> None:
-    """Store the postings and document lengths of ``posts`` under ``output_dir``, as one ``step`` of the index.
-
-    Postings are range-partitioned and sorted by term and post, so a term lookup reads few row
-    groups, and a common word's postings are shared out.
-    """
-    index = ops.postings(posts).repartitionByRange("term", "post_id").sortWithinPartitions("term", "post_id")
-    index.write.parquet(f"{output_dir}/postings/step={step}")
-    ops.document_lengths(posts).write.parquet(f"{output_dir}/doc_lengths/step={step}")
-
-
-def _steps(spark: SparkSession, index_dir: str, part: str) -> list[int]:
-    return [int(p.rsplit("=", 1)[1]) for p in glob_paths(spark, f"{index_dir}/{part}/step=*")]
-
-
-def _changed(spark: SparkSession, index_dir: str) -> DataFrame:
-    """(post_id, seq, step): posts that an update wrote anew or removed, with the last change it applied to them."""
-    if not _steps(spark, index_dir, "changed"):
-        return spark.createDataFrame([], "post_id long, seq long, step int")
-    return spark.read.schema("post_id long, seq long, step int").parquet(f"{index_dir}/changed")
-
-
-def _current(spark: SparkSession, index_dir: str, part: str, schema: str) -> DataFrame:
-    """The rows of ``part`` that no later update of their post replaced."""
-    latest = _changed(spark, index_dir).groupBy("post_id").agg(F.max("step").alias("_latest"))
-    rows = spark.read.schema(f"{schema}, step int").parquet(f"{index_dir}/{part}").join(latest, "post_id", "left")
-    return rows.filter(F.col("step") == F.coalesce("_latest", F.lit(0))).drop("step", "_latest")
-
-
-def stored_postings(spark: SparkSession, index_dir: str) -> DataFrame:
-    return _current(spark, index_dir, "postings", POSTINGS).select("post_id", "term", "tf", "doc_len")
-
-
 def build_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index every post body into a fresh folder; return the stored postings."""
     out = new_output_dir(spark, "post_index")
-    write_index(_posts(spark, tables_dir), out)
-    return stored_postings(spark, out)
+    post_index.create_index(_posts(spark, tables_dir), out, buckets=0)
+    return post_index.stored_postings(spark, out)
+
 
+def _updated_index(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of a new index of the stored posts, brought up to date with the committed post changes."""
+    out = new_output_dir(spark, "post_index")
+    post_index.create_index(_posts(spark, tables_dir), out)
+    post_index.update_index(spark, out, ops.post_changes(read_table(spark, tables_dir, "change_log")))
+    return out
 
-def update_stored_index(spark: SparkSession, index_dir: str, posts: DataFrame, changes: DataFrame) -> int:
-    """Bring a stored index of ``posts`` up to date with ``changes``; return how many posts were written anew.
 
-    Only the postings of changed posts are written. The list of those posts, written last, makes
-    them count, and tells the next call which changes are applied already.
-    """
-    applied = _changed(spark, index_dir).groupBy("post_id").agg(F.max("seq").alias("_applied"))
-    touched = cut_lineage(changes.groupBy("post_id").agg(F.max("seq").alias("seq")).join(applied, "post_id", "left")
-                          .filter(F.col("_applied").isNull() | (F.col("seq") > F.col("_applied"))).select("post_id", "seq"))
-    count = touched.count()
-    if count:
-        step = max(_steps(spark, index_dir, "postings")) + 1
-        before = posts.join(touched.select(F.col("post_id").alias("id")), "id", "left_semi")
-        write_index(ops.apply_post_changes(before, changes.join(touched.select("post_id"), "post_id", "left_semi")), index_dir, step)
-        touched.write.parquet(f"{index_dir}/changed/step={step}")
-    return count
+def update_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index the stored posts, bring that index up to date with the committed post changes, and return its postings."""
+    return post_index.stored_postings(spark, _updated_index(spark, tables_dir))
 
 
-def search_stored_index(spark: SparkSession, index_dir: str, query: str = DEFAULT_QUERY, page: int = 1,
-                        size: int = 10) -> DataFrame:
-    """Ranked search over an index written by ``write_index`` and kept up to date by ``update_stored_index``."""
-    stats = ops.length_stats(_current(spark, index_dir, "doc_lengths", "post_id long, doc_len long"))
-    return ops.search_index(spark, stored_postings(spark, index_dir), stats, query, page, size)
+def search_stored_index(spark: SparkSession, tables_dir: str, queries: list[str] | None = None, size: int = 10) -> DataFrame:
+    """First page and hit total for every query, from a stored index that committed post changes were applied to."""
+    return post_index.search_index(spark, _updated_index(spark, tables_dir), queries or DEFAULT_QUERIES, size=size)
 
 
-def post_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index of the stored posts, without writing it."""
     return ops.postings(_posts(spark, tables_dir))
 
@@ -171,14 +135,5 @@ def search_posts_batch(spark: SparkSession, tables_dir: str, queries: list[str]
     return ops.search_many(spark, _posts(spark, tables_dir), queries or DEFAULT_QUERIES, size)
 
 
-def update_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Index the stored posts, bring that index up to date with the committed post changes, and return its postings."""
-    posts = _posts(spark, tables_dir)
-    out = new_output_dir(spark, "post_index")
-    write_index(posts, out)
-    update_stored_index(spark, out, posts, ops.post_changes(read_table(spark, tables_dir, "change_log")))
-    return stored_postings(spark, out)
-
-
 def approx_frequent_terms(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     return ops.frequent_terms(_posts(spark, tables_dir), share)

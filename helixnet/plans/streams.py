@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from helixnet.plans import post_index
 from helixnet.session import new_output_dir
 from helixnet.sources import run_store
 from helixnet.sources.tables import read_table
@@ -39,7 +40,7 @@ def stream_follow_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "search_index_stream")
     search_index.run_search_index_stream(spark, tables_dir, read_table(spark, tables_dir, "posts"), out)
-    return search_index.current_index(spark, out)
+    return post_index.stored_postings(spark, out)
 
 
 def stream_run_imports(spark: SparkSession, tables_dir: str) -> DataFrame:

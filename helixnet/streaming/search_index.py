@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from helixnet.operators import search as ops
-from helixnet.session import glob_paths
-from helixnet.streaming.common import (committed_batches, compact, read_batches, run_until_caught_up, stream_table,
-                                       write_batch_once)
+from helixnet.plans import post_index
+from helixnet.streaming.common import run_until_caught_up, stream_table
 
 CHANGE_SCHEMA = StructType([
     StructField("seq", LongType()), StructField("entity", StringType()), StructField("op", StringType()),
@@ -20,78 +16,16 @@ CHANGE_SCHEMA = StructType([
 ])
 
 
-POSTING_SCHEMA = StructType([
-    StructField("post_id", LongType()), StructField("term", StringType()), StructField("tf", LongType()),
-    StructField("doc_len", LongType()),
-])
-SEEN_SCHEMA = StructType([
-    StructField("seq", LongType()), StructField("post_id", LongType()), StructField("op", StringType()),
-    StructField("has_body", BooleanType()), StructField("body", StringType()),
-])
-TOUCHED_SCHEMA = StructType([StructField("post_id", LongType())])
-
-
-def run_search_index_stream(spark: SparkSession, source_root: str, posts: DataFrame, out_dir: str) -> None:
-    """Apply each micro-batch of post changes to the index, touching only the changed posts.
-
-    The index is log-structured: ``base`` holds the postings of the starting posts, and
-    micro-batch n commits ``changes`` (the changes it saw), ``touched`` (the posts it
-    re-indexed) and ``deltas`` (their new postings). A changed post is rebuilt from every
-    change seen so far for it, in seq order, so late changes land in order and a late
-    update cannot revive a deleted post. A batch that already committed writes nothing
-    when replayed.
-    """
-    if not glob_paths(spark, f"{out_dir}/base/initial/*/_SUCCESS"):
-        ops.postings(posts).write.parquet(f"{out_dir}/base/initial/{uuid.uuid4().hex}")
-    changes = ops.post_changes(stream_table(spark, source_root, "change_log", CHANGE_SCHEMA))
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(spark, batch, f"{out_dir}/changes", batch_id)
-        seen = read_batches(spark, f"{out_dir}/changes", SEEN_SCHEMA, up_to=batch_id)
-        touched = seen.filter(F.col("batch_id") == batch_id).select("post_id").distinct()
-        history = seen.drop("batch_id").join(touched, "post_id", "left_semi").dropDuplicates(["seq"])
-        start = posts.join(touched.withColumnRenamed("post_id", "id"), "id", "left_semi")
-        write_batch_once(spark, touched, f"{out_dir}/touched", batch_id)
-        write_batch_once(spark, ops.postings(ops.apply_post_changes(start, history)), f"{out_dir}/deltas", batch_id)
-
-    run_until_caught_up(changes, f"{out_dir}/changes", f"{out_dir}/_checkpoint", "append", apply_batch)
-
-
-def _base(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame]:
-    """(batch id it covers, postings) of the newest base: a compacted one, else the starting one."""
-    compacted = []
-    for marker in glob_paths(spark, f"{out_dir}/base/upto=*/attempt=*/_SUCCESS"):
-        folder = marker.rsplit("/", 1)[0]
-        compacted.append((int(folder.rsplit("/", 2)[-2].split("=", 1)[1]), folder))
-    if compacted:
-        upto, folder = min(compacted, key=lambda t: (-t[0], t[1]))
-        return upto, spark.read.schema(POSTING_SCHEMA).parquet(folder)
-    folders = [m.rsplit("/", 1)[0] for m in glob_paths(spark, f"{out_dir}/base/initial/*/_SUCCESS")]
-    return -1, spark.read.schema(POSTING_SCHEMA).parquet(sorted(folders)[0])
-
-
-def current_index(spark: SparkSession, out_dir: str, up_to: int | None = None) -> DataFrame:
-    """The newest base, minus posts changed after it, plus each such post's postings from its latest batch."""
-    covered, base = _base(spark, out_dir)
-    latest = read_batches(spark, f"{out_dir}/touched", TOUCHED_SCHEMA, up_to=up_to, after=covered) \
-        .groupBy("post_id").agg(F.max("batch_id").alias("batch_id"))
-    deltas = read_batches(spark, f"{out_dir}/deltas", POSTING_SCHEMA, up_to=up_to, after=covered) \
-        .join(latest, ["post_id", "batch_id"], "left_semi")
-    return base.join(latest, "post_id", "left_anti").unionByName(deltas.drop("batch_id"))
-
-
-def compact_index(spark: SparkSession, out_dir: str) -> int | None:
-    """Write the current index as a new base covering every committed batch; fold the change history.
+def run_search_index_stream(spark: SparkSession, source_root: str, posts: DataFrame, out_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Apply each micro-batch of post changes to a stored index of ``posts``.
 
-    Later readers start from that base and apply only batches after it. Nothing is deleted.
+    A micro-batch reads the history of the buckets that its posts are in, and no others, and adds
+    the changed posts as one segment. A changed post is indexed anew from every change seen so far
+    for it, in seq order, so late changes land in order and a late update can't revive a deleted
+    post. The index remembers the last batch applied, so a replayed one changes nothing.
     """
-    done = committed_batches(spark, f"{out_dir}/deltas")
-    if not done:
-        return None
-    upto = max(done)
-    covered, _ = _base(spark, out_dir)
-    if covered >= upto:
-        return covered
-    current_index(spark, out_dir, up_to=upto).write.parquet(f"{out_dir}/base/upto={upto}/attempt={uuid.uuid4().hex}")
-    compact(spark, f"{out_dir}/changes", SEEN_SCHEMA, lambda rows: rows.dropDuplicates(["seq"]))
-    return upto
+    if not post_index.current_version(spark, out_dir):
+        post_index.create_index(posts, out_dir)
+    changes = ops.post_changes(stream_table(spark, source_root, "change_log", CHANGE_SCHEMA, max_files_per_trigger))
+    run_until_caught_up(changes, out_dir, f"{out_dir}/_checkpoint", "append",
+                        lambda batch, batch_id: post_index.update_index(spark, out_dir, batch, batch_id))

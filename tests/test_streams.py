@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helixnet.operators import maintenance, messaging, notifications as note_ops, search
+from helixnet.plans import post_index
 from helixnet.plans import runs as run_plans
 from helixnet.plans import streams
 from helixnet.sources import run_store
@@ -123,7 +124,7 @@ def test_search_index_stream_equals_update(spark, request, folder, scratch):
     posts = read_table(spark, tables, "posts")
     got = staged_run(spark, tables, scratch, ["change_log"],
                      lambda s, o: search_index.run_search_index_stream(spark, s, posts, o),
-                     lambda o: search_index.current_index(spark, o))
+                     lambda o: post_index.stored_postings(spark, o))
     changes = search.post_changes(read_table(spark, tables, "change_log"))
     assert_same(rows_of(got), rows_of(search.postings(search.apply_post_changes(posts, changes))))
 
@@ -201,7 +202,7 @@ def test_compacted_search_index_reads_the_same(spark, odd, scratch):
     posts = read_table(spark, odd, "posts")
     got = _compacting_run(spark, odd, scratch, ["change_log"],
                           lambda s, o: search_index.run_search_index_stream(spark, s, posts, o),
-                          lambda o: search_index.compact_index(spark, o),
-                          lambda o: search_index.current_index(spark, o))
+                          lambda o: post_index.merge_segments(spark, o),
+                          lambda o: post_index.stored_postings(spark, o))
     changes = search.post_changes(read_table(spark, odd, "change_log"))
     assert_same(rows_of(got), rows_of(search.postings(search.apply_post_changes(posts, changes))))
