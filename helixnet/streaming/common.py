@@ -10,6 +10,8 @@ checkpoint folder, so a restarted query resumes without losing or recounting row
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +81,18 @@ def run_until_caught_up(stream: DataFrame, sink: str, checkpoint: str, output_mo
     query.awaitTermination()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, on the executors' disks, which state with many entries per key needs."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def latest_snapshot(spark: SparkSession, sink: str) -> tuple[int, str] | None:
     """(up-to batch id, folder) of the newest committed compaction snapshot, or None."""
     best = None

@@ -9,11 +9,11 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from helixnet.operators.messaging import NEVER_READ
-from helixnet.streaming.common import compact, read_batches, run_until_caught_up, stream_table
+from helixnet.streaming.common import compact, read_batches, run_until_caught_up, state_on_disk, stream_table
 from helixnet.streaming.follows import ACTIVITY_SCHEMA
 
 MESSAGE_SCHEMA = StructType([
@@ -21,41 +21,46 @@ MESSAGE_SCHEMA = StructType([
     StructField("body", StringType()), StructField("timestamp", TimestampType()),
 ])
 COUNT_SCHEMA = StructType([StructField("id", LongType()), StructField("unread", LongType())])
-STATE_SCHEMA = "read long, ids array<long>, times array<long>"
 FLOOR_MICROS = int((NEVER_READ.timestamp()) * 1_000_000)
 
-# The group function below runs in Python workers; ship this module's code with the task so
+# The processor below runs in Python workers; ship this module's code with the task so
 # workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _present(v) -> bool:
-    return v is not None and not pd.isna(v)
+class UnreadMessages(StatefulProcessor):
+    """Per researcher: when they last read their inbox, how many messages are newer, and an entry for each of these.
 
-
-def update_unread(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per researcher: the latest read time and the ids and times of messages after it.
-
-    State grows only with unread messages; a read older than the kept one changes nothing,
-    a replayed message id is counted once, and a message at or before the read time is
-    already read whenever it arrives.
+    A new message touches its own entry only, however many are unread; it counts once, however
+    often it arrives. A read removes the entries up to its time, so a message at or before it is read
+    whenever it arrives. A read older than the last one changes nothing.
     """
-    read, pending = None, {}
-    if state.exists:
-        read, ids, times = state.get
-        pending = dict(zip(ids, times))
-    for pdf in batches:
-        stored = pdf["stored_read"].dropna()
-        reads = pdf.loc[pdf["kind"] == "r", "t"].dropna()
-        candidates = [v for v in (read, stored.max() if len(stored) else None, reads.max() if len(reads) else None)
-                      if _present(v)]
-        read = int(max(candidates)) if candidates else None
-        for mid, t in pdf.loc[pdf["kind"] == "m", ["id", "t"]].itertuples(index=False):
-            pending.setdefault(int(mid), int(t))
-    floor = read if read is not None else FLOOR_MICROS
-    pending = {i: t for i, t in pending.items() if t > floor}
-    state.update((read, list(pending.keys()), list(pending.values())))
-    yield pd.DataFrame({"id": [int(key[0])], "unread": [len(pending)]})
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.summary = handle.getValueState("summary", "read long, unread long")
+        self.times = handle.getMapState("times", "id long", "t long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        last, unread = self.summary.get() if self.summary.exists() else (FLOOR_MICROS, 0)
+        read, messages = last, {}
+        for frame in rows:
+            reads = pd.concat([frame["stored_read"], frame.loc[frame["kind"] == "r", "t"]]).dropna()
+            read = max(read, int(reads.max())) if len(reads) else read
+            sent = frame[frame["kind"] == "m"]
+            messages.update(zip(sent["id"].astype(int), sent["t"].astype(int)))
+        if read > last and unread:
+            for (message,) in [k for k, (t,) in self.times.iterator() if t <= read]:
+                self.times.removeKey((message,))
+                unread -= 1
+        for message, t in messages.items():
+            if t > read and not self.times.containsKey((message,)):
+                self.times.updateValue((message,), (t,))
+                unread += 1
+        self.summary.update((read, unread))
+        yield pd.DataFrame({"id": [int(key[0])], "unread": [unread]})
+
+    def close(self) -> None:
+        pass
 
 
 def run_unread_stream(spark: SparkSession, source_root: str, researchers: DataFrame, out_dir: str) -> None:
@@ -66,9 +71,9 @@ def run_unread_stream(spark: SparkSession, source_root: str, researchers: DataFr
         .select(F.col("researcher_id").alias("rid"), F.lit("r").alias("kind"), "id", F.unix_micros("ts").alias("t"))
     stored = researchers.select(F.col("id").alias("rid"), F.unix_micros("last_message_read_time").alias("stored_read"))
     events = messages.unionByName(reads).join(stored, "rid")
-    counts = events.groupBy("rid").applyInPandasWithState(
-        update_unread, COUNT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    run_until_caught_up(counts, f"{out_dir}/changes", f"{out_dir}/_checkpoint")
+    counts = events.groupBy("rid").transformWithStateInPandas(UnreadMessages(), COUNT_SCHEMA, "Update", "None")
+    with state_on_disk(spark):
+        run_until_caught_up(counts, f"{out_dir}/changes", f"{out_dir}/_checkpoint")
 
 
 def current_unread(spark: SparkSession, out_dir: str, researchers: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,49 @@ def test_unread_read_arriving_after_later_messages(spark, scratch):
     assert unread.current_unread(spark, out, people).collect()[0].unread == 1
 
 
+class _Entries(dict):
+    """A stand-in for the state of one researcher that counts the entries touched."""
+
+    touched = 0
+
+    def exists(self):
+        return bool(self)
+
+    def get(self):
+        return self["value"]
+
+    def update(self, value):
+        self["value"] = value
+
+    def containsKey(self, key):
+        self.touched += 1
+        return key in self
+
+    def updateValue(self, key, value):
+        self[key] = value
+
+    def removeKey(self, key):
+        del self[key]
+
+    def iterator(self):
+        self.touched += len(self)
+        return iter(list(self.items()))
+
+
+def test_a_message_touches_its_own_entry_only():
+    processor = unread.UnreadMessages()
+    processor.summary, processor.times = _Entries(), _Entries()
+
+    def send(*rows):
+        frame = pd.DataFrame(rows, columns=["kind", "id", "t"]).assign(stored_read=None)
+        return next(processor.handleInputRows((1,), iter([frame]), None))["unread"][0]
+
+    assert send(*[("m", i, i) for i in range(1, 1001)]) == 1000
+    processor.times.touched = 0
+    assert send(("m", 2000, 2000), ("m", 7, 7)) == 1001 and processor.times.touched == 2
+    assert send(("r", 1, 900)) == 101 and send(("r", 2, 800), ("m", 3, 3)) == 101 and len(processor.times) == 101
+
+
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_follow_stream_equals_batch(spark, request, folder, scratch):
     tables = request.getfixturevalue(folder)
