@@ -7,18 +7,28 @@ from pyspark.sql import functions as F
 
 from helixnet.functions.payloads import task_payload
 from helixnet.functions.times import epoch_seconds, iso_utc
+from helixnet.operators.paging import all_pages
 
 
-def post_documents(posts: DataFrame) -> DataFrame:
-    """(researcher_id, document): {"posts": [{"body", "timestamp"}, ...]} oldest first, ties by post id.
+def document_parts(posts: DataFrame, size: int = 1000) -> DataFrame:
+    """(researcher_id, part, parts, document): each author's posts oldest first, ties by post id, ``size`` per document.
 
-    Each author's posts are gathered into one document, as the export format requires; the
-    list is sorted by (timestamp, id) inside the aggregate, never on the driver.
+    A document is {"posts": [{"body", "timestamp"}, ...]}. Posts are placed by one distributed sort, so no
+    task holds more than a part of a very active author's posts.
     """
-    per_author = posts.groupBy("researcher_id").agg(
+    placed = all_pages(posts.select("researcher_id", "timestamp", "id", "body"), "researcher_id", [F.col("timestamp"), F.col("id")], size)
+    grouped = placed.groupBy("researcher_id", F.col("page").alias("part"), F.col("total_pages").alias("parts")).agg(
         F.sort_array(F.collect_list(F.struct("timestamp", "id", "body"))).alias("_p"))
     items = F.transform("_p", lambda x: F.struct(x["body"].alias("body"), iso_utc(x["timestamp"], "Z").alias("timestamp")))
-    return per_author.select("researcher_id", F.to_json(F.struct(items.alias("posts"))).alias("document"))
+    return grouped.select("researcher_id", "part", "parts", F.to_json(F.struct(items.alias("posts"))).alias("document"))
+
+
+def whole_documents(parts: DataFrame) -> DataFrame:
+    """(researcher_id, document): the parts of each author's export as one document."""
+    inner = F.substring("document", len('{"posts":[') + 1, F.length("document") - len('{"posts":[]}'))
+    in_order = F.sort_array(F.collect_list(F.struct("part", inner.alias("posts"))))
+    return parts.groupBy("researcher_id").agg(in_order.alias("_p")).select(
+        "researcher_id", F.concat(F.lit('{"posts":['), F.array_join("_p.posts", ","), F.lit("]}")).alias("document"))
 
 
 def export_progress(authors: DataFrame, progress: int, at) -> DataFrame:

@@ -18,16 +18,24 @@ SELECT researcher_id, to_json({'posts': list({'body': body,
 FROM posts GROUP BY researcher_id"""
 
 
+# Longer strings come back from a JSON file as a row of nulls unless the reader is told to take them.
+LONGEST_STRING = (1 << 31) - 1
+
+
 def write_post_exports(spark: SparkSession, posts: DataFrame, output_dir: str) -> DataFrame:
-    """Write one JSON document per author (JSON lines), and each export's progress before and after."""
+    """Write each author's posts as JSON documents of bounded size (JSON lines), and each export's progress before and after.
+
+    Returns one whole document per author.
+    """
     def report(authors: DataFrame, progress: int) -> None:
         export.export_progress(authors, progress, dt.datetime.now(dt.timezone.utc)).write.mode("append").parquet(f"{output_dir}/progress")
 
     report(posts.select("researcher_id").distinct(), 0)
-    export.post_documents(posts).write.json(f"{output_dir}/documents")
-    documents = spark.read.schema("researcher_id long, document string").json(f"{output_dir}/documents")
-    report(documents, 100)
-    return documents
+    export.document_parts(posts).write.json(f"{output_dir}/documents")
+    parts = spark.read.schema("researcher_id long, part int, parts long, document string").option("maxStringLen", LONGEST_STRING) \
+        .json(f"{output_dir}/documents")
+    report(parts.filter("part = parts").select("researcher_id"), 100)
+    return export.whole_documents(parts)
 
 
 def export_posts_json(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,20 @@ def test_export_progress_from_0_to_100(spark, small, scratch):
     assert len(times[0]) == len(times[100]) == documents.count()
 
 
+def test_very_active_authors_are_exported_whole(spark, scratch):
+    """One author with over 20 million characters of posts, written in parts, and one with a single post as long."""
+    posts = spark.range(3_001).selectExpr("id", "1L AS researcher_id", "timestamp_seconds(id DIV 2) AS timestamp", "repeat('word \"é\" ', 800) AS body") \
+        .unionByName(spark.range(1).selectExpr("id", "2L AS researcher_id", "timestamp_seconds(5) AS timestamp", "repeat('x', 21000000) AS body"))
+    documents = {r.researcher_id: json.loads(r.document)["posts"] for r in plans.write_post_exports(spark, posts, scratch).collect()}
+    assert len(documents[1]) == 3_001 and {p["body"] for p in documents[1]} == {'word "é" ' * 800}
+    assert [p["timestamp"] for p in documents[1]] == sorted(p["timestamp"] for p in documents[1])
+    assert documents[2] == [{"body": "x" * 21_000_000, "timestamp": "1970-01-01T00:00:05Z"}]
+    parts = spark.read.option("maxStringLen", plans.LONGEST_STRING).json(f"{scratch}/documents").filter("researcher_id = 1")
+    assert sorted(len(json.loads(r.document)["posts"]) for r in parts.collect()) == [1, 1000, 1000, 1000]
+    progress = spark.read.parquet(f"{scratch}/progress").collect()
+    assert sorted((r.researcher_id, json.loads(r.payload_json)["progress"]) for r in progress) == [(1, 0), (1, 100), (2, 0), (2, 100)]
+
+
 def test_language_held_out_accuracy(spark, medium):
     posts = read_table(spark, medium, "posts")
     labelled = posts.filter(F.col("language").isin("en", "es", "de"))
