@@ -29,6 +29,12 @@ def file_folders(files: DataFrame) -> DataFrame:
         .withColumn("run_time", parse_run_time(F.col("folder")))
 
 
+def folders_after(files: DataFrame, latest: dt.datetime | None) -> DataFrame:
+    """The rows of folders with a time strictly after ``latest``, or of all folders with a time if it is None."""
+    timed = file_folders(files).filter(F.col("run_time").isNotNull())
+    return timed if latest is None else timed.filter(F.col("run_time") > F.lit(latest).cast("timestamp"))
+
+
 def run_folder_times(runs: DataFrame, files: DataFrame) -> DataFrame:
     folders = runs.select(F.col("output_dir").alias("folder")).unionByName(
         files.select(folder_of(F.col("file_path")).alias("folder"))).distinct()

@@ -162,19 +162,22 @@ def run_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def import_run_folders(spark: SparkSession, store: str, files: DataFrame, researcher_id: int | None = None,
                        loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Import every result folder stamped strictly after the store's latest run.
+    """Import every result folder stamped strictly after the store's latest run; returns the imported rows as stored."""
+    latest = run_store.read_runs(spark, store).agg(F.max("timestamp")).first()[0]
+    return store_run_folders(spark, store, ops.folders_after(files, latest), researcher_id, loaded_at)
 
-    New run ids continue after the largest stored id, one per folder in (time, folder)
-    order. Each folder's rows are written before its run record (type CLI, status
-    complete, timestamp = folder time). Returns the imported rows as stored.
+
+def store_run_folders(spark: SparkSession, store: str, timed: DataFrame, researcher_id: int | None = None,
+                      loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Store result rows (with ``folder`` and ``run_time``) as one new run per folder.
+
+    Run ids continue after the largest stored id, in (time, folder) order. Each folder's rows are
+    written before its run record (type CLI, status complete, timestamp = folder time). Returns the
+    rows as stored.
     """
-    runs = run_store.read_runs(spark, store)
-    stats = runs.agg(F.max("timestamp").alias("latest"), F.max("id").alias("max_id")).first()
-    timed = ops.file_folders(files).filter(F.col("run_time").isNotNull())
-    if stats.latest is not None:
-        timed = timed.filter(F.col("run_time") > F.lit(stats.latest).cast("timestamp"))
+    max_id = run_store.read_runs(spark, store).agg(F.max("id")).first()[0]
     folders = global_positions(timed.select("folder", "run_time").distinct(), ["run_time", "folder"])
-    folders = folders.select("folder", "run_time", (F.col("pos") + F.lit((stats.max_id or 0) + 1)).alias("run_id"))
+    folders = folders.select("folder", "run_time", (F.col("pos") + F.lit((max_id or 0) + 1)).alias("run_id"))
     rows = ops.result_rows_as_stored(timed.join(folders.drop("run_time"), "folder")
                                       .select("run_id", "folder", "run_time", "row_index", *RESULT_COLUMNS))
     attempt = run_store.new_attempt()

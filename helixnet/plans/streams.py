@@ -49,4 +49,4 @@ def stream_run_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = f"{out}/store"
     run_store.seed_runs(store, runs)
     run_imports.run_import_stream(spark, tables_dir, store, f"{out}/_checkpoint")
-    return run_imports.imported_rows(spark, store, runs)
+    return run_imports.imported_rows(spark, store)

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from helixnet.session import glob_paths
 from helixnet.sources.tables import RESULT_COLUMNS
 
 RUN_SCHEMA = StructType([
@@ -59,7 +60,7 @@ def read_runs(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(RUN_SCHEMA).parquet(runs_path(store))
 
 
-def write_results(rows: DataFrame, store: str, attempt: str) -> None:
+def write_results(rows: DataFrame, store: str, attempt: str | Column) -> None:
     """Add result rows (with a ``run_id`` column) under their runs' partitions for ``attempt``."""
     # REBALANCE on run_id: AQE packs each run's rows into few files and splits a huge run across tasks.
     (rows.withColumn("attempt", F.lit(attempt)).hint("rebalance", "run_id")
@@ -72,7 +73,9 @@ def register_runs(run_rows: DataFrame, store: str) -> None:
 
 
 def visible_results(spark: SparkSession, store: str) -> DataFrame:
-    """Result rows of registered runs only."""
+    """Result rows of registered runs only; none if no result was ever stored."""
+    if not glob_paths(spark, results_path(store)):
+        return spark.createDataFrame([], RESULT_SCHEMA).drop("attempt")
     results = spark.read.schema(RESULT_SCHEMA).parquet(results_path(store))
     registered = read_runs(spark, store).select(F.col("id").alias("run_id"), F.col("results_attempt").alias("attempt"))
     return results.join(registered, ["run_id", "attempt"], "left_semi").drop("attempt")

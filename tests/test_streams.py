@@ -173,20 +173,21 @@ def test_search_index_stream_equals_update(spark, request, folder, scratch):
     assert_same(rows_of(got), rows_of(search.postings(search.apply_post_changes(posts, changes))))
 
 
-def test_run_import_stream_imports_each_folder_once(spark, odd, scratch):
-    stored = read_table(spark, odd, "runs")
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_run_import_stream_finds_every_row_of_split_folders(spark, request, folder, scratch):
+    """Every folder's rows come in three parts, with replays; the stream is stopped in between."""
+    tables = request.getfixturevalue(folder)
+    stored = read_table(spark, tables, "runs")
     store = os.path.join(scratch, "store")
     run_store.seed_runs(store, stored)
-    src = os.path.join(scratch, "src")
-    read_table(spark, odd, "run_result_files").write.parquet(os.path.join(src, "run_result_files.parquet"))
-    ckpt = os.path.join(scratch, "ckpt")
-    run_imports.run_import_stream(spark, src, store, ckpt)
-    got = run_imports.imported_rows(spark, store, stored)
-    expected = run_plans.import_run_folders(spark, _fresh_store(spark, stored, scratch), read_table(spark, odd, "run_result_files"))
-    assert got.count() == expected.count()
-    read_table(spark, odd, "run_result_files").write.mode("append").parquet(os.path.join(src, "run_result_files.parquet"))
-    run_imports.run_import_stream(spark, src, store, ckpt)
-    assert run_imports.imported_rows(spark, store, stored).count() == got.count()
+    got = staged_run(spark, tables, scratch, ["run_result_files"],
+                     lambda s, o: run_imports.run_import_stream(spark, s, store, f"{o}/_checkpoint"),
+                     lambda o: run_imports.imported_rows(spark, store))
+    expected = run_plans.import_run_folders(spark, _fresh_store(spark, stored, scratch), read_table(spark, tables, "run_result_files"))
+    assert_same(rows_of(got.select(expected.columns).drop("run_id")), rows_of(expected.drop("run_id")))
+    runs = got.groupBy("run_id").agg(F.countDistinct("folder").alias("folders")).collect()
+    assert {r.folders for r in runs} == {1} and len(runs) == expected.select("folder").distinct().count()
+    assert not {r.run_id for r in runs} & {r.id for r in stored.collect()}
 
 
 def _fresh_store(spark, stored, scratch):
