@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helixnet.operators.ordering import global_positions
@@ -46,7 +46,8 @@ def page_of_table(df: DataFrame, order: list[Column], page: int = 1, size: int =
                   rank_col: str = "rank") -> DataFrame:
     """Positions ((page-1)*size, page*size] of the whole table under ``order`` (a unique order).
 
-    A distributed top-k (TakeOrderedAndProject) keeps page*size rows; only those are numbered.
+    A distributed top-k (TakeOrderedAndProject) keeps page*size rows; only those are numbered. For
+    deep pages, or many of them, ``store_listing`` sorts the table once.
     """
     page = max(page, 1)
     top = df.orderBy(*order).limit(page * size)
@@ -54,6 +55,21 @@ def page_of_table(df: DataFrame, order: list[Column], page: int = 1, size: int =
     return top.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) > (page - 1) * size)
 
 
+def store_listing(df: DataFrame, order: list[Column], folder: str) -> None:
+    """Write ``df`` in ``order`` (a unique order) with every row's ``rank``, so that ``stored_page`` can start at any page."""
+    placed = global_positions(df, order, "_pos").select((F.col("_pos") + 1).alias("rank"), *df.columns)
+    placed.repartitionByRange("rank").sortWithinPartitions("rank").write.parquet(folder)
+
+
+def stored_page(spark: SparkSession, folder: str, page: int = 1, size: int = 10) -> DataFrame:
+    """One page of a stored listing, with paging totals. Any page costs the same.
+
+    The files know the ranks they hold, part by part, so the scan reads little more than the page.
+    """
+    page, rows = max(page, 1), spark.read.parquet(folder)
+    return page_summary(rows.filter(F.col("rank").between((page - 1) * size + 1, page * size)), rows.count(), page, size)
+
+
 def page_summary(page_rows: DataFrame, total_items: int, page: int, size: int) -> DataFrame:
     """Attach total_items, total_pages, has_next and has_prev (from the table's row count)."""
     page = max(page, 1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helixnet.functions.times import utc_day
 from helixnet.operators import graph, messaging, network
 from helixnet.operators import notifications as notification_ops
+from helixnet.operators.paging import store_listing
 from helixnet.session import new_output_dir
 from helixnet.sources.tables import read_table
 
@@ -252,6 +253,12 @@ def researcher_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.influence(researchers, follows)
 
 
+def store_researcher_directory(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Store the directory of researchers by name, whose pages ``stored_page`` then reads."""
+    researchers = read_table(spark, tables_dir, "researchers").select("id", "researcher_name")
+    store_listing(researchers, [F.col("researcher_name"), F.col("id")], folder)
+
+
 def researcher_directory_page(spark: SparkSession, tables_dir: str, page: int = 2, size: int = 10) -> DataFrame:
     (researchers,) = _t(spark, tables_dir, "researchers")
     return network.directory_page(researchers, page, size)

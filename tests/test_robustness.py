@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from helixnet.functions.payloads import decode_payload
 from helixnet.functions.times import iso_utc
 from helixnet.operators import language, messaging, search
+from helixnet.operators.paging import store_listing, stored_page
 from helixnet.plans import catalog, maintenance, network, runs
 from helixnet.sources import run_store
 from helixnet.sources.delimited import read_delimited
@@ -29,6 +30,25 @@ def test_browsing_queries_match_sql(spark, request, folder, query, sql):
     assert_same(rows_of(query(spark, tables)), duckdb_rows(sql, tables))
 
 
+def _rows_scanned(frame):
+    """How many rows the scan under a collected frame gave to the rest of its plan."""
+    plan = frame._jdf.queryExecution().executedPlan()
+    while plan.children().size():
+        plan = plan.children().head()
+    return plan.metrics().apply("numOutputRows").value()
+
+
+def test_any_page_of_a_stored_listing_reads_about_a_page(spark, small, scratch):
+    network.store_researcher_directory(spark, small, f"{scratch}/directory")
+    for page in (1, 2, 99):
+        assert_same(rows_of(stored_page(spark, f"{scratch}/directory", page).withColumn("rank", F.col("rank").cast("int"))),
+                    rows_of(network.researcher_directory_page(spark, small, page)))
+    store_listing(spark.range(2_000_000).select((F.col("id") * 7 % 2_000_000).alias("id")), [F.col("id")], f"{scratch}/ids")
+    rows = stored_page(spark, f"{scratch}/ids", 100_000)
+    assert [r.id for r in rows.collect()] == list(range(999_990, 1_000_000))
+    assert _rows_scanned(rows) <= 50_000
+
+
 def test_single_pages(spark, small):
     everything = network.listing_pages(spark, small)
     assert_same(rows_of(network.listing_pages(spark, small, page=2)), rows_of(everything.filter("page = 2")))
