@@ -57,12 +57,13 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         # Large star: every node links its larger neighbours to its smallest neighbour.
         both = links.select(F.col("hi").alias("node"), F.col("lo").alias("other")) \
             .unionByName(links.select(F.col("lo").alias("node"), F.col("hi").alias("other")))
-        least = both.groupBy("node").agg(F.min("other").alias("least"))
+        # Stored, here and below, so that the join can split the links of a node with very many.
+        least = cut_lineage(both.groupBy("node").agg(F.min("other").alias("least")))
         links = both.filter("other > node").join(least, "node") \
             .select(F.col("other").alias("hi"), F.least("node", "least").alias("lo")).distinct()
         links = cut_lineage(links)
         # Small star: every node links itself and its smaller neighbours to the smallest of them.
-        least = links.groupBy("hi").agg(F.min("lo").alias("least"))
+        least = cut_lineage(links.groupBy("hi").agg(F.min("lo").alias("least")))
         moved = links.join(least, "hi").filter("lo != least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
         links = cut_lineage(moved.unionByName(least.select("hi", F.col("least").alias("lo"))).distinct())
     return nodes.select("id").join(links.select(F.col("hi").alias("id"), "lo"), "id", "left") \

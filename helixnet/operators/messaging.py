@@ -13,6 +13,7 @@ from helixnet.functions.times import epoch_seconds
 from helixnet.operators.ordering import global_positions
 from helixnet.operators.paging import page_per_key
 from helixnet.operators.quality import BODY_LIMIT
+from helixnet.session import cut_lineage
 
 # A researcher who never opened the inbox has read everything before this instant.
 NEVER_READ = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
@@ -108,7 +109,8 @@ def running_unread(screened: DataFrame, researchers: DataFrame) -> DataFrame:
     sent = F.col("refusal").isNull()
     reads = researchers.select(F.col("id").alias("recipient_id"), F.coalesce("last_message_read_time", read_floor()).alias("_read"))
     counted = global_positions(screened.filter(sent).join(reads, "recipient_id").filter(F.col("timestamp") > F.col("_read")).select(*order), order)
-    first = counted.groupBy("recipient_id").agg(F.min("pos").alias("_first"))
+    # Stored, so that the join can split a busy inbox.
+    first = cut_lineage(counted.groupBy("recipient_id").agg(F.min("pos").alias("_first")))
     numbers = counted.join(first, "recipient_id").select("id", (F.col("pos") - F.col("_first") + 1).alias("_number"))
     return screened.join(numbers, "id", "left").select(
         "id", "recipient_id", "timestamp", sent.alias("sent"), F.when(sent, F.coalesce("_number", F.lit(0))).cast("bigint").alias("unread"))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from helixnet.operators import dedup, genes, network
+from helixnet.operators import dedup, genes, graph, messaging, network
 
 
 @pytest.fixture()
@@ -56,3 +56,22 @@ def test_hot_author_feed_is_exact(spark, skew_conf):
                       reverse=True)[:10]
         got = [r.post_id for r in sorted((r for r in feed if r.viewer_id == viewer), key=lambda r: r.rank)]
         assert got == [p.id for p in mine]
+
+
+def test_busy_inbox_is_split_and_exact(spark, skew_conf):
+    people = spark.createDataFrame([(i, None) for i in range(100)], "id long, last_message_read_time timestamp")
+    sent = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, id % 100, 7) AS recipient_id", "timestamp_seconds(1700000000 + id) AS timestamp", "string(NULL) AS refusal")
+    handled = messaging.running_unread(sent, people)
+    counts = {}
+    for r in sorted(handled.collect(), key=lambda r: r.id):
+        counts[r.recipient_id] = counts.get(r.recipient_id, 0) + 1
+        assert r.unread == counts[r.recipient_id]
+    assert "skew=true" in handled._jdf.queryExecution().executedPlan().toString().lower()
+
+
+def test_hub_of_a_component_is_split_and_exact(spark, skew_conf):
+    """One node has most links; another component is a chain."""
+    edges = spark.range(1, 6000).selectExpr("id AS src", "IF(id < 5000, 0, id - 1) AS dst").filter("src != 5000")
+    nodes = spark.range(6000)
+    got = dict(map(tuple, graph.connected_components(spark, nodes, edges).collect()))
+    assert got == {i: 0 if i < 5000 else 5000 for i in range(6000)}
