@@ -38,7 +38,8 @@ def name_blocks(blocks: DataFrame, weigh: Callable[[str], Column] = F.xxhash64)
     """
     hashed = blocks.withColumn("hash", weigh("block"))
     names = cut_lineage(_named(hashed.select("hash", "block").distinct(), ["hash", "block"]).drop("block"))
-    by_hash = names.groupBy("hash").agg(F.min("name").alias("name"), F.count(F.lit(1)).alias("contents"))
+    # Stored, so that the join can split the rows of a very common block.
+    by_hash = cut_lineage(names.groupBy("hash").agg(F.min("name").alias("name"), F.count(F.lit(1)).alias("contents")))
     named = hashed.drop("block").distinct().join(by_hash.filter("contents = 1"), "hash").drop("hash", "contents")
     shared = by_hash.filter("contents > 1").select("hash")
     if shared.isEmpty():

@@ -131,7 +131,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
     links = fingerprint_links(distinct.select("fp"), max_bits)
     groups = connected_components(docs.sparkSession, distinct.select(F.col("fp").alias("id")), links)
     named = distinct.join(groups.withColumnRenamed("id", "fp"), "fp")
-    smallest = named.groupBy("component_id").agg(F.min("smallest").alias("first"))
-    named = named.join(smallest, "component_id").select("fp", "first")
+    # Both are stored, so that the joins can split a very large component and the copies of a very common text.
+    smallest = cut_lineage(named.groupBy("component_id").agg(F.min("smallest").alias("first")))
+    named = cut_lineage(named.join(smallest, "component_id").select("fp", "first"))
     return prints.join(named, "fp").select(F.col("_key").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                                            F.col("first").alias("component_id"))

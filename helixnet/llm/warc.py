@@ -18,6 +18,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helixnet.operators.graph import connected_components
+from helixnet.session import cut_lineage
+
 PAGES_PER_FILE = 20_000
 BATCH_BYTES = 4 << 20
 
@@ -55,7 +58,8 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     rows = pages.select(F.coalesce(F.col(key).cast("string"), F.lit("")).alias("key"), F.col(key).alias("order"),
                         F.regexp_replace(F.col(url), r"[\r\n]+", "").alias("url"), F.coalesce(payload, F.lit("")).alias("payload"))
     rows = rows.withColumn("digest", sha1_base32(F.col("payload"))).withColumn("bytes", F.octet_length("payload"))
-    responses = rows.filter(F.col("bytes") >= revisit_from).groupBy("digest").agg(F.max("order").alias("kept"))
+    # Stored first, so that the join can split the copies of a very common payload.
+    responses = cut_lineage(rows.filter(F.col("bytes") >= revisit_from).groupBy("digest").agg(F.max("order").alias("kept")))
     rows = rows.join(responses, "digest", "left")
 
     def name(of: Column, part: str) -> Column:
@@ -136,25 +140,47 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(read, RECORD)
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
-    """One nested row per capture: ``capture_id``, ``request``, ``response`` (or revisit) and ``metadata``.
+def _capture_roots(records: DataFrame, main: Column) -> DataFrame:
+    """(record_id, root): what the records that name others, or are named, belong to; equal roots exactly for one capture.
 
-    Records belong together when one names another in ``WARC-Concurrent-To``, in either direction
-    or through a third, as metadata about a request does. The capture's id is that of its response. Parts
-    that are missing are null, and of parts that occur twice the smallest record id counts.
+    Nearly all records name their response or are named by it, so a step or two leads to it. Only names
+    that still join different roots, as those of metadata about several records do, need connected components.
     """
-    main = F.coalesce(F.col("type").isin("response", "revisit", "resource"), F.lit(False))
-    links = records.select("record_id", main.alias("main"), F.explode("concurrent_to").alias("other"))
-    links = links.select(F.when(F.col("main"), F.col("other")).otherwise(F.col("record_id")).alias("record_id"),
+    names = cut_lineage(records.select("record_id", main.alias("main"), F.explode("concurrent_to").alias("other")))
+    links = names.select(F.when(F.col("main"), F.col("other")).otherwise(F.col("record_id")).alias("record_id"),
                          F.when(F.col("main"), F.col("record_id")).otherwise(F.col("other")).alias("of"))
     links = links.groupBy("record_id").agg(F.min("of").alias("of"))
     further = links.select(F.col("record_id").alias("of"), F.col("of").alias("root"))
-    roots = links.join(further, "of", "left").select("record_id", F.coalesce("root", "of").alias("root"))
+    roots = cut_lineage(links.join(further, "of", "left").select("record_id", F.coalesce("root", "of").alias("root")))
+
+    def with_root(frame: DataFrame, column: str, root: str) -> DataFrame:
+        found = roots.select(F.col("record_id").alias(column), F.col("root").alias("_root"))
+        return frame.join(found, column, "left").withColumn(root, F.coalesce("_root", column)).drop("_root")
+
+    apart = cut_lineage(with_root(with_root(names, "record_id", "src"), "other", "dst").filter("src != dst").select("src", "dst").distinct())
+    if apart.isEmpty():
+        return roots
+    ends = apart.select(F.col("src").alias("id")).unionByName(apart.select(F.col("dst").alias("id"))).distinct()
+    joined = cut_lineage(connected_components(records.sparkSession, ends, apart))
+    # The roots themselves may have no root yet.
+    roots = roots.unionByName(ends.join(roots, F.col("id") == F.col("record_id"), "left_anti").select(F.col("id").alias("record_id"), F.col("id").alias("root")))
+    return roots.join(joined.withColumnRenamed("id", "root"), "root", "left").select("record_id", F.coalesce("component_id", "root").alias("root"))
+
+
+def assemble_captures(records: DataFrame) -> DataFrame:
+    """One nested row per capture: ``capture_id``, ``request``, ``response`` (or revisit) and ``metadata``.
+
+    Records belong together when names in ``WARC-Concurrent-To`` connect them, in either direction and
+    over any number of other records. The capture's id is that of its response. Parts that are missing are
+    null, and of parts that occur twice the smallest record id counts. No records give no captures.
+    """
+    main = F.coalesce(F.col("type").isin("response", "revisit", "resource"), F.lit(False))
+    roots = _capture_roots(records, main)
     whole = F.struct(*[c for c in records.columns if c != "concurrent_to"])
 
     def part(wanted: Column) -> Column:
         return F.min_by(F.when(wanted, whole), F.when(wanted, F.col("record_id")))
 
-    return records.join(roots, "record_id", "left") \
-        .groupBy(F.when(main, F.col("record_id")).otherwise(F.coalesce("root", "record_id")).alias("capture_id")) \
-        .agg(part(F.col("type") == "request").alias("request"), part(main).alias("response"), part(F.col("type") == "metadata").alias("metadata"))
+    return records.join(roots, "record_id", "left").groupBy(F.coalesce("root", "record_id").alias("_root")) \
+        .agg(part(F.col("type") == "request").alias("request"), part(main).alias("response"), part(F.col("type") == "metadata").alias("metadata")) \
+        .select(F.coalesce("response.record_id", "_root").alias("capture_id"), "request", "response", "metadata")

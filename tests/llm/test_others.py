@@ -46,6 +46,17 @@ def test_records_assemble_through_a_third(spark):
     assert got == {"r": ["q", "r", "m"], "lost": ["alone", None, None]}
 
 
+def test_records_assemble_however_they_name_each_other(spark):
+    """Metadata naming both other records, a chain over four records, two captures joined by their metadata, and no names."""
+    rows = [("q1", "request", []), ("r1", "response", []), ("m1", "metadata", ["q1", "r1"]),
+            ("a2", "metadata", ["b2"]), ("b2", "metadata", ["c2"]), ("c2", "request", ["d2"]), ("d2", "response", []),
+            ("r3", "response", []), ("r4", "revisit", []), ("m3", "metadata", ["r4", "r3"]), ("r5", "response", [])]
+    frame = spark.createDataFrame([(i, t, c, *[None] * 7) for i, t, c in rows], warc.RECORD)
+    got = {r.capture_id: [p and p.record_id for p in (r.request, r.response, r.metadata)] for r in warc.assemble_captures(frame).collect()}
+    assert got == {"r1": ["q1", "r1", "m1"], "d2": ["c2", "d2", "a2"], "r3": [None, "r3", "m3"], "r5": [None, "r5", None]}
+    assert warc.assemble_captures(frame.limit(0)).collect() == []
+
+
 def test_damaged_archive_is_an_error():
     import io
 
