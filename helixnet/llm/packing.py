@@ -1,7 +1,7 @@
 """Packing documents into token sequences of fixed length, as a cutting-stock problem.
 
 Documents longer than a sequence are cut into full pieces and a rest. The lengths of all
-pieces, rounded up to a few hundred steps, form a histogram, and a pattern says how many
+pieces, rounded up to a few hundred steps, form a histogram (short pieces are bundled first), and a pattern says how many
 pieces of each step share one sequence. A linear program chooses how often to use each
 pattern; new patterns come from a knapsack over the program's prices until none saves anything. The
 rounded pattern counts are then filled with the pieces, ranked by length.
@@ -10,6 +10,7 @@ rounded pattern counts are then filled with the pieces, ranked by length.
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -107,32 +108,61 @@ def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", key: str =
     return rows.mapInPandas(cut, schema)
 
 
+def bundled(counts: dict[int, int], length: int, step: int) -> dict[int, deque[tuple[int, int, int]]]:
+    """Pieces of equal length in bundles that fill whole steps as well as possible, so that rounding wastes little.
+
+    ``counts`` gives the number of pieces of each length, which are ranked by length. Returns, per size in
+    steps, runs of bundles: (rank of the first piece, pieces in a bundle, bundles).
+    """
+    runs: dict[int, deque[tuple[int, int, int]]] = defaultdict(deque)
+    rank = 0
+    for size, count in sorted(counts.items()):
+        pieces = min(range(1, max(1, min(count, length // 2 // size)) + 1), key=lambda k: (-k * size % step / (k * size), k))
+        for each, bundles in ((pieces, count // pieces), (count % pieces, 1)):
+            if each:
+                runs[min(-(-each * size // step), length // step)].append((rank, each, bundles))
+                rank += each * bundles
+    return runs
+
+
+def _take(runs: deque[tuple[int, int, int]], count: int) -> Iterator[tuple[int, int, int]]:
+    """Remove ``count`` bundles from the front of ``runs``, run by run."""
+    while count:
+        rank, each, bundles = runs.popleft()
+        taken = min(count, bundles)
+        if taken < bundles:
+            runs.appendleft((rank + each * taken, each, bundles - taken))
+        yield rank, each, taken
+        count -= taken
+
+
 def pack_pieces(pieces: DataFrame, length: int = 4096) -> DataFrame:
     """``pieces`` plus ``sequence_id`` and ``offset``, their place among sequences of ``length`` tokens."""
     step = -(-length // STEPS)
     pieces = cut_lineage(pieces)
     # At most one row for each possible length.
-    counts = dict(map(tuple, pieces.groupBy("length").count().collect()))
+    runs = bundled(dict(map(tuple, pieces.groupBy("length").count().collect())), length, step)
     demand = np.zeros(length // step + 1, np.int64)
-    for size, count in counts.items():
-        demand[min(-(-size // step), len(demand) - 1)] += count
+    for size, of_size in runs.items():
+        demand[size] = sum(bundles for *_, bundles in of_size)
 
-    # Pieces are ranked by length. Each range of ranks fills one slot of one pattern's sequences.
-    next_rank = np.cumsum(demand) - demand
+    # Each range of ranks fills one slot of one pattern's sequences, a bundle in each.
     ranges, sequence = [], 0
     for pattern, count in cutting_patterns(demand):
         for s in np.flatnonzero(pattern):
             for _ in range(pattern[s]):
-                ranges.append((next_rank[s], sequence))
-                next_rank[s] += count
+                first = sequence
+                for rank, each, bundles in _take(runs[s], count):
+                    ranges.append((rank, each, first))
+                    first += bundles
         sequence += count
-    firsts, sequences = np.array(sorted(ranges), np.int64).reshape(-1, 2).T
+    firsts, in_bundle, sequences = np.array(sorted(ranges), np.int64).reshape(-1, 3).T
 
     def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             ranks = frame.pop("rank").to_numpy()
             at = np.searchsorted(firsts, ranks, side="right") - 1
-            frame["sequence_id"] = sequences[at] + ranks - firsts[at]
+            frame["sequence_id"] = sequences[at] + (ranks - firsts[at]) // in_bundle[at]
             yield frame
 
     ranked = global_positions(pieces, ["length", *[c for c in pieces.columns if c != "length"]], "rank")

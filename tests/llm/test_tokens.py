@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from helixnet.llm.packing import cutting_patterns, pack_documents
+from helixnet.llm.packing import cutting_patterns, pack_documents, pack_pieces
 from helixnet.llm.queries import tokenizer_file
 from helixnet.llm.token_counts import count_tokens
 from helixnet.sources.tables import read_table
@@ -63,3 +63,17 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(none, tokenizer_file("word_bpe_49k.json")).count() == 0
     assert os.path.exists(tokenizer_file("byte_bpe_50k.json")) and count_tokens(none, tokenizer_file("byte_bpe_50k.json")).count() == 0
+
+
+@pytest.mark.parametrize("longest,share", [(1, 0.98), (40, 0.98), (700, 0.98), (5000, 0.97)])
+def test_padding_is_small_whatever_the_lengths(spark, longest, share):
+    """With many long pieces, the patterns that round down leave up to one sequence for each size."""
+    lengths = np.minimum(np.random.default_rng(2).integers(1, longest + 1, 20_000), 4096).tolist()
+    packed = pack_pieces(spark.createDataFrame(list(enumerate(lengths)), "id long, length long")).collect()
+    filled = defaultdict(list)
+    for r in packed:
+        filled[r.sequence_id].append((r.offset, r.length))
+    for pieces in filled.values():
+        ends = [0, *np.cumsum([n for _, n in sorted(pieces)])]
+        assert [at for at, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 4096
+    assert len(packed) == 20_000 and sum(lengths) >= share * 4096 * (len(filled) - 1)
