@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from helixnet.functions.identity import avatar_url
 from helixnet.functions.times import iso_utc
+from helixnet.operators.messaging import read_floor, unread_counts
+from helixnet.operators.ordering import global_positions
 from helixnet.operators.paging import all_pages, page_of_table, page_per_key, page_summary
+from helixnet.session import cut_lineage
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
@@ -257,3 +260,42 @@ def listing_pages(researchers: DataFrame, posts: DataFrame, messages: DataFrame,
     items = items.join(researchers.select(F.col("id").alias("researcher_id")), "researcher_id", "left_semi")
     return all_pages(items, ["listing", "researcher_id"], [F.col("_time").desc(), F.col("_tie")], size, page) \
         .select("listing", "researcher_id", "page", "rank", "item_id", "total_items", "total_pages")
+
+
+def later_events(points: DataFrame, events: DataFrame) -> DataFrame:
+    """``points`` (point, key, t) plus ``later``: how many ``events`` (key, t) of the same key are strictly later.
+
+    Events and points are sorted together. A point's place among all rows, less its place among the points,
+    is the number of events before it, and a last point for every key gives the number up to the key's end.
+    So no event meets a point, and a key with very many of either is spread over many tasks.
+    """
+    ends = points.select("key").distinct().select(F.lit(0).cast("bigint").alias("point"), "key", F.lit("9999-12-31").cast("timestamp").alias("t"), F.lit(True).alias("end"))
+    rows = cut_lineage(points.select(F.col("point").cast("bigint"), "key", "t", F.lit(False).alias("end")).unionByName(ends).withColumn("is_point", F.lit(True)))
+    every = rows.unionByName(events.filter("t IS NOT NULL").select("key", "t", F.lit(False).alias("is_point")), allowMissingColumns=True)
+    order = ["key", "t", "is_point", "end", "point"]
+    among_all = global_positions(every.select(*order), order, "_all").filter("is_point").select("key", "end", "point", "_all")
+    among_points = global_positions(rows.select(*order), order, "_own").select("key", "end", "point", "_own")
+    before = cut_lineage(among_all.join(among_points, ["key", "end", "point"]).select("key", "end", "point", (F.col("_all") - F.col("_own")).alias("before")))
+    last = cut_lineage(before.filter("end").select("key", F.col("before").alias("upto")))
+    return before.filter("NOT end").join(last, "key").select("point", "key", (F.col("upto") - F.col("before")).alias("later"))
+
+
+def unseen_activity(researchers: DataFrame, follows: DataFrame, posts: DataFrame, runs: DataFrame, messages: DataFrame) -> DataFrame:
+    """What every researcher missed since they were last seen: posts and runs of those they follow, and unread messages."""
+    seen = researchers.select(F.col("id").alias("follower_id"), F.coalesce("last_seen", read_floor()).alias("t"))
+    sources = cut_lineage(edge_set(follows).filter("follower_id != followed_id").join(seen, "follower_id"))
+    kinds = {"post": posts, "run": runs}
+    points = sources.select(F.col("follower_id").alias("point"), "t", F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col("followed_id").alias("id")) for kind in kinds])).alias("key"))
+    events = [rows.select(F.struct(F.lit(kind).alias("kind"), F.col("researcher_id").alias("id")).alias("key"), F.col("timestamp").alias("t"))
+              for kind, rows in kinds.items()]
+    later = later_events(points, events[0].unionByName(events[1])).filter("later > 0").groupBy(F.col("point").alias("id")).agg(
+        F.sum(F.when(F.col("key.kind") == "post", F.col("later"))).alias("new_posts"),
+        F.count(F.when(F.col("key.kind") == "post", True)).alias("authors"),
+        F.sum(F.when(F.col("key.kind") == "run", F.col("later"))).alias("new_runs"))
+    # Stored, so that the join can split the followers of a popular author.
+    newest = cut_lineage(posts.groupBy(F.col("researcher_id").alias("followed_id")).agg(F.max(F.struct("timestamp", "id")).alias("newest")))
+    newest = sources.join(newest, "followed_id").filter("newest.timestamp > t").groupBy(F.col("follower_id").alias("id")).agg(F.max("newest").alias("newest"))
+    return unread_counts(researchers, messages).join(later, "id", "left").join(newest, "id", "left").select(
+        "id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("new_posts", "authors")], F.col("newest.id").alias("newest_post_id"),
+        F.coalesce("new_runs", F.lit(0)).cast("bigint").alias("new_runs"), "unread")

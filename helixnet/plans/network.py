@@ -123,6 +123,14 @@ WITH d AS (
   UNION ALL SELECT CAST(timestamp AS DATE), 0, 1, 0 FROM messages
   UNION ALL SELECT CAST(ts AS DATE), 0, 0, 1 FROM (SELECT DISTINCT id, ts FROM activity_events))
 SELECT day, sum(p) AS posts, sum(m) AS messages, sum(e) AS events FROM d GROUP BY day"""
+UNSEEN_ACTIVITY_SQL = f"""
+WITH s AS (SELECT DISTINCT r.id, f.followed_id, coalesce(r.last_seen, TIMESTAMPTZ '1900-01-01 00:00:00+00') AS seen
+           FROM researchers r JOIN follows f ON f.follower_id = r.id WHERE f.followed_id <> r.id),
+p AS (SELECT s.id, count(*) AS new_posts, count(DISTINCT s.followed_id) AS authors, arg_max(p.id, (p.timestamp, p.id)) AS newest_post_id
+      FROM s JOIN posts p ON p.researcher_id = s.followed_id AND p.timestamp > s.seen GROUP BY s.id),
+n AS (SELECT s.id, count(*) AS new_runs FROM s JOIN runs n ON n.researcher_id = s.followed_id AND n.timestamp > s.seen GROUP BY s.id)
+SELECT u.id, coalesce(new_posts, 0) AS new_posts, coalesce(authors, 0) AS authors, newest_post_id, coalesce(new_runs, 0) AS new_runs, unread
+FROM ({UNREAD_COUNTS_SQL}) u LEFT JOIN p USING (id) LEFT JOIN n USING (id)"""
 UNREAD_COUNT_NOTIFICATIONS_SQL = """
 SELECT r.id AS researcher_id, 'unread_message_count' AS name,
        CAST(count(*) FILTER (WHERE m.timestamp > coalesce(r.last_message_read_time,
@@ -320,3 +328,8 @@ SELECT listing, r, CAST(ceil(rank / 10.0) AS INTEGER), CAST(rank AS INTEGER), it
 def listing_pages(spark: SparkSession, tables_dir: str, page: int | None = None, size: int = 10) -> DataFrame:
     """Every page of each researcher's posts, inbox, runs, followers and followed researchers, with paging totals."""
     return network.listing_pages(*_t(spark, tables_dir, "researchers", "posts", "messages", "runs", "follows"), page, size)
+
+
+def unseen_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every researcher missed since their last visit."""
+    return network.unseen_activity(*_t(spark, tables_dir, "researchers", "follows", "posts", "runs", "messages"))

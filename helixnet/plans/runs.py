@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from helixnet.functions.missing import NA_TOKENS
 from helixnet.functions.times import folder_of, parse_run_time, stamp_folder
+from helixnet.operators import enrichment
 from helixnet.operators import runs as ops
 from helixnet.operators.ordering import global_positions
 from helixnet.operators.paging import all_pages
@@ -337,3 +338,8 @@ def gene_annotation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each annotation of each gene first and last appeared in a finished run, and whether it is still current."""
     runs, results = _t(spark, tables_dir, "runs", "run_results")
     return ops.annotation_history(runs, results)
+
+
+def run_family_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The protein families over-represented among the genes of each finished run."""
+    return enrichment.family_enrichment(*_t(spark, tables_dir, "runs", "run_results"))

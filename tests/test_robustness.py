@@ -23,8 +23,8 @@ T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 @pytest.mark.parametrize("folder", ["small", "odd"])
 @pytest.mark.parametrize("query,sql", [
     (runs.run_results_page, runs.RUN_RESULTS_PAGE_SQL), (runs.gene_annotation_history, runs.GENE_ANNOTATION_HISTORY_SQL),
-    (network.listing_pages, network.LISTING_PAGES_SQL), (maintenance.orphan_references, maintenance.ORPHAN_REFERENCES_SQL)],
-    ids=["run_results_page", "gene_annotation_history", "listing_pages", "orphan_references"])
+    (network.listing_pages, network.LISTING_PAGES_SQL), (network.unseen_activity, network.UNSEEN_ACTIVITY_SQL), (maintenance.orphan_references, maintenance.ORPHAN_REFERENCES_SQL)],
+    ids=["run_results_page", "gene_annotation_history", "listing_pages", "unseen_activity", "orphan_references"])
 def test_browsing_queries_match_sql(spark, request, folder, query, sql):
     tables = request.getfixturevalue(folder)
     assert_same(rows_of(query(spark, tables)), duckdb_rows(sql, tables))

@@ -1,15 +1,21 @@
 import datetime as dt
+import math
 import os
 import re
+from collections import defaultdict
+from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from helixnet.functions.payloads import decode_payload
 from helixnet.functions.times import parse_run_time
 from helixnet.operators import runs as run_ops
+from helixnet.operators.enrichment import upper_tail
 from helixnet.plans import notifications, runs
 from helixnet.sources import run_store
+from helixnet.sources.tables import read_table
 from tests.compare import assert_same, duckdb_rows, rows_of
 
 ORACLE_CASES = [
@@ -200,3 +206,33 @@ def test_fresh_notification_replaces_same_name(spark):
     fresh = spark.createDataFrame([(1, "test1", 3.0, '"c"')], "researcher_id long, name string, timestamp double, payload_json string")
     got = sorted((r.name, r.payload_json) for r in ops.replace_notifications(current, fresh).collect())
     assert got == [("test1", '"c"'), ("test2", '"b"')]
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_family_enrichment_equals_exact_fractions(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    finished = {r.id for r in read_table(spark, tables, "runs").collect() if r.status in ("complete", "completed")}
+    held = {(r.run_id, m[0], r.gene_stable_id) for r in read_table(spark, tables, "run_results").collect()
+            if r.run_id in finished and (m := re.search("PTHR[0-9]+", r.panther_id or ""))}
+    of_run, of_family, hits = defaultdict(set), defaultdict(set), defaultdict(set)
+    for run, family, gene in held:
+        of_run[run].add(gene), of_family[family].add(gene), hits[run, family].add(gene)
+    everything = len({gene for *_, gene in held})
+    chances = {}
+    for (run, family), genes in hits.items():
+        drawn, marked = len(of_run[run]), len(of_family[family])
+        ways = sum(math.comb(marked, k) * math.comb(everything - marked, drawn - k) for k in range(len(genes), min(drawn, marked) + 1))
+        chances[run, family] = float(Fraction(ways, math.comb(everything, drawn)))
+    got = {(r.run_id, r.family): r for r in runs.run_family_enrichment(spark, tables).collect()}
+    assert set(got) == set(chances)
+    for (run, family), r in got.items():
+        mine = [p for (other, _), p in chances.items() if other == run]
+        assert (r.hits, r.run_genes, r.family_genes, r.all_genes) == (len(hits[run, family]), len(of_run[run]), len(of_family[family]), everything)
+        assert r.p_value == pytest.approx(chances[run, family], rel=1e-8)
+        adjusted = min(p * len(mine) / sum(q <= p * (1 + 1e-9) for q in mine) for p in mine if p >= chances[run, family] * (1 - 1e-9))
+        assert r.q_value == pytest.approx(adjusted, rel=1e-6)
+
+
+def test_chances_of_common_families():
+    """The first term is far below the smallest double, though the sum is near 1."""
+    assert upper_tail(*(np.array([n]) for n in (1, 9000, 9000, 20000)))[0] == pytest.approx(1.0)
