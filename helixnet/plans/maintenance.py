@@ -7,13 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helixnet.operators import dedup, messaging, quality
+from helixnet.operators import genes as gene_ops
 from helixnet.operators import maintenance as ops
-from helixnet.operators import messaging, quality
 from helixnet.operators.profiles import patch_profiles as replay_patches
 from helixnet.plans.catalog import annotation_catalog
 from helixnet.plans.genes import gene_inputs
 from helixnet.session import cut_lineage, glob_paths, new_output_dir
-from helixnet.sources.tables import read_table
+from helixnet.sources.tables import ANNOTATION_COLUMNS, read_table
 
 DEFAULT_LOAD_TIME = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -182,6 +183,35 @@ def upsert_annotations(spark: SparkSession, tables_dir: str, loaded_at: dt.datet
     return update_annotation_catalog(spark, store, ops.annotation_requests(read_table(spark, tables_dir, "change_log")))
 
 
+def refresh_report(genes: DataFrame, annotations: DataFrame, requests: DataFrame, report: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Carry annotation change requests through to the final gene report, and write the new report to ``output_dir``.
+
+    ``genes`` and ``annotations`` are cleaned rows, ``report`` the final rows made of them. Only genes that
+    a request names are joined again. Returns (changes, annotations): the report rows gained and lost,
+    and the annotations after the requests.
+    """
+    spark = genes.sparkSession
+    named = cut_lineage(requests.select("gene_stable_id").filter("gene_stable_id IS NOT NULL").distinct())
+    touched = annotation_catalog(annotations.join(named, "gene_stable_id", "left_semi"), DEFAULT_LOAD_TIME)
+    _, updated = ops.upsert_annotations(cut_lineage(touched.drop("pid_suffix")), requests)
+    updated = cut_lineage(dedup.distinct_rows(gene_ops.clean_annotations(updated.select(*ANNOTATION_COLUMNS))))
+    again = dedup.distinct_rows(genes.join(named, "gene_stable_id", "left_semi"))
+    after = gene_ops.final_rows(gene_ops.join_genes_annotations(again, updated))
+    before = cut_lineage(report.join(named, "gene_stable_id", "left_semi").select(*after.columns))
+    report.join(named, "gene_stable_id", "left_anti").select(*after.columns).unionByName(after).write.parquet(f"{output_dir}/final_results")
+    changes = after.subtract(before).withColumn("change", F.lit("gained")).unionByName(before.subtract(after).withColumn("change", F.lit("lost")))
+    changes.select("change", *after.columns).write.parquet(f"{output_dir}/changes")
+    return spark.read.parquet(f"{output_dir}/changes"), annotations.join(named, "gene_stable_id", "left_anti").unionByName(updated)
+
+
+def refresh_gene_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that the final gene report gains and loses by the committed annotation changes."""
+    genes, annotations = gene_inputs(spark, tables_dir)
+    report = gene_ops.final_rows(gene_ops.join_genes_annotations(dedup.distinct_rows(genes), dedup.distinct_rows(annotations)))
+    requests = ops.annotation_requests(read_table(spark, tables_dir, "change_log"))
+    return refresh_report(genes, annotations, requests, cut_lineage(report), new_output_dir(spark, "gene_results"))[0]
+
+
 SEND_MESSAGES_SQL = r"""
 WITH r AS (SELECT m.*, coalesce(p.last_message_read_time, TIMESTAMPTZ '1900-01-01 00:00:00+00') AS read_time,
                   coalesce(NOT regexp_matches(body, '^\s*$') AND length(body) <= 140 AND p.id IS NOT NULL

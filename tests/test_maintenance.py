@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from helixnet.functions.missing import NA_TOKENS
+from helixnet.operators import dedup, quality
+from helixnet.operators import genes as gene_ops
 from helixnet.operators import maintenance as ops
-from helixnet.operators import quality
 from helixnet.operators.profiles import patch_profiles
 from helixnet.plans import catalog, maintenance
-from helixnet.sources.tables import read_table
+from helixnet.plans.catalog import annotation_catalog
+from helixnet.plans.genes import gene_inputs
+from helixnet.sources.tables import ANNOTATION_COLUMNS, read_table
 from tests.compare import assert_same, duckdb_rows, rows_of
 
 ORACLE_CASES = [
@@ -277,3 +280,24 @@ def test_gene_catalog_pages_cover_the_catalog(spark, odd):
     tail = catalog.gene_catalog_page(spark, odd, page=last_page, size=50).collect()
     assert len(tail) == total - 50 * (last_page - 1) and not tail[0].has_next
     assert catalog.gene_catalog_page(spark, odd, page=last_page + 1, size=50).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_refreshed_gene_report_equals_a_new_one(spark, request, folder, scratch):
+    """The old report less the lost rows plus the gained ones is the report of the updated catalog; a second time changes nothing."""
+    tables = request.getfixturevalue(folder)
+    genes, annotations = gene_inputs(spark, tables)
+    requests = ops.annotation_requests(read_table(spark, tables, "change_log"))
+    _, catalog = ops.upsert_annotations(annotation_catalog(annotations, maintenance.DEFAULT_LOAD_TIME).drop("pid_suffix"), requests)
+
+    def report(of):
+        return gene_ops.final_rows(gene_ops.join_genes_annotations(dedup.distinct_rows(genes), dedup.distinct_rows(gene_ops.clean_annotations(of.select(*ANNOTATION_COLUMNS)))))
+
+    old, new = rows_of(report(annotations)), rows_of(report(catalog))
+    changes = {kind: rows_of(maintenance.refresh_gene_results(spark, tables).filter(F.col("change") == kind).drop("change")) for kind in ("gained", "lost")}
+    assert changes == {"gained": new - old, "lost": old - new} and changes["gained"]
+    _, updated = maintenance.refresh_report(genes, annotations, requests, report(annotations), f"{scratch}/first")
+    written = spark.read.parquet(f"{scratch}/first/final_results")
+    assert rows_of(written) == new
+    again, _ = maintenance.refresh_report(genes, updated, requests, written, f"{scratch}/second")
+    assert again.count() == 0
