@@ -27,7 +27,7 @@ from helixnet.operators import search as ops
 from helixnet.session import cut_lineage, glob_paths
 
 BLOCK_POSTS = 4096
-BUCKETS = 64
+BUCKETS = 16
 # Blocks scored first for every query. Their hits set the score that other blocks must be able to reach.
 FIRST_BLOCKS = 2
 
@@ -35,11 +35,10 @@ POSTS = "array<struct<post_id:bigint,tf:bigint,doc_len:bigint>>"
 SCHEMAS = {
     "blocks": f"term string, block long, top_tf long, least_len long, posts {POSTS}",
     "counts": "term string, n long",
-    "totals": "docs long, length long",
     "replaced": "post_id long",
 }
 HISTORY = "post_id long, seq long, op string, has_body boolean, body string"
-VERSION = "batch long, segments array<struct<folder:string,posts:bigint>>, buckets array<string>"
+VERSION = "batch long, segments array<struct<folder:string,posts:bigint,docs:bigint,length:bigint>>, buckets array<string>"
 STORED = "stored"
 
 
@@ -83,21 +82,16 @@ def _write_blocks(postings: DataFrame, folder: str) -> None:
 
 
 def _write_segment(posts: DataFrame, before: DataFrame, replaced: DataFrame, index_dir: str) -> Row:
-    """Index ``posts`` as a new segment; its term and length totals are those of ``posts`` less those of ``before``."""
+    """Index ``posts`` as a new segment; its counts of terms, posts and lengths are those of ``posts`` less those of ``before``."""
     folder = f"{index_dir}/segments/{uuid.uuid4().hex}"
     _write_blocks(ops.postings(posts), folder)
-
-    def counted(sign: int, of: DataFrame, lengths: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return (of.groupBy("term").agg((F.sum("n") * sign).alias("n")),
-                lengths.agg((F.count(F.lit(1)) * sign).alias("docs"), (F.coalesce(F.sum("doc_len"), F.lit(0)) * sign).alias("length")))
-
-    written = posts.sparkSession.read.schema(SCHEMAS["blocks"]).parquet(f"{folder}/blocks").select("term", F.size("posts").alias("n"))
-    more = counted(1, written, ops.document_lengths(posts))
-    less = counted(-1, ops.postings(before).select("term", F.lit(1).alias("n")), ops.document_lengths(before))
-    more[0].unionByName(less[0]).groupBy("term").agg(F.sum("n").alias("n")).filter("n != 0").write.parquet(f"{folder}/counts")
-    more[1].unionByName(less[1]).agg(F.sum("docs").alias("docs"), F.sum("length").alias("length")).write.parquet(f"{folder}/totals")
+    written = posts.sparkSession.read.schema(SCHEMAS["blocks"]).parquet(f"{folder}/blocks").select("term", F.size("posts").cast("long").alias("n"))
+    lost = ops.postings(before).select("term", F.lit(-1).cast("long").alias("n"))
+    written.unionByName(lost).groupBy("term").agg(F.sum("n").alias("n")).filter("n != 0").write.parquet(f"{folder}/counts")
     replaced.select("post_id").distinct().write.parquet(f"{folder}/replaced")
-    return Row(folder=folder, posts=posts.count())
+    (docs, length), (less_docs, less_length) = (
+        ops.document_lengths(of).agg(F.count(F.lit(1)), F.coalesce(F.sum("doc_len"), F.lit(0))).first() for of in (posts, before))
+    return Row(folder=folder, posts=docs, docs=docs - less_docs, length=length - less_length)
 
 
 def _merged(spark: SparkSession, segments: list, first: bool, index_dir: str) -> Row:
@@ -106,10 +100,9 @@ def _merged(spark: SparkSession, segments: list, first: bool, index_dir: str) ->
     exploded = _read(spark, segments, "blocks").select("at", "term", F.inline("posts"))
     _write_blocks(_without_replaced(spark, exploded, segments), folder)
     _read(spark, segments, "counts").groupBy("term").agg(F.sum("n").alias("n")).filter("n != 0").write.parquet(f"{folder}/counts")
-    _read(spark, segments, "totals").agg(F.sum("docs").alias("docs"), F.sum("length").alias("length")).write.parquet(f"{folder}/totals")
     replaced = _read(spark, segments, "replaced").select("post_id").distinct()
     (replaced.limit(0) if first else replaced).write.parquet(f"{folder}/replaced")
-    return Row(folder=folder, posts=sum(s.posts for s in segments))
+    return Row(folder=folder, **{name: sum(s[name] for s in segments) for name in ("posts", "docs", "length")})
 
 
 def create_index(posts: DataFrame, index_dir: str, buckets: int = BUCKETS) -> None:
@@ -199,7 +192,7 @@ class StoredSearch:
         pairs = [(r.query, r.term) for r in ops.query_terms(spark, queries).distinct().collect()]
         wanted = F.col("term").isin(*{term for _, term in pairs})
         found = {r.term: r.n for r in _read(spark, self.segments, "counts").filter(wanted).groupBy("term").agg(F.sum("n").alias("n")).collect()} if pairs else {}
-        docs, length = _read(spark, self.segments, "totals").agg(F.sum("docs"), F.sum("length")).first()
+        docs, length = (sum(s[name] for s in self.segments) for name in ("docs", "length"))
         self.mean_length = length / docs if docs and length else 1.0
         weights = [(query, term, math.log(1 + (docs - found[term] + 0.5) / (found[term] + 0.5))) for query, term in pairs if found.get(term)]
         self.weights = F.broadcast(spark.createDataFrame(weights, "query string, term string, idf double"))
