@@ -31,3 +31,24 @@ def previous_in_order(df: DataFrame, key: str, order: list[str], prev_col: str)
     placed = global_positions(df.select(*dict.fromkeys(order + [key])), order)
     before = placed.select(F.col(key).alias(prev_col), (F.col("pos") + 1).alias("pos"))
     return placed.join(before, "pos").select(key, prev_col)
+
+
+def running_totals(df: DataFrame, order: list[str], sums: dict[str, Column], xors: dict[str, Column]) -> DataFrame:
+    """``df`` plus running sums and exclusive ors over all rows before each one in ``order``, computed distributedly.
+
+    Rows are range-partitioned on ``order``; each partition adds what the partitions before it came to.
+    """
+    tagged = cut_lineage(df.select("*", *[c.alias(n) for n, c in {**sums, **xors}.items()])
+                         .repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+
+    def before(window) -> list[Column]:
+        window = window.rowsBetween(Window.unboundedPreceding, -1)
+        return [F.coalesce(total(n).over(window), F.lit(0)).alias(f"_{n}") for total, names in ((F.sum, sums), (F.bit_xor, xors)) for n in names]
+
+    parts = tagged.groupBy("_part").agg(*[F.sum(n).alias(n) for n in sums], *[F.bit_xor(n).alias(n) for n in xors])
+    offsets = parts.select("_part", *before(Window.orderBy("_part")))
+    within = tagged.select("_part", *df.columns, *before(Window.partitionBy("_part").orderBy(*order)))
+    # One row per partition: a bounded broadcast.
+    placed = within.alias("w").join(F.broadcast(offsets).alias("o"), "_part")
+    return placed.select(*[F.col(f"w.{c}") for c in df.columns], *[(F.col(f"w._{n}") + F.col(f"o._{n}")).alias(n) for n in sums],
+                         *[F.col(f"w._{n}").bitwiseXOR(F.col(f"o._{n}")).alias(n) for n in xors])

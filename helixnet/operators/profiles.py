@@ -3,110 +3,127 @@
 from __future__ import annotations
 
 import functools
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from helixnet.operators.graph import connected_components
+from helixnet.operators.ordering import running_totals
 from helixnet.operators.quality import PROFILE_FIELDS
 from helixnet.session import cut_lineage
 
 FIELDS = ("researcher_name", "email", "about_me")
-EARLY_ROUNDS = 3
+# Times before the first patch and after the last one.
+START, END = -(1 << 63), (1 << 63) - 1
 
-# The group function below runs in Python workers; ship this module's code with the task so
-# workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_OUT = ("kind string, id long, researcher_name string, email string, about_me string, seq long, reason string")
-
-
-def _values(rows: DataFrame, owner: str, *extra: str, only_set: bool = False) -> DataFrame:
-    """(field, value, ``owner``, ``extra``) for every name and email in ``rows`` (that a patch sets)."""
-    parts = [(rows.filter(f"has_{f}") if only_set else rows).select(F.lit(f).alias("field"), F.col(f).alias("value"), owner, *extra)
-             for f in PROFILE_FIELDS]
+def _claims(rows: DataFrame, seq: Column, who: str, open_: bool) -> DataFrame:
+    """(field, value, seq, who, open) for every name and email in ``rows`` (that a patch sets)."""
+    parts = [(rows.filter(f"has_{f}") if open_ else rows).select(
+        F.lit(f).alias("field"), F.col(f).alias("value"), seq.alias("seq"), F.col(who).alias("who"), F.lit(open_).alias("open")) for f in PROFILE_FIELDS]
     return functools.reduce(DataFrame.unionByName, parts).filter(F.col("value").isNotNull())
 
 
-def _taken_for_good(researchers: DataFrame, patches: DataFrame) -> DataFrame:
-    """(seq, field) of patches that set a value whose holder has no patch of that field before them, so still holds it."""
-    sets = _values(patches, "researcher_id", "seq", only_set=True)
-    moves = sets.groupBy("field", F.col("researcher_id").alias("_holder")).agg(F.min("seq").alias("_moves"))
-    held = _values(researchers.withColumnRenamed("id", "_holder"), "_holder").join(moves, ["field", "_holder"], "left")
-    return sets.join(held, ["field", "value"]).filter(F.col("_holder") != F.col("researcher_id")) \
-        .filter(F.col("_moves").isNull() | (F.col("_moves") > F.col("seq"))).select("seq", "field")
-
-
-def _simulate(rows: pd.DataFrame) -> pd.DataFrame:
-    """Apply one contested group's patches in seq order (the group is closed under shared values)."""
-    people = rows[rows["kind"] == "r"]
-    state = {int(r.id): {f: getattr(r, f) for f in FIELDS} for r in people.itertuples()}
-    holder = {f: {v[f]: rid for rid, v in state.items() if v[f] is not None} for f in PROFILE_FIELDS}
-    refused = []
-    for p in rows[rows["kind"] == "p"].sort_values("seq").itertuples():
-        rid = int(p.id)
-        new = {f: getattr(p, f) for f in FIELDS if getattr(p, f"has_{f}")}
-        reason = None
-        for f in PROFILE_FIELDS:
-            if f in new and holder[f].get(new[f], rid) != rid:
-                reason = f"{f}_taken"
-                break
-        if reason:
-            refused.append((int(p.seq), reason))
-            continue
-        for f, v in new.items():
-            if f in holder:
-                if holder[f].get(state[rid][f]) == rid:
-                    del holder[f][state[rid][f]]
-                holder[f][v] = rid
-            state[rid][f] = v
-    out = [("r", rid, v["researcher_name"], v["email"], v["about_me"], None, None) for rid, v in state.items()]
-    out += [("x", None, None, None, None, seq, reason) for seq, reason in refused]
-    return pd.DataFrame(out, columns=["kind", "id", "researcher_name", "email", "about_me", "seq", "reason"])
+def _holdings(claims: DataFrame) -> DataFrame:
+    """The spans of time in which each claim's researcher holds, or may hold, its value, as start and end events.
+
+    A span is certain (``sure``), or it holds if patch ``on`` is applied (``applied`` = 1) or refused (0), or it
+    depends on more than one patch (``single`` = 0). ``asks`` marks the moment at which an open claim is made.
+    """
+    later = Window.partitionBy("field", "who").orderBy(F.desc("seq"))
+    following = F.struct("seq", "open")
+    c = claims.select("*", F.lag(following, 1).over(later).alias("n1"), F.lag(following, 2).over(later).alias("n2"),
+                      F.min(F.when(~F.col("open"), F.col("seq"))).over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("gone"))
+
+    is_open, n1, n2, gone = F.col("open"), F.col("n1.seq"), F.col("n2.seq"), F.col("gone")
+    left_maybe = F.coalesce(F.col("n1.open"), F.lit(False))
+    left_twice = left_maybe & F.coalesce(F.col("n2.open"), F.lit(False))
+
+    def span(exists, start, end, turn=2, sure=0, on=None, applied=0, asks=False):
+        def event(at, turn, step, asks):
+            return F.when(exists, F.struct(
+                F.coalesce(at, F.lit(END)).alias("at"), F.lit(turn).alias("turn"), F.lit(step).alias("step"), F.lit(sure).alias("sure"),
+                F.lit(int(on is not None)).alias("single"), (F.lit(0).cast("long") if on is None else on).alias("on"),
+                F.lit(applied).alias("applied"), F.lit(asks).alias("asks")))
+        # At one moment, spans end before a claim is judged, and later spans of other claims start after it.
+        return [event(start, turn, 1, asks), event(end, 0, -1, False)]
+
+    events = F.array(
+        *span(~is_open, F.col("seq"), n1, sure=1),
+        *span(~is_open & left_maybe, n1, n2, on=n1),
+        *span(~is_open & left_twice, n2, gone),
+        *span(is_open, F.col("seq"), n1, turn=1, on=F.col("seq"), applied=1, asks=True),
+        *span(is_open & left_maybe, n1, gone))
+    events = F.filter(events, lambda e: e.isNotNull())
+    return c.select("field", "value", "who", F.col("seq").alias("claim"), F.explode(events).alias("e")) \
+        .select("field", "value", "who", "claim", "e.*")
+
+
+def _judge(claims: DataFrame) -> DataFrame:
+    """(seq, applied, reason, on, same) for every open patch.
+
+    ``applied`` is null while open. Then ``on`` may name the one patch that decides it, which it follows (``same``) or opposes.
+    """
+    # Every span ends within its value's events, so running totals over all values start from zero at each value.
+    step = F.col("step")
+    at = running_totals(_holdings(claims), ["field", "value", "at", "turn", "who", "claim"], sums={
+        "n": step, "n_sure": step * F.col("sure"), "n_single": step * F.col("single"), "n_applied": step * F.col("applied"),
+    }, xors={"holder": F.col("who"), "owner": F.when(F.col("sure") == 1, F.col("who")).otherwise(0), "decider": F.col("on")}).filter("asks")
+    # An exclusive or over the open spans is the value of the only one, when there is one.
+    free = (F.col("n") == 0) | ((F.col("n") == 1) & (F.col("holder") == F.col("who")))
+    taken = (F.col("n_sure") > 1) | ((F.col("n_sure") == 1) & (F.col("owner") != F.col("who")))
+    follows = ~free & (F.col("n") == 1) & (F.col("n_single") == 1)
+    link = F.when(follows, F.struct(F.col("decider").alias("on"), (F.col("n_applied") == 0).alias("same")))
+    per_patch = at.select(F.col("claim").alias("seq"), "field", free.alias("free"), taken.alias("taken"), link.alias("link")).groupBy("seq").agg(
+        F.bool_and("free").alias("free"), F.max(F.when(F.col("taken"), F.col("field"))).alias("taken"),
+        F.bool_and(F.col("free") | F.col("link").isNotNull()).alias("simple"), F.min("link").alias("low"), F.max("link").alias("high"),
+        F.max(F.when(F.col("link").isNotNull(), F.col("field"))).alias("linked"))
+    open_ = F.col("taken").isNull() & ~F.col("free")
+    link = F.when(open_ & F.col("simple") & (F.col("low") == F.col("high")), F.col("low"))
+    return per_patch.select("seq", F.when(~open_, F.col("taken").isNull()).alias("applied"), F.coalesce("taken", "linked").alias("reason"),
+                            link["on"].alias("on"), link["same"].alias("same"))
+
+
+def _follow_links(judged: DataFrame) -> DataFrame:
+    """Decide patches through those that they depend on. Each pass doubles the links' reach, so a chain of n takes about log2(n)."""
+    while True:
+        decider = judged.select(F.col("seq").alias("on"), F.col("applied").alias("_applied"), F.col("on").alias("_on"), F.col("same").alias("_same"))
+        linked = judged.filter("applied IS NULL AND on IS NOT NULL").join(decider, "on").filter("_applied IS NOT NULL OR _on IS NOT NULL")
+        moved = cut_lineage(linked.select("seq", (F.col("_applied") == F.col("same")).alias("applied"), "reason", F.col("_on").alias("on"),
+                                          (F.col("_same") == F.col("same")).alias("same")))
+        if moved.isEmpty():
+            return judged
+        judged = cut_lineage(judged.join(moved.select("seq"), "seq", "left_anti").unionByName(moved))
 
 
 def patch_profiles(spark: SparkSession, researchers: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply profile patches in ascending seq; returns (new profiles, refused patches with reason).
 
-    Most refusals need no replay: patches that clear a name or email, and those that want a value
-    whose holder keeps it. Each refusal can show that another holder keeps a value, so that check
-    is repeated ``EARLY_ROUNDS`` times. What is left can only be refused for a value that two
-    researchers still claim. Researchers linked through such values form groups (connected
-    components), each replayed in seq order by one task. Everyone else's patches are
-    independent: the last value of each field wins. Patches for unknown researchers are ignored.
+    A patch is refused if it clears a name or email, or if another researcher holds the value that it wants at that
+    moment. All patches are judged at once, in rounds. A round decides each patch whose value is certainly held or
+    certainly free whatever becomes of the open ones, and each that depends on a single other patch, through whole
+    chains of these. The first open patch is always decided, so the rounds end; few are needed unless patches
+    depend on several others each, over and over. Patches for unknown researchers are ignored.
     """
     known = cut_lineage(patches.join(researchers.select(F.col("id").alias("researcher_id")), "researcher_id", "left_semi"))
     cleared = F.coalesce(*[F.when(F.col(f"has_{f}") & F.col(f).isNull(), f"null_{f}") for f in PROFILE_FIELDS])
     refused = known.select("seq", cleared.alias("reason")).filter(F.col("reason").isNotNull())
     known = known.filter(cleared.isNull())
-    for _ in range(EARLY_ROUNDS):
-        taken = cut_lineage(_taken_for_good(researchers, known).groupBy("seq").agg(F.concat(F.max("field"), F.lit("_taken")).alias("reason")))
-        if taken.isEmpty():
-            break
-        refused = refused.unionByName(taken)
-        known = cut_lineage(known.join(taken, "seq", "left_anti"))
 
-    claims = _values(researchers.withColumnRenamed("id", "researcher_id"), "researcher_id") \
-        .unionByName(_values(known, "researcher_id", only_set=True)).distinct()
-    contested = claims.groupBy("field", "value").agg(F.count(F.lit(1)).alias("_n"), F.min("researcher_id").alias("_anchor")).filter("_n >= 2")
-    links = claims.join(contested, ["field", "value"]).select(F.col("researcher_id").alias("src"), F.col("_anchor").alias("dst"))
-    groups = cut_lineage(connected_components(spark, links.select(F.col("src").alias("id")).distinct(), links))
+    claims = _claims(researchers, F.lit(START), "id", False).unionByName(_claims(known, F.col("seq"), "researcher_id", True))
+    while True:
+        # Only values that an open patch wants matter, and what their claimants did with the same field.
+        wanted = claims.filter("open").select("field", "value").distinct()
+        claimants = claims.join(wanted, ["field", "value"], "left_semi").select("field", "who").distinct()
+        claims = cut_lineage(claims.join(claimants, ["field", "who"], "left_semi"))
+        if claims.isEmpty():
+            break
+        decided = _follow_links(cut_lineage(_judge(claims))).filter("applied IS NOT NULL")
+        refused = refused.unionByName(decided.filter("NOT applied").select("seq", F.concat("reason", F.lit("_taken")).alias("reason")))
+        claims = claims.join(decided.select("seq", "applied"), "seq", "left").filter("applied IS NULL OR applied") \
+            .select("field", "value", "seq", "who", (F.col("open") & F.col("applied").isNull()).alias("open"))
 
-    free = known.join(groups.select(F.col("id").alias("researcher_id")), "researcher_id", "left_anti")
-    last = free.groupBy(F.col("researcher_id").alias("id")).agg(*[
+    last = known.join(refused, "seq", "left_anti").groupBy(F.col("researcher_id").alias("id")).agg(*[
         F.max(F.when(F.col(f"has_{f}"), F.struct("seq", F.col(f).alias("v")))).alias(f"_{f}") for f in FIELDS])
-    free_rows = researchers.join(groups.select("id"), "id", "left_anti").join(last, "id", "left").select(
+    snapshot = researchers.join(last, "id", "left").select(
         "id", *[F.when(F.col(f"_{f}").isNotNull(), F.col(f"_{f}.v")).otherwise(F.col(f)).alias(f) for f in FIELDS])
-
-    people = researchers.join(groups, "id").select(
-        "component_id", F.lit("r").alias("kind"), "id", *FIELDS, F.lit(None).cast("long").alias("seq"),
-        *[F.lit(False).alias(f"has_{f}") for f in FIELDS])
-    edits = known.join(groups.withColumnRenamed("id", "researcher_id"), "researcher_id").select(
-        "component_id", F.lit("p").alias("kind"), F.col("researcher_id").alias("id"), *FIELDS, "seq",
-        *[F.col(f"has_{f}") for f in FIELDS])
-    replayed = cut_lineage(people.unionByName(edits).groupBy("component_id").applyInPandas(_simulate, _OUT))
-    snapshot = free_rows.unionByName(replayed.filter(F.col("kind") == "r").select("id", *FIELDS))
-    return snapshot, refused.unionByName(replayed.filter(F.col("kind") == "x").select("seq", "reason"))
+    return snapshot, refused

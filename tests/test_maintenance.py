@@ -2,8 +2,10 @@ import datetime as dt
 import json
 from collections import Counter
 import os
+import random
 import re
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +121,55 @@ def test_patch_profiles_contested_swap(spark):
     assert sorted(r.seq for r in refused.collect()) == [1, 5]
 
 
+def _replay_values(people, patches):
+    """Apply (seq, researcher, name or None, email or None) in order, with a map of holders."""
+    state = {i: [name, email] for i, name, email in people}
+    holder = {(f, v[f]): i for i, v in state.items() for f in (0, 1)}
+    refused = set()
+    for seq, who, *values in sorted(patches):
+        sets = {f: v for f, v in enumerate(values) if v is not None}
+        if any(holder.get((f, v), who) != who for f, v in sets.items()):
+            refused.add(seq)
+            continue
+        for f, v in sets.items():
+            del holder[f, state[who][f]]
+            holder[f, v] = who
+            state[who][f] = v
+    return {i: tuple(v) for i, v in state.items()}, refused
+
+
+def _patched(spark, people, patches):
+    profiles = spark.createDataFrame(pd.DataFrame(people, columns=["id", "researcher_name", "email"])).withColumn("about_me", F.lit(None).cast("string"))
+    rows = spark.createDataFrame(patches, "seq long, researcher_id long, researcher_name string, email string").select(
+        "*", F.lit(None).cast("string").alias("about_me"), F.lit(False).alias("has_about_me"),
+        F.col("researcher_name").isNotNull().alias("has_researcher_name"), F.col("email").isNotNull().alias("has_email"))
+    snapshot, refused = patch_profiles(spark, profiles, rows)
+    return {r.id: (r.researcher_name, r.email) for r in snapshot.collect()}, {r.seq for r in refused.collect()}
+
+
+def test_patch_profiles_tangled_claims_equal_replay(spark):
+    # Made-up groups of six people who keep taking each other's names and addresses, and free ones.
+    draw = random.Random(5)
+    people, patches = [], []
+    for group in range(150):
+        people += [(group * 10 + i, f"{group}-n{i}", f"{group}-e{i}") for i in range(6)]
+        for _ in range(25):
+            fields = draw.choice([(1, 0), (0, 1), (1, 1)])
+            values = [f"{group}-{letter}{draw.randrange(9)}" if used else None for letter, used in zip("ne", fields)]
+            patches.append((len(patches) + 1, group * 10 + draw.randrange(6), *values))
+    assert _patched(spark, people, patches) == _replay_values(people, patches)
+
+
+def test_patch_profiles_long_chains_equal_replay(spark):
+    # Everyone takes the name of the one before. In the first chain that name has just become free; in the second the first one keeps it.
+    n = 50_000
+    people = [(i, f"n{i}", f"e{i}") for i in range(2 * n)]
+    patches = [(i + 1, i, "free" if i == 0 else f"n{i - 1}", None) for i in range(2 * n) if i != n]
+    state, refused = _patched(spark, people, patches)
+    assert (state, refused) == _replay_values(people, patches)
+    assert len(refused) == n - 1
+
+
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_profile_edit_conflicts_brute_force(spark, request, folder):
     tables = request.getfixturevalue(folder)
