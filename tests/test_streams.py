@@ -1,5 +1,6 @@
 """Each stream job, fed in several batches with late and replayed rows and a restart, equals its batch twin."""
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -12,8 +13,8 @@ from helixnet.plans import runs as run_plans
 from helixnet.plans import streams
 from helixnet.sources import run_store
 from helixnet.sources.tables import read_table
-from helixnet.streaming import follows, notifications, run_imports, search_index, unread
-from tests.compare import assert_same, rows_of
+from helixnet.streaming import follows, home_feeds, notifications, run_imports, search_index, unread
+from tests.compare import assert_same, duckdb_rows, rows_of
 
 
 def feed(spark, tables, name, target, part, parts=3):
@@ -251,3 +252,40 @@ def test_compacted_search_index_reads_the_same(spark, odd, scratch):
                           lambda o: post_index.stored_postings(spark, o))
     changes = search.post_changes(read_table(spark, odd, "change_log"))
     assert_same(rows_of(got), rows_of(search.postings(search.apply_post_changes(posts, changes))))
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_home_feed_stream_equals_feeds_of_the_final_state(spark, request, folder, scratch):
+    tables = request.getfixturevalue(folder)
+    start = [read_table(spark, tables, name) for name in ("researchers", "follows", "posts")]
+
+    def run(source, out):
+        home_feeds.run_home_feed_stream(spark, source, *start, out)
+        if folder == "odd":
+            home_feeds.compact_feeds(spark, out)
+    got = staged_run(spark, tables, scratch, ["activity_events", "change_log"], run, lambda out: home_feeds.current_feeds(spark, out))
+    assert_same(rows_of(got), duckdb_rows(streams.STREAMED_HOME_FEEDS_SQL, tables))
+
+
+def test_home_feed_update_that_broke_off_is_applied_again(spark, scratch, monkeypatch):
+    people = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    follows = spark.createDataFrame([(2, 1)], "follower_id long, followed_id long")
+    posts = spark.createDataFrame([(i, 1, dt.datetime(2024, 1, i)) for i in range(1, 13)], "id long, researcher_id long, timestamp timestamp")
+    feeds = home_feeds.HomeFeeds(spark, people, scratch)
+    feeds.start(follows, posts)
+    # Made-up events: post 12 is deleted, post 11 becomes researcher 3's, and a late change of post 12 has no effect.
+    batch = spark.createDataFrame([("delete", None, 12, dt.datetime(2024, 2, 1), 9), ("add", 3, 11, dt.datetime(2024, 2, 2), 8),
+                                   ("add", 1, 12, dt.datetime(2024, 2, 3), 7)], "kind string, who long, target long, ts timestamp, id long")
+
+    def broken(*args):
+        raise OSError("lost")
+    with monkeypatch.context() as patch:
+        patch.setattr(home_feeds, "write_batch_once", broken)
+        with pytest.raises(OSError):
+            feeds.apply(batch, 0)
+    for _ in range(2):
+        feeds.apply(batch, 0)
+    shown = {}
+    for r in sorted(home_feeds.current_feeds(spark, scratch).collect()):
+        shown.setdefault(r.viewer_id, []).append(r.post_id)
+    assert shown == {1: list(range(10, 0, -1)), 2: list(range(10, 0, -1)), 3: [11]}
