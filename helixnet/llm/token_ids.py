@@ -7,7 +7,7 @@ import struct
 
 import regex
 
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 # The tokenizer's own split pattern.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
