@@ -63,16 +63,20 @@ def _judge(claims: DataFrame) -> DataFrame:
 
     ``applied`` is null while open. Then ``on`` may name the one patch that decides it, which it follows (``same``) or opposes.
     """
-    # Every span ends within its value's events, so running totals over all values start from zero at each value.
     step = F.col("step")
-    at = running_totals(_holdings(claims), ["field", "value", "at", "turn", "who", "claim"], sums={
-        "n": step, "n_sure": step * F.col("sure"), "n_single": step * F.col("single"), "n_applied": step * F.col("applied"),
-    }, xors={"holder": F.col("who"), "owner": F.when(F.col("sure") == 1, F.col("who")).otherwise(0), "decider": F.col("on")}).filter("asks")
-    # An exclusive or over the open spans is the value of the only one, when there is one.
-    free = (F.col("n") == 0) | ((F.col("n") == 1) & (F.col("holder") == F.col("who")))
-    taken = (F.col("n_sure") > 1) | ((F.col("n_sure") == 1) & (F.col("owner") != F.col("who")))
-    follows = ~free & (F.col("n") == 1) & (F.col("n_single") == 1)
-    link = F.when(follows, F.struct(F.col("decider").alias("on"), (F.col("n_applied") == 0).alias("same")))
+    sums = {"n": step, "n_sure": step * F.col("sure"), "n_single": step * F.col("single"), "n_applied": step * F.col("applied")}
+    # What a researcher's own claims on a value add up to; they never stand in each other's way.
+    before = Window.partitionBy("field", "value", "who").orderBy("at", "turn", "claim").rowsBetween(Window.unboundedPreceding, -1)
+    own = _holdings(claims).select("*", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"own_{n}") for n, c in sums.items()],
+                                   F.coalesce(F.bit_xor("on").over(before), F.lit(0)).alias("own_decider"))
+    # Every span ends within its value's events, so running totals over all values start from zero at each value.
+    at = running_totals(own, ["field", "value", "at", "turn", "who", "claim"], sums=sums, xors={"decider": F.col("on")}).filter("asks")
+    others = {n: F.col(n) - F.col(f"own_{n}") for n in sums}
+    free, taken = others["n"] == 0, others["n_sure"] > 0
+    # An exclusive or over the others' spans is the value of the only one, when there is one.
+    decider = F.col("decider").bitwiseXOR(F.col("own_decider"))
+    follows = (others["n"] == 1) & (others["n_single"] == 1)
+    link = F.when(follows, F.struct(decider.alias("on"), (others["n_applied"] == 0).alias("same")))
     per_patch = at.select(F.col("claim").alias("seq"), "field", free.alias("free"), taken.alias("taken"), link.alias("link")).groupBy("seq").agg(
         F.bool_and("free").alias("free"), F.max(F.when(F.col("taken"), F.col("field"))).alias("taken"),
         F.bool_and(F.col("free") | F.col("link").isNotNull()).alias("simple"), F.min("link").alias("low"), F.max("link").alias("high"),

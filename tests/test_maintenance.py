@@ -13,6 +13,7 @@ from helixnet.functions.missing import NA_TOKENS
 from helixnet.operators import dedup, quality
 from helixnet.operators import genes as gene_ops
 from helixnet.operators import maintenance as ops
+from helixnet.operators import profiles
 from helixnet.operators.profiles import patch_profiles
 from helixnet.plans import catalog, maintenance
 from helixnet.plans.catalog import annotation_catalog
@@ -170,6 +171,17 @@ def test_patch_profiles_long_chains_equal_replay(spark):
     assert len(refused) == n - 1
 
 
+def test_patch_profiles_repeated_own_values_take_few_rounds(spark, monkeypatch):
+    # Made-up patches: one person keeps setting the same address and two names of their own; all ask for an address that stays taken.
+    people = [(i, f"n{i}", f"e{i}") for i in range(5)]
+    patches = [(10 * i, 0, f"own{i % 2}" if i % 3 else None, "own") for i in range(1, 13)]
+    patches += [(10 * i + 5, i % 4, None, "e4") for i in range(1, 13)]
+    rounds, judge = [], profiles._judge
+    monkeypatch.setattr(profiles, "_judge", lambda claims: rounds.append(1) or judge(claims))
+    assert _patched(spark, people, patches) == _replay_values(people, patches)
+    assert len(rounds) <= 2
+
+
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_profile_edit_conflicts_brute_force(spark, request, folder):
     tables = request.getfixturevalue(folder)
