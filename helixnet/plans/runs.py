@@ -235,7 +235,8 @@ def load_files_as_runs(spark: SparkSession, store: str, files: DataFrame, resear
     report = cut_lineage(found.join(ids, "file_path", "left").select(
         "file_path", "output_dir", "run_time", F.col("run_id").isNotNull().alias("loaded"), "rows", "run_id"))
     loaded = report.filter("loaded")
-    rows = ops.file_folders(files).join(loaded.select("file_path", "run_id"), "file_path").select("run_id", "folder", "run_time", "row_index", *RESULT_COLUMNS)
+    rows = files.join(loaded.select("file_path", "run_id", folder.alias("folder"), "run_time"), "file_path") \
+        .select("run_id", "folder", "run_time", "row_index", *RESULT_COLUMNS)
     attempt = run_store.new_attempt()
     run_store.write_results(ops.result_rows_as_stored(rows), store, attempt)
     run_store.register_runs(loaded.select(

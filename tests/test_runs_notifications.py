@@ -177,6 +177,29 @@ def test_load_run_results_from_csv_folder(spark, small, scratch):
     assert [(r.pipeline_type, r.status) for r in record] == [("UI", "complete")]
 
 
+def test_many_small_runs_share_files(spark, small, scratch):
+    store = os.path.join(scratch, "store")
+    run_store.seed_runs(store, runs._t(spark, small, "runs")[0])
+    # Made-up result files, each with two rows.
+    files = spark.range(400).select(F.format_string("made/output_%d/final_results.csv", (F.col("id") / 2).cast("int")).alias("file_path"),
+                                    (F.col("id") % 2).alias("row_index"), *[F.lit("x").alias(c) for c in run_store.RESULT_COLUMNS])
+    report = runs.load_files_as_runs(spark, store, files)
+    assert report.filter("loaded AND rows = 2").count() == 200
+    counts = run_store.visible_results(spark, store).groupBy("run_id").count()
+    assert counts.join(report, "run_id").filter("count = 2").count() == 200
+    assert len([f for _, _, names in os.walk(run_store.results_path(store)) for f in names if f.endswith(".parquet")]) <= 16
+
+
+def test_stores_with_a_folder_per_run_stay_readable(spark, scratch):
+    store = os.path.join(scratch, "store")
+    run_store.register_runs(spark.createDataFrame([(1, "old"), (2, "new")], "id long, results_attempt string"), store)
+    rows = spark.createDataFrame([(1, "g1"), (3, "g3")], "run_id long, gene_stable_id string")
+    rows.withColumn("attempt", F.lit("old")).write.partitionBy("run_id", "attempt").parquet(run_store.results_path(store))
+    run_store.write_results(spark.createDataFrame([(2, "g2")], "run_id long, gene_stable_id string"), store, "new")
+    seen = run_store.visible_results(spark, store).select("run_id", "gene_stable_id").collect()
+    assert sorted(map(tuple, seen)) == [(1, "g1"), (2, "g2")]
+
+
 MORE_SQL = [
     (runs.run_result_type_counts, runs.RUN_RESULT_TYPE_COUNTS_SQL),
     (runs.run_to_run_changes, runs.RUN_TO_RUN_CHANGES_SQL),
