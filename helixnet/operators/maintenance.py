@@ -17,6 +17,8 @@ from helixnet.operators.quality import BODY_LIMIT
 from helixnet.session import cut_lineage
 
 ANNOTATION_VALUES = ("panther_id", "tigrfam_id", "wikigene_name", "gene_description")
+# Hash slots that tell which catalog rows a batch of requests can reach. They are broadcast, so their number is fixed.
+KEY_SLOTS = 1 << 20
 
 
 # ---------------------------------------------------------------- profile markers
@@ -126,6 +128,9 @@ def upsert_annotations(catalog: DataFrame, requests: DataFrame) -> tuple[DataFra
     request changes the catalog rows that differ from it, and a later one changes all of them
     if it differs from the request before it. The catalog meets one row per key, once.
 
+    Only catalog rows whose key shares a hash slot with a requested key are shuffled for that;
+    no request can match the others, which go into the new catalog as they are.
+
     ``catalog`` has the six annotation columns plus id, created_at and updated_at, which moves
     to the time of the last request that changed the row. Returns (report, new catalog):
     report rows are (seq, gene_stable_id, hgnc_id, action, matched).
@@ -140,8 +145,14 @@ def upsert_annotations(catalog: DataFrame, requests: DataFrame) -> tuple[DataFra
     keys = cut_lineage(named.groupBy("gene_stable_id", "hgnc_id").agg(
         F.min(values).alias("first"), F.max(values).alias("last"), F.max_by("ts", F.when(F.col("_changes"), F.col("seq"))).alias("moved")))
 
+    slot = F.pmod(F.xxhash64("gene_stable_id", "hgnc_id"), F.lit(KEY_SLOTS)).alias("_slot")
+    slots = F.broadcast(keys.select(slot).distinct())
+    slotted = catalog.select("*", slot)
+    reachable = slotted.join(slots, "_slot", "left_semi").drop("_slot")
+    others = slotted.join(slots, "_slot", "left_anti").drop("_slot")
+
     same_key = (F.col("c.gene_stable_id") == F.col("k.gene_stable_id")) & F.col("c.hgnc_id").eqNullSafe(F.col("k.hgnc_id"))
-    met = cut_lineage(catalog.alias("c").join(keys.alias("k"), same_key, "left").select("c.*", "k.first", "k.last", "k.moved"))
+    met = cut_lineage(reachable.alias("c").join(keys.alias("k"), same_key, "left").select("c.*", "k.first", "k.last", "k.moved"))
     met = met.withColumn("_differs", F.col("first").isNotNull() & _differs(F.col, lambda c: F.col("first")[c]))
     hits = met.filter(F.col("first").isNotNull()).groupBy(F.col("first.seq").alias("_first_seq")).agg(
         F.count(F.lit(1)).alias("_rows"), F.max("_differs").alias("_any"))
@@ -162,4 +173,4 @@ def upsert_annotations(catalog: DataFrame, requests: DataFrame) -> tuple[DataFra
         (F.col("pos") + 1 + (catalog.agg(F.max("id")).first()[0] or 0)).alias("id"), "gene_stable_id", "hgnc_id",
         *[F.col("last")[c].alias(c) for c in ANNOTATION_VALUES], F.col("first.ts").alias("created_at"),
         F.coalesce("moved", "first.ts").alias("updated_at"))
-    return report, updated.unionByName(inserted).withColumn("pid_suffix", panther_suffix(F.col("panther_id")))
+    return report, updated.unionByName(others.select(*updated.columns)).unionByName(inserted).withColumn("pid_suffix", panther_suffix(F.col("panther_id")))

@@ -280,6 +280,25 @@ def test_upsert_annotations_equals_replay(spark, request, folder):
     assert Counter(tuple(r[c] for c in cols) for r in snap) == Counter(tuple(r[c] for c in cols) for r in rows)
 
 
+@pytest.mark.parametrize("slots", [1, ops.KEY_SLOTS])
+def test_unnamed_catalog_rows_bypass_the_join(spark, scratch, monkeypatch, slots):
+    """Rows that no request can match come straight from the stored catalog; sharing a slot with a requested key changes nothing."""
+    monkeypatch.setattr(ops, "KEY_SLOTS", slots)
+    then, now = dt.datetime(2023, 1, 1), dt.datetime(2024, 1, 1)
+    rows = [("G1", "H1", "a"), ("G1", "H1", "b"), ("G1", None, "a"), ("G2", None, "a"), (None, "H1", "a"), (None, None, "a"), ("", "", "a")]
+    fields = "gene_stable_id string, hgnc_id string, panther_id string, tigrfam_id string, wikigene_name string, gene_description string"
+    spark.createDataFrame([(i, g, h, p, None, None, None, then, then) for i, (g, h, p) in enumerate(rows, 1)],
+                          f"id long, {fields}, created_at timestamp, updated_at timestamp").write.parquet(f"{scratch}/catalog")
+    requests = spark.createDataFrame([(1, now, "G1", "H1", "b", None, None, None), (2, now, "G2", None, "c", None, None, None),
+                                      (3, now, "G3", None, "d", None, None, None), (4, now, None, "H1", "e", None, None, None)], f"seq long, ts timestamp, {fields}")
+    report, snapshot = ops.upsert_annotations(spark.read.parquet(f"{scratch}/catalog"), requests)
+    assert sorted((r.seq, r.action, r.matched) for r in report.collect()) == [(1, "updated", 2), (2, "updated", 1), (3, "added", 0), (4, "refused", 0)]
+    assert {r.id: (r.gene_stable_id, r.hgnc_id, r.panther_id, r.updated_at) for r in snapshot.collect()} == {
+        1: ("G1", "H1", "b", now), 2: ("G1", "H1", "b", then), 3: ("G1", None, "a", then), 4: ("G2", None, "c", now),
+        5: (None, "H1", "a", then), 6: (None, None, "a", then), 7: ("", "", "a", then), 8: ("G3", None, "d", now)}
+    assert snapshot.inputFiles()
+
+
 def test_requests_are_applied_once(spark, small, scratch):
     _, a = maintenance.gene_inputs(spark, small)
     catalog.annotation_catalog(a, dt.datetime(2023, 1, 1)).write.parquet(f"{scratch}/step={0:010d}/gene_annotation")
