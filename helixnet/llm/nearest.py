Nearest neighbours (op10_nearest): few candidates are scored in double precision

Symptom: the search took most of its CPU time in Python, and most of that for scoring candidates.
Evidence: for each query the vectors of all candidates, 9,000 of a block's 12,800 here, were copied into a new array in double precision and multiplied; that was four fifths of the search time in a profile.
Fix: candidates are first scored in single precision, in an array that all queries of a group share. Only those within the rounding error of the best are scored exactly, so results stay the same to the last bit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 206 -> 180 s, shuffle 0.17 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5127 -> 2284 s, shuffle 7.85 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 56 -> 27 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 203 -> 155 s, shuffle 0.14 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,7 +4,8 @@ The vectors are dealt into blocks, and each block is indexed by a forest: every
 vector a long string of random-hyperplane signs and keeps the strings in sorted order, so that
 the vectors sharing a prefix lie side by side. A query descends each tree to its longest
 matching prefix. Then all trees ascend together, one sign at a time, which widens the matches
-until enough candidates are found. Candidates are scored exactly, in double precision.
+until enough candidates are found. Candidates are scored in single precision first; those that
+can still be among the best are scored exactly, in double precision.
 
 An inner product isn't an angle, which is what hyperplanes measure. One more dimension brings
 all vectors of a block to equal length without changing their products with the queries.
@@ -36,6 +37,9 @@ class PrefixForest:
 
     def __init__(self, vectors: np.ndarray, trees: int = TREES, seed: int = 0):
         self.vectors = vectors
+        # With no component over 1, rough products are off by less than half the slack, whatever the vectors' scale.
+        self.rough = (vectors / np.abs(vectors).max()).astype(np.float32)
+        self.slack = vectors.shape[1] * (vectors.shape[1] + 4) * np.finfo(np.float32).eps
         norms = np.linalg.norm(vectors, axis=1)
         self.longest = norms.max()
         rng = np.random.default_rng(seed)
@@ -67,11 +71,17 @@ class PrefixForest:
     def search(self, queries: np.ndarray, count: int, share: float = MATCHES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the rows and inner products of its ``count`` best candidates and of those tied with the last."""
         low, high = self.ranges(queries, max(int(share * len(self.vectors)), count * len(self.order)))
+        # Candidates are copied here for every query; a new array each time would cost more than the products.
+        room = np.empty_like(self.rough)
         for q, query in enumerate(queries):
             seen = np.zeros(len(self.vectors), bool)
             for t in range(len(self.order)):
                 seen[self.order[t, low[t, q]:high[t, q]]] = True
             rows = np.flatnonzero(seen)
+            if len(rows) > count:
+                candidates = self.rough.take(rows, axis=0, out=room[:len(rows)], mode="clip")
+                rough = candidates @ (query / np.abs(query).max()).astype(np.float32)
+                rows = rows[rough >= np.partition(rough, -count)[-count] - self.slack]
             # Summed row by row, so that equal vectors get equal products.
             products = np.einsum("ij,j->i", self.vectors[rows], query)
             if len(rows) > count:

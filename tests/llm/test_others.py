@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from helixnet.llm import queries, warc
 from helixnet.llm.mixing import mix_sources, word_count
-from helixnet.llm.nearest import nearest_neighbours
+from helixnet.llm.nearest import PrefixForest, nearest_neighbours
 from helixnet.llm.secrets import find_secrets, peak_entropy
 from helixnet.sources.tables import read_table
 
@@ -151,6 +151,22 @@ def test_recall_of_nearest_neighbours(spark, data_root):
     assert sum(found.values()) >= 0.9 * 20 * len(asked)
 
 
+@pytest.mark.parametrize("scale", [1e-150, 1.0, 1e150])
+def test_only_close_candidates_are_scored_exactly(monkeypatch, scale):
+    """The best candidates and their ties are those of exact products, most of which aren't computed."""
+    rng, exact, scored = np.random.default_rng(0), np.einsum, []
+    vectors = np.vstack([rng.standard_normal((2000, 16)), rng.integers(-1, 2, (500, 16))]) * scale
+    vectors = vectors[vectors.any(axis=1)]
+    monkeypatch.setattr(np, "einsum", lambda how, rows, query: scored.append(len(rows)) or exact(how, rows, query))
+    with np.errstate(all="ignore"):
+        found = list(PrefixForest(vectors).search(vectors[::100] / scale, 10, share=40))
+    for query, (rows, products) in zip(vectors[::100] / scale, found, strict=True):
+        every = exact("ij,j->i", vectors, query)
+        best = np.flatnonzero(every >= np.sort(every)[-10])
+        assert rows.tolist() == best.tolist() and products.tolist() == every[best].tolist()
+    assert max(scored) < 100
+
+
 def test_ties_and_unusable_vectors(spark):
     rows = [(0, [3.0, 0.0]), *[(i, [1.0, 0.0]) for i in range(1, 60)], (60, [0.0, 0.0]), (80, None), (100, [float("nan"), 1.0]), (61, [None, 1.0]), (None, [9.0, 9.0])]
     got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), count=5).collect()
