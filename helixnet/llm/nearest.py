Nearest neighbours (op10_nearest): the end of a query's ascent is found by bisection

Symptom: before any candidate was scored, the search spent a third of the remaining Python time on finding out how far the trees ascend.
Evidence: matches were looked up in every tree at every depth from 32 signs upward, though on unclustered vectors the ascent ends near the top.
Fix: matches only grow on the way up, so bisection finds the same end with seven lookups per tree at most.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 206 -> 180 s, shuffle 0.17 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5127 -> 2284 s, shuffle 7.85 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 56 -> 27 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 203 -> 155 s, shuffle 0.14 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -56,17 +56,20 @@ class PrefixForest:
     def ranges(self, queries: np.ndarray, matches: int) -> tuple[np.ndarray, np.ndarray]:
         """For each tree and query, the run of sorted strings whose prefix matches at the depth where the ascent ends."""
         hashes = self._hash(np.column_stack([queries, np.zeros(len(queries))]))
-        low, high = np.zeros(hashes.shape, int), np.zeros(hashes.shape, int)
-        climbing = np.arange(len(queries))
-        for free in range(SIGNS + 1):
-            first = hashes[:, climbing] >> free << free
-            for t, row in enumerate(self.sorted):
-                low[t, climbing] = np.searchsorted(row, first[t])
-                high[t, climbing] = np.searchsorted(row, first[t] + (1 << free))
-            climbing = climbing[(high - low)[:, climbing].sum(axis=0) < matches]
-            if not len(climbing):
-                break
-        return low, high
+
+        def matching(free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            first = hashes >> free << free
+            return (np.stack([np.searchsorted(row, x) for row, x in zip(self.sorted, first)]),
+                    np.stack([np.searchsorted(row, x) for row, x in zip(self.sorted, first + (1 << free))]))
+
+        # Matches only grow on the way up, so bisection finds where each query's ascent ends.
+        least, most = np.zeros(len(queries), int), np.full(len(queries), SIGNS)
+        while (least < most).any():
+            free = (least + most) // 2
+            low, high = matching(free)
+            enough = (high - low).sum(axis=0) >= matches
+            least, most = np.where(enough, least, free + 1), np.where(enough, free, most)
+        return matching(most)
 
     def search(self, queries: np.ndarray, count: int, share: float = MATCHES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the rows and inner products of its ``count`` best candidates and of those tied with the last."""

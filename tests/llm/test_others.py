@@ -167,6 +167,24 @@ def test_only_close_candidates_are_scored_exactly(monkeypatch, scale):
     assert max(scored) < 100
 
 
+def test_an_ascent_ends_at_the_first_depth_with_enough_matches(monkeypatch):
+    """The end is that of a climb sign by sign, without looking up the matches of every depth."""
+    rng, look_up, looked_up = np.random.default_rng(0), np.searchsorted, []
+    forest, queries = PrefixForest(rng.standard_normal((300, 8)), trees=3), rng.standard_normal((20, 8))
+    strings = forest._hash(np.column_stack([queries, np.zeros(20)]))
+    monkeypatch.setattr(np, "searchsorted", lambda row, x: looked_up.append(1) or look_up(row, x))
+    for matches in (0, 1, 40, 900, 901):
+        low, high = forest.ranges(queries, matches)
+        for q in range(20):
+            for free in range(33):
+                found = [np.flatnonzero(row >> free == strings[t, q] >> free) for t, row in enumerate(forest.sorted)]
+                if sum(map(len, found)) >= matches or free == 32:
+                    break
+            assert [(b - a) for a, b in zip(low[:, q], high[:, q])] == [len(x) for x in found]
+            assert all(a == x[0] for a, x in zip(low[:, q], found) if len(x))
+    assert len(looked_up) <= 5 * 7 * 2 * 3
+
+
 def test_ties_and_unusable_vectors(spark):
     rows = [(0, [3.0, 0.0]), *[(i, [1.0, 0.0]) for i in range(1, 60)], (60, [0.0, 0.0]), (80, None), (100, [float("nan"), 1.0]), (61, [None, 1.0]), (None, [9.0, 9.0])]
     got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), count=5).collect()
