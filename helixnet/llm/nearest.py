Nearest neighbours (op10_nearest): equal vectors are grouped with one shuffle and one costly sort less

Symptom: most of the JVM time went into grouping equal vectors, before any search.
Evidence: the sorts compared whole vectors, and Spark rebuilt both at every comparison to make their zeros alike; then the same rows were shuffled again to collect the keys of each vector.
Fix: rows are sorted by the vector's hash first, and the keys are collected in the window that is already sorted.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 206 -> 180 s, shuffle 0.17 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5127 -> 2284 s, shuffle 7.85 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 56 -> 27 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 203 -> 155 s, shuffle 0.14 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -114,9 +114,11 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, count: int = 20, key
     """
     rows = vectors.filter(F.col(key).isNotNull() & usable(F.col(vector))) \
         .select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    smallest = Window.partitionBy("vector").orderBy("id")
-    index = rows.distinct().withColumn("n", F.row_number().over(smallest)).filter(F.col("n") <= count + 1) \
-        .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    # Sorting by the hash first rarely compares two vectors, which costs far more than comparing numbers.
+    smallest = Window.partitionBy("hash", "vector").orderBy("id")
+    index = rows.distinct().withColumn("hash", F.xxhash64("vector")) \
+        .withColumn("n", F.row_number().over(smallest)).filter(F.col("n") <= count + 1) \
+        .withColumn("ids", F.collect_list("id").over(smallest.rowsBetween(0, count))).filter("n = 1").select("vector", "ids")
     index = cut_lineage(index)
     queries = rows.filter(F.col("id") % every == 0).distinct()
     blocks = max(1, -(-index.count() // BLOCK_ROWS))

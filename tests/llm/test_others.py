@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from helixnet.llm import queries, warc
+from helixnet.llm import nearest, queries, warc
 from helixnet.llm.mixing import mix_sources, word_count
 from helixnet.llm.nearest import PrefixForest, nearest_neighbours
 from helixnet.llm.secrets import find_secrets, peak_entropy
@@ -185,6 +185,17 @@ def test_an_ascent_ends_at_the_first_depth_with_enough_matches(monkeypatch):
     assert len(looked_up) <= 5 * 7 * 2 * 3
 
 
+def test_equal_vectors_are_grouped_with_two_shuffles(spark, monkeypatch):
+    """Repeated rows, keys with several vectors and both zeros count as they should, and the index needs no third shuffle."""
+    plans, cut = [], nearest.cut_lineage
+    monkeypatch.setattr(nearest, "cut_lineage", lambda df: plans.append(df) or cut(df))
+    rows = [(0, [1.0, 1.0]), *[(i, [2.0, 0.0]) for i in range(30, 0, -1)] * 2, (31, [2.0, -0.0]), (31, [3.0, 0.0]), (32, [0.5, 0.0])]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=100, count=4).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in got) == [(1, 31, 3.0), (2, 1, 2.0), (3, 2, 2.0), (4, 3, 2.0)]
+    assert sorted(r.ids for r in plans[0].collect()) == [[0], [1, 2, 3, 4, 5], [31], [32]]
+    assert plans[0]._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0].count("Exchange hashpartitioning") == 2
+
+
 def test_ties_and_unusable_vectors(spark):
     rows = [(0, [3.0, 0.0]), *[(i, [1.0, 0.0]) for i in range(1, 60)], (60, [0.0, 0.0]), (80, None), (100, [float("nan"), 1.0]), (61, [None, 1.0]), (None, [9.0, 9.0])]
     got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), count=5).collect()
