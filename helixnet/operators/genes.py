Unmatched annotations (unmatched_annotations): only rows without a gene are made distinct

Symptom: finding the annotations without a gene shuffled all annotations twice, descriptions included.
Evidence: 1.7 million rows were shuffled to drop repeats (147 MB), then 1.5 million to join them with the genes (113 MB), though 0.1 million were left after the join.
Fix: the join comes first, and only what it leaves is made distinct. Its result is checkpointed in between, so that no task holds the sorted rows of the join and a table of distinct rows at once. Only if most rows are copies that lie close together can this shuffle more than before.
Effect: at 1 GB of input CPU 368 -> 301 s, shuffle 2.72 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 1402 -> 814 s, shuffle 16.55 -> 9.23 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.09 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 805 -> 673 MB; with hot keys, at 1 GB of input CPU 382 -> 294 s, shuffle 2.81 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -77,10 +77,10 @@ def gene_type_counts(distinct_genes: DataFrame) -> DataFrame:
             .groupBy("gene_type").agg(F.count(F.lit(1)).alias("count")).orderBy(F.desc("count"), "gene_type"))
 
 
-def unmatched_annotations(distinct_genes: DataFrame, distinct_annotations: DataFrame) -> DataFrame:
-    """Distinct annotation rows with no gene row on both keys (a null-safe anti join)."""
+def unmatched_annotations(distinct_genes: DataFrame, annotations: DataFrame) -> DataFrame:
+    """Annotation rows with no gene row on both keys (a null-safe anti join), repeated ones as often as they come."""
     keys = distinct_genes.select(*JOIN_KEYS).dropDuplicates().alias("k")
-    a = distinct_annotations.alias("a")
+    a = annotations.alias("a")
     return a.join(keys, key_match(a, keys), "left_anti").select(*[F.col(f"a.{c}") for c in ANNOTATION_COLUMNS])
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from helixnet.functions.missing import NA_TOKENS
 from helixnet.operators import dedup, genes
-from helixnet.session import new_output_dir
+from helixnet.session import cut_lineage, new_output_dir
 from helixnet.sources.delimited import read_delimited, write_csv_report
 from helixnet.sources.tables import ANNOTATION_COLUMNS, GENE_COLUMNS, read_table
 
@@ -213,8 +213,11 @@ def final_gene_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g, a = _distinct_inputs(spark, tables_dir)
-    return genes.unmatched_annotations(g, a)
+    """Distinct annotation rows without a gene; rows that have one leave in the join, before the others are made distinct."""
+    g, _ = _distinct_inputs(spark, tables_dir)
+    _, a = gene_inputs(spark, tables_dir)
+    # Cut, so that no task holds the sorted rows of the join and its distinct rows at once.
+    return dedup.distinct_rows(cut_lineage(genes.unmatched_annotations(g, a)))
 
 
 def excluded_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

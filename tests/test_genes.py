@@ -75,6 +75,23 @@ def test_edge_case_join_split(spark):
     assert reasons == {"missing": 1, "TIGR00658": 1, "TIGR00936": 1}
 
 
+def test_only_unmatched_annotations_are_made_distinct(spark, scratch):
+    """Missing keys and repeated rows count as they should, and rows that have a gene are shuffled for the join only."""
+    extra = [("G4", "N/A", "P4", "TIGR00003", "w", "d"), (None, None, "P5", None, "w", "d"), (None, None, "P5", "NA", "w", "d"), ("G5", "H1", None, None, None, None)]
+    edge_genes(spark).union(spark.createDataFrame([(None, "coding", None, None, None)], GENE_SCHEMA)).write.parquet(f"{scratch}/gene_records.parquet")
+    edge_annotations(spark).union(spark.createDataFrame(extra, ANNOTATION_SCHEMA)).write.parquet(f"{scratch}/annotation_records.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = plans.unmatched_annotations(spark, scratch)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(
+            [("G4", None, "P4", "TIGR00003", "w", "d"), (None, None, "P5", None, "w", "d"), ("G5", "H1", None, None, None, None)], key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_validate_gene_records_orders_reasons(spark):
     rows = [("  ", "t", "n", "h", "x" * 51), ("G1", "t" * 51, "n", "h", "H1"), ("G2", "t", "n", "h", "H2")]
     out = genes.validate_gene_records(spark.createDataFrame(rows, GENE_SCHEMA)).collect()

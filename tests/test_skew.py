@@ -43,6 +43,16 @@ def test_hot_gene_join_is_split_and_exact(spark, skew_conf):
     assert hot == n // 3 + len([i for i in range(2 * n // 3) if i % (n // 3) == 0])
 
 
+def test_hot_gene_without_a_record_is_split_and_exact(spark, skew_conf):
+    """A third of the annotations name one gene that doesn't exist, many of them in equal rows."""
+    a = spark.range(9000).selectExpr("IF(id % 3 = 0, 'hot', concat('G', id)) AS gene_stable_id", "string(NULL) AS hgnc_id", "concat('P', id % 1000) AS panther_id",
+                                     "string(NULL) AS tigrfam_id", "'w' AS wikigene_name", "repeat('d', 50) AS gene_description").repartition(8)
+    g = spark.range(9000).selectExpr("concat('G', id) AS gene_stable_id", "string(NULL) AS hgnc_id")
+    unmatched = genes.unmatched_annotations(g, a)
+    assert len(unmatched.collect()) == 3000 and dedup.distinct_rows(unmatched).count() == 1000
+    assert "skew=true" in unmatched._jdf.queryExecution().executedPlan().toString().lower()
+
+
 def test_hot_author_feed_is_exact(spark, skew_conf):
     people = spark.createDataFrame([(i, f"r{i}") for i in range(300)], "id long, researcher_name string")
     follows = spark.createDataFrame([(i, 0) for i in range(1, 300)], "follower_id long, followed_id long")
